@@ -3,20 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDED_NUMBER = r"\A *+0*([1-9][0-9]*+|0) *+\z"
-
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text is neither null nor empty. Never null itself."""
-    return F.coalesce(F.octet_length(text) > 0, F.lit(False))
+    return F.isnotnull(text) & ~F.equal_null(text, F.lit(""))
+
+
+def is_number(text: Column | str) -> Column:
+    """Whether the text is ASCII digits, with nothing but spaces around them. Never null."""
+    return F.isnotnull(text) & F.rlike(text, F.lit(r"\A *+[0-9]++ *+\z"))
 
 
-def number_text(text: Column | str) -> Column:
-    """A number of any length without padding and leading zeros; null if the text is no number.
+def plain_number(text: Column) -> Column:
+    """A text that ``is_number`` without its padding and leading zeros.
 
     The value stays text, because barcodes can be longer than every integer type.
     """
-    return F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit(""))
+    digits = F.trim(text)
+    return F.when(digits >= "1", digits).otherwise(F.regexp_replace(digits, r"\A0+(?=.)", ""))
+
+
+def number_text(text: Column) -> Column:
+    """``plain_number``, or null if the text is no number."""
+    return F.when(is_number(text), plain_number(text))
 
 
 def strict_int(text: Column) -> Column:

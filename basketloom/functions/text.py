@@ -1,4 +1,4 @@
-"""Terms, lines and paths of text files, and arithmetic on term vectors held as maps."""
+"""Terms, lines and paths of text files, and the formulas that weigh terms."""
 
 import math
 
@@ -52,19 +52,6 @@ def smooth_idf(documents: Column, holding: Column) -> Column:
     return 1 + F.log((1 + documents) / (1 + holding))
 
 
-def shared_products(left: Column | str, right: Column | str) -> Column:
-    """Map from each term in both vectors to the product of its two values."""
-    products = F.map_zip_with(left, right, lambda _, a, b: a * b)
-    return F.map_filter(products, lambda _, product: product.isNotNull())
-
-
-def value_sum(vector: Column | str) -> Column:
-    """The sum of a map's values, nulls left out."""
-    return F.aggregate(
-        F.map_values(vector), F.lit(0.0), lambda total, value: total + F.zeroifnull(value)
-    )
-
-
 def two_text_cosine(
     dot: Column, squares: tuple[Column, Column], shared_squares: tuple[Column, Column]
 ) -> Column:

@@ -71,7 +71,7 @@ def mine_retail_files(
     input_format: str = "csv",
     rule: RetailRule = BY_ITEMS,
 ) -> DataFrame:
-    """Mine the date-customer baskets larger than ``size_filter`` in ``csv`` or ``parquet`` files."""
+    """Mine the date-customer baskets above ``size_filter`` in ``csv`` or ``parquet`` files."""
     if input_format == "csv":
         mine, source = mine_export_lines, read_lines(spark, input_path)
     elif input_format == "parquet":

@@ -77,10 +77,9 @@ def _choose_leaders(links: DataFrame, groups: KeyCounts, total: float) -> DataFr
     Two groups that choose each other get the same name, and so do all that choose either.
     """
     weight, own, other = F.col("weight"), F.col("volume_a"), F.col("volume_b")
-    pulls = (weight > own / total * other) & ((weight >= own * _LEAST_PULL) | (F.col("inside_a") == 0))
-    closeness = (
-        F.when(F.col("node_a") == F.col("node_b"), None).when(pulls, weight / F.sqrt(other))
-    )
+    beyond_chance = (F.col("node_a") != F.col("node_b")) & (weight > own / total * other)
+    pulls = (weight >= own * _LEAST_PULL) | (F.col("inside_a") == 0)
+    closeness = F.when(beyond_chance & pulls, weight / F.sqrt(other))
     choices = store(
         join_both_ends(links, groups, groups.frame)
         .groupBy(F.col("node_a").alias("node"))
@@ -88,7 +87,8 @@ def _choose_leaders(links: DataFrame, groups: KeyCounts, total: float) -> DataFr
     )
     onward = choices.select(F.col("node").alias("choice"), F.col("choice").alias("onward"))
     leader = F.xxhash64(F.least("choice", "onward"), F.greatest("choice", "onward"))
-    return groups.renamed(node="choice").join(choices, onward).select("node", leader.alias("leader"))
+    followed = groups.renamed(node="choice").join(choices, onward)
+    return followed.select("node", leader.alias("leader"))
 
 
 def _move_side(arcs: DataFrame, degrees: KeyCounts, labels: DataFrame) -> DataFrame:
@@ -114,5 +114,5 @@ def _move_side(arcs: DataFrame, degrees: KeyCounts, labels: DataFrame) -> DataFr
 
 def _best(option: str, merit: Column) -> Column:
     """The option with the highest non-null merit; ties go to the greater option."""
-    ranked = F.when(merit.isNotNull(), F.struct(merit.alias("merit"), F.col(option).alias("option")))
-    return F.max(ranked).getField("option")
+    ranked = F.struct(merit.alias("merit"), F.col(option).alias("option"))
+    return F.max(F.when(merit.isNotNull(), ranked)).getField("option")

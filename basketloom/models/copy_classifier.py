@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.text import code_shapes, terms
 from basketloom.operators.corpus import Corpus, Tokenizer
-from basketloom.operators.cosine import pair_scores
+from basketloom.operators.cosine import pair_scores, stored_weights
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.scratch import store
 
@@ -18,23 +18,23 @@ def copy_features(requests: DataFrame, corpus: Corpus) -> DataFrame:
     """Add ``features`` to the requests whose ``path_a`` and ``path_b`` are both in the corpus.
 
     They are the cosine of the files' terms, and that of their code shapes, which renaming
-    doesn't hide. The paths are put in order first, so a swapped pair gets the same values.
+    doesn't hide. Both are symmetric, so a swapped pair gets the same values.
     """
-    named = requests.dropna(subset=["path_a", "path_b"]).withColumns(
-        {"doc_a": F.least("path_a", "path_b"), "doc_b": F.greatest("path_a", "path_b")}
+    pairs = corpus.text_pairs(
+        requests.select("request_id", "path_a", "path_b").toDF("request_id", "doc_a", "doc_b")
     )
-    pairs = corpus.text_pairs(named)
 
     def cosine(tokenize: Tokenizer, name: str) -> DataFrame:
-        scores = pair_scores(pairs, corpus.weights(tokenize))
-        return store(scores.select("request_id", F.col("score").alias(name)))
+        scores = pair_scores(pairs, stored_weights(corpus, tokenize))
+        return scores.select("request_id", F.col("score").alias(name))
 
     wording, shape = side_by_side(
-        requests.sparkSession, lambda: cosine(terms, "wording"), lambda: cosine(code_shapes, "shape")
+        requests.sparkSession,
+        lambda: cosine(terms, "wording"),
+        lambda: cosine(code_shapes, "shape"),
     )
-    features = F.array("wording", "shape").alias("features")
-    joined = store(pairs.join(wording, "request_id").join(shape, "request_id"))
-    return joined.select(*requests.columns, features)
+    scored = requests.join(wording, "request_id").join(shape, "request_id")
+    return store(scored.select(*requests.columns, F.array("wording", "shape").alias("features")))
 
 
 def copy_probabilities(judged: DataFrame, unseen: DataFrame) -> DataFrame:

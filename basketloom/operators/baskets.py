@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.plans.limits import BASKET_ROWS
+from basketloom.plans.parallel import side_by_side
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
 
 _SIZE_COLUMNS = ("item_count", "row_count")
+# With this many, a basket of twice the limit passes for ordinary less than once in a billion.
+_SAMPLED_ROWS_AT_LIMIT = 64
 
 
 @dataclass(frozen=True)
@@ -32,18 +35,24 @@ class Baskets:
         """Group and store rows whose non-null columns, other than ``item``, identify a basket.
 
         ``keep`` is a condition on a basket's key and size, such as ``more_items_than(20)``.
+        A sample tells which baskets are oversized; that only decides the shape they get.
         """
         keys = [name for name in rows.columns if name != "item"]
         keep = F.lit(True) if keep is None else keep
-        counted = rows.groupBy(*keys).count()
-        oversized = KeyCounts.of(
-            counted.where(F.col("count") > BASKET_ROWS.of(rows)), keys, "count"
+        limit = BASKET_ROWS.of(rows)
+        one_in = max(1, limit // _SAMPLED_ROWS_AT_LIMIT)
+        estimated = rows.sample(1 / one_in, seed=0).groupBy(*keys).agg(
+            (F.count("*") * one_in).alias("rows")
         )
+        oversized = KeyCounts.of(estimated.where(F.col("rows") > limit), keys, "rows")
         if not oversized.key_count:
             return cls(store(_as_arrays(rows, keys).where(keep)))
         return cls(
-            store(_as_arrays(oversized.attach(rows, "left_anti"), keys).where(keep)),
-            store(_as_item_rows(oversized.attach(rows, "left_semi"), keys).where(keep)),
+            *side_by_side(
+                rows.sparkSession,
+                lambda: store(_as_arrays(oversized.attach(rows, "left_anti"), keys).where(keep)),
+                lambda: store(_as_item_rows(oversized.attach(rows, "left_semi"), keys).where(keep)),
+            )
         )
 
     @property
@@ -98,8 +107,10 @@ def basket_sizes(rows: DataFrame) -> DataFrame:
 
 
 def _as_arrays(rows: DataFrame, keys: list[str]) -> DataFrame:
+    # No key is hot here, and collecting on both sides of the shuffle would sort each row twice.
     return (
-        rows.groupBy(*keys)
+        rows.repartition(*keys)
+        .groupBy(*keys)
         .agg(F.collect_set("item").alias("items"), F.count("*").alias("row_count"))
         .withColumn("item_count", F.array_size("items").cast("bigint"))
     )

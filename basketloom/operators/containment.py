@@ -53,18 +53,15 @@ class Containment:
 
 
 def count_supports(itemsets: DataFrame, baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
-    """``(itemset, *by, support)`` for each distinct itemset that some basket holds."""
-    containment = Containment.of(itemsets.select("itemset"), baskets)
+    """Add ``support`` to the distinct rows whose ``itemset`` some basket holds.
+
+    With basket columns in ``by``, a row is counted separately for each of their values.
+    """
+    containment = Containment.of(itemsets, baskets)
     counts = containment.matches().groupBy("set_no", *by).agg(F.count("*").alias("support"))
     return containment.described(counts)
 
 
-def with_supports(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add each row's ``support``, which is 0 if no basket holds its ``itemset``."""
-    supports = store(count_supports(itemsets, baskets))
-    return itemsets.join(supports, "itemset", "left").fillna(0, ["support"])
-
-
 def coded_matches(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataFrame:
     """The join itself, for distinct rows with sorted ``codes`` and baskets coded alike."""
     by_root = codes.by_code.renamed(code="root")

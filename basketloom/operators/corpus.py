@@ -53,9 +53,10 @@ class Corpus:
     def weights(self, tokenize: Tokenizer = terms, use_idf: bool = True) -> DataFrame:
         """One row per text and ``term``, weighted so that each text's squares sum to 1.
 
-        Besides ``occurrences``, ``df`` and ``weight`` there are three columns for joins:
-        ``term_no`` identifies the term within its scope, ``holders`` counts the distinct texts
-        that have it, and ``rest`` is the length of the text's vector without all rarer terms.
+        Besides ``occurrences``, ``df`` and ``weight`` there are columns for joins: ``term_no``
+        identifies the term within its scope, ``holders`` counts the distinct texts that have it,
+        ``rest`` is the length of the text's vector without all rarer terms, and ``squares`` is
+        its whole squared length before scaling.
         """
         raw = F.col("occurrences") * F.col("idf")
         common_first = Window.partitionBy("text_no").orderBy(F.desc("holders"), "term_no")
@@ -71,14 +72,14 @@ class Corpus:
             .withColumns({"term_no": F.xxhash64(*self.scope, "term"), "raw": raw})
             .withColumns(
                 {
-                    "length": F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(whole_text)),
-                    "rest": F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(from_here)),
+                    "squares": F.sum(F.col("raw") * F.col("raw")).over(whole_text),
+                    "rest": F.sum(F.col("raw") * F.col("raw")).over(from_here),
                 }
             )
             .select(
-                *("text_no", "term", "term_no", "occurrences", "df", "holders"),
-                (F.col("raw") / F.col("length")).alias("weight"),
-                (F.col("rest") / F.col("length")).alias("rest"),
+                *("text_no", "term", "term_no", "occurrences", "df", "holders", "squares"),
+                (F.col("raw") / F.sqrt("squares")).alias("weight"),
+                F.sqrt(F.col("rest") / F.col("squares")).alias("rest"),
             )
         )
 
@@ -87,9 +88,10 @@ class Corpus:
         return self.texts.join(self.documents, per_text, how)
 
     def text_pairs(self, document_pairs: DataFrame) -> DataFrame:
-        """Add ``text_no_a`` and ``text_no_b`` to the rows whose ``doc_a`` and ``doc_b`` exist."""
+        """The rows whose ``doc_a`` and ``doc_b`` exist, stored with text numbers in their place."""
         numbers = self.documents.select("doc", "text_no")
-        return store(join_both_ends(document_pairs, pair_ends(document_pairs, "doc"), numbers))
+        numbered = join_both_ends(document_pairs, pair_ends(document_pairs, "doc"), numbers)
+        return store(numbered.drop("doc_a", "doc_b"))
 
     def repeated_texts(self) -> DataFrame:
         """Each text that has terms and several copies, paired with itself at ``score`` 1."""
@@ -120,8 +122,9 @@ class Corpus:
 
     def _vocabulary(self, tokenize: Tokenizer, use_idf: bool) -> KeyCounts:
         keys = [*self.scope, "term"]
+        distinct_terms = F.array_distinct(tokenize(F.col("text")))
         vocabulary = (
-            self.texts.frame.withColumn("term", F.explode(F.array_distinct(tokenize(F.col("text")))))
+            self.texts.frame.withColumn("term", F.explode(distinct_terms))
             .groupBy(*keys)
             .agg(F.count("*").alias("holders"), F.sum("copies").alias("df"))
         )

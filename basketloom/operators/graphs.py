@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
-    """Stored ``(node, component)`` from successive ``(node, leader)`` tables of a contraction."""
+    """Stored ``(node, component)`` from the ``(node, leader)`` tables of successive passes."""
     labels = merges[-1].select("node", F.col("leader").alias("component"))
     for merge in reversed(merges[:-1]):
         labels = merge.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(

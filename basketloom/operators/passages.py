@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.text import digest, raw_lines, trimmed
+from basketloom.plans.parallel import spread
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts, count_keys, pair_ends, suffixed
 
+_DOCUMENTS_PER_TASK = 20_000
+
 
 def common_passages(pairs: DataFrame, documents: DataFrame, min_lines: int) -> DataFrame:
     """The maximal runs of equal non-empty lines in stored, distinct ``(doc_a, doc_b)`` pairs.
@@ -18,7 +21,8 @@ def common_passages(pairs: DataFrame, documents: DataFrame, min_lines: int) -> D
     highly repetitive files cost no more than their result.
     """
     ends = pair_ends(pairs, "doc")
-    windows = store(_line_windows(documents.join(ends.frame, "doc", "left_semi"), min_lines))
+    lines = _numbered_lines(documents.join(ends.frame, "doc", "left_semi"), ends.key_count)
+    windows = store(_line_windows(lines, min_lines))
     run_ends = (
         ends.renamed(doc="doc_a")
         .join(pairs, suffixed(windows, "a", ["lines"]))
@@ -48,10 +52,11 @@ def without_common_lines(documents: DataFrame, scope: Sequence[str], min_holders
     """Remove from ``text`` each line that most of a scope, and ``min_holders`` or more, hold."""
     keys = [*scope, "line"]
     others = documents.drop("text").columns
-    lines = _numbered_lines(documents)
+    sizes = count_keys(documents, scope, "documents")
+    lines = _numbered_lines(documents, sizes.row_count)
     holders = lines.select("doc", *keys).distinct().groupBy(*keys).count()
     is_common = (F.col("count") * 2 > F.col("documents")) & (F.col("count") >= min_holders)
-    common = count_keys(documents, scope, "documents").attach(holders).where(is_common)
+    common = sizes.attach(holders).where(is_common)
 
     kept = F.collect_list(F.when(F.col("count").isNull(), F.struct("line_no", "line")))
     return (
@@ -62,23 +67,22 @@ def without_common_lines(documents: DataFrame, scope: Sequence[str], min_holders
     )
 
 
-def _numbered_lines(documents: DataFrame) -> DataFrame:
+def _numbered_lines(documents: DataFrame, document_count: int) -> DataFrame:
     """Trimmed lines, partitioned by document so that per-document steps need no shuffle."""
     others = documents.drop("text").columns
     return (
-        documents.repartition("doc")
+        spread(documents, document_count, _DOCUMENTS_PER_TASK, "doc")
         .select(*others, F.posexplode(raw_lines("text")).alias("index", "line"))
         .select(*others, (F.col("index") + 1).alias("line_no"), trimmed("line").alias("line"))
     )
 
 
-def _line_windows(documents: DataFrame, length: int) -> DataFrame:
+def _line_windows(lines: DataFrame, length: int) -> DataFrame:
     """The ``places`` of each run of ``length`` lines, grouped by the line before and after."""
     in_order = Window.partitionBy("doc").orderBy("line_no")
     run = F.array(*(F.lead("line", offset).over(in_order) for offset in range(length)))
     return (
-        _numbered_lines(documents)
-        .where(F.col("line") != "")
+        lines.where(F.col("line") != "")
         .select(
             "doc",
             run.alias("run"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from basketloom.functions.exact import quotient, share_of
 from basketloom.functions.ids import md5_bucket
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.containment import Containment
+from basketloom.operators.containment import count_supports
 from basketloom.operators.mining import frequent_itemsets
-from basketloom.plans.scratch import store
+from basketloom.plans.scratch import store_measured
 from basketloom.plans.skew import count_keys
 
 _CHUNK = ["chunk_count", "chunk_id"]
@@ -68,20 +68,18 @@ def verify(nominations: DataFrame, baskets: Baskets, min_support: int) -> DataFr
     An itemset that every chunk nominated is already counted in full. Only the others are
     looked up in the baskets again.
     """
-    candidates = store(
+    is_counted = F.col("support").isNotNull()
+    candidates, found = store_measured(
         nominations.groupBy("itemset").agg(
             F.count("*").cast("int").alias("nominations"),
             F.when(F.count("*") == F.max("chunk_count"), F.sum("local_support")).alias("support"),
-        )
-    )
-    is_counted = F.col("support").isNotNull()
-    lookup = Containment.of(candidates.where(~is_counted).drop("support"), baskets)
-    recounted = lookup.matches().groupBy("set_no").agg(F.count("*").alias("support"))
-    return (
-        candidates.where(is_counted)
-        .unionByName(lookup.described(recounted))
-        .withColumn("frequent", F.col("support") >= min_support)
+        ),
+        uncounted=F.count_if(~is_counted),
     )
+    if found["uncounted"]:
+        recounted = count_supports(candidates.where(~is_counted).drop("support"), baskets)
+        candidates = candidates.where(is_counted).unionByName(recounted)
+    return candidates.withColumn("frequent", F.col("support") >= min_support)
 
 
 def verified_candidates(

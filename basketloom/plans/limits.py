@@ -23,7 +23,7 @@ class Limit:
         return value
 
 
-# A basket with more rows is never gathered into one array.
+# A basket with clearly more rows is never gathered into one array.
 BASKET_ROWS = Limit("spark.basketloom.basketRows", 2048)
 # A join key with more rows is salted.
 KEY_ROWS = Limit("spark.basketloom.keyRows", 100_000)

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.plans.limits import task_count
 
+_ROWS_PER_SPLIT = 1_000_000
+
 
 def spread(frame: DataFrame, row_count: int, rows_per_task: int, *keys: str) -> DataFrame:
     """Hash-partition the rows ahead of a step that multiplies them or is slow per row."""
     return frame.repartition(task_count(frame, row_count, rows_per_task), *keys)
 
 
+def spread_if_small(frame: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Deal out a scan that is too small to have a split per core; leave a larger one in place."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if row_count < cores * _ROWS_PER_SPLIT else frame
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

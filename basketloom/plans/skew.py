@@ -61,15 +61,17 @@ class KeyCounts:
         """Join the counted rows to their key's row of this table."""
         return self.join(rows, self.frame, how)
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join the counted rows to a frame with few rows per key, as an inner or left join.
 
         The rows of a hot key are dealt out over several salts, and only that key's rows of
-        ``other`` are copied to each of them.
+        ``other`` are copied to each of them. ``also_on`` names further join columns.
         """
         rows_per_salt = max(KEY_ROWS.of(rows), math.ceil(self.row_count / _MOST_HOT_KEYS))
         if self.largest <= rows_per_salt:
-            return rows.join(other, self.keys, how)
+            return rows.join(other, [*self.keys, *also_on], how)
 
         count = F.col(self.column)
         hot = self.frame.where(count > rows_per_salt).select(
@@ -81,7 +83,7 @@ class KeyCounts:
         copied = other.join(F.broadcast(hot), self.keys, "left").select(
             *other.columns, _every_slot("_salts").alias("_salt")
         )
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(copied, [*self.keys, *also_on, "_salt"], how).drop("_salt")
 
 
 def count_keys(rows: DataFrame, keys: Sequence[str], column: str = "rows") -> KeyCounts:

@@ -7,7 +7,7 @@ The mining operators have no such limit.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketloom.functions.itemsets import itemset_table, joined
+from basketloom.functions.itemsets import joined, spelled_out
 from basketloom.operators.baskets import basket_sizes, more_items_than, more_rows_than
 from basketloom.operators.containment import Containment, count_supports
 from basketloom.operators.pairs import frequent_pairs
@@ -122,10 +122,11 @@ def watchlist_supports(
 ) -> DataFrame:
     """The exact support of each itemset on the buyers' watchlist; nulls for an invalid entry."""
     watched = watched_itemsets(read_table(spark, data_dir, "itemset_watchlist"))
-    supports = count_supports(watched.dropna(), retail_baskets(spark, data_dir))
+    distinct_sets = watched.select("itemset").dropna().distinct()
+    supports = count_supports(distinct_sets, retail_baskets(spark, data_dir))
     support = F.when(F.col("itemset").isNotNull(), F.zeroifnull("support"))
     counted = watched.join(store(supports), "itemset", "left").withColumn("support", support)
-    return itemset_table(counted, "watch_id", "support").select(
+    return spelled_out(counted).select(
         "watch_id", "itemset", "k", "support", (F.col("support") >= min_support).alias("frequent")
     )
 

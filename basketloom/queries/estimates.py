@@ -35,7 +35,7 @@ def approx_heavy_pairs(
     min_share: Fraction = Fraction(5, 1000),
     error_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
-    """The product pairs in ``min_share`` of all baskets, undercounted by at most ``error_share``."""
+    """The product pairs in ``min_share`` of all baskets, undercounted by up to ``error_share``."""
     baskets = retail_baskets(spark, data_dir)
     basket_count = max(1, baskets.count())
     pairs = heavy_pairs(

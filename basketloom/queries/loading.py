@@ -73,7 +73,7 @@ def id_spelling_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot([], ["customer_id", "product_id"], "id_column", "spelling")
         .groupBy("id_column", "spelling")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("clean_id", number_text("spelling"))
+        .withColumn("clean_id", number_text(F.col("spelling")))
         .dropna(subset="clean_id")
         .withColumn("spellings", spellings.cast("int"))
         .where(F.col("spellings") > 1)

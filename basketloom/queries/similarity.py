@@ -7,7 +7,6 @@ for little. The others weigh them over the whole archive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.text import shared_products
 from basketloom.jobs.comparison import FolderMatchTable, TermIndex, compare_files, folder_matches
 from basketloom.operators import cosine
 from basketloom.operators.baskets import Baskets
@@ -16,6 +15,8 @@ from basketloom.operators.pairs import both_directions, frequent_pairs
 from basketloom.operators.passages import common_passages, without_common_lines
 from basketloom.operators.score_matrix import ScoreMatrix
 from basketloom.operators.tile_scores import RANK_DECIMALS
+from basketloom.plans.parallel import side_by_side
+from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import scratch_path, store
 from basketloom.plans.skew import KeyCounts, count_keys, suffixed
 from basketloom.queries.inputs import SIMILAR, submission_files
@@ -148,28 +149,21 @@ def copy_rings(spark: SparkSession, data_dir: str, threshold: float = SIMILAR) -
 
 def requested_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each pair that a grader asked about; null if one of its files is unknown."""
-    corpus = Corpus.of(_all_files(spark, data_dir))
-    requests = _requests(spark, data_dir)
-    scores = cosine.pair_scores(corpus.text_pairs(requests), corpus.weights())
-    answers = requests.select("request_id").join(scores, "request_id", "left")
+    scores = cosine.pair_scores(*_requested_texts(spark, data_dir))
+    answers = _requests(spark, data_dir).join(scores, "request_id", "left")
     return answers.select("request_id", "score", "shared_terms")
 
 
 def match_evidence_terms(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each requested pair, the shared terms that contribute most to its score."""
-    corpus = Corpus.of(_all_files(spark, data_dir))
-    pairs = corpus.text_pairs(_requests(spark, data_dir))
-    contributions = F.transform(
-        F.map_entries(shared_products("vector_a", "vector_b")),
-        lambda entry: F.struct(-F.round(entry.value, RANK_DECIMALS), entry.alias("entry")),
-    )
-    largest = F.slice(F.sort_array(contributions), 1, count)
-    return (
-        cosine.with_vectors(pairs, corpus.weights(), key="term")
-        .select("request_id", F.posexplode(largest.getField("entry")).alias("index", "entry"))
-        .select("request_id", F.col("index") + 1, "entry.key", "entry.value")
-        .toDF("request_id", "rank_no", "term", "contribution")
+    evidence = cosine.shared_terms(*_requested_texts(spark, data_dir, "term")).select(
+        "request_id",
+        F.col("term_a").alias("term"),
+        (F.col("weight_a") * F.col("weight_b")).alias("contribution"),
     )
+    order = [F.round("contribution", RANK_DECIMALS).desc(), "term"]
+    best = top_per_group(evidence, ["request_id"], order, count)
+    return best.select("request_id", "rank_no", "term", "contribution")
 
 
 def shared_passages(spark: SparkSession, data_dir: str, min_lines: int = 5) -> DataFrame:
@@ -213,3 +207,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comparison_requests").select(
         "request_id", F.col("path_a").alias("doc_a"), F.col("path_b").alias("doc_b")
     )
+
+
+def _requested_texts(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    """The answerable requests as pairs of texts, and the term weights of the whole archive."""
+    corpus = Corpus.of(_all_files(spark, data_dir))
+    return side_by_side(
+        spark,
+        lambda: corpus.text_pairs(_requests(spark, data_dir)),
+        lambda: store(corpus.weights().select("text_no", "term_no", "weight", *columns)),
+    )

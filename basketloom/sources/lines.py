@@ -7,6 +7,7 @@ starts from ``(file_name, line_no, line_text)`` and parses the text with column
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketloom.plans.parallel import spread_if_small
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
 
@@ -45,11 +46,10 @@ def mark_headers(lines: DataFrame) -> DataFrame:
     per_file = lines.groupBy("file_name").agg(
         F.count("*").alias("lines"), F.min_by("line_text", "line_no").alias("header")
     )
-    return (
-        KeyCounts.of(per_file, ["file_name"], "lines")
-        .attach(lines)
-        .select(*lines.columns, (F.col("line_text") == F.col("header")).alias("is_header"))
-    )
+    files = KeyCounts.of(per_file, ["file_name"], "lines")
+    is_header = (F.col("line_text") == F.col("header")).alias("is_header")
+    marked = files.attach(lines).select(*lines.columns, is_header)
+    return spread_if_small(marked, files.row_count, "file_name", "line_no")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import month_day_year
-from basketloom.functions.ids import is_filled, number_text, strict_int
+from basketloom.functions.ids import is_filled, is_number, number_text, plain_number, strict_int
 from basketloom.sources.folders import Folder
 from basketloom.sources.lines import HEADER, OK, mark_headers
 
@@ -21,7 +21,10 @@ TILL_COLUMNS = {
     "sales_price": "INT",
 }
 TILL_FIELDS = ", ".join(f"{name} {kind}" for name, kind in TILL_COLUMNS.items())
-TILL_SCHEMA = f"{TILL_FIELDS}, loaded_at TIMESTAMP_NTZ"
+# The columns that a stream of till lines needs; any others are not read.
+PURCHASE_SCHEMA = (
+    "transaction_dt STRING, customer_id STRING, product_id STRING, loaded_at TIMESTAMP_NTZ"
+)
 
 # The header of the two-column extract.
 _EXTRACT_HEADER = ("DATE-CUSTOMER_ID", "Product_ID")
@@ -79,9 +82,7 @@ def sale_date() -> Column:
 
 def skip_reason() -> Column:
     """Why a till line can't be mined; null if it can."""
-    return F.when(~has_basket(), "missing_key").when(
-        number_text("product_id").isNull(), "bad_product"
-    )
+    return F.when(~has_basket(), "missing_key").when(~is_number("product_id"), "bad_product")
 
 
 def skipped_lines(till: DataFrame, reason: Column) -> DataFrame:
@@ -91,14 +92,13 @@ def skipped_lines(till: DataFrame, reason: Column) -> DataFrame:
 
 def till_items(till: DataFrame, *columns: Column | str) -> DataFrame:
     """``(basket_key, item)`` and the given columns for every usable till line."""
-    # Unlike a filter, the generator can't be pushed down, so the id is matched only once.
-    item = F.explode(F.array(number_text("product_id"))).alias("item")
-    return till.where(has_basket()).select(basket_key(), item, *columns).dropna(subset="item")
+    item = plain_number(F.col("product_id")).alias("item")
+    return till.where(has_basket() & is_number("product_id")).select(basket_key(), item, *columns)
 
 
 def stripped_skip_reason() -> Column:
     """Like ``skip_reason``, for the rule under which a product of only zeros is no product."""
-    return F.coalesce(skip_reason(), F.when(number_text("product_id") == "0", "zero_product"))
+    return skip_reason().when(plain_number(F.col("product_id")) == "0", "zero_product")
 
 
 def stripped_till_items(till: DataFrame) -> DataFrame:

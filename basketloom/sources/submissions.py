@@ -39,4 +39,5 @@ def files_after(files: DataFrame, changes: DataFrame) -> DataFrame:
     """``(file_path, file_text)`` of the files that remain once the changes are applied."""
     written = winning_changes(changes).where(~F.col("deleted"))
     untouched = files.join(changes.select("file_path").distinct(), "file_path", "left_anti")
-    return untouched.select("file_path", "file_text").union(written.select("file_path", "file_text"))
+    columns = ["file_path", "file_text"]
+    return untouched.select(*columns).union(written.select(*columns))

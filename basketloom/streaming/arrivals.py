@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.plans.parallel import side_by_side
 from basketloom.plans.skew import KeyCounts
-from basketloom.sources.retail import TILL_SCHEMA, sale_date, till_items
+from basketloom.sources.retail import PURCHASE_SCHEMA, sale_date, till_items
 from basketloom.sources.stored_tables import PartitionedTable
 from basketloom.streaming.job import StreamJob
 
@@ -15,46 +14,40 @@ _ARRIVAL_SCHEMA = "sale_date DATE, basket_key STRING, item STRING, arrived_at TI
 class TillStreamJob(StreamJob):
     """A job on till lines that logs each batch's distinct items in an ``arrivals`` table."""
 
-    input_schema = TILL_SCHEMA
+    input_schema = PURCHASE_SCHEMA
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.arrivals = PartitionedTable(spark, f"{path}/arrivals", _ARRIVAL_SCHEMA)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return (
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        distinct_items = (
             till_items(batch, "transaction_dt", "loaded_at")
             .groupBy("transaction_dt", "basket_key", "item")
             .agg(F.min("loaded_at").alias("arrived_at"))
             .select(sale_date().alias("sale_date"), "basket_key", "item", "arrived_at")
         )
+        self.arrivals.add(distinct_items.sortWithinPartitions("sale_date"), batch_no)
+        return self.arrivals.read([batch_no])
 
     def touched_baskets(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Log a batch, and return all items, old and new, of the baskets that it touches.
+        """All items, old and new, of the baskets that a received batch touches.
 
         Each comes once, with its earliest ``arrived_at`` and whether it ``is_new``. History from
         before the batch's first day of sale is skipped in the scan, so the cost of a batch
         follows how late rows come and not how long the stream has run.
         """
-        touched, _ = side_by_side(
-            self.spark,
-            lambda: KeyCounts.of(
-                rows.groupBy("basket_key").agg(
-                    F.count("*").alias("items"), F.min("sale_date").alias("sale_date")
-                ),
-                ["basket_key"],
-                "items",
-                first_day=F.min("sale_date"),
-            ),
-            lambda: self.arrivals.add(rows.sortWithinPartitions("sale_date"), batch_no),
+        per_basket = rows.groupBy("basket_key").agg(
+            F.count("*").alias("items"), F.min("sale_date").alias("sale_date")
         )
+        touched = KeyCounts.of(per_basket, ["basket_key"], "items", first_day=F.min("sale_date"))
         first_day = F.lit(touched.measured["first_day"]).cast("date")
         history = self.arrivals.read(self.arrivals.numbers(before=batch_no)).where(
             F.col("sale_date").isNull() | (F.col("sale_date") >= first_day)
         )
         return (
             touched.attach(history, "left_semi")
-            .unionByName(rows.withColumn("batch", F.lit(batch_no)))
+            .unionByName(rows)
             .groupBy("basket_key", "item")
             .agg(
                 F.min("arrived_at").alias("arrived_at"),

@@ -24,21 +24,21 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Clean and pre-aggregate a batch of input rows, without looking at any history."""
-        return batch
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Read the batch from its source once, and return it stored, in the job's own session."""
+        return store(batch, self.spark)
 
     @abstractmethod
     def update(self, rows: DataFrame, batch_no: int) -> None:
-        """Fold a prepared and stored batch into the tables."""
+        """Fold a received batch into the tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        """Handle one batch. The source is read once; the rest runs in the job's own session."""
-        self.update(store(self.prepare(batch), self.spark), batch_no)
+        """Handle one batch, for the first time or again."""
+        self.update(self.receive(batch, batch_no), batch_no)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume on any stream with ``input_schema``; by default until it is drained."""

@@ -1,10 +1,13 @@
 """Feeding a stored table to a streaming job in deliveries, as for a backfill."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.functions.dates import local_time
+from basketloom.plans.parallel import side_by_side
 from basketloom.plans.scratch import scratch_path
 from basketloom.sources.folders import Folder
 from basketloom.streaming.job import StreamJob
@@ -18,7 +21,7 @@ def by_time(column: str) -> Column:
 
 
 def replay(job: StreamJob, table: DataFrame, order: Column, deliveries: int) -> None:
-    """Land the table in up to ``deliveries`` similar parts, and run the job after each.
+    """Land the table in ``deliveries`` parts of similar size, and run the job after each.
 
     Rows land in rising ``order``, a non-null number, and rows that tie land together. A delivery
     is one batch of as many files as it takes. Each run resumes from the one before.
@@ -27,13 +30,14 @@ def replay(job: StreamJob, table: DataFrame, order: Column, deliveries: int) ->
     ends = table.agg(F.percentile_approx(order, shares, _QUANTILE_ACCURACY)).first()[0] or []
     delivery = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
     fields = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(job.input_schema))
+    rows = table.select(*fields)
 
     folder = Folder(job.spark, scratch_path(job.spark))
-    waiting, landing = folder.child("waiting"), folder.child("landing")
-    rows = table.select(*fields, delivery.alias("delivery"))
-    rows.write.partitionBy("delivery").parquet(waiting.path)
-    for number in range(deliveries):
-        files = waiting.child(f"delivery={number}")
-        if files.exists():
-            files.move_into(landing, str(number))
-            job.drain(landing.path)
+    parts = [folder.child(f"waiting/{number}") for number in range(deliveries)]
+    writes = (partial(rows.where(delivery == n).write.parquet, p.path) for n, p in enumerate(parts))
+    side_by_side(job.spark, *writes)
+
+    landing = folder.child("landing")
+    for number, part in enumerate(parts):
+        part.move_into(landing, str(number))
+        job.drain(landing.path)

@@ -13,7 +13,7 @@ from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
 from basketloom.sources.lines import HEADER, LINE_SCHEMA, OK
-from basketloom.sources.retail import TILL_SCHEMA, sale_date, till_items, watched_itemsets
+from basketloom.sources.retail import PURCHASE_SCHEMA, sale_date, till_items, watched_itemsets
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 from basketloom.streaming.arrivals import TillStreamJob
 from basketloom.streaming.job import StreamJob
@@ -175,7 +175,7 @@ class WeeklyPairStream(StreamJob):
     was loaded in time is delivered after that.
     """
 
-    input_schema = TILL_SCHEMA
+    input_schema = PURCHASE_SCHEMA
     _ROW_SCHEMA = "week_start DATE, basket_key STRING, item STRING, loaded_at TIMESTAMP_NTZ"
     _PAIR_SCHEMA = "week_start DATE, item_a STRING, item_b STRING, support BIGINT"
     _WEEK_SCHEMA = "week_start DATE, last_load DATE, is_pending BOOLEAN"
@@ -193,8 +193,9 @@ class WeeklyPairStream(StreamJob):
             spark, f"{path}/pairs", self._PAIR_SCHEMA, ["week_start", "item_a", "item_b"]
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return till_items(batch, monday_of(sale_date()).alias("week_start"), "loaded_at").dropna()
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        rows = till_items(batch, monday_of(sale_date()).alias("week_start"), "loaded_at")
+        return super().receive(rows, batch_no).dropna(subset="week_start")
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         is_in_time = F.col("loaded_at").cast("date") < self._deadline

@@ -35,15 +35,16 @@ class BusinessPairStream(StreamJob):
             ["business_a", "business_b"],
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return (
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        distinct_reviews = (
             usable_reviews(batch)
             .groupBy("user_id", F.col("business_id").alias("item"))
             .agg(F.min("loaded_at").alias("arrived_at"))
         )
+        self.reviews.add(distinct_reviews, batch_no)
+        return self.reviews.read([batch_no])
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
-        self.reviews.add(rows, batch_no)
         history = self.reviews.read(self.reviews.numbers(before=batch_no + 1))
         changed = KeyCounts.of(rows.groupBy("item").count(), ["item"], "count")
         users = store(changed.attach(history, "left_semi").select("user_id").distinct())

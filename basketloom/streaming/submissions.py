@@ -35,13 +35,14 @@ class SubmissionMatchStream(StreamJob):
             spark, f"{path}/matches", "later_path STRING, earlier_path STRING, score DOUBLE"
         )
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return (
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        distinct_files = (
             as_documents(batch, self.extension, "modified_at")
             .groupBy("doc", "folder")
             .agg(F.min(F.struct("modified_at", "text")).alias("first"))
             .select("doc", "folder", "first.*")
         )
+        return super().receive(distinct_files, batch_no)
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         history = self.files.read(self.files.numbers(before=batch_no))
