@@ -56,7 +56,9 @@ def estimate_itemsets(
     basket_count = rows.select("basket_key").distinct().count()
     threshold = max(Fraction(min_support), min_share * basket_count)
     rate = float(_SAMPLED_SUPPORT / threshold)
-    sample = Baskets.from_rows(rows.where(unit_hash("basket_key", F.lit(seed)) < rate))
+    # The label keeps the draw independent of any other split that hashes the same key.
+    draw = unit_hash(F.lit(f"basket sample {seed}"), "basket_key")
+    sample = Baskets.from_rows(rows.where(draw < rate))
     scale = Fraction(max(1, basket_count), max(1, sample.count()))
     estimate = F.col("support") * scale.numerator / scale.denominator
     return frequent_itemsets(sample, math.ceil(threshold / scale)).select(
