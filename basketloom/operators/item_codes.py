@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
+from basketloom.plans.limits import BASKET_ROWS
 from basketloom.plans.parallel import spread
 from basketloom.plans.skew import KeyCounts
 
@@ -24,17 +25,12 @@ _CLASSES_PER_DOUBLING = 16
 _CELLS_PER_TASK = 40_000_000
 
 
-def least_code(reach: Column) -> Column:
-    """The lowest code that an item of the given reach can have."""
-    return F.shiftleft(F.floor(F.log2(reach) * _CLASSES_PER_DOUBLING), _UNIQUE_BITS)
-
-
 @dataclass(frozen=True)
 class ItemCodes:
     """A stored table with the scope columns, ``item``, ``code``, ``support`` and ``reach``.
 
-    Support counts the baskets that hold the item. Reach sums their sizes, and so bounds the
-    data that mining from this item has to look at.
+    Support counts the baskets that hold the item. Reach sums their sizes, with oversized ones
+    counted at the limit, and so bounds the item's pairs in ordinary baskets.
     """
 
     counts: KeyCounts
@@ -58,7 +54,8 @@ class ItemCodes:
     @classmethod
     def of(cls, supports: DataFrame, scope: Sequence[str] = ()) -> Self:
         """Code items whose ``support`` and ``reach`` the caller counted."""
-        code = least_code(F.col("reach")) + F.monotonically_increasing_id()
+        popularity = F.floor(F.log2(F.col("reach") + 1) * _CLASSES_PER_DOUBLING)
+        code = F.shiftleft(popularity, _UNIQUE_BITS) + F.monotonically_increasing_id()
         counts = KeyCounts.of(
             supports.withColumn("code", code),
             [*scope, "item"],
@@ -70,7 +67,7 @@ class ItemCodes:
 
     @property
     def total_reach(self) -> int:
-        """An upper bound on the ordered item pairs in all baskets."""
+        """An upper bound on the ordered item pairs in all ordinary baskets."""
         return self.counts.measured["total_reach"] or 0
 
     @property
@@ -133,6 +130,9 @@ def split_tails(coded_baskets: DataFrame) -> DataFrame:
 
 
 def _supports(baskets: Baskets, scope: Sequence[str]) -> DataFrame:
+    if baskets.long is not None:
+        at_limit = baskets.long.withColumn("item_count", F.lit(BASKET_ROWS.of(baskets.long)))
+        baskets = Baskets(baskets.short, at_limit)
     return (
         baskets.items()
         .groupBy(*scope, "item")

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.item_codes import ItemCodes, least_code, split_tails
+from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.operators.pairs import coded_pairs
 from basketloom.operators.tail_growth import GROWN_SCHEMA, grow_tails
 from basketloom.plans.limits import TASK_CELLS
 from basketloom.plans.parallel import spread
-from basketloom.plans.scratch import store, store_counted
+from basketloom.plans.scratch import store
 
 
 def frequent_itemsets(
@@ -39,17 +39,18 @@ def frequent_itemsets(
         return codes.singles()
 
     task_cells = TASK_CELLS.of(baskets.short)
-    has_wide_roots = codes.widest_reach > task_cells
     coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support))
-    if has_wide_roots or coded.long is not None:
-        coded = coded.transform(store)
-    tails = _tails(coded)
+    if coded.long is None and codes.widest_reach <= task_cells:
+        tails, cells, first_wide_root = _tails(coded), codes.total_reach, None
+    else:
+        tails = _tails(coded.transform(store))
+        cells, first_wide_root = _measure(tails, task_cells)
 
-    is_wide = F.lit(has_wide_roots) & (F.col("root") >= least_code(F.lit(task_cells)))
-    grown = spread(tails.where(~is_wide), codes.total_reach, task_cells, "root").mapInArrow(
+    is_wide = F.lit(False) if first_wide_root is None else F.col("root") >= first_wide_root
+    grown = spread(tails.where(~is_wide), cells, task_cells, "root").mapInArrow(
         partial(grow_tails, max_size=max_size, max_cells=task_cells), GROWN_SCHEMA
     )
-    if has_wide_roots:
+    if first_wide_root is not None:
         grown = grown.unionByName(_grow_wide_roots(tails.where(is_wide), max_size))
     return codes.singles().unionByName(codes.decode_itemsets(grown))
 
@@ -73,12 +74,19 @@ def _tails(coded: Baskets) -> DataFrame:
         .groupBy(*coded.keys, F.col("item_a").alias("root"))
         .agg(F.sort_array(F.collect_list("item_b")).alias("tail"))
     )
-    return tails.unionByName(long_tails.select(*columns))
+    return tails.unionByName(store(long_tails.select(*columns)))
+
+
+def _measure(tails: DataFrame, task_cells: int) -> tuple[int, int | None]:
+    """The items in all tails, and the lowest root whose own tails have too many for a task."""
+    per_root = tails.groupBy("root").agg(F.sum(F.array_size("tail")).alias("cells"))
+    wide_root = F.when(F.col("cells") > task_cells, F.col("root"))
+    return tuple(per_root.agg(F.zeroifnull(F.sum("cells")), F.min(wide_root)).first())
 
 
 def _grow_wide_roots(tails: DataFrame, max_size: int | None) -> DataFrame:
     """Mine each root's tails as a scope of baskets, and put the root back into each result."""
-    conditional, count = store_counted(
+    conditional = store(
         tails.select(
             F.col("root").alias("given"),
             "min_support",
@@ -87,8 +95,6 @@ def _grow_wide_roots(tails: DataFrame, max_size: int | None) -> DataFrame:
             F.col("tail").alias("items"),
         )
     )
-    if not count:
-        return conditional.select(F.col("items").alias("codes"), F.lit(0).alias("support"))
     rest = frequent_itemsets(
         Baskets(conditional),
         F.col("min_support"),
