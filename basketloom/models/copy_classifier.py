@@ -25,7 +25,7 @@ def copy_features(requests: DataFrame, corpus: Corpus) -> DataFrame:
     )
 
     def cosine(tokenize: Tokenizer, name: str) -> DataFrame:
-        scores = pair_scores(pairs, stored_weights(corpus, tokenize))
+        scores = pair_scores(pairs, stored_weights(corpus.split_by(tokenize)))
         return scores.select("request_id", F.col("score").alias(name))
 
     wording, shape = side_by_side(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.plans.scratch import store
+from basketloom.plans.skew import count_keys
 
 # This many members are tested one by one, which is cheaper than a set difference per basket.
 _MEMBERS_TESTED_SINGLY = 8
@@ -42,10 +43,36 @@ class Containment:
     def member_values(self, values: DataFrame) -> DataFrame:
         """One row per match and item of the set, with that item's values in that basket.
 
-        ``values`` has one row per basket and ``item``.
+        ``values`` has one row per basket and ``item``. An ordinary basket takes its values along
+        into the join, so the members can be aggregated without being shuffled.
         """
-        members = self.matches().withColumn("item", F.explode("codes"))
-        return members.join(store(self.codes.encode_rows(values)), [*self.baskets.keys, "item"])
+        keys, long = self.baskets.keys, self.baskets.long
+        coded = ordinary = self.codes.encode_rows(values)
+        if long is not None:
+            oversized = count_keys(long, keys)
+            ordinary = oversized.attach(coded, "left_anti")
+
+        entry = F.struct("item", *values.drop("item", *keys).columns)
+        laden = (
+            self.codes.spread_baskets(ordinary, keys)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .withColumns(dict.fromkeys(["items", "held"], F.col("entries.item")))
+        )
+        own_entry = F.element_at("entries", F.array_position("held", F.col("member")).cast("int"))
+        members = (
+            _short_matches(self.sets, laden, self.codes)
+            .withColumn("member", F.explode("codes"))
+            .withColumn("entry", own_entry)
+            .select(*self.sets.columns, *keys, "entry.*")
+        )
+        if long is None:
+            return members
+        return members.unionByName(
+            _long_matches(self.sets, long, self.codes)
+            .select(*self.sets.columns, *keys, F.explode("codes").alias("item"))
+            .join(oversized.attach(coded, "left_semi"), [*keys, "item"])
+        )
 
     def described(self, per_set: DataFrame) -> DataFrame:
         """Replace ``set_no``, on which aggregation is cheapest, by the itemset's own columns."""
@@ -64,22 +91,32 @@ def count_supports(itemsets: DataFrame, baskets: Baskets, by: Sequence[str] = ()
 
 def coded_matches(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataFrame:
     """The join itself, for distinct rows with sorted ``codes`` and baskets coded alike."""
-    by_root = codes.by_code.renamed(code="root")
-    rooted = sets.withColumn("root", F.get("codes", 0))
-    matches = by_root.join(split_tails(coded.short), rooted).where(_tail_holds_the_rest())
-    matches = matches.drop("root", "tail")
+    matches = _short_matches(sets, coded.short, codes)
     if coded.long is None:
         return matches
+    return matches.unionByName(_long_matches(sets, coded.long, codes))
+
+
+def _short_matches(sets: DataFrame, arrays: DataFrame, codes: ItemCodes) -> DataFrame:
+    met = _join_on_root(sets, split_tails(arrays), codes)
+    return met.where(_tail_holds_the_rest()).drop("tail")
+
 
-    long_matches = (
-        by_root.join(coded.long.withColumnRenamed("item", "root"), rooted)
-        .withColumn("item", F.explode("codes"))
-        .join(coded.long, [*coded.keys, "item"], "left_semi")
-        .groupBy(*matches.columns)
+def _long_matches(sets: DataFrame, item_rows: DataFrame, codes: ItemCodes) -> DataFrame:
+    met = _join_on_root(sets, item_rows.withColumnRenamed("item", "root"), codes)
+    return (
+        met.withColumn("item", F.explode("codes"))
+        .join(item_rows, item_rows.columns, "left_semi")
+        .groupBy(*met.columns)
         .agg(F.count("*").alias("_held"))
         .where(F.col("_held") == F.array_size("codes"))
+        .drop("_held")
     )
-    return matches.unionByName(long_matches.drop("_held"))
+
+
+def _join_on_root(sets: DataFrame, rooted: DataFrame, codes: ItemCodes) -> DataFrame:
+    by_root = codes.by_code.renamed(code="root")
+    return by_root.join(rooted, sets.withColumn("root", F.get("codes", 0))).drop("root")
 
 
 def _tail_holds_the_rest() -> Column:

@@ -1,7 +1,8 @@
 """Term counts and TF-IDF weights for collections of documents."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,7 @@ class Corpus:
     texts: KeyCounts
     documents: DataFrame
     scope: list[str]
+    tokenize: Tokenizer = terms
 
     @classmethod
     def of(cls, documents: DataFrame, scope: Sequence[str] = ()) -> Self:
@@ -50,7 +52,17 @@ class Corpus:
         numbered = texts.join(labels, texts.frame.select(*keys, "text_no")).drop("digest")
         return cls(texts.keyed_by("text_no"), numbered, list(scope))
 
-    def weights(self, tokenize: Tokenizer = terms, use_idf: bool = True) -> DataFrame:
+    def split_by(self, tokenize: Tokenizer) -> Self:
+        """The same documents, with terms found by another function of the text."""
+        return replace(self, tokenize=tokenize)
+
+    @cached_property
+    def scope_sizes(self) -> KeyCounts:
+        """The ``size`` of each scope in documents; ``cells`` is the sum of the squared sizes."""
+        sizes = self.texts.frame.groupBy(*self.scope).agg(F.sum("copies").alias("size"))
+        return KeyCounts.of(sizes, self.scope, "size", cells=F.sum(F.col("size") ** 2))
+
+    def weights(self, use_idf: bool = True) -> DataFrame:
         """One row per text and ``term``, weighted so that each text's squares sum to 1.
 
         Besides ``occurrences``, ``df`` and ``weight`` there are columns for joins: ``term_no``
@@ -65,9 +77,9 @@ class Corpus:
         texts = spread(
             self.texts.frame, self.texts.measured["bytes"] or 0, _TEXT_BYTES_PER_TASK, "text_no"
         )
-        counts = count_terms(texts, ["text_no", *self.scope], tokenize)
+        counts = count_terms(texts, ["text_no", *self.scope], self.tokenize)
         return (
-            self._vocabulary(tokenize, use_idf)
+            self._vocabulary(use_idf)
             .attach(counts)
             .withColumns({"term_no": F.xxhash64(*self.scope, "term"), "raw": raw})
             .withColumns(
@@ -96,20 +108,24 @@ class Corpus:
     def repeated_texts(self) -> DataFrame:
         """Each text that has terms and several copies, paired with itself at ``score`` 1."""
         repeated = self.texts.frame.where(F.col("copies") > 1)
-        return repeated.where(F.array_size(terms("text")) > 0).select(
+        return repeated.where(F.array_size(self.tokenize(F.col("text"))) > 0).select(
             F.col("text_no").alias("text_no_a"),
             F.col("text_no").alias("text_no_b"),
             F.lit(1.0).alias("score"),
         )
 
-    def document_pairs(self, text_pairs: DataFrame, only_with: str | None = None) -> DataFrame:
-        """Turn scored pairs of different texts into pairs of documents, and add the copies.
+    def document_pairs(
+        self, text_pairs: DataFrame, only_with: str | None = None, with_copies: bool = True
+    ) -> DataFrame:
+        """Turn scored pairs of different texts into pairs of documents, by default adding copies.
 
         Each pair comes once, with both documents' columns suffixed, and ``doc_a < doc_b``. If
         ``only_with`` names a boolean column, pairs need a document for which it is true; that
         one comes first.
         """
-        directed = both_directions(text_pairs).unionByName(self.repeated_texts())
+        directed = both_directions(text_pairs)
+        if with_copies:
+            directed = directed.unionByName(self.repeated_texts())
         firsts, wanted = self.documents, F.col("doc_a") < F.col("doc_b")
         if only_with:
             firsts, wanted = firsts.where(only_with), wanted | ~F.col(f"{only_with}_b")
@@ -120,9 +136,9 @@ class Corpus:
             return tiled_join(store(left), right, ["text_no_b"], wanted)
         return left.join(right, "text_no_b").where(wanted)
 
-    def _vocabulary(self, tokenize: Tokenizer, use_idf: bool) -> KeyCounts:
+    def _vocabulary(self, use_idf: bool) -> KeyCounts:
         keys = [*self.scope, "term"]
-        distinct_terms = F.array_distinct(tokenize(F.col("text")))
+        distinct_terms = F.array_distinct(self.tokenize(F.col("text")))
         vocabulary = (
             self.texts.frame.withColumn("term", F.explode(distinct_terms))
             .groupBy(*keys)
@@ -130,9 +146,7 @@ class Corpus:
         )
         documents = F.lit(self.texts.row_count)
         if self.scope and use_idf:
-            sizes = self.texts.frame.groupBy(*self.scope).agg(F.sum("copies").alias("documents"))
-            vocabulary = KeyCounts.of(sizes, self.scope, "documents").attach(vocabulary)
-            documents = F.col("documents")
+            vocabulary, documents = self.scope_sizes.attach(vocabulary), F.col("size")
         idf = smooth_idf(documents, F.col("df")) if use_idf else F.lit(1.0)
         weighed = vocabulary.select(*keys, "holders", "df", idf.alias("idf"))
         return KeyCounts.of(weighed, keys, "holders")

@@ -89,11 +89,15 @@ class ItemCodes:
         codes = self.counts.frame.select(*self.counts.keys, "code")
         return self.counts.join(rows, codes).drop("item").withColumnRenamed("code", "item")
 
+    def spread_baskets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Partition coded rows by basket, finely enough for each task to expand its baskets."""
+        return spread(rows, self.total_reach, _CELLS_PER_TASK, *keys)
+
     def encode_baskets(self, baskets: Baskets) -> Baskets:
         """The baskets reduced to their coded items, each array in rising order."""
         rows = self.encode_rows(baskets.short_items())
         short = (
-            spread(rows, self.total_reach, _CELLS_PER_TASK, *baskets.keys)
+            self.spread_baskets(rows, baskets.keys)
             .groupBy(*rows.drop("item").columns)
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )

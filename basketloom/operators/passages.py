@@ -23,10 +23,10 @@ def common_passages(pairs: DataFrame, documents: DataFrame, min_lines: int) -> D
     ends = pair_ends(pairs, "doc")
     lines = _numbered_lines(documents.join(ends.frame, "doc", "left_semi"), ends.key_count)
     windows = store(_line_windows(lines, min_lines))
+    windows_of_a = ends.renamed(doc="doc_a").join(pairs, suffixed(windows, "a", ["lines"]))
     run_ends = (
-        ends.renamed(doc="doc_a")
-        .join(pairs, suffixed(windows, "a", ["lines"]))
-        .join(suffixed(windows, "b", ["lines"]), ["doc_b", "lines"])
+        ends.renamed(doc="doc_b")
+        .join(windows_of_a, suffixed(windows, "b", ["lines"]), also_on=["lines"])
         .withColumns({"opens": _differs("before"), "closes": _differs("after")})
         .where(F.col("opens") | F.col("closes"))
         .withColumn("a", F.explode("places_a"))

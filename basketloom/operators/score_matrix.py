@@ -46,9 +46,7 @@ class ScoreMatrix:
             F.col("entries.term_no").alias("terms"),
             F.col("entries.weight").alias("weights"),
         )
-        counted = corpus.texts.frame.groupBy(*corpus.scope).agg(F.sum("copies").alias("size"))
-        cells = F.sum(F.col("size") ** 2)
-        return cls(vectors, KeyCounts.of(counted, corpus.scope, "size", cells=cells))
+        return cls(vectors, corpus.scope_sizes)
 
     def all_pairs(self) -> DataFrame:
         """The scope, ``doc_a < doc_b`` and ``score`` of every pair, zeros included."""

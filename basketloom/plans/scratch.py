@@ -7,25 +7,39 @@ generated ids, and gives the optimizer a true size on which to base its choice o
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.sources.folders import Folder
+from basketloom.sources.folders import TemporaryFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that all executors can reach. It lasts until the application ends."""
-    with _run_folders_lock:
-        root = _shared_root(spark)
-        run = (spark.sparkContext.applicationId, root)
-        if run not in _run_folders:
-            _run_folders[run] = Folder(spark, root).temporary_child("basketloom").path
-        return f"{_run_folders[run]}/{uuid.uuid4().hex}"
+    """An unused path that all executors can reach.
+
+    It lasts until the application ends or, inside ``temporary_steps``, until that block does.
+    """
+    return f"{_block_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free the steps stored inside the block at its end; its DataFrames can't be used after."""
+    folder = TemporaryFolder(spark, _run_folder(spark), "steps")
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -49,6 +63,17 @@ def store_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def _run_folder(spark: SparkSession) -> str:
+    with _run_folders_lock:
+        root = _shared_root(spark)
+        run = (spark.sparkContext.applicationId, root)
+        if run not in _run_folders:
+            folder = TemporaryFolder(spark, root, "basketloom")
+            folder.remove_at_exit()
+            _run_folders[run] = folder.path
+        return _run_folders[run]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

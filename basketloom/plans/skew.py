@@ -7,7 +7,6 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, task_count
 from basketloom.plans.scratch import store, store_measured
@@ -164,8 +163,7 @@ def tiled_join(
 
 def _own_slot(rows: DataFrame, slots: str) -> Column:
     """One slot per row, from its values, so that a retried task makes the same choice."""
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    return F.when(F.col(slots) > 1, F.pmod(F.xxhash64(*hashable), F.col(slots))).otherwise(0)
+    return F.when(F.col(slots) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(slots))).otherwise(0)
 
 
 def _every_slot(slots: str) -> Column:

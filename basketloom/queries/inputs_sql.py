@@ -129,12 +129,12 @@ def programs(source: str = "submission_files", name: str = "docs") -> str:
     FROM {source} WHERE ends_with(file_path, '.py'))"""
 
 
-def scored(group: str = "0", name: str = "docs") -> str:
+def scored(group: str = "0", name: str = "docs", tokens: str | None = None) -> str:
     """Clauses ``<name>_weights`` and ``<name>_scores`` for documents, per group."""
     return f"""
 {name}_counts AS (
     SELECT grp, doc, n, term, count(*) AS occurrences, count(*) OVER (PARTITION BY grp, term) AS df
-    FROM (SELECT grp, doc, n, {terms("body")} AS term
+    FROM (SELECT grp, doc, n, {tokens or terms("body")} AS term
           FROM (SELECT {group} AS grp, doc, body, count(*) OVER (PARTITION BY grp) AS n
                 FROM {name}))
     GROUP BY grp, doc, n, term),

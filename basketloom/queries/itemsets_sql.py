@@ -12,6 +12,10 @@ unions AS MATERIALIZED (
            count(DISTINCT a.items)::INT AS frequent_subsets
     FROM stems a JOIN stems b USING (stem) WHERE a.items <> b.items GROUP BY members)"""
 
+FREQUENT_PRODUCT_SETS = f"""
+WITH RECURSIVE {TILL}, {mined("kept", 50)}
+SELECT itemset, k, support FROM frequent"""
+
 CANDIDATE_SUPPORTS = f"""
 WITH RECURSIVE {TILL}, {mined("kept", 50)}, {_UNIONS},
 held AS (

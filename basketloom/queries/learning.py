@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.dates import local_time
 from basketloom.functions.ids import is_filled
+from basketloom.functions.itemsets import spelled_out
 from basketloom.models.communities import find_communities
 from basketloom.models.copy_classifier import copy_features, copy_probabilities
 from basketloom.models.item_vectors import learn_item_vectors
@@ -12,7 +13,16 @@ from basketloom.models.recommender import recommend
 from basketloom.models.segments import segment_customers
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.corpus import Corpus
-from basketloom.queries.inputs import HOLDOUT_START, submission_files, till_lines, user_businesses
+from basketloom.operators.mining import frequent_itemsets
+from basketloom.plans.scratch import store
+from basketloom.plans.skew import count_keys
+from basketloom.queries.inputs import (
+    HOLDOUT_START,
+    RETAIL_SUPPORT,
+    submission_files,
+    till_lines,
+    user_businesses,
+)
 from basketloom.sources.retail import till_items
 from basketloom.sources.reviews import review_items
 from basketloom.sources.submissions import ANY_ENDING, as_documents
@@ -53,6 +63,18 @@ def customer_segments(
     return segment_customers(purchases, segments, more_rows_than, seed)
 
 
+def segment_itemsets(
+    spark: SparkSession, data_dir: str, min_support: int = RETAIL_SUPPORT, seed: int = 0
+) -> DataFrame:
+    """The frequent product sets of each learned customer segment, all mined in one run."""
+    segments = store(customer_segments(spark, data_dir, seed=seed).select("customer_id", "segment"))
+    baskets = Baskets.from_rows(till_items(till_lines(spark, data_dir), "customer_id"))
+    visits = count_keys(baskets.sizes(), ["customer_id"])
+    labelled = baskets.transform(lambda frame: visits.join(frame, segments))
+    itemsets = frequent_itemsets(labelled, min_support, scope=["segment"])
+    return spelled_out(itemsets).select("segment", "itemset", "k", "support")
+
+
 def product_vectors(
     spark: SparkSession, data_dir: str, dimensions: int = 32, seed: int = 0
 ) -> DataFrame:

@@ -16,6 +16,16 @@ SELECT antecedent, consequent, rules.support, confidence,
        confidence / (single.support / {basket_count("kept")}) AS lift
 FROM rules JOIN frequent single ON single.items = [consequent]"""
 
+PRODUCTIVE_RULES = f"""
+WITH RECURSIVE {TILL}, {mined("kept", 50)}, {_RULES},
+known AS (SELECT items, support FROM frequent UNION ALL SELECT [], {basket_count("kept")})
+SELECT antecedent, consequent, r.support, confidence,
+       confidence - max(whole.support / given.support) AS improvement
+FROM (SELECT *, unnest(items) AS removed FROM rules) r
+JOIN known given ON given.items = [i FOR i IN r.items IF i <> removed]
+JOIN known whole ON whole.items = [i FOR i IN r.all_items IF i <> removed]
+GROUP BY antecedent, consequent, r.support, confidence HAVING improvement >= 0.05"""
+
 BASKET_RECOMMENDATIONS = f"""
 WITH RECURSIVE {TILL}, {mined("kept", 50)}, {_RULES},
 offers AS (

@@ -7,6 +7,7 @@ for little. The others weigh them over the whole archive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.text import code_shapes
 from basketloom.jobs.comparison import FolderMatchTable, TermIndex, compare_files, folder_matches
 from basketloom.operators import cosine
 from basketloom.operators.baskets import Baskets
@@ -123,6 +124,26 @@ def approx_similar_files(
     return pairs.withColumnsRenamed(_AS_PATHS).select("path_a", "path_b", "score")
 
 
+def renamed_copies(spark: SparkSession, data_dir: str, threshold: float = SIMILAR) -> DataFrame:
+    """Python files with the same structure but other words, which comparing terms misses.
+
+    ``shape_score`` is the cosine with names, comments and spacing removed, and reaches the
+    threshold. ``term_score`` is the usual cosine, and doesn't.
+    """
+    corpus = Corpus.of(_programs(spark, data_dir))
+    same_shape, weights = side_by_side(
+        spark,
+        lambda: store(cosine.similar_texts(corpus.split_by(code_shapes), threshold)),
+        lambda: cosine.stored_weights(corpus),
+    )
+    scored = cosine.pair_scores(same_shape.withColumnRenamed("score", "shape_score"), weights)
+    return (
+        corpus.document_pairs(scored.where(F.col("score") < threshold), with_copies=False)
+        .select("doc_a", "doc_b", "shape_score", "score")
+        .toDF("path_a", "path_b", "shape_score", "term_score")
+    )
+
+
 def document_similar_pairs(
     spark: SparkSession, data_dir: str, threshold: float = SIMILAR
 ) -> DataFrame:

@@ -93,6 +93,22 @@ WITH {programs()}, {scored()}
 SELECT path_a, path_b, score, a.folder = b.folder AS same_folder
 FROM docs_scores JOIN docs a ON a.doc = path_a JOIN docs b ON b.doc = path_b WHERE score >= 0.8"""
 
+_SHAPES = "unnest([array_to_string(body[i:i + 2], chr(10)) FOR i IN range(1, len(body) - 1)])"
+
+RENAMED_COPIES = rf"""
+WITH {programs()}, {scored()},
+shapes AS (
+    SELECT doc, [line FOR line IN string_split(dense, chr(10)) IF line <> ''] AS body
+    FROM (SELECT doc, regexp_replace(body, '#.*', '', 'g') AS bare,
+                 regexp_replace(bare, '[\pL_][\pL\pN_]*', 'x', 'g') AS nameless,
+                 regexp_replace(nameless, '[ \t\r]', '', 'g') AS dense
+          FROM docs)),
+{scored(name="shapes", tokens=_SHAPES)}
+SELECT path_a, path_b, shapes_scores.score AS shape_score,
+       coalesce(docs_scores.score, 0) AS term_score
+FROM shapes_scores LEFT JOIN docs_scores USING (path_a, path_b)
+WHERE shape_score >= 0.8 AND term_score < 0.8"""
+
 DOCUMENT_SIMILAR_PAIRS = f"""
 WITH docs AS (SELECT doc_id AS doc, text AS body FROM documents), {scored()}
 SELECT path_a AS doc_a, path_b AS doc_b, score FROM docs_scores WHERE score >= 0.8"""

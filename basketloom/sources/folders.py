@@ -6,7 +6,6 @@ as a streaming checkpoint. Existing data is never deleted.
 
 import uuid
 from collections.abc import Callable
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -20,16 +19,9 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._location.toString()
 
-    def child(self, name: str) -> Self:
+    def child(self, name: str) -> "Folder":
         """The folder of that name inside this one, whether or not it exists."""
-        return type(self)(self.spark, f"{self.path}/{name}")
-
-    def temporary_child(self, prefix: str) -> Self:
-        """Make a uniquely named folder inside this one, removed when the application ends."""
-        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        child.make()
-        self._files.deleteOnExit(child._location)
-        return child
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
@@ -46,7 +38,7 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def move_into(self, parent: Self, name: str) -> None:
+    def move_into(self, parent: "Folder", name: str) -> None:
         """Rename this folder to ``parent/name``, which must not exist."""
         target = parent.child(name)
         if target.exists():
@@ -68,3 +60,19 @@ class Folder:
             target.move_into(self.child("_superseded"), unique_name)
         staged.move_into(self, name)
         return target.path
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make()
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._location)

@@ -17,19 +17,26 @@ HEADER = "header"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files and number the lines of each from 1; ``file_name`` is the file's URI.
+    """Read text files and number the lines of each from 1; ``file_name`` is the file's URI."""
+    return number_lines(with_origin(spark.read.text(path)), spark)
+
+
+def with_origin(text_source: DataFrame) -> DataFrame:
+    """Each line of a batch or streaming text source, with its file and the start of its split."""
+    return text_source.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(scanned: DataFrame, spark: SparkSession) -> DataFrame:
+    """Number the lines that come straight from ``with_origin``.
 
     Large files stay split over many tasks: a line's number is its place in its split plus the
     line counts of the file's earlier splits.
     """
-    lines = store(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("slot"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = store(scanned.withColumn("slot", F.monotonically_increasing_id()), spark)
     up_to_here = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     splits = (
         lines.groupBy("file_name", "split")

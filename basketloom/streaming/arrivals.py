@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.dates import month_day_year
 from basketloom.plans.skew import KeyCounts
-from basketloom.sources.retail import PURCHASE_SCHEMA, sale_date, till_items
+from basketloom.sources.retail import PURCHASE_SCHEMA, till_items
 from basketloom.sources.stored_tables import PartitionedTable
 from basketloom.streaming.job import StreamJob
 
@@ -22,10 +23,10 @@ class TillStreamJob(StreamJob):
 
     def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
         distinct_items = (
-            till_items(batch, "transaction_dt", "loaded_at")
-            .groupBy("transaction_dt", "basket_key", "item")
+            till_items(batch, "loaded_at")
+            .groupBy("basket_key", "item")
             .agg(F.min("loaded_at").alias("arrived_at"))
-            .select(sale_date().alias("sale_date"), "basket_key", "item", "arrived_at")
+            .withColumn("sale_date", month_day_year(F.substring_index("basket_key", "-", 1)))
         )
         self.arrivals.add(distinct_items.sortWithinPartitions("sale_date"), batch_no)
         return self.arrivals.read([batch_no])

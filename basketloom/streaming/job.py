@@ -12,7 +12,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketloom.plans.scratch import store
+from basketloom.plans.scratch import store, temporary_steps
 
 
 class StreamJob(ABC):
@@ -38,7 +38,8 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Handle one batch, for the first time or again."""
-        self.update(self.receive(batch, batch_no), batch_no)
+        with temporary_steps(self.spark):
+            self.update(self.receive(batch, batch_no), batch_no)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume on any stream with ``input_schema``; by default until it is drained."""

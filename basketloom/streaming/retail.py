@@ -1,5 +1,7 @@
 """Streams of till lines: loading, baskets, item supports, watchlist alerts and weekly pairs."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
-from basketloom.sources.lines import HEADER, LINE_SCHEMA, OK
+from basketloom.sources.lines import HEADER, LINE_SCHEMA, OK, number_lines, with_origin
 from basketloom.sources.retail import PURCHASE_SCHEMA, sale_date, till_items, watched_itemsets
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 from basketloom.streaming.arrivals import TillStreamJob
@@ -20,7 +22,10 @@ from basketloom.streaming.job import StreamJob
 
 
 class ExportFileStream(StreamJob):
-    """Loads export files as they land. All lines of one export must arrive in the same batch."""
+    """Loads export files as they land, either raw or as tables of numbered lines.
+
+    In the second form, all lines of one export must arrive in the same batch.
+    """
 
     input_schema = LINE_SCHEMA
 
@@ -28,6 +33,16 @@ class ExportFileStream(StreamJob):
         super().__init__(spark, path)
         self.loader = CsvLoader.for_retail(spark, path)
 
+    def drain_csv(self, landing_path: str, **options: Any) -> None:
+        """Load the raw CSV files under a path that haven't been loaded yet, then stop."""
+        text = self.spark.readStream.options(**options).text(landing_path)
+        self.start(with_origin(text)).awaitTermination()
+
+    def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        if "line_no" in batch.columns:
+            return super().receive(batch, batch_no)
+        return number_lines(batch, self.spark)
+
     def update(self, rows: DataFrame, batch_no: int) -> None:
         self.loader.load_batch(rows, batch_no)
 

@@ -154,6 +154,20 @@ def test_containment_join(spark, any_limits):
     )
 
 
+def test_members_bring_their_values_from_each_basket(spark, any_limits):
+    wanted = [("bag",), ("100", "a", "bag")]
+    itemsets = frame(spark, [(itemset,) for itemset in wanted], "itemset ARRAY<STRING>")
+    values = basket_rows(spark, BASKETS).groupBy("basket_key", "item").count()
+    members = Containment.of(itemsets, as_baskets(spark, BASKETS)).member_values(values)
+    assert tuples(members, "itemset", "basket_key", "count") == sorted(
+        (itemset, key, items.count(item))
+        for itemset in wanted
+        for key, items in BASKETS.items()
+        if set(itemset) <= set(items)
+        for item in itemset
+    )
+
+
 @pytest.mark.parametrize(("chunk_count", "even_split"), [(1, False), (3, False), (4, True)])
 def test_chunks_nominate_every_frequent_set(spark, chunk_count, even_split):
     chunks = {}

@@ -14,9 +14,9 @@ from basketloom.models.recommender import recommend
 from basketloom.models.segments import segment_customers
 from basketloom.operators.corpus import Corpus
 from basketloom.queries import learning
-from basketloom.queries.inputs_sql import REVIEWS, TILL
+from basketloom.queries.inputs_sql import REVIEWS, TILL, mined
 from tests.brute_force import as_baskets, basket_rows, frame, groups_of, keyed, tuples
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 
 def test_recommendations_beat_popularity_on_later_reviews(spark, data_dir):
@@ -96,6 +96,15 @@ def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, data_dir)
     assert (result.centre_distance**2).sum() <= 0.6 * spread
 
 
+def test_each_segment_is_mined_on_its_own_baskets(spark, data_dir):
+    members = tuples(learning.customer_segments(spark, data_dir), "customer_id", "segment")
+    sql = f"""WITH RECURSIVE {TILL},
+        members(customer_id, segment) AS (VALUES {", ".join(map(str, members))}),
+        {mined("till JOIN members USING (customer_id)", 50, "segment")}
+        SELECT grp AS segment, itemset, k, support FROM frequent"""
+    assert_same_rows(learning.segment_itemsets(spark, data_dir), run_sql(sql, data_dir))
+
+
 def test_fewer_profiles_than_segments(spark):
     rows = [("a", "10"), ("a", "10"), ("b", "10"), ("b", "10"), ("b", "10"), ("rare", "20")]
     purchases = frame(spark, rows, "customer_id STRING, division STRING")

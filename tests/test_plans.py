@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketloom.plans.limits import KEY_ROWS
+from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import number_rows, top_per_group
-from basketloom.plans.scratch import scratch_path, store, store_counted
+from basketloom.plans.scratch import scratch_path, store, store_counted, temporary_steps
 from basketloom.plans.skew import count_keys, suffixed, tiled_join
 from basketloom.queries.baskets import qualified_baskets
+from basketloom.sources.folders import Folder
 from tests.brute_force import frame, tuples
 
 
@@ -77,6 +79,15 @@ def test_steps_are_stored_in_the_sessions_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_the_steps_of_a_temporary_block_are_freed(spark):
+    outside = store(spark.range(1))
+    with temporary_steps(spark):
+        inside = side_by_side(spark, lambda: store(spark.range(1)))[0].inputFiles()[0]
+        assert Folder(spark, inside).exists()
+    assert not Folder(spark, inside).exists()
+    assert outside.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -87,6 +87,18 @@ def test_export_files(spark, tmp_path, feed, assert_specified):
     assert_specified(job.result(), streams_sql.STREAM_RETAIL_FILE_INGEST)
 
 
+def test_raw_export_files_are_loaded_once_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for names in ("ab", "c", ""):
+        for name in names:
+            (landing / f"{name}.csv").write_text(f"header\nd,{name},,,,1,,,\ncut\nheader")
+        job = retail.ExportFileStream(spark, str(tmp_path / "job"))
+        job.drain_csv(str(landing), maxFilesPerTrigger=1)
+    assert [row[1:] for row in tuples(job.result())] == [(2, 1, 1)] * 3
+    assert tuples(job.loader.records.read(), "customer_id", "line_no") == [(n, 2) for n in "abc"]
+
+
 def test_baskets(spark, tmp_path, feed, assert_specified):
     job = retail.BasketStream(spark, str(tmp_path / "job"))
     feed(job, "retail_transactions", made_up_till_lines())
