@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def month_day_year(text: Column | str) -> Column:
     """A date written like ``10/7/2023``; null for other forms and for days that don't exist."""
-    year_first = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
     return F.when(F.rlike(text, F.lit(_MONTH_DAY_YEAR)), year_first.try_cast("date"))
 
 

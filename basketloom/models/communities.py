@@ -10,8 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions
 from basketloom.operators.graphs import follow_merges
-from basketloom.operators.pairs import both_directions
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts, count_keys, join_both_ends
 

@@ -8,12 +8,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions, suffixed
 from basketloom.functions.text import digest, smooth_idf, terms
-from basketloom.operators.pairs import both_directions
 from basketloom.plans.limits import TILE_SIDE
 from basketloom.plans.parallel import side_by_side, spread
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, join_both_ends, pair_ends, suffixed, tiled_join
+from basketloom.plans.skew import KeyCounts, join_both_ends, pair_ends, tiled_join
 
 Tokenizer = Callable[[Column], Column]
 

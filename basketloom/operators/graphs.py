@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.pairs import both_directions
+from basketloom.functions.sides import both_directions
 from basketloom.plans.scratch import store, store_counted, store_measured
 from basketloom.plans.skew import KeyCounts, count_keys, join_both_ends
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.exact import share_of
+from basketloom.functions.sides import suffixed
 from basketloom.plans.limits import BASKET_ROWS
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, count_keys, suffixed, tiled_join
+from basketloom.plans.skew import KeyCounts, count_keys, tiled_join
 
 _PAIR = ["basket_key_a", "basket_key_b", "size_a", "size_b"]
 

@@ -6,13 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import suffixed
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.containment import coded_matches
 from basketloom.operators.item_codes import ItemCodes
 from basketloom.operators.lattice import smaller_sets
 from basketloom.operators.pairs import coded_pairs
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import suffixed, tiled_join
+from basketloom.plans.skew import tiled_join
 
 
 @dataclass(frozen=True)

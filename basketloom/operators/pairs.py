@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions, suffixed
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.plans.limits import task_count
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, join_both_ends, suffixed, tiled_join
+from basketloom.plans.skew import KeyCounts, join_both_ends, tiled_join
 
 _PAIR = ["item_a", "item_b", "min_support"]
 _CELLS_PER_SHARD = 20_000_000
@@ -58,15 +59,6 @@ def coded_pairs(coded: Baskets, min_support: Column | int) -> DataFrame:
     return _completed(_count_in_arrays(coded.short), coded)
 
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair twice: as it is, and with all its ``_a`` and ``_b`` columns swapped."""
-    stems = [name[:-2] for name in pairs.columns if name.endswith("_a")]
-    sided = [f"{stem}_{side}" for stem in stems for side in "ab"]
-    swapped = [f"{stem}_{side}" for stem in stems for side in "ba"]
-    mirror = F.struct(*(F.col(source).alias(name) for source, name in zip(swapped, sided)))
-    return pairs.select(*pairs.drop(*sided).columns, F.inline(F.array(F.struct(*sided), mirror)))
-
-
 def add_long_groups(
     counts: DataFrame, long_rows: DataFrame, keys: Sequence[str], is_pair: Column
 ) -> DataFrame:

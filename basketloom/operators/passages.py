@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import suffixed
 from basketloom.functions.text import digest, raw_lines, trimmed
 from basketloom.plans.parallel import spread
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, count_keys, pair_ends, suffixed
+from basketloom.plans.skew import KeyCounts, count_keys, pair_ends
 
 _DOCUMENTS_PER_TASK = 20_000
 

@@ -11,8 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions
 from basketloom.operators.corpus import Corpus
-from basketloom.operators.pairs import both_directions
 from basketloom.operators.tile_scores import RANK_DECIMALS, score_tile
 from basketloom.plans.limits import TILE_SIDE
 from basketloom.plans.parallel import spread
@@ -21,15 +21,17 @@ from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
 
 _PAIRS_PER_TASK = 20_000_000
+# In a scope whose scores vary less than this, nothing stands out.
 _LEAST_DEVIATION = 1e-6
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class ScoreMatrix:
-    """One row per document with its shared ``terms`` and their ``weights``, and scope sizes."""
+    """A corpus, and for each of its documents the shared ``terms`` and their ``weights``."""
 
+    corpus: Corpus
     vectors: DataFrame
-    sizes: KeyCounts
 
     @classmethod
     def of(cls, corpus: Corpus) -> Self:
@@ -38,7 +40,7 @@ class ScoreMatrix:
             corpus.weights()
             .where(F.col("df") > 1)
             .groupBy("text_no")
-            .agg(F.collect_list(F.struct("term_no", "weight")).alias("entries"))
+            .agg(F.sort_array(F.collect_list(F.struct("term_no", "weight"))).alias("entries"))
         )
         vectors = corpus.per_document(shared.hint("merge"), "left").select(
             *corpus.scope,
@@ -46,17 +48,39 @@ class ScoreMatrix:
             F.col("entries.term_no").alias("terms"),
             F.col("entries.weight").alias("weights"),
         )
-        return cls(vectors, corpus.scope_sizes)
+        return cls(corpus, vectors)
+
+    @property
+    def sizes(self) -> KeyCounts:
+        """The documents per scope."""
+        return self.corpus.scope_sizes
 
     def all_pairs(self) -> DataFrame:
         """The scope, ``doc_a < doc_b`` and ``score`` of every pair, zeros included."""
         return self._scores(F.lit(-1.0))
 
     def nearest(self, count: int) -> DataFrame:
-        """For each ``doc_a``, the ``count`` best ``doc_b`` that share a term, by ``rank_no``."""
-        order = [F.round("score", RANK_DECIMALS).desc(), "doc_b"]
-        leading = both_directions(self._scores(F.lit(0.0), best=count))
-        return top_per_group(leading, ["doc_a"], order, count)
+        """For each ``doc_a``, the ``count`` best ``doc_b`` that share a term, by ``rank_no``.
+
+        Ties go to the lower document. So of a much-copied text only the first ``count`` copies
+        are anyone's neighbours, and one further copy can stand in for all the others.
+        """
+        if self.corpus.texts.largest <= TILE_SIDE.of(self.vectors):
+            return self._nearest(count)
+
+        documents = self.corpus.documents.select("text_no", "doc")
+        leading = store(top_per_group(documents, ["text_no"], ["doc"], count + 1))
+        thinned = replace(self, vectors=self.vectors.join(leading, "doc", "left_semi"))
+        found = store(thinned._nearest(count))
+        stand_ins = leading.where(F.col("rank_no") > count).select(
+            "text_no", F.col("doc").alias("doc_a")
+        )
+        inherited = (
+            self.corpus.per_document(stand_ins.join(found, "doc_a"))
+            .join(leading, "doc", "left_anti")
+            .withColumn("doc_a", F.col("doc"))
+        )
+        return found.union(inherited.select(*found.columns))
 
     def outliers(self, min_z_score: float) -> DataFrame:
         """The pairs far above their scope's ``mean``, with their ``z_score``."""
@@ -67,10 +91,15 @@ class ScoreMatrix:
             .agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("deviation"))
             .where(F.col("deviation") >= _LEAST_DEVIATION)
         )
-        judged = replace(self, vectors=self.sizes.join(stored.vectors, moments))
-        floor = F.col("mean") + (min_z_score - 1e-9) * F.col("deviation")
+        with_moments = replace(self, vectors=self.sizes.join(stored.vectors, moments))
+        floor = F.col("mean") + (min_z_score - _ROUNDING) * F.col("deviation")
         z_score = (F.col("score") - F.col("mean")) / F.col("deviation")
-        return judged._scores(floor).withColumn("z_score", z_score).drop("deviation")
+        return with_moments._scores(floor).withColumn("z_score", z_score).drop("deviation")
+
+    def _nearest(self, count: int) -> DataFrame:
+        order = [F.round("score", RANK_DECIMALS).desc(), "doc_b"]
+        best_in_tile = self._scores(F.lit(0.0), best=count).select("doc_a", "doc_b", "score")
+        return top_per_group(both_directions(best_in_tile), ["doc_a"], order, count)
 
     def _scores(self, floor: Column, best: int | None = None) -> DataFrame:
         blocks = F.ceil(F.col("size") / TILE_SIDE.of(self.vectors))

@@ -1,6 +1,6 @@
 """Ordered patterns across a customer's visits."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.item_codes import ItemCodes
@@ -13,17 +13,14 @@ from basketloom.plans.skew import KeyCounts, join_both_ends
 _PURCHASES_PER_TASK = 500_000
 
 
-def follow_ups(
-    purchases: DataFrame, day: Column, within_days: int, min_customers: int
-) -> DataFrame:
+def follow_ups(purchases: DataFrame, within_days: int, min_customers: int) -> DataFrame:
     """Count the customers who bought one item and, 1 to ``within_days`` days later, another.
 
-    ``purchases`` has ``customer``, ``item`` and the columns from which ``day`` computes a date.
-    Returns ``first_item``, ``next_item`` and ``customers`` for the pairs that at least
-    ``min_customers`` follow.
+    ``purchases`` has ``customer``, ``item`` and ``day``, a date or null. Returns ``first_item``,
+    ``next_item`` and ``customers`` for the pairs that at least ``min_customers`` follow.
     """
-    days = F.collect_set(F.unix_date(day)).alias("days")
-    histories = store(purchases.distinct().groupBy("customer", "item").agg(days))
+    days = F.collect_set(F.unix_date("day")).alias("days")
+    histories = store(purchases.groupBy("customer", "item").agg(days))
     bought = F.sum(F.array_size("days"))
     codes = ItemCodes.of(
         histories.groupBy("item")

@@ -8,6 +8,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import suffixed
 from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, task_count
 from basketloom.plans.scratch import store, store_measured
 
@@ -90,11 +91,6 @@ def count_keys(rows: DataFrame, keys: Sequence[str], column: str = "rows") -> Ke
     return KeyCounts.of(rows.groupBy(*keys).agg(F.count("*").alias(column)), keys, column)
 
 
-def suffixed(frame: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename all columns except ``keep`` to ``<name>_<suffix>``, as one side of a self-join."""
-    return frame.toDF(*(name if name in keep else f"{name}_{suffix}" for name in frame.columns))
-
-
 def pair_ends(pairs: DataFrame, key: str) -> KeyCounts:
     """How often each key stands in ``<key>_a`` or ``<key>_b`` of the pairs."""
     return count_keys(pairs.select(F.explode(F.array(f"{key}_a", f"{key}_b")).alias(key)), [key])

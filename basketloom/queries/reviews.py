@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.exact import fraction_order
 from basketloom.functions.itemsets import itemset_table, joined, spelled_out
+from basketloom.functions.sides import both_directions
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.graphs import k_core
 from basketloom.operators.jaccard import probably_similar_baskets, similar_baskets
 from basketloom.operators.lattice import closed_sets, subset_links
 from basketloom.operators.mining import frequent_itemsets
-from basketloom.operators.pairs import both_directions, frequent_pairs
+from basketloom.operators.pairs import frequent_pairs
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.queries.inputs import REVIEW_SUPPORT, user_businesses

@@ -7,19 +7,20 @@ for little. The others weigh them over the whole archive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions, suffixed
 from basketloom.functions.text import code_shapes
 from basketloom.jobs.comparison import FolderMatchTable, TermIndex, compare_files, folder_matches
 from basketloom.operators import cosine
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.corpus import Corpus
-from basketloom.operators.pairs import both_directions, frequent_pairs
+from basketloom.operators.pairs import frequent_pairs
 from basketloom.operators.passages import common_passages, without_common_lines
 from basketloom.operators.score_matrix import ScoreMatrix
 from basketloom.operators.tile_scores import RANK_DECIMALS
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import scratch_path, store
-from basketloom.plans.skew import KeyCounts, count_keys, suffixed
+from basketloom.plans.skew import KeyCounts, count_keys
 from basketloom.queries.inputs import SIMILAR, submission_files
 from basketloom.sources.submissions import ANY_ENDING, PYTHON, as_documents
 from basketloom.sources.tables import read_table

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import both_directions, suffixed
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.pairs import both_directions, frequent_pairs
+from basketloom.operators.pairs import frequent_pairs
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, suffixed
+from basketloom.plans.skew import KeyCounts
 from basketloom.sources.reviews import REVIEW_SCHEMA, usable_reviews
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 from basketloom.streaming.job import StreamJob

@@ -29,12 +29,28 @@ CHANGE_SCHEMA = (
     "changed_at TIMESTAMP_NTZ, file_text STRING"
 )
 
-# A worked example: the businesses of users 1 to 19, and their frequent sets at support 4.
-EXAMPLE_BASKETS = """
-100 98 101 102 | 101 99 97 100 | 98 103 105 102 97 99 | 102 103 101 99 97 | 98 97 | 101 102 |
-99 97 101 | 102 104 103 98 97 99 | 97 98 99 | 98 97 | 97 98 99 | 100 101 108 98 106 105 107 102 |
-108 100 105 102 107 98 99 103 106 101 | 97 | 97 99 101 | 98 101 100 99 | 97 99 | 98 99 97 |
-102 97 98"""
+# A worked example: the businesses of each user, and their frequent sets at support 4.
+EXAMPLE_BASKETS = {
+    1: [100, 98, 101, 102],
+    2: [101, 99, 97, 100],
+    3: [98, 103, 105, 102, 97, 99],
+    4: [102, 103, 101, 99, 97],
+    5: [98, 97],
+    6: [101, 102],
+    7: [99, 97, 101],
+    8: [102, 104, 103, 98, 97, 99],
+    9: [97, 98, 99],
+    10: [98, 97],
+    11: [97, 98, 99],
+    12: [100, 101, 108, 98, 106, 105, 107, 102],
+    13: [108, 100, 105, 102, 107, 98, 99, 103, 106, 101],
+    14: [97],
+    15: [97, 99, 101],
+    16: [98, 101, 100, 99],
+    17: [97, 99],
+    18: [98, 99, 97],
+    19: [102, 97, 98],
+}
 EXAMPLE_ITEMSETS = """
 100 101 102 103 97 98 99
 100,101 100,98 101,102 101,97 101,98 101,99 102,103 102,97 102,98 102,99 103,99 97,98 97,99 98,99
@@ -61,8 +77,7 @@ def fail_to_publish(*_):
 
 @pytest.fixture
 def example_file(tmp_path):
-    baskets = enumerate(EXAMPLE_BASKETS.split("|"), 1)
-    lines = [f"{user},{business}" for user, basket in baskets for business in basket.split()]
+    lines = [f"{user},{item}" for user, basket in EXAMPLE_BASKETS.items() for item in basket]
     (tmp_path / "reviews.csv").write_text("\n".join(["user_id,business_id", *lines, "broken"]))
     return str(tmp_path / "reviews.csv")
 

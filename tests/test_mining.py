@@ -275,7 +275,7 @@ def test_follow_ups(spark, any_limits):
         if who == other and first != later and day and next_day and 1 <= (next_day - day).days <= 3
     }
     counts = Counter((first, later) for _, first, later in followed)
-    purchases = frame(spark, rows, "customer INT, bought_on DATE, item STRING")
-    assert keyed(follow_ups(purchases, F.col("bought_on"), 3, 5)) == {
+    purchases = frame(spark, rows, "customer INT, day DATE, item STRING")
+    assert keyed(follow_ups(purchases, 3, 5)) == {
         pair: count for pair, count in counts.items() if count >= 5
     }

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from basketloom.functions.sides import suffixed
 from basketloom.plans.limits import KEY_ROWS
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import number_rows, top_per_group
 from basketloom.plans.scratch import scratch_path, store, store_counted, temporary_steps
-from basketloom.plans.skew import count_keys, suffixed, tiled_join
+from basketloom.plans.skew import count_keys, tiled_join
 from basketloom.queries.baskets import qualified_baskets
 from basketloom.sources.folders import Folder
 from tests.brute_force import frame, tuples
