@@ -56,15 +56,15 @@ class Containment:
         laden = (
             self.codes.spread_baskets(ordinary, keys)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .withColumns(dict.fromkeys(["items", "held"], F.col("entries.item")))
+            .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+            .withColumns(dict.fromkeys(["items", "_held"], F.col("_entries.item")))
         )
-        own_entry = F.element_at("entries", F.array_position("held", F.col("member")).cast("int"))
+        place = F.array_position("_held", F.col("_member")).cast("int")
         members = (
             _short_matches(self.sets, laden, self.codes)
-            .withColumn("member", F.explode("codes"))
-            .withColumn("entry", own_entry)
-            .select(*self.sets.columns, *keys, "entry.*")
+            .withColumn("_member", F.explode("codes"))
+            .withColumn("_entry", F.element_at("_entries", place))
+            .select(*self.sets.columns, *keys, "_entry.*")
         )
         if long is None:
             return members

@@ -26,16 +26,13 @@ def similar_baskets(rows: DataFrame, threshold: Fraction, min_size: int = 1) ->
     few. Only those are joined on, so a very popular item hardly ever is.
     """
     items, sizes = _distinct_items(rows, threshold, min_size)
-    popularity = count_keys(items, ["item"], "popularity")
-
-    # An oversized basket is not sorted: all its items count as first, which only adds candidates.
-    unsorted = F.when(F.col("size") > BASKET_ROWS.of(rows), F.col("item"))
-    by_rarity = Window.partitionBy("basket_key", unsorted).orderBy("popularity", "item")
-    prefixes = store(
-        popularity.attach(sizes.attach(items))
-        .withColumn("rest", F.col("size") - F.row_number().over(by_rarity) + 1)
-        .where(F.col("rest") >= share_of(F.col("size"), threshold))
-    )
+    weighed = count_keys(items, ["item"], "popularity").attach(sizes.attach(items))
+    limit = BASKET_ROWS.of(rows)
+    placed = _placed_by_item(weighed.where(F.col("size") <= limit))
+    if sizes.largest > limit:
+        placed = placed.unionByName(_placed_by_class(store(weighed.where(F.col("size") > limit))))
+
+    prefixes = store(placed.where(F.col("rest") >= share_of(F.col("size"), threshold)))
     can_reach = F.least("rest_a", "rest_b") >= _least_shared(threshold)
     return _verified(_candidates(prefixes, "item", can_reach), items, sizes, threshold)
 
@@ -72,6 +69,21 @@ def _distinct_items(
     return items, KeyCounts.of(sizes.where(F.col("size") >= min_size), ["basket_key"], "size")
 
 
+def _placed_by_item(items: DataFrame) -> DataFrame:
+    """Add ``rest``: how many of the basket's items are this one or a more common one."""
+    common_first = Window.partitionBy("basket_key").orderBy(F.desc("popularity"), "item")
+    return items.withColumn("rest", F.row_number().over(common_first))
+
+
+def _placed_by_class(items: DataFrame) -> DataFrame:
+    """Add an upper bound on ``rest`` from a few classes of popularity, without sorting a basket."""
+    keys = ["basket_key", "class"]
+    classed = items.withColumn("class", F.floor(F.log2("popularity")))
+    common_first = Window.partitionBy("basket_key").orderBy(F.desc("class"))
+    classes = classed.groupBy(*keys).count().withColumn("rest", F.sum("count").over(common_first))
+    return KeyCounts.of(classes, keys, "count").attach(classed).select(*items.columns, "rest")
+
+
 def _least_shared(threshold: Fraction) -> Column:
     return share_of(F.col("size_a") + F.col("size_b"), threshold / (1 + threshold))
 

@@ -43,9 +43,10 @@ def heavy_pairs(baskets: Baskets, min_support: int, max_error: int) -> DataFrame
     codes = ItemCodes.frequent(baskets, min_support)
     coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support - max_error))
     shards = task_count(coded.short, codes.total_reach, _CELLS_PER_SHARD)
-    sharded = coded.short.withColumn("shard", F.pmod(F.xxhash64(*baskets.keys), F.lit(shards)))
+    shard = F.pmod(F.xxhash64(*baskets.keys), F.lit(shards)).cast("int")
+    sharded = coded.short.withColumn("shard", shard).repartitionById(shards, "shard")
     kept = (
-        _count_in_arrays(sharded.repartitionById(shards, F.col("shard").cast("int")), "shard")
+        _count_in_arrays(sharded, "shard")
         .where(F.col("support") > max_error // shards)
         .groupBy(*_PAIR)
         .agg(F.sum("support").alias("support"))
@@ -53,6 +54,21 @@ def heavy_pairs(baskets: Baskets, min_support: int, max_error: int) -> DataFrame
     return _decoded(_completed(kept, coded), codes)
 
 
+def rarer_first(pairs: DataFrame) -> DataFrame:
+    """Turn each of ``frequent_pairs`` so that ``item_a`` is the one with less support."""
+    a, b = F.col("support_a"), F.col("support_b")
+    return both_directions(pairs).where((a < b) | ((a == b) & (F.col("item_a") < F.col("item_b"))))
+
+
+def pair_occurrences(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Join each pair to the rows of its two items that share a ``key``, suffixed by side.
+
+    The cost is the number of rows of each ``item_a``, so pass the pairs ``rarer_first``.
+    """
+    rows_a, rows_b = (suffixed(rows, side, [key]) for side in "ab")
+    return pairs.join(rows_a, "item_a").join(rows_b, [key, "item_b"])
+
+
 def coded_pairs(coded: Baskets, min_support: Column | int) -> DataFrame:
     """Frequent pairs of coded baskets as ``(item_a, item_b, support)``, lower code first."""
     coded = coded.with_column("min_support", F.lit(min_support))

@@ -12,8 +12,8 @@ from basketloom.functions.sides import suffixed
 from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, task_count
 from basketloom.plans.scratch import store, store_measured
 
-# A key is only hot above this fraction of all rows, so the hot list can't be longer than this.
-_MOST_HOT_KEYS = 20_000
+# A key is only hot with more than one in this many rows, which bounds the list of hot keys.
+_MOST_HOT_KEYS = 100_000
 _MATCHES_PER_TASK = 50_000_000
 # Sorting and shuffling one row costs about as much as testing this many matches.
 _MATCHES_PER_ROW = 10

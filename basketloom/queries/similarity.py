@@ -7,13 +7,13 @@ for little. The others weigh them over the whole archive.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.sides import both_directions, suffixed
+from basketloom.functions.sides import both_directions
 from basketloom.functions.text import code_shapes
 from basketloom.jobs.comparison import FolderMatchTable, TermIndex, compare_files, folder_matches
 from basketloom.operators import cosine
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.corpus import Corpus
-from basketloom.operators.pairs import frequent_pairs
+from basketloom.operators.pairs import frequent_pairs, pair_occurrences, rarer_first
 from basketloom.operators.passages import common_passages, without_common_lines
 from basketloom.operators.score_matrix import ScoreMatrix
 from basketloom.operators.tile_scores import RANK_DECIMALS
@@ -85,12 +85,12 @@ def repeat_match_owners(
     handed_in = store(
         corpus.per_document(matched).select("folder", "item", "text_no").dropna().distinct()
     )
+    suspects = frequent_pairs(Baskets.from_rows(handed_in.drop("text_no")), min_folders)
+    owners = ["item_a", "item_b"]
     return (
-        frequent_pairs(Baskets.from_rows(handed_in.drop("text_no")), min_folders)
-        .join(suffixed(handed_in, "a", ["folder"]), "item_a")
-        .join(suffixed(handed_in, "b", ["folder"]), ["folder", "item_b"])
+        pair_occurrences(rarer_first(suspects), handed_in, "folder")
         .join(matches, ["text_no_a", "text_no_b"])
-        .groupBy(F.col("item_a").alias("owner_a"), F.col("item_b").alias("owner_b"))
+        .groupBy(F.least(*owners).alias("owner_a"), F.greatest(*owners).alias("owner_b"))
         .agg(
             F.count_distinct("folder").cast("int").alias("folders"),
             F.max("score").alias("top_score"),

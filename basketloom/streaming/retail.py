@@ -124,62 +124,79 @@ class ItemSupportStream(TillStreamJob):
 
 
 class WatchlistStream(TillStreamJob):
-    """Follows each watched itemset's support and when it reached ``min_support``.
+    """Keeps an alert for each watchlist entry whose itemset has reached ``min_support``.
 
-    An entry remembers only its ``min_support`` earliest completions. That is enough even out of
-    order, because a basket's completion can only move to an earlier time.
+    A set is followed once, however many entries name it, and remembers only its ``min_support``
+    earliest completions. That is enough even out of order, because a basket's completion can
+    only move to an earlier time. The watchlist must stay the same when the stream is resumed.
     """
 
+    _PROGRESS_SCHEMA = (
+        "set_id BIGINT, support BIGINT, "
+        "earliest ARRAY<STRUCT<completed_at: TIMESTAMP_NTZ, basket_key: STRING>>"
+    )
+    _ALERT_SCHEMA = "watch_id BIGINT, support BIGINT, reached_at TIMESTAMP_NTZ"
+
     def __init__(
         self, spark: SparkSession, path: str, watchlist: DataFrame, min_support: int
     ) -> None:
         super().__init__(spark, path)
-        self.watched = store(watched_itemsets(watchlist).dropna())
         self.min_support = min_support
-        schema = (
-            "watch_id BIGINT, support BIGINT, reached_at TIMESTAMP_NTZ, "
-            "earliest ARRAY<STRUCT<completed_at: TIMESTAMP_NTZ, basket_key: STRING>>"
+        self.progress = KeyedTable(spark, f"{path}/progress", self._PROGRESS_SCHEMA, ["set_id"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", self._ALERT_SCHEMA, ["watch_id"])
+
+        entries = watched_itemsets(watchlist).dropna()
+        per_set = entries.groupBy("itemset").agg(
+            F.min("watch_id").alias("set_id"), F.count("*").alias("entries")
         )
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["watch_id"])
+        sets = KeyCounts.of(per_set, ["itemset"], "entries")
+        self._sets = sets.keyed_by("set_id")
+        self._entries = store(sets.attach(entries).select("watch_id", "set_id"))
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         completions = store(self._completions(store(self.touched_baskets(rows, batch_no))))
-        gains = completions.groupBy("watch_id").agg(F.count_if("is_new").alias("gain"))
-        touched = gains.join(self.alerts.read(before=batch_no), "watch_id", "left")
+        progress = store(self._advanced(self.progress.read(before=batch_no), completions))
+        alerts = self._sets.join(self._entries, progress.dropna(subset="reached_at"))
+        side_by_side(
+            self.spark,
+            lambda: self.progress.merge(progress, version=batch_no),
+            lambda: self.alerts.merge(alerts, version=batch_no),
+        )
+
+    def result(self) -> DataFrame:
+        """``(watch_id, support, reached_at)`` for the entries that have reached the support."""
+        return self.alerts.read()
+
+    def _completions(self, items: DataFrame) -> DataFrame:
+        baskets = Baskets.from_rows(items.select("basket_key", "item"))
+        return (
+            Containment.of(self._sets.frame, baskets)
+            .member_values(items)
+            .groupBy("set_id", "basket_key")
+            .agg(F.max("arrived_at").alias("completed_at"), F.bool_or("is_new").alias("is_new"))
+        )
 
+    def _advanced(self, progress: DataFrame, completions: DataFrame) -> DataFrame:
+        """The new progress, with ``reached_at``, of the sets that these completions concern."""
+        gains = completions.groupBy("set_id").agg(F.count_if("is_new").alias("gain"))
+        touched = gains.join(progress, "set_id", "left")
         known = (
-            completions.select("watch_id", "completed_at", "basket_key")
-            .union(touched.select("watch_id", F.inline("earliest")))
-            .groupBy("watch_id", "basket_key")
+            completions.select("set_id", "completed_at", "basket_key")
+            .union(touched.select("set_id", F.inline("earliest")))
+            .groupBy("set_id", "basket_key")
             .agg(F.min("completed_at").alias("completed_at"))
         )
         is_last = F.col("rank_no") == self.min_support
         earliest = (
-            top_per_group(known, ["watch_id"], ["completed_at", "basket_key"], self.min_support)
-            .groupBy("watch_id")
+            top_per_group(known, ["set_id"], ["completed_at", "basket_key"], self.min_support)
+            .groupBy("set_id")
             .agg(
                 F.max(F.when(is_last, F.col("completed_at"))).alias("reached_at"),
                 F.collect_list(F.struct("completed_at", "basket_key")).alias("earliest"),
             )
         )
         support = (F.col("gain") + F.zeroifnull("support")).alias("support")
-        self.alerts.merge(
-            touched.select("watch_id", support).join(earliest, "watch_id"), version=batch_no
-        )
-
-    def result(self) -> DataFrame:
-        """``(watch_id, support, reached_at)`` for the entries that have reached the support."""
-        alerts = self.alerts.read().where(F.col("reached_at").isNotNull())
-        return alerts.select("watch_id", "support", "reached_at")
-
-    def _completions(self, items: DataFrame) -> DataFrame:
-        baskets = Baskets.from_rows(items.select("basket_key", "item"))
-        return (
-            Containment.of(self.watched, baskets)
-            .member_values(items)
-            .groupBy("watch_id", "basket_key")
-            .agg(F.max("arrived_at").alias("completed_at"), F.bool_or("is_new").alias("is_new"))
-        )
+        return touched.select("set_id", support).join(earliest, "set_id")
 
 
 class WeeklyPairStream(StreamJob):

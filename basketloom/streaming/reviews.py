@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.sides import both_directions, suffixed
+from basketloom.functions.sides import both_directions
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.pairs import frequent_pairs
+from basketloom.operators.pairs import frequent_pairs, pair_occurrences, rarer_first
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
@@ -58,10 +58,7 @@ class BusinessPairStream(StreamJob):
         # All users of a changed business are nearby, so the pairs that have one are exact.
         pairs = frequent_pairs(Baskets.from_rows(nearby.drop("arrived_at")), self.min_support)
         exact = changed.renamed(item="item_a").attach(both_directions(pairs), "left_semi")
-        rarer_first = F.struct(F.col("support_a").alias("n"), F.col("item_a").alias("id")) < (
-            F.struct(F.col("support_b").alias("n"), F.col("item_b").alias("id"))
-        )
-        recounted = store(both_directions(exact).where(rarer_first).distinct())
+        recounted = store(rarer_first(exact).distinct())
         self.pairs.merge(self._with_times(recounted, nearby), version=batch_no)
 
     def result(self) -> DataFrame:
@@ -69,15 +66,11 @@ class BusinessPairStream(StreamJob):
         return self.pairs.read()
 
     def _with_times(self, pairs: DataFrame, reviews: DataFrame) -> DataFrame:
-        completions = (
-            pairs.join(suffixed(reviews, "a", ["user_id"]), "item_a")
-            .join(suffixed(reviews, "b", ["user_id"]), ["user_id", "item_b"])
-            .select(
-                F.least("item_a", "item_b").alias("business_a"),
-                F.greatest("item_a", "item_b").alias("business_b"),
-                "support",
-                F.greatest("arrived_at_a", "arrived_at_b").alias("frequent_at"),
-            )
+        completions = pair_occurrences(pairs, reviews, "user_id").select(
+            F.least("item_a", "item_b").alias("business_a"),
+            F.greatest("item_a", "item_b").alias("business_b"),
+            "support",
+            F.greatest("arrived_at_a", "arrived_at_b").alias("frequent_at"),
         )
         earliest = top_per_group(completions, self.pairs.keys, ["frequent_at"], self.min_support)
         return earliest.where(F.col("rank_no") == self.min_support)

@@ -140,6 +140,13 @@ def test_heavy_pairs_undercount_by_no_more_than_allowed(spark, any_limits):
     assert any(count < true[pair] for pair, count in found.items())
 
 
+def test_heavy_pairs_are_thinned_before_any_pair_is_shuffled(spark, capsys):
+    heavy_pairs(as_baskets(spark, BASKETS), 5, 4).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
+    assert shuffles
+    assert not any("item_b" in line and "shard" in line for line in shuffles)
+
+
 def test_containment_join(spark, any_limits):
     everything = sorted(set(BASKETS["everything"]))
     baskets = BASKETS | {f"without {item}": set(everything) - {item} for item in everything}

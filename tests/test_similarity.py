@@ -65,6 +65,17 @@ def test_similarity_groups_are_the_components_of_all_matches(spark, any_limits):
     assert groups_of(keyed(members, "doc", "component")) == expected
 
 
+def test_evidence_adds_up_whichever_side_of_a_pair_is_open(spark):
+    # Two equal vectors of four terms, with the open side alternating from term to term.
+    rows = [
+        (text, term, 0.5, (1 - term / 4) ** 0.5, (text + term) % 2 == 0)
+        for text in (0, 1)
+        for term in range(4)
+    ]
+    schema = "text_no LONG, term_no LONG, weight DOUBLE, rest DOUBLE, is_open BOOLEAN"
+    assert tuples(cosine.candidate_pairs(frame(spark, rows, schema), 0.5)) == [(0, 1)]
+
+
 def test_given_pairs_are_scored_also_without_terms(spark, tiny_limits):
     scores = cosines(FILES)
     asked = [("x/loud.py", path) for path in FILES] + [("x/a.py", "unknown.py"), (None, "x/a.py")]
