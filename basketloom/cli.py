@@ -25,7 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _mine_reviews(spark: SparkSession, options: argparse.Namespace) -> str:
     """Report the frequent sets of businesses or users in user,business CSV files."""
-    found = mine_review_files(spark, options.case, options.support, options.input, options.output)
+    found = mine_review_files(
+        spark, options.case, options.support, options.input, options.output, options.chunks
+    )
     return f"{found.count()} frequent itemsets; report in {options.output}/report"
 
 
@@ -39,6 +41,7 @@ def _mine_retail(spark: SparkSession, options: argparse.Namespace) -> str:
         options.output,
         options.format,
         _RETAIL_RULES[options.measure],
+        options.chunks,
     )
     return f"{found.count()} frequent itemsets; report in {options.output}/report"
 
@@ -73,11 +76,9 @@ def _parser() -> argparse.ArgumentParser:
 
     reviews = command("mine-reviews", _mine_reviews)
     reviews.add_argument("case", type=int, choices=(1, 2), help="1: businesses, 2: users")
-    reviews.add_argument("support", type=int, help="baskets that a frequent set needs")
 
     retail = command("mine-retail", _mine_retail)
     retail.add_argument("filter", type=int, help="only baskets larger than this are mined")
-    retail.add_argument("support", type=int, help="baskets that a frequent set needs")
     retail.add_argument("--format", choices=("csv", "parquet"), default="csv")
     retail.add_argument(
         "--measure",
@@ -86,6 +87,10 @@ def _parser() -> argparse.ArgumentParser:
         help="count a basket's distinct items, or its rows with customers' leading zeros removed",
     )
 
+    for subparser in (reviews, retail):
+        subparser.add_argument("support", type=int, help="baskets that a frequent set needs")
+        subparser.add_argument("--chunks", type=int, help="chunks that nominate candidates")
+
     load = command("load", _load)
     load.add_argument("kind", choices=_LOADERS)
 

@@ -42,21 +42,64 @@ BY_ROWS = RetailRule(
 )
 
 
+@dataclass(frozen=True)
+class RetailJob:
+    """The settings of one retail run. Without ``chunks``, their number follows the support."""
+
+    size_filter: int
+    min_support: int
+    output_path: str
+    rule: RetailRule = BY_ITEMS
+    chunks: int | None = None
+
+    def mine_table(self, till: DataFrame) -> DataFrame:
+        """Run on a typed table of till lines."""
+        return self._run(till, retail.skipped_lines(till, self.rule.skip_reason()))
+
+    def mine_exports(self, lines: DataFrame) -> DataFrame:
+        """Run on export files given as a table of numbered lines."""
+        parsed = store(retail.parse_till_lines(lines))
+        bad_lines = rejected(parsed)
+        skipped = retail.skipped_lines(accepted(parsed), self.rule.skip_reason())
+        return self._run(accepted(parsed), bad_lines.union(skipped.select(*bad_lines.columns)))
+
+    def _run(self, till: DataFrame, left_out: DataFrame) -> DataFrame:
+        rows = self.rule.items(till)
+        itemsets, _, _ = side_by_side(
+            till.sparkSession,
+            lambda: _report(self._candidates(rows), self.output_path),
+            lambda: retail.write_extract(rows, self.output_path),
+            lambda: set_aside(left_out, self.output_path),
+        )
+        return itemsets
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        baskets = Baskets.from_rows(rows, self.rule.larger_than(self.size_filter))
+        return verified_candidates(baskets, self.min_support, self.chunks, self.rule.even_split)
+
+
 def mine_review_files(
-    spark: SparkSession, case: int, min_support: int, input_path: str, output_path: str
+    spark: SparkSession,
+    case: int,
+    min_support: int,
+    input_path: str,
+    output_path: str,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Mine ``user_id,business_id`` CSV files: sets of businesses (case 1) or of users (case 2)."""
     case_columns(case)
-    return mine_review_lines(read_lines(spark, input_path), case, min_support, output_path)
+    return mine_review_lines(read_lines(spark, input_path), case, min_support, output_path, chunks)
 
 
-def mine_review_lines(lines: DataFrame, case: int, min_support: int, output_path: str) -> DataFrame:
+def mine_review_lines(
+    lines: DataFrame, case: int, min_support: int, output_path: str, chunks: int | None = None
+) -> DataFrame:
     """``mine_review_files`` for files that are already a table of numbered lines."""
     parsed = store(parse_review_lines(lines))
-    rows = review_items(parsed, case)
+    baskets = Baskets.from_rows(review_items(parsed, case))
     itemsets, _ = side_by_side(
         lines.sparkSession,
-        lambda: _report(verified_candidates(Baskets.from_rows(rows), min_support), output_path),
+        lambda: _report(verified_candidates(baskets, min_support, chunks), output_path),
         lambda: set_aside(rejected(parsed), output_path),
     )
     return itemsets
@@ -70,42 +113,15 @@ def mine_retail_files(
     output_path: str,
     input_format: str = "csv",
     rule: RetailRule = BY_ITEMS,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Mine the date-customer baskets above ``size_filter`` in ``csv`` or ``parquet`` files."""
+    job = RetailJob(size_filter, min_support, output_path, rule, chunks)
     if input_format == "csv":
-        mine, source = mine_export_lines, read_lines(spark, input_path)
-    elif input_format == "parquet":
-        mine, source = mine_till_lines, spark.read.parquet(input_path)
-    else:
-        raise ValueError(f"the input format must be 'csv' or 'parquet', not {input_format!r}")
-    return mine(source, size_filter, min_support, output_path, rule)
-
-
-def mine_export_lines(
-    lines: DataFrame,
-    size_filter: int,
-    min_support: int,
-    output_path: str,
-    rule: RetailRule = BY_ITEMS,
-) -> DataFrame:
-    """``mine_retail_files`` for export files that are already a table of numbered lines."""
-    parsed = store(retail.parse_till_lines(lines))
-    bad_lines = rejected(parsed)
-    skipped = retail.skipped_lines(accepted(parsed), rule.skip_reason())
-    left_out = bad_lines.unionByName(skipped.select(*bad_lines.columns))
-    return _mine_retail(accepted(parsed), left_out, size_filter, min_support, output_path, rule)
-
-
-def mine_till_lines(
-    till: DataFrame,
-    size_filter: int,
-    min_support: int,
-    output_path: str,
-    rule: RetailRule = BY_ITEMS,
-) -> DataFrame:
-    """``mine_retail_files`` for a typed table of till lines."""
-    left_out = retail.skipped_lines(till, rule.skip_reason())
-    return _mine_retail(till, left_out, size_filter, min_support, output_path, rule)
+        return job.mine_exports(read_lines(spark, input_path))
+    if input_format == "parquet":
+        return job.mine_table(spark.read.parquet(input_path))
+    raise ValueError(f"the input format must be 'csv' or 'parquet', not {input_format!r}")
 
 
 def export_customer_products(lines: DataFrame, output_path: str) -> DataFrame:
@@ -124,30 +140,6 @@ def set_aside(rows: DataFrame, output_path: str) -> str:
     return Folder(rows.sparkSession, output_path).publish("rejected", rows.write.parquet)
 
 
-def _mine_retail(
-    till: DataFrame,
-    left_out: DataFrame,
-    size_filter: int,
-    min_support: int,
-    output_path: str,
-    rule: RetailRule,
-) -> DataFrame:
-    rows = rule.items(till)
-
-    def mine() -> DataFrame:
-        baskets = Baskets.from_rows(rows, rule.larger_than(size_filter))
-        candidates = verified_candidates(baskets, min_support, even_split=rule.even_split)
-        return _report(candidates, output_path)
-
-    itemsets, _, _ = side_by_side(
-        till.sparkSession,
-        mine,
-        lambda: retail.write_extract(rows, output_path),
-        lambda: set_aside(left_out, output_path),
-    )
-    return itemsets
-
-
 def _report(candidates: DataFrame, output_path: str) -> DataFrame:
     candidates = store(candidates)
     write_report(candidates, output_path)

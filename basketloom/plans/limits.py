@@ -37,3 +37,9 @@ def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
     """Tasks for a step whose cost shuffle sizes don't reveal; at least one per core."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return max(cores, min(_MOST_TASKS, math.ceil(work / work_per_task)))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's size, as ``explain("cost")`` shows it, is within the session's limit."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

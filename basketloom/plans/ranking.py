@@ -17,8 +17,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank_no``.
 
-    The constant bound lets Spark apply it before the shuffle, so each task forwards at most
-    ``count`` rows of a group, however large the group is.
+    Spark applies a constant bound of up to 1000 before the shuffle, so each task forwards at
+    most ``count`` rows of a group, however large the group is.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.sides import suffixed
-from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, task_count
+from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, fits_broadcast, task_count
 from basketloom.plans.scratch import store, store_measured
 
 # A key is only hot with more than one in this many rows, which bounds the list of hot keys.
@@ -66,12 +66,16 @@ class KeyCounts:
     ) -> DataFrame:
         """Join the counted rows to a frame with few rows per key, as an inner or left join.
 
-        The rows of a hot key are dealt out over several salts, and only that key's rows of
-        ``other`` are copied to each of them. ``also_on`` names further join columns.
+        Unless ``other`` is small enough to broadcast, the rows of a hot key are dealt out over
+        several salts, and only that key's rows of ``other`` are copied to each of them.
+        ``also_on`` names further join columns.
         """
+        keys = [*self.keys, *also_on]
         rows_per_salt = max(KEY_ROWS.of(rows), math.ceil(self.row_count / _MOST_HOT_KEYS))
         if self.largest <= rows_per_salt:
-            return rows.join(other, [*self.keys, *also_on], how)
+            return rows.join(other, keys, how)
+        if fits_broadcast(other):
+            return rows.join(F.broadcast(other), keys, how)
 
         count = F.col(self.column)
         hot = self.frame.where(count > rows_per_salt).select(
@@ -83,7 +87,7 @@ class KeyCounts:
         copied = other.join(F.broadcast(hot), self.keys, "left").select(
             *other.columns, _every_slot("_salts").alias("_salt")
         )
-        return dealt.join(copied, [*self.keys, *also_on, "_salt"], how).drop("_salt")
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def count_keys(rows: DataFrame, keys: Sequence[str], column: str = "rows") -> KeyCounts:

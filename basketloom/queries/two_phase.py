@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.itemsets import itemset_table, spelled_out
-from basketloom.jobs.mining_report import (
-    BY_ROWS,
-    mine_export_lines,
-    mine_review_lines,
-    mine_till_lines,
-)
+from basketloom.jobs.mining_report import BY_ROWS, RetailJob, mine_review_lines
 from basketloom.operators.baskets import Baskets, more_rows_than
 from basketloom.operators.son import in_chunks, nominate, verified_candidates
 from basketloom.plans.parallel import side_by_side
@@ -54,9 +49,8 @@ def retail_itemsets_job(
     min_support: int = RETAIL_SUPPORT,
 ) -> DataFrame:
     """From till lines to a report of the frequent product sets in the larger baskets."""
-    till = till_lines(spark, data_dir)
-    itemsets = mine_till_lines(till, size_filter, min_support, scratch_path(spark))
-    return itemset_table(itemsets, "support")
+    job = RetailJob(size_filter, min_support, scratch_path(spark))
+    return itemset_table(job.mine_table(till_lines(spark, data_dir)), "support")
 
 
 def retail_row_filter_itemsets_job(
@@ -66,9 +60,8 @@ def retail_row_filter_itemsets_job(
     min_support: int = RETAIL_SUPPORT,
 ) -> DataFrame:
     """The retail job with customers' leading zeros removed and baskets measured in rows."""
-    till = till_lines(spark, data_dir)
-    itemsets = mine_till_lines(till, size_filter, min_support, scratch_path(spark), BY_ROWS)
-    return itemset_table(itemsets, "support")
+    job = RetailJob(size_filter, min_support, scratch_path(spark), BY_ROWS)
+    return itemset_table(job.mine_table(till_lines(spark, data_dir)), "support")
 
 
 def retail_csv_itemsets_job(
@@ -76,8 +69,8 @@ def retail_csv_itemsets_job(
 ) -> DataFrame:
     """The retail job straight from the raw export files, on baskets of two products or more."""
     lines = read_table(spark, data_dir, "retail_csv_lines")
-    itemsets = mine_export_lines(lines, size_filter, min_support, scratch_path(spark))
-    return itemset_table(itemsets, "support")
+    job = RetailJob(size_filter, min_support, scratch_path(spark))
+    return itemset_table(job.mine_exports(lines), "support")
 
 
 def itemset_report(

@@ -8,11 +8,13 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.pairs import frequent_pairs, pair_occurrences, rarer_first
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts
+from basketloom.plans.skew import KeyCounts, count_keys
 from basketloom.sources.reviews import REVIEW_SCHEMA, usable_reviews
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 from basketloom.streaming.job import StreamJob
 
+_DOMINANT_SHARE = 0.05
+
 
 class BusinessPairStream(StreamJob):
     """Keeps the pairs of businesses that ``min_support`` users have both reviewed.
@@ -47,17 +49,17 @@ class BusinessPairStream(StreamJob):
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         history = self.reviews.read(self.reviews.numbers(before=batch_no + 1))
-        changed = KeyCounts.of(rows.groupBy("item").count(), ["item"], "count")
-        users = store(changed.attach(history, "left_semi").select("user_id").distinct())
+        anchors = self._anchors(rows, history)
+        users = store(anchors.attach(history, "left_semi").select("user_id").distinct())
         nearby = store(
             history.join(users, "user_id", "left_semi")
             .groupBy("user_id", "item")
             .agg(F.min("arrived_at").alias("arrived_at"))
         )
 
-        # All users of a changed business are nearby, so the pairs that have one are exact.
+        # All users of an anchor are nearby, so the pairs that have one are exact.
         pairs = frequent_pairs(Baskets.from_rows(nearby.drop("arrived_at")), self.min_support)
-        exact = changed.renamed(item="item_a").attach(both_directions(pairs), "left_semi")
+        exact = anchors.renamed(item="item_a").attach(both_directions(pairs), "left_semi")
         recounted = store(rarer_first(exact).distinct())
         self.pairs.merge(self._with_times(recounted, nearby), version=batch_no)
 
@@ -65,6 +67,21 @@ class BusinessPairStream(StreamJob):
         """Each frequent pair with its support and the time at which it became frequent."""
         return self.pairs.read()
 
+    @staticmethod
+    def _anchors(rows: DataFrame, history: DataFrame) -> KeyCounts:
+        """Businesses of which every pair that the batch can have changed has at least one.
+
+        Usually these are the batch's businesses. One that dominates the batch would bring in all
+        its earlier users, so the other businesses of its new users stand in for it.
+        """
+        per_business = rows.groupBy("item").count()
+        changed = KeyCounts.of(per_business, ["item"], "count", top=F.max_by("item", "count"))
+        if changed.largest <= changed.row_count * _DOMINANT_SHARE:
+            return changed
+        is_top = F.col("item") == changed.measured["top"]
+        partners = history.join(rows.where(is_top), "user_id", "left_semi")
+        return count_keys(rows.unionByName(partners).where(~is_top), ["item"])
+
     def _with_times(self, pairs: DataFrame, reviews: DataFrame) -> DataFrame:
         completions = pair_occurrences(pairs, reviews, "user_id").select(
             F.least("item_a", "item_b").alias("business_a"),

@@ -103,6 +103,13 @@ def test_the_worked_example_gives_its_known_report(spark, example_file, tmp_path
     assert tuples(left_out, "line_no", "line_text", "reason") == [(76, "broken", "short")]
 
 
+def test_more_chunks_add_candidates_but_no_frequent_sets(spark, example_file, tmp_path):
+    itemsets = keyed(mine_review_files(spark, 1, 4, example_file, str(tmp_path), chunks=2))
+    assert {",".join(itemset) for itemset in itemsets} == set(EXAMPLE_ITEMSETS.split())
+    entries = spark.read.text(str(tmp_path / "report")).where("startswith(value, '(')")
+    assert entries.count() > 2 * len(itemsets)
+
+
 def test_case_two_swaps_the_roles_and_other_cases_are_refused(spark, example_file, tmp_path):
     assert keyed(mine_review_files(spark, 2, 9, example_file, str(tmp_path))) == {("13",): 10}
     with pytest.raises(ValueError, match="case must be"):

@@ -46,6 +46,17 @@ def test_salted_join_spreads_the_hot_key(tiny_limits, uncoalesced, hot_rows):
     assert tasks_with_hot_key(count_keys(hot_rows, ["key"]).attach(hot_rows)) > 2
 
 
+def test_a_side_within_the_broadcast_limit_is_not_salted(hot_rows, capsys):
+    hot_rows.sparkSession.conf.set(KEY_ROWS.setting, 10)
+    try:
+        count_keys(hot_rows, ["key"]).attach(hot_rows).explain()
+    finally:
+        hot_rows.sparkSession.conf.unset(KEY_ROWS.setting)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "_salt" not in plan
+
+
 def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(tiny_limits, hot_rows):
     left, right = (suffixed(hot_rows, side, ["key"]) for side in "ab")
     in_order = F.col("id_a") < F.col("id_b")
