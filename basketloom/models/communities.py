@@ -17,6 +17,8 @@ from basketloom.plans.skew import KeyCounts, count_keys, join_both_ends
 
 # A group only merges toward a neighbour that gets at least this share of its edges.
 _LEAST_PULL = 0.05
+# A pass that adds less modularity than this is undone and ends the merging.
+_LEAST_GAIN = 1e-3
 
 
 def find_communities(edges: DataFrame, refinements: int = 1) -> DataFrame:
@@ -58,8 +60,8 @@ def _merge_groups(arcs: DataFrame, degrees: KeyCounts) -> DataFrame:
             "links",
             modularity=F.sum(F.col("inside") / total - (F.col("volume") / total) ** 2),
         )
-        modularity = round(groups.measured["modularity"] or 0.0, 9)
-        if modularity <= best_modularity:
+        modularity = groups.measured["modularity"] or 0.0
+        if modularity < best_modularity + _LEAST_GAIN:
             return follow_merges(merges[:-1])
         best_modularity = modularity
 

@@ -47,8 +47,11 @@ def frequent_itemsets(
         cells, first_wide_root = _measure(tails, task_cells)
 
     is_wide = F.lit(False) if first_wide_root is None else F.col("root") >= first_wide_root
-    grown = spread(tails.where(~is_wide), cells, task_cells, "root").mapInArrow(
-        partial(grow_tails, max_size=max_size, max_cells=task_cells), GROWN_SCHEMA
+    grown = (
+        spread(tails.where(~is_wide), cells, task_cells, "root")
+        .groupBy(*tails.columns)
+        .count()
+        .mapInArrow(partial(grow_tails, max_size=max_size), GROWN_SCHEMA)
     )
     if first_wide_root is not None:
         grown = grown.unionByName(_grow_wide_roots(tails.where(is_wide), max_size))

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -9,19 +10,27 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 GROWN_SCHEMA = "codes ARRAY<BIGINT>, support BIGINT"
+_WAVE_CELLS = 250_000
 
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Cells(NamedTuple):
+    """Parallel arrays: ``item`` follows ``prefix`` in ``row``. A row's cells are adjacent."""
+
+    prefix: np.ndarray
+    row: np.ndarray
+    item: np.ndarray
+
+
 def grow_tails(
-    batches: Iterable[pa.RecordBatch], max_size: int | None, max_cells: int
+    batches: Iterable[pa.RecordBatch], max_size: int | None, wave_cells: int = _WAVE_CELLS
 ) -> Iterator[pa.RecordBatch]:
-    """All frequent sets of a root and items of its tails, from ``(root, min_support, tail)`` rows.
+    """All frequent sets of a root and items of its tails.
 
-    The task must hold every tail of its roots. All its prefixes grow together, one item per
-    step. A cell says that one ``item`` follows one ``prefix`` in one ``row``; prefixes are taken
-    in waves of about ``max_cells`` cells, so dense baskets cost time but not memory.
+    Rows have ``root``, ``min_support``, ``tail`` and the ``count`` of baskets with that tail.
+    The task must hold every tail of its roots. All its prefixes grow together, one item per step.
     """
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
@@ -30,10 +39,10 @@ def grow_tails(
     tails = table["tail"].combine_chunks()
     tail_items, codes = pd.factorize(tails.flatten().to_numpy())
 
-    def grow(prefixes, floors, prefix, row, item):
-        child, keys = pd.factorize(prefix * len(codes) + item)
+    def grow(prefixes: np.ndarray, floors: np.ndarray, cells: _Cells, row_counts: np.ndarray):
+        child, keys = pd.factorize(cells.prefix * len(codes) + cells.item)
         parent, last = np.divmod(keys, len(codes))
-        supports = np.bincount(child, minlength=len(keys))
+        supports = np.bincount(child, row_counts[cells.row], len(keys)).astype(np.int64)
         frequent = supports >= floors[parent]
         if not frequent.any():
             return
@@ -43,22 +52,37 @@ def grow_tails(
             return
 
         kept = frequent[child]
-        child, row, item = (np.cumsum(frequent) - 1)[child[kept]], row[kept], item[kept]
-        later = np.cumsum(np.bincount(row))[row] - np.arange(len(row)) - 1
-        waves = np.cumsum(np.bincount(child, weights=later)) // max_cells
-        for wave in np.unique(waves):
-            heads = np.flatnonzero(waves[child] == wave)
-            lengths = later[heads]
-            rows = np.repeat(np.arange(len(heads)), lengths)
-            cells = np.arange(len(rows)) + (heads + 1 + lengths - np.cumsum(lengths))[rows]
-            yield from grow(grown, floors[parent[frequent]], child[heads][rows], rows, item[cells])
+        place_in_grown = np.cumsum(frequent) - 1
+        survivors = _Cells(place_in_grown[child[kept]], cells.row[kept], cells.item[kept])
+        for wave, source_rows in _following_cells(survivors, wave_cells):
+            yield from grow(grown, floors[parent[frequent]], wave, row_counts[source_rows])
 
     roots, first_row, root_of_row = np.unique(
         table["root"].to_numpy(), return_index=True, return_inverse=True
     )
-    tail_rows = tails.value_parent_indices().to_numpy()
-    root_floors = table["min_support"].to_numpy()[first_row]
-    yield from grow(roots[:, None], root_floors, root_of_row[tail_rows], tail_rows, tail_items)
+    rows = tails.value_parent_indices().to_numpy()
+    yield from grow(
+        roots[:, None],
+        table["min_support"].to_numpy()[first_row],
+        _Cells(root_of_row[rows], rows, tail_items),
+        table["count"].to_numpy(),
+    )
+
+
+def _following_cells(cells: _Cells, wave_cells: int) -> Iterator[tuple[_Cells, np.ndarray]]:
+    """Turn each cell into a row of the cells after it, and say which row it came from.
+
+    Prefixes are taken in waves of about ``wave_cells`` new cells, so that dense baskets cost
+    time but not memory.
+    """
+    later = np.cumsum(np.bincount(cells.row))[cells.row] - np.arange(len(cells.row)) - 1
+    waves = (np.cumsum(np.bincount(cells.prefix, later)) // wave_cells)[cells.prefix]
+    in_order = np.argsort(waves, kind="stable")
+    for heads in np.split(in_order, np.flatnonzero(np.diff(waves[in_order])) + 1):
+        lengths = later[heads]
+        rows = np.repeat(np.arange(len(heads)), lengths)
+        sources = np.arange(len(rows)) + (heads + 1 + lengths - np.cumsum(lengths))[rows]
+        yield _Cells(cells.prefix[heads][rows], rows, cells.item[sources]), cells.row[heads]
 
 
 def _as_batch(itemsets: np.ndarray, supports: np.ndarray) -> pa.RecordBatch:

@@ -48,18 +48,20 @@ def itemset_frame(spark, itemsets):
 @given(
     baskets=st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=15),
     min_support=st.integers(1, 4),
-    max_cells=st.integers(5, 500),
+    wave_cells=st.integers(5, 500),
 )
-def test_tails_grow_into_all_frequent_sets(baskets, min_support, max_cells):
-    rows = [
-        {"root": root, "min_support": min_support, "tail": sorted(i for i in basket if i > root)}
-        for basket in baskets
-        for root in basket
-    ]
-    code = pa.int64()
-    schema = pa.schema({"root": code, "min_support": pa.int64(), "tail": pa.list_(code)})
-    batches = pa.Table.from_pylist(rows, schema).to_batches(max_chunksize=4)
-    grown = [row for batch in grow_tails(batches, None, max_cells) for row in batch.to_pylist()]
+def test_tails_grow_into_all_frequent_sets(baskets, min_support, wave_cells):
+    tails = Counter((root, *sorted(i for i in b if i > root)) for b in baskets for root in b)
+    table = pa.table(
+        {
+            "root": [tail[0] for tail in tails],
+            "min_support": [min_support] * len(tails),
+            "tail": pa.array([tail[1:] for tail in tails], pa.list_(pa.int64())),
+            "count": list(tails.values()),
+        }
+    )
+    batches = table.to_batches(max_chunksize=4)
+    grown = [row for batch in grow_tails(batches, None, wave_cells) for row in batch.to_pylist()]
     expected = [pair for pair in supports(baskets, min_support).items() if len(pair[0]) > 1]
     assert sorted((tuple(row["codes"]), row["support"]) for row in grown) == sorted(expected)
 
