@@ -50,9 +50,9 @@ class BusinessPairStream(StreamJob):
     def update(self, rows: DataFrame, batch_no: int) -> None:
         history = self.reviews.read(self.reviews.numbers(before=batch_no + 1))
         anchors = self._anchors(rows, history)
-        users = store(anchors.attach(history, "left_semi").select("user_id").distinct())
+        users = count_keys(anchors.attach(history, "left_semi"), ["user_id"])
         nearby = store(
-            history.join(users, "user_id", "left_semi")
+            users.attach(history, "left_semi")
             .groupBy("user_id", "item")
             .agg(F.min("arrived_at").alias("arrived_at"))
         )
