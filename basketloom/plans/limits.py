@@ -31,6 +31,8 @@ KEY_ROWS = Limit("spark.basketloom.keyRows", 100_000)
 TILE_SIDE = Limit("spark.basketloom.tileSide", 512)
 # Basket items that one mining task holds in memory.
 TASK_CELLS = Limit("spark.basketloom.taskCells", 4_000_000)
+# A counted list of fixed-width keys with more rows is shuffled instead of broadcast.
+BROADCAST_ROWS = Limit("spark.basketloom.broadcastRows", 500_000)
 
 
 def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
@@ -39,7 +41,16 @@ def task_count(frame: DataFrame, work: float, work_per_task: int) -> int:
     return max(cores, min(_MOST_TASKS, math.ceil(work / work_per_task)))
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """The frame's size as ``explain("cost")`` shows it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size, as ``explain("cost")`` shows it, is within the session's limit."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the frame's size is within the session's limit for broadcasts."""
+    return planned_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark counted rows of fixed width for a broadcast; more of them are left to a shuffle."""
+    return keys.hint("broadcast") if row_count <= BROADCAST_ROWS.of(keys) else keys

@@ -8,9 +8,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.plans.limits import task_count
+from basketloom.plans.limits import planned_bytes, task_count
 
 _ROWS_PER_SPLIT = 1_000_000
+_BYTES_PER_SPLIT = 4 << 20
 
 
 def spread(frame: DataFrame, row_count: int, rows_per_task: int, *keys: str) -> DataFrame:
@@ -24,6 +25,12 @@ def spread_if_small(frame: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys) if row_count < cores * _ROWS_PER_SPLIT else frame
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal out files that are too small to have a split per core; leave larger ones in place."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if planned_bytes(scan) < cores * _BYTES_PER_SPLIT else scan
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -7,9 +7,10 @@ generated ids, and gives the optimizer a true size on which to base its choice o
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,12 +43,19 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def store(
+    frame: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the frame once and return a scan of the stored rows, by default in its session."""
     spark = spark or frame.sparkSession
+    return _store_at(spark, scratch_path(spark), frame, compression)
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free every step that it stored on the way there."""
     path = scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with temporary_steps(spark):
+        return _store_at(spark, path, build())
 
 
 def store_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,6 +71,14 @@ def store_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def _store_at(
+    spark: SparkSession, path: str, frame: DataFrame, compression: str | None = None
+) -> DataFrame:
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, compression=compression)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         root = _shared_root(spark)
@@ -81,5 +97,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

@@ -19,6 +19,11 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._location.toString()
 
+    @property
+    def uri(self) -> str:
+        """The full, escaped address, by which libraries other than Hadoop find the folder."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def child(self, name: str) -> "Folder":
         """The folder of that name inside this one, whether or not it exists."""
         return Folder(self.spark, f"{self.path}/{name}")

@@ -13,6 +13,7 @@ _TINY_LIMITS = {
     limits.KEY_ROWS.setting: 10,
     limits.TILE_SIDE.setting: 3,
     limits.TASK_CELLS.setting: 120,
+    limits.BROADCAST_ROWS.setting: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
