@@ -4,16 +4,24 @@ The tables are ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``la
 quality) and ``pages`` (page_id, url, html).
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.llm.chain_crf import ChainCrf
 from basketloom.llm.decontamination import find_contamination
+from basketloom.llm.html_extraction import extract_main_text
+from basketloom.llm.jaccard_join import jaccard_groups
+from basketloom.llm.licenses import scan_licenses
 from basketloom.llm.packing import cut_pieces, pack_pieces
 from basketloom.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from basketloom.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from basketloom.llm.token_files import read_token_files, write_token_files
 from basketloom.llm.tokens import default_tokenizer, tokenize
+from basketloom.llm.warc import PAGE_ID_HEADER, read_warc, resolve_revisits, write_warc
 from basketloom.plans.parallel import spread_scan
-from basketloom.plans.scratch import scratch_path
+from basketloom.plans.scratch import scratch_path, store
 from basketloom.sources.tables import read_table
 
 
@@ -41,6 +49,63 @@ def packing_plan(documents: DataFrame, capacity: int, tokenizer_file: str = "")
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether the model was kept from its label."""
+    scores = score_quality(_documents(spark, data_dir), quality_model(spark, data_dir))
+    return scores.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The model of the folder's labels, without the quarter that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, width: int = 3, threshold: Fraction = Fraction(9, 10)
+) -> DataFrame:
+    """Each document's number of shingles and the first document of its group of near copies."""
+    groups = jaccard_groups(_documents(spark, data_dir), width, threshold)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their strictest category, and the evidence."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "category",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+        _count("unknown_sentences").alias("n_unknown_sentences"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives; report each record and its full payload as read back."""
+    path = scratch_path(spark)
+    write_warc(_pages(spark, data_dir), path)
+    records = read_warc(spark, path).select(
+        F.col("headers")[PAGE_ID_HEADER].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    of_payload = ["payload_bytes", "payload_digest"]
+    return resolve_revisits(store(records), "page_id", *of_payload).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in of_payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_file: str = "") -> DataFrame:
     """Write all documents as token shards; report each one's place and checksum as read back."""
     path = scratch_path(spark)
@@ -68,9 +133,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, notices, comments and markup."""
+    texts = extract_main_text(_pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, "pages")).select("page_id", "url", "html")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, "documents")).select("doc_id", "text")
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")

@@ -23,6 +23,11 @@ class Ragged(NamedTuple):
         """A view of each row."""
         return (self.values[start:end] for start, end in pairwise(self.offsets.tolist()))
 
+    def sort_rows(self) -> None:
+        """Sort each row in place."""
+        for row in self.rows():
+            row.sort()
+
     def row_numbers(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
@@ -40,24 +45,20 @@ class Ragged(NamedTuple):
         """The bytes of each row as an Arrow array."""
         offsets = self.offsets.astype(np.int64) * self.values.itemsize
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def bytes_of(strings: pa.Array | pa.ChunkedArray, dtype: str = "u1") -> Ragged:
     """The bytes of strings or binaries, read as numbers of ``dtype``; a null has none."""
-    strings = _whole(strings).cast(pa.large_binary()).fill_null(b"")
+    if isinstance(strings, pa.ChunkedArray):
+        strings = strings.combine_chunks()
+    strings = strings.cast(pa.large_binary()).fill_null(b"")
     _, offset_buffer, data = strings.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(strings) + 1, 8 * strings.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return Ragged(values, (offsets - offsets[0]) // values.itemsize)
 
 
-def lists_of(lists: pa.Array | pa.ChunkedArray) -> Ragged:
-    """The elements of Arrow lists of numbers."""
-    lists = _whole(lists)
-    return Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -74,7 +75,3 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     is_edge = np.ones(len(values) + 1, bool)
     is_edge[1:-1] = values[1:] != values[:-1]
     return np.flatnonzero(is_edge)
-
-
-def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
