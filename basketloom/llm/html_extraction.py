@@ -151,7 +151,7 @@ def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]
 def _densest_part(
     elements: list[Element], blocks: list[Block], content: set[Element]
 ) -> set[Element]:
-    """The subtree whose root has the most prose close below it, widened to its article if any."""
+    """The subtree with the most prose close below its root, its article, and siblings like it."""
     prose, headed = Counter(), set()
     for text, link_chars, element in blocks:
         holders = [holder for holder in _lineage(element) if holder.tag not in _PROSE_TAGS]
@@ -163,12 +163,17 @@ def _densest_part(
         return set()
     best = max(prose, key=lambda holder: prose[holder] * (1.5 if holder in headed else 1))
     part = {next((holder for holder in _lineage(best) if holder.tag == "article"), best)}
+    part.update(like for like in prose if _kind(like) == _kind(best) and 4 * prose[like] > prose[best])
     for element in elements:
         if element.parent in part:
             part.add(element)
     return part
 
 
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
 def _lineage(element: Element | None) -> list[Element]:
     """The element and its nearest ancestors."""
     line = []
@@ -186,7 +191,7 @@ def _ties(blocks: Sequence[Block], weights: Weights) -> Iterator[tuple[int, int,
             closeness = _closeness(blocks[place - 1].element, element)
             weight = weights.adjacency + weights.tree_proximity * closeness
             yield place - 1, place, round(_UNITS_PER_WEIGHT * weight)
-        kind = element.parent, element.tag, element.attributes.get("class")
+        kind = _kind(element)
         if kind in last_sibling:
             yield last_sibling[kind], place, round(_UNITS_PER_WEIGHT * weights.tree_proximity / 2)
         last_sibling[kind] = place

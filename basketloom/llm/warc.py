@@ -88,7 +88,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     total = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
     records = (
-        files.select("path", starts.alias("start"))
+        files.select(F.col("_metadata.file_path").alias("path"), starts.alias("start"))
         .repartition(task_count(files, total, max(split_bytes, _BATCH_BYTES)))
         .mapInArrow(partial(_read_ranges, split_bytes), from_arrow_schema(_RECORD))
     )
