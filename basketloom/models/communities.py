@@ -6,35 +6,46 @@ of a border move, one side of the graph at a time, so that neighbours never swap
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.sides import both_directions
 from basketloom.operators.graphs import follow_merges
-from basketloom.plans.scratch import store
+from basketloom.plans.scratch import Passes, store, store_result
 from basketloom.plans.skew import KeyCounts, count_keys, join_both_ends
 
-# A group only merges toward a neighbour that gets at least this share of its edges.
-_LEAST_PULL = 0.05
-# A pass that adds less modularity than this is undone and ends the merging.
-_LEAST_GAIN = 1e-3
+LEAST_PULL = 0.05
+LEAST_GAIN = 1e-3
 
 
-def find_communities(edges: DataFrame, refinements: int = 1) -> DataFrame:
+def find_communities(
+    edges: DataFrame,
+    refinements: int = 1,
+    least_pull: float = LEAST_PULL,
+    least_gain: float = LEAST_GAIN,
+) -> DataFrame:
     """Divide the ends of distinct ``(member_a, member_b)`` edges, the two sides kept apart.
 
     Returns ``side`` (``a`` or ``b``), ``member``, ``community``, the member's ``degree``, and its
     ``inside_degree``: the edges that stay in its community.
+
+    A group only merges toward a neighbour that gets at least ``least_pull`` of its edges. A pass
+    that adds less modularity than ``least_gain`` is undone and ends the merging.
     """
+    if least_gain <= 0:
+        raise ValueError(f"least_gain must be above 0, not {least_gain}")
     sided = edges.withColumns({f"side_{side}": F.lit(side) for side in "ab"})
     nodes = {f"node_{side}": F.xxhash64(f"side_{side}", f"member_{side}") for side in "ab"}
     arcs = store(both_directions(sided.withColumns(nodes)).drop("side_b", "member_b"))
     degrees = count_keys(arcs.withColumnRenamed("node_a", "node"), ["node"], "degree")
 
-    labels = _merge_groups(arcs, degrees)
+    spark = edges.sparkSession
+    labels = store_result(spark, partial(_merge_groups, arcs, degrees, least_pull, least_gain))
     for side in "ab" * refinements:
-        labels = _move_side(arcs.where(F.col("side_a") == side), degrees, labels)
+        outgoing = arcs.where(F.col("side_a") == side)
+        labels = store_result(spark, partial(_move_side, outgoing, degrees, labels))
 
     stays_inside = F.col("component_a") == F.col("component_b")
     return (
@@ -45,11 +56,13 @@ def find_communities(edges: DataFrame, refinements: int = 1) -> DataFrame:
     )
 
 
-def _merge_groups(arcs: DataFrame, degrees: KeyCounts) -> DataFrame:
+def _merge_groups(
+    arcs: DataFrame, degrees: KeyCounts, least_pull: float, least_gain: float
+) -> DataFrame:
     total = float(max(1, degrees.row_count))
     links = arcs.select("node_a", "node_b", F.lit(1).alias("weight"))
     merges = [degrees.frame.select("node", F.col("node").alias("leader"))]
-    best_modularity = -math.inf
+    best_modularity, passes = -math.inf, Passes(arcs.sparkSession)
     while True:
         inside = F.sum(F.when(F.col("node_a") == F.col("node_b"), F.col("weight")).otherwise(0))
         groups = KeyCounts.of(
@@ -61,26 +74,28 @@ def _merge_groups(arcs: DataFrame, degrees: KeyCounts) -> DataFrame:
             modularity=F.sum(F.col("inside") / total - (F.col("volume") / total) ** 2),
         )
         modularity = groups.measured["modularity"] or 0.0
-        if modularity < best_modularity + _LEAST_GAIN:
+        if modularity < best_modularity + least_gain:
             return follow_merges(merges[:-1])
         best_modularity = modularity
 
-        merges.append(_choose_leaders(links, groups, total))
-        links = store(
+        merges.append(_choose_leaders(links, groups, total, least_pull))
+        links, _ = passes.store(
             join_both_ends(links, groups, merges[-1])
             .groupBy(F.col("leader_a").alias("node_a"), F.col("leader_b").alias("node_b"))
             .agg(F.sum("weight").alias("weight"))
         )
 
 
-def _choose_leaders(links: DataFrame, groups: KeyCounts, total: float) -> DataFrame:
+def _choose_leaders(
+    links: DataFrame, groups: KeyCounts, total: float, least_pull: float
+) -> DataFrame:
     """Name each group's new group after the link that its closest neighbour chose.
 
     Two groups that choose each other get the same name, and so do all that choose either.
     """
     weight, own, other = F.col("weight"), F.col("volume_a"), F.col("volume_b")
     beyond_chance = (F.col("node_a") != F.col("node_b")) & (weight > own / total * other)
-    pulls = (weight >= own * _LEAST_PULL) | (F.col("inside_a") == 0)
+    pulls = (weight >= own * least_pull) | (F.col("inside_a") == 0)
     closeness = F.when(beyond_chance & pulls, weight / F.sqrt(other))
     choices = store(
         join_both_ends(links, groups, groups.frame)
@@ -111,7 +126,7 @@ def _move_side(arcs: DataFrame, degrees: KeyCounts, labels: DataFrame) -> DataFr
         .agg(_best("component", gain).alias("moved_to"))
     )
     component = F.coalesce("moved_to", "component").alias("component")
-    return store(labels.join(moved, "node", "left").select("node", component))
+    return labels.join(moved, "node", "left").select("node", component)
 
 
 def _best(option: str, merit: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.sides import both_directions
-from basketloom.plans.scratch import store, store_counted, store_measured
+from basketloom.plans.scratch import Passes, store, store_result
 from basketloom.plans.skew import KeyCounts, count_keys, join_both_ends
 
 _PASSES_BETWEEN_CHAIN_CUTS = 16
@@ -23,8 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per pass shrinks even a long chain by a constant factor, so passes grow with the logarithm
     of the graph, and no pass adds edges.
     """
-    edges = store(edges.select("node_a", "node_b"))
-    merges = []
+    return store_result(edges.sparkSession, lambda: follow_merges(_contract(edges)))
+
+
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    passes, merges = Passes(edges.sparkSession), []
+    edges, _ = passes.store(edges.select("node_a", "node_b"))
     for seed in count():
         own, other = (F.xxhash64(name, F.lit(seed)) for name in ("node", "node_b"))
         leader = F.when(F.min(other) < own, F.min_by("node_b", other)).otherwise(F.col("node"))
@@ -33,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             neighbours.agg(F.count("*").alias("degree"), leader.alias("leader")), ["node"], "degree"
         )
         merges.append(leaders.frame)
-        edges, remaining = store_counted(
+        edges, remaining = passes.store(
             join_both_ends(edges, leaders, leaders.frame)
             .where(F.col("leader_a") != F.col("leader_b"))
             .select(
@@ -42,20 +46,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .distinct()
         )
-        if not remaining:
-            break
-
-    return follow_merges(merges)
+        if not remaining["rows"]:
+            return merges
 
 
 def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
-    """Stored ``(node, component)`` from the ``(node, leader)`` tables of successive passes."""
+    """``(node, component)`` from the ``(node, leader)`` tables of successive passes."""
     labels = merges[-1].select("node", F.col("leader").alias("component"))
     for merge in reversed(merges[:-1]):
         labels = merge.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return store(labels)
+    return labels
 
 
 def k_core(edges: DataFrame, min_degree: int) -> DataFrame:
@@ -69,12 +71,13 @@ def k_core(edges: DataFrame, min_degree: int) -> DataFrame:
     nodes = degrees.frame.withColumn("core_degree", F.col("full_degree"))
     is_weak = F.col("core_degree") < min_degree
 
+    passes = Passes(edges.sparkSession)
     for pass_no in count(1):
         if pass_no % _PASSES_BETWEEN_CHAIN_CUTS == 0:
-            nodes = _weaken_chains(nodes, arcs, degrees, min_degree)
+            nodes, _ = passes.store(_weaken_chains(nodes, arcs, degrees, min_degree))
         removed_arcs = degrees.join(arcs, nodes.where(is_weak), "left_semi")
         losses = removed_arcs.groupBy(F.col("node_b").alias("node")).count()
-        nodes, found = store_measured(
+        nodes, found = passes.store(
             nodes.where(~is_weak)
             .join(losses, "node", "left")
             .withColumn("core_degree", F.col("core_degree") - F.zeroifnull("count"))
@@ -101,4 +104,4 @@ def _weaken_chains(
     doomed = groups.join(store(falling), "component")
     degree = F.when(F.col("component").isNull(), F.col("core_degree")).otherwise(0)
     marked = nodes.join(doomed, "node", "left").withColumn("core_degree", degree)
-    return store(marked.drop("component"))
+    return marked.drop("component")

@@ -28,18 +28,17 @@ def scratch_path(spark: SparkSession) -> str:
 
     It lasts until the application ends or, inside ``temporary_steps``, until that block does.
     """
-    return f"{_block_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Free the steps stored inside the block at its end; its DataFrames can't be used after."""
     folder = TemporaryFolder(spark, _run_folder(spark), "steps")
-    token = _block_folder.set(folder.path)
     try:
-        yield
+        with _storing_in(folder):
+            yield
     finally:
-        _block_folder.reset(token)
         folder.remove()
 
 
@@ -71,6 +70,37 @@ def store_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+class Passes:
+    """The state of a loop, of which only the latest pass is kept on disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``store_measured``, always with ``rows``. The pass before can't be used after."""
+        folder = TemporaryFolder(self._spark, _current_folder(self._spark), "pass")
+        with _storing_in(folder):
+            stored = store_measured(frame, rows=F.count("*"), **measures)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+@contextmanager
+def _storing_in(folder: TemporaryFolder) -> Iterator[None]:
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _run_folder(spark)
+
+
 def _store_at(
     spark: SparkSession, path: str, frame: DataFrame, compression: str | None = None
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """Models trained on the tables: recommendations, copy verdicts, segments, vectors, communities."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import local_time
 from basketloom.functions.ids import is_filled
 from basketloom.functions.itemsets import spelled_out
-from basketloom.models.communities import find_communities
+from basketloom.models.communities import LEAST_GAIN, LEAST_PULL, find_communities
 from basketloom.models.copy_classifier import copy_features, copy_probabilities
 from basketloom.models.item_vectors import learn_item_vectors
-from basketloom.models.recommender import recommend
+from basketloom.models.recommender import MIN_CONFIDENCE, MIN_SHARED, recommend
 from basketloom.models.segments import segment_customers
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.corpus import Corpus
@@ -30,12 +32,21 @@ from basketloom.sources.tables import read_table
 
 
 def business_recommender(
-    spark: SparkSession, data_dir: str, known_before: str = HOLDOUT_START, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    known_before: str = HOLDOUT_START,
+    count: int = 10,
+    min_shared: int = MIN_SHARED,
+    min_confidence: Fraction = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The businesses that each user is likeliest to review next, from the reviews known so far."""
+    """The businesses that each user is likeliest to review next, from the reviews known so far.
+
+    One business points to another if ``min_shared`` users, and ``min_confidence`` of its own users,
+    reviewed both.
+    """
     reviews = read_table(spark, data_dir, "review_pairs")
     known = review_items(reviews.where(F.col("loaded_at") < local_time(known_before)))
-    return recommend(Baskets.from_rows(known), count).select(
+    return recommend(Baskets.from_rows(known), count, min_shared, min_confidence).select(
         F.col("basket_key").alias("user_id"), "rank_no", F.col("item").alias("business_id"), "score"
     )
 
@@ -82,14 +93,20 @@ def product_vectors(
     return learn_item_vectors(till_items(till_lines(spark, data_dir)), dimensions, seed=seed)
 
 
-def review_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_communities(
+    spark: SparkSession,
+    data_dir: str,
+    least_pull: float = LEAST_PULL,
+    least_gain: float = LEAST_GAIN,
+) -> DataFrame:
     """Users and businesses divided into communities that mostly review among themselves.
 
     ``inside_degree`` counts those of a member's ``degree`` pairs that stay in its community, and
-    so shows how much mining one community alone would miss.
+    so shows how much mining one community alone would miss. ``find_communities`` explains the
+    two settings.
     """
     edges = user_businesses(spark, data_dir).distinct().toDF("member_a", "member_b")
-    return find_communities(edges).select(
+    return find_communities(edges, least_pull=least_pull, least_gain=least_gain).select(
         F.when(F.col("side") == "a", "user").otherwise("business").alias("side"),
         F.col("member").alias("member_id"),
         F.col("community").alias("community_id"),

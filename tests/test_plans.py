@@ -9,7 +9,14 @@ from basketloom.functions.sides import suffixed
 from basketloom.plans.limits import KEY_ROWS
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import number_rows, top_per_group
-from basketloom.plans.scratch import scratch_path, store, store_counted, temporary_steps
+from basketloom.plans.scratch import (
+    Passes,
+    scratch_path,
+    store,
+    store_counted,
+    store_result,
+    temporary_steps,
+)
 from basketloom.plans.skew import count_keys, tiled_join
 from basketloom.queries.baskets import qualified_baskets
 from basketloom.sources.folders import Folder
@@ -84,11 +91,31 @@ def test_till_lines_are_pruned_and_filtered_in_the_scan(spark, data_dir, capsys)
     assert "IsNotNull(customer_id)" in plan.partition("PushedFilters")[2]
 
 
-def test_steps_are_stored_in_the_sessions_checkpoint_folder(spark):
+def test_steps_are_stored_in_the_sessions_checkpoint_folder(spark, tmp_path, monkeypatch):
+    settings, get = {"spark.checkpoint.dir": tmp_path.as_uri()}, spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: settings.get(key) or get(key, *rest))
     stored, count = store_counted(spark.range(5))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert count == 5
-    assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(str(tmp_path) in path for path in stored.inputFiles())
+
+
+def test_the_callers_checkpoint_setting_is_left_alone(spark):
+    store(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir")
+
+
+def test_loops_and_results_keep_only_their_last_step(spark):
+    passes, files = Passes(spark), []
+
+    def build():
+        for size in (1, 2):
+            latest, found = passes.store(spark.range(size))
+            files.append(Folder(spark, latest.inputFiles()[0]))
+        assert [file.exists() for file in files] == [False, True] and found == {"rows": 2}
+        return latest
+
+    assert store_result(spark, build).count() == 2
+    assert not files[1].exists()
 
 
 def test_only_the_steps_of_a_temporary_block_are_freed(spark):
