@@ -1,6 +1,7 @@
 """The containment join: which baskets hold all items of which itemsets.
 
 An itemset meets only the baskets that hold its rarest item, through an equi-join on that item.
+An item with many sets and many baskets is cut into tiles on both sides.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import count_keys
+from basketloom.plans.skew import count_keys, many_to_many
 
 # This many members are tested one by one, which is cheaper than a set difference per basket.
 _MEMBERS_TESTED_SINGLY = 8
@@ -115,8 +116,8 @@ def _long_matches(sets: DataFrame, item_rows: DataFrame, codes: ItemCodes) -> Da
 
 
 def _join_on_root(sets: DataFrame, rooted: DataFrame, codes: ItemCodes) -> DataFrame:
-    by_root = codes.by_code.renamed(code="root")
-    return by_root.join(rooted, sets.withColumn("root", F.get("codes", 0))).drop("root")
+    by_root, keyed = codes.by_code.renamed(code="root"), sets.withColumn("root", F.get("codes", 0))
+    return many_to_many(rooted, keyed, ["root"], by_root).drop("root")
 
 
 def _tail_holds_the_rest() -> Column:

@@ -1,5 +1,6 @@
 """Counts of the baskets that two items share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from basketloom.functions.sides import both_directions, suffixed
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
-from basketloom.plans.limits import task_count
 from basketloom.plans.scratch import store
-from basketloom.plans.skew import KeyCounts, join_both_ends, tiled_join
+from basketloom.plans.skew import KeyCounts, join_both_ends, many_to_many, tiled_join
 
 _PAIR = ["item_a", "item_b", "min_support"]
 _CELLS_PER_SHARD = 20_000_000
+_FEWEST_SHARDS = 8
 
 
 def frequent_pairs(
@@ -36,13 +37,14 @@ def heavy_pairs(baskets: Baskets, min_support: int, max_error: int) -> DataFrame
 
     Each shard of baskets counts its pairs and forgets those below its share of the error, so
     the long tail of rare pairs is never shuffled. Every pair that reaches ``min_support`` is
-    returned, and none below ``min_support - max_error``.
+    returned, and none below ``min_support - max_error``. The shards follow from the data alone, so
+    every cluster gives the same estimates.
     """
     if not 0 <= max_error < min_support:
         raise ValueError("max_error must be at least 0 and below min_support")
     codes = ItemCodes.frequent(baskets, min_support)
     coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support - max_error))
-    shards = task_count(coded.short, codes.total_reach, _CELLS_PER_SHARD)
+    shards = max(_FEWEST_SHARDS, math.ceil(codes.total_reach / _CELLS_PER_SHARD))
     shard = F.pmod(F.xxhash64(*baskets.keys), F.lit(shards)).cast("int")
     sharded = coded.short.withColumn("shard", shard).repartitionById(shards, "shard")
     kept = (
@@ -66,7 +68,7 @@ def pair_occurrences(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     The cost is the number of rows of each ``item_a``, so pass the pairs ``rarer_first``.
     """
     rows_a, rows_b = (suffixed(rows, side, [key]) for side in "ab")
-    return pairs.join(rows_a, "item_a").join(rows_b, [key, "item_b"])
+    return many_to_many(rows_a, store(pairs), ["item_a"]).join(rows_b, [key, "item_b"])
 
 
 def coded_pairs(coded: Baskets, min_support: Column | int) -> DataFrame:

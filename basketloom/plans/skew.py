@@ -108,19 +108,34 @@ def join_both_ends(pairs: DataFrame, ends: KeyCounts, per_key: DataFrame) -> Dat
     return pairs
 
 
+def many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_counts: KeyCounts | None = None
+) -> DataFrame:
+    """An inner join that broadcasts a stored ``right`` if its size allows, and is tiled if not."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    return tiled_join(left, right, keys, F.lit(True), left_counts)
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    left_counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Many-to-many equi-join in which no task gets more than one bounded tile of a key.
 
     A crowded key's rows are cut into blocks on both sides, and each pair of blocks is joined
     on its own. The number of tasks follows the number of matches, which adaptive execution
-    cannot see. Both inputs are read twice, and only ``keys`` may share their names.
+    cannot see. Only ``keys`` may share their names. Both inputs are read twice, unless the rows
+    per key of the left one are known.
     """
     keys = list(keys)
     side = TILE_SIDE.of(left)
+    counted, count = (left_counts.frame, left_counts.column) if left_counts else (left, "1")
     sizes = (
-        left.select(*keys, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
+        counted.select(*keys, F.expr(count).alias("_left"), F.lit(0).alias("_right"))
         .union(right.select(*keys, F.lit(0), F.lit(1)))
         .groupBy(*keys)
         .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))

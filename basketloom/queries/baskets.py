@@ -13,6 +13,7 @@ from basketloom.operators.containment import Containment, count_supports
 from basketloom.operators.pairs import frequent_pairs
 from basketloom.plans.ranking import number_rows
 from basketloom.plans.scratch import store
+from basketloom.plans.skew import count_keys, many_to_many
 from basketloom.queries.inputs import RETAIL_SUPPORT, SIZE_FILTER, retail_baskets, till_lines
 from basketloom.sources.retail import stripped_till_items, till_items, watched_itemsets
 from basketloom.sources.reviews import BUSINESSES_BY_USER, USERS_BY_BUSINESS, review_items
@@ -135,8 +136,12 @@ def watchlist_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets behind each watched itemset, and how many other products each of them has."""
     watched = watched_itemsets(read_table(spark, data_dir, "itemset_watchlist")).dropna()
     other_items = (F.col("item_count") - F.array_size("codes")).cast("int")
-    matches = Containment.of(watched, retail_baskets(spark, data_dir)).matches()
-    return matches.select("watch_id", "basket_key", other_items.alias("other_items"))
+    distinct_sets = count_keys(watched, ["itemset"])
+    containment = Containment.of(distinct_sets.frame, retail_baskets(spark, data_dir))
+    entries = store(distinct_sets.join(watched, containment.sets).select("set_no", "watch_id"))
+    matches = containment.matches().select("set_no", "basket_key", other_items.alias("other_items"))
+    listed = many_to_many(store(matches), entries, ["set_no"])
+    return listed.select("watch_id", "basket_key", "other_items")
 
 
 def _listed(rows: DataFrame) -> DataFrame:
