@@ -5,7 +5,7 @@ from basketloom.queries.inputs_sql import COMPONENTS, TILL, basket_count, item_p
 _RULES = """
 rules AS MATERIALIZED (
     SELECT given.items, given.itemset AS antecedent, consequent, whole.items AS all_items,
-           whole.support, whole.support / given.support AS confidence
+           whole.support, given.support AS chances, whole.support / given.support AS confidence
     FROM (SELECT *, unnest(items) AS consequent FROM frequent) whole
     JOIN frequent given ON given.items = [i FOR i IN whole.items IF i <> consequent]
     WHERE 2 * whole.support >= given.support)"""
@@ -24,7 +24,8 @@ SELECT antecedent, consequent, r.support, confidence,
 FROM (SELECT *, unnest(items) AS removed FROM rules) r
 JOIN known given ON given.items = [i FOR i IN r.items IF i <> removed]
 JOIN known whole ON whole.items = [i FOR i IN r.all_items IF i <> removed]
-GROUP BY antecedent, consequent, r.support, confidence HAVING improvement >= 0.05"""
+GROUP BY antecedent, consequent, r.support, confidence
+HAVING bool_and(r.support * given.support > whole.support * r.chances)"""
 
 BASKET_RECOMMENDATIONS = f"""
 WITH RECURSIVE {TILL}, {mined("kept", 50)}, {_RULES},
