@@ -6,13 +6,14 @@ full depth there, so the number of shuffles doesn't depend on how large itemsets
 of any other root are baskets in their own right and go through the same plan again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
+from basketloom.operators.closed_growth import grow_closed
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.operators.pairs import coded_pairs
 from basketloom.operators.tail_growth import GROWN_SCHEMA, grow_tails
@@ -37,57 +38,125 @@ def frequent_itemsets(
     codes = ItemCodes.frequent(baskets, min_support, scope)
     if max_size == 1 or codes.counts.key_count < 2:
         return codes.singles()
+    grown = _grow_all(baskets, codes, min_support, max_size)
+    return codes.singles().unionByName(codes.decode_itemsets(grown))
 
-    task_cells = TASK_CELLS.of(baskets.short)
-    coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support))
-    if coded.long is None and codes.widest_reach <= task_cells:
-        tails, cells, first_wide_root = _tails(coded), codes.total_reach, None
-    else:
-        tails = _tails(coded.transform(store))
-        cells, first_wide_root = _measure(tails, task_cells)
 
-    is_wide = F.lit(False) if first_wide_root is None else F.col("root") >= first_wide_root
-    grown = (
-        spread(tails.where(~is_wide), cells, task_cells, "root")
-        .groupBy(*tails.columns)
+def itemset_census(
+    baskets: Baskets, min_support: Column | int, scope: Sequence[str] = ()
+) -> DataFrame:
+    """How many frequent ``sets`` there are per scope, size ``k`` and ``support``.
+
+    The sets are counted as codes in the tasks that find them, and are never spelled out.
+    """
+    codes = ItemCodes.frequent(baskets, min_support, scope)
+    per_root = (
+        _grow_all(baskets, codes, min_support, None)
+        .unionByName(_coded_singles(codes))
+        .groupBy(F.array_min("codes").alias("code"), F.array_size("codes").alias("k"), "support")
         .count()
-        .mapInArrow(partial(grow_tails, max_size=max_size), GROWN_SCHEMA)
     )
-    if first_wide_root is not None:
-        grown = grown.unionByName(_grow_wide_roots(tails.where(is_wide), max_size))
-    return codes.singles().unionByName(codes.decode_itemsets(grown))
+    scoped = codes.by_code.join(per_root, codes.counts.frame.select("code", *scope))
+    return scoped.groupBy(*scope, "k", "support").agg(F.sum("count").alias("sets"))
 
 
-def _tails(coded: Baskets) -> DataFrame:
-    """``(root, min_support, tail)`` for each item of each basket that has items after it.
+def closed_itemsets(
+    baskets: Baskets,
+    min_support: Column | int,
+    scope: Sequence[str] = (),
+    only_maximal: bool = False,
+) -> DataFrame:
+    """The rows of ``frequent_itemsets`` that lose support whichever item is added.
+
+    With ``only_maximal``, those that no other frequent set contains. The other frequent sets are
+    never listed. Tasks rule out what a commoner item than the root extends; if a rarer one does,
+    the commonest such item is the root of a reported set that is just one item larger.
+    """
+    codes = ItemCodes.frequent(baskets, min_support, scope)
+    if codes.counts.key_count < 2:
+        return codes.singles()
+    kernel, again = (partial(f, only_maximal=only_maximal) for f in (grow_closed, closed_itemsets))
+    grown = store(_grow(baskets, codes, min_support, kernel, again))
 
-    An oversized basket's tails hold only the root's frequent partners, so they grow with the
-    result and not with the square of the basket.
+    root, rest = F.slice("codes", 1, 1), F.slice("codes", 2, F.array_size("codes") - 1)
+    compared = ["codes"] if only_maximal else ["codes", "support"]
+    extended = grown.withColumn("codes", F.explode(F.array(root, rest))).select(*compared)
+    candidates = grown.unionByName(_coded_singles(codes))
+    kept = codes.decode_itemsets(candidates.join(extended.distinct(), compared, "left_anti"))
+    return kept.select(*scope, "itemset", "support")
+
+
+def partner_rows(coded: Baskets, min_support: Column | int) -> DataFrame:
+    """Each row of an oversized basket, as ``root``, with the later items that it is frequent with.
+
+    The partner's own columns are the struct ``later``. The rows grow with the frequent pairs and
+    not with the square of the basket.
     """
+    partners = store(coded_pairs(coded, min_support)).select("item_a", "item_b")
+    later = F.struct(*coded.long.drop(*coded.keys).columns).alias("later")
+    return (
+        coded.long.withColumnRenamed("item", "root")
+        .join(partners.toDF("root", "item"), "root")
+        .join(coded.long.select(*coded.keys, "item", later), [*coded.keys, "item"])
+    )
+
+
+def split_by_width(tails: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The tails of the roots that fit in a task, partitioned for it, and any others."""
+    task_cells = TASK_CELLS.of(tails)
+    per_root = tails.groupBy("root").agg(F.sum(F.array_size("tail")).alias("cells"))
+    wide_root = F.when(F.col("cells") > task_cells, F.col("root"))
+    cells, first_wide_root = per_root.agg(F.zeroifnull(F.sum("cells")), F.min(wide_root)).first()
+    if first_wide_root is None:
+        return spread(tails, cells, task_cells, "root"), None
+    is_wide = F.col("root") >= first_wide_root
+    return spread(tails.where(~is_wide), cells, task_cells, "root"), tails.where(is_wide)
+
+
+def _coded_singles(codes: ItemCodes) -> DataFrame:
+    return codes.counts.frame.select(F.array("code").alias("codes"), "support")
+
+
+def _grow_all(
+    baskets: Baskets, codes: ItemCodes, min_support: Column | int, max_size: int | None
+) -> DataFrame:
+    again = partial(frequent_itemsets, max_size=max_size and max_size - 1)
+    return _grow(baskets, codes, min_support, partial(grow_tails, max_size=max_size), again)
+
+
+def _grow(
+    baskets: Baskets,
+    codes: ItemCodes,
+    min_support: Column | int,
+    kernel: Callable,
+    mine_again: Callable[..., DataFrame],
+) -> DataFrame:
+    """``(codes, support)`` of the sets of two or more that ``kernel`` finds in each root's tails."""
+    task_cells = TASK_CELLS.of(baskets.short)
+    coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support))
+    if coded.long is None and codes.widest_reach <= task_cells:
+        narrow, wide = spread(_tails(coded), codes.total_reach, task_cells, "root"), None
+    else:
+        narrow, wide = split_by_width(_tails(coded.transform(store)))
+    grown = narrow.groupBy(*narrow.columns).count().mapInArrow(kernel, GROWN_SCHEMA)
+    return grown if wide is None else grown.unionByName(_grow_wide_roots(wide, mine_again))
+
+
+def _tails(coded: Baskets) -> DataFrame:
+    """``(root, min_support, tail)`` for each item of each basket that has items after it."""
     columns = ["root", "min_support", "tail"]
     tails = split_tails(coded.short).where(F.array_size("tail") > 0).select(*columns)
     if coded.long is None:
         return tails
-
-    partners = store(coded_pairs(coded, F.col("min_support")))
     long_tails = (
-        coded.long.withColumnRenamed("item", "item_a")
-        .join(partners, "item_a")
-        .join(coded.long.withColumnRenamed("item", "item_b"), [*coded.keys, "item_b"], "left_semi")
-        .groupBy(*coded.keys, F.col("item_a").alias("root"))
-        .agg(F.sort_array(F.collect_list("item_b")).alias("tail"))
+        partner_rows(coded, F.col("min_support"))
+        .groupBy(*coded.keys, "root")
+        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
     )
     return tails.unionByName(store(long_tails.select(*columns)))
 
 
-def _measure(tails: DataFrame, task_cells: int) -> tuple[int, int | None]:
-    """The items in all tails, and the lowest root whose own tails have too many for a task."""
-    per_root = tails.groupBy("root").agg(F.sum(F.array_size("tail")).alias("cells"))
-    wide_root = F.when(F.col("cells") > task_cells, F.col("root"))
-    return tuple(per_root.agg(F.zeroifnull(F.sum("cells")), F.min(wide_root)).first())
-
-
-def _grow_wide_roots(tails: DataFrame, max_size: int | None) -> DataFrame:
+def _grow_wide_roots(tails: DataFrame, mine_again: Callable[..., DataFrame]) -> DataFrame:
     """Mine each root's tails as a scope of baskets, and put the root back into each result."""
     conditional = store(
         tails.select(
@@ -98,10 +167,5 @@ def _grow_wide_roots(tails: DataFrame, max_size: int | None) -> DataFrame:
             F.col("tail").alias("items"),
         )
     )
-    rest = frequent_itemsets(
-        Baskets(conditional),
-        F.col("min_support"),
-        scope=["given", "min_support"],
-        max_size=max_size and max_size - 1,
-    )
-    return rest.select(F.array_append("itemset", F.col("given")).alias("codes"), "support")
+    rest = mine_again(Baskets(conditional), F.col("min_support"), scope=["given", "min_support"])
+    return rest.select(F.array_prepend("itemset", F.col("given")).alias("codes"), "support")

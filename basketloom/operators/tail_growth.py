@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 GROWN_SCHEMA = "codes ARRAY<BIGINT>, support BIGINT"
-_WAVE_CELLS = 250_000
+VALUED_SCHEMA = f"{GROWN_SCHEMA}, value BIGINT"
+WAVE_CELLS = 250_000
 
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,7 @@ class _Cells(NamedTuple):
 
 
 def grow_tails(
-    batches: Iterable[pa.RecordBatch], max_size: int | None, wave_cells: int = _WAVE_CELLS
+    batches: Iterable[pa.RecordBatch], max_size: int | None, wave_cells: int = WAVE_CELLS
 ) -> Iterator[pa.RecordBatch]:
     """All frequent sets of a root and items of its tails.
 
@@ -54,8 +55,8 @@ def grow_tails(
         kept = frequent[child]
         place_in_grown = np.cumsum(frequent) - 1
         survivors = _Cells(place_in_grown[child[kept]], cells.row[kept], cells.item[kept])
-        for wave, source_rows in _following_cells(survivors, wave_cells):
-            yield from grow(grown, floors[parent[frequent]], wave, row_counts[source_rows])
+        for wave, heads, _ in _following_cells(survivors, wave_cells):
+            yield from grow(grown, floors[parent[frequent]], wave, row_counts[survivors.row[heads]])
 
     roots, first_row, root_of_row = np.unique(
         table["root"].to_numpy(), return_index=True, return_inverse=True
@@ -69,20 +70,81 @@ def grow_tails(
     )
 
 
-def _following_cells(cells: _Cells, wave_cells: int) -> Iterator[tuple[_Cells, np.ndarray]]:
-    """Turn each cell into a row of the cells after it, and say which row it came from.
+def grow_valued_tails(
+    batches: Iterable[pa.RecordBatch],
+    min_value: int,
+    min_support: int,
+    wave_cells: int = WAVE_CELLS,
+) -> Iterator[pa.RecordBatch]:
+    """The sets of a root and items of its tails that reach a value and a support.
 
-    Prefixes are taken in waves of about ``wave_cells`` new cells, so that dense baskets cost
-    time but not memory.
+    Each row is one basket: the ``root``, the value ``carried`` by it, and a ``tail`` of ``item``
+    and ``value``. The task must hold every tail of its roots.
     """
-    later = np.cumsum(np.bincount(cells.row))[cells.row] - np.arange(len(cells.row)) - 1
-    waves = (np.cumsum(np.bincount(cells.prefix, later)) // wave_cells)[cells.prefix]
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    tails = table["tail"].combine_chunks()
+    tail_items, tail_values = (field.to_numpy() for field in tails.flatten().flatten())
+    tail_items, codes = pd.factorize(tail_items)
+
+    def grow(prefixes: np.ndarray, cells: _Cells, values: np.ndarray, carried: np.ndarray):
+        child, keys = pd.factorize(cells.prefix * len(codes) + cells.item)
+        parent, last = np.divmod(keys, len(codes))
+        worth, gains = carried[cells.row] + values, np.cumsum(np.maximum(values, 0))
+        gains_after = gains[np.cumsum(np.bincount(cells.row))[cells.row] - 1] - gains
+        supports, (totals, bounds) = np.bincount(child), np.zeros((2, len(keys)), np.int64)
+        np.add.at(totals, child, worth)
+        np.add.at(bounds, child, np.maximum(worth + gains_after, 0))
+
+        frequent = supports >= min_support
+        grown = np.column_stack([prefixes[parent[frequent]], codes[last[frequent]]])
+        batch = _as_batch(grown, supports[frequent]).append_column("value", totals[frequent])
+        yield batch.filter(totals[frequent] >= min_value)
+
+        kept = frequent[child]
+        survivors = _Cells((np.cumsum(frequent) - 1)[child[kept]], cells.row[kept], cells.item[kept])
+        promising = np.flatnonzero((bounds >= min_value)[child[kept]])
+        values, worth = values[kept], worth[kept]
+        for wave, heads, sources in _following_cells(survivors, wave_cells, promising):
+            yield from grow(grown, wave, values[sources], worth[heads])
+
+    root_of_row, roots = pd.factorize(table["root"].to_numpy())
+    rows = tails.value_parent_indices().to_numpy()
+    cells = _Cells(root_of_row[rows], rows, tail_items)
+    yield from filter(len, grow(roots[:, None], cells, tail_values, table["carried"].to_numpy()))
+
+
+def in_waves(owners: np.ndarray, sizes: np.ndarray, wave_cells: int) -> list[np.ndarray]:
+    """Positions in groups of about ``wave_cells`` in total size, each owner's in one group.
+
+    Taking prefixes in such waves makes dense baskets cost time but not memory.
+    """
+    waves = (np.cumsum(np.bincount(owners, sizes)) // wave_cells)[owners]
     in_order = np.argsort(waves, kind="stable")
-    for heads in np.split(in_order, np.flatnonzero(np.diff(waves[in_order])) + 1):
-        lengths = later[heads]
-        rows = np.repeat(np.arange(len(heads)), lengths)
-        sources = np.arange(len(rows)) + (heads + 1 + lengths - np.cumsum(lengths))[rows]
-        yield _Cells(cells.prefix[heads][rows], rows, cells.item[sources]), cells.row[heads]
+    return np.split(in_order, np.flatnonzero(np.diff(waves[in_order])) + 1) if len(owners) else []
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position inside each span: the number of the span, and the position."""
+    numbers = np.repeat(np.arange(len(starts)), lengths)
+    return numbers, np.arange(len(numbers)) + (starts + lengths - np.cumsum(lengths))[numbers]
+
+
+def _following_cells(
+    cells: _Cells, wave_cells: int, starters: np.ndarray | None = None
+) -> Iterator[tuple[_Cells, np.ndarray, np.ndarray]]:
+    """Turn each starter, by default each cell, into a row of the cells after it.
+
+    Also says from which cell each new row and each new cell came.
+    """
+    starters = np.arange(len(cells.row)) if starters is None else starters
+    later = np.cumsum(np.bincount(cells.row))[cells.row] - np.arange(len(cells.row)) - 1
+    for chosen in in_waves(cells.prefix[starters], later[starters], wave_cells):
+        heads = starters[chosen]
+        rows, sources = spans(heads + 1, later[heads])
+        yield _Cells(cells.prefix[heads][rows], rows, cells.item[sources]), heads, sources
 
 
 def _as_batch(itemsets: np.ndarray, supports: np.ndarray) -> pa.RecordBatch:

@@ -134,3 +134,11 @@ SELECT itemset, k, max(support) FILTER (grp = 'old') AS old_support,
        CASE WHEN old_support IS NULL THEN 'insert' WHEN new_support IS NULL THEN 'delete'
             WHEN old_support <> new_support THEN 'update' ELSE 'keep' END AS merge_action
 FROM frequent GROUP BY itemset, k"""
+
+HIGH_REVENUE_ITEMSETS = f"""
+WITH RECURSIVE {TILL}, {mined("baskets", 10)},
+sales AS (SELECT basket_key, item, coalesce(sum(sales_price), 0) AS sales FROM till GROUP BY ALL)
+SELECT itemset, k, support, sum(sales)::BIGINT AS revenue
+FROM (SELECT basket_key, items, unnest(items) AS item FROM frequent_in)
+JOIN sales USING (basket_key, item) JOIN frequent USING (items)
+GROUP BY ALL HAVING revenue >= 20000"""

@@ -11,8 +11,8 @@ from basketloom.functions.sides import both_directions
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.graphs import k_core
 from basketloom.operators.jaccard import probably_similar_baskets, similar_baskets
-from basketloom.operators.lattice import closed_sets, subset_links
-from basketloom.operators.mining import frequent_itemsets
+from basketloom.operators.lattice import subset_links
+from basketloom.operators.mining import closed_itemsets, frequent_itemsets
 from basketloom.operators.pairs import frequent_pairs
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
@@ -25,7 +25,8 @@ def itemset_subsets(
     spark: SparkSession, data_dir: str, min_support: int = REVIEW_SUPPORT
 ) -> DataFrame:
     """Each frequent set of businesses without each member, to see which one limits its support."""
-    links = subset_links(_business_sets(spark, data_dir, min_support))
+    baskets = Baskets.from_rows(user_businesses(spark, data_dir))
+    links = subset_links(store(frequent_itemsets(baskets, min_support)))
     return spelled_out(links).select(
         "itemset",
         F.col("removed").alias("removed_id"),
@@ -40,7 +41,8 @@ def closed_business_sets(
     spark: SparkSession, data_dir: str, min_support: int = REVIEW_SUPPORT
 ) -> DataFrame:
     """The frequent sets of businesses from which all others and their supports can be derived."""
-    return itemset_table(closed_sets(_business_sets(spark, data_dir, min_support)), "support")
+    baskets = Baskets.from_rows(user_businesses(spark, data_dir))
+    return itemset_table(closed_itemsets(baskets, min_support), "support")
 
 
 def similar_users(
@@ -94,11 +96,6 @@ def review_dense_core(spark: SparkSession, data_dir: str, min_degree: int = 4) -
     )
 
 
-def _business_sets(spark: SparkSession, data_dir: str, min_support: int) -> DataFrame:
-    baskets = Baskets.from_rows(user_businesses(spark, data_dir))
-    return store(frequent_itemsets(baskets, min_support))
-
-
 def _user_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         F.col("basket_key_a").alias("user_a"),

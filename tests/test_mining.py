@@ -15,15 +15,22 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, more_items_than, more_rows_than
+from basketloom.operators.closed_growth import grow_closed
 from basketloom.operators.containment import Containment
-from basketloom.operators.lattice import closed_sets, confident_rules, maximal_sets
+from basketloom.operators.lattice import (
+    closed_sets,
+    confident_rules,
+    improving_rules,
+    maximal_sets,
+)
 from basketloom.operators.levels import LevelCounter, unions_of_neighbours
-from basketloom.operators.mining import frequent_itemsets
-from basketloom.operators.pairs import frequent_pairs, heavy_pairs
+from basketloom.operators.mining import closed_itemsets, frequent_itemsets
+from basketloom.operators.pairs import frequent_pairs, heavy_pairs, pair_occurrences
 from basketloom.operators.previews import most_common_itemsets
 from basketloom.operators.sequences import follow_ups
 from basketloom.operators.son import nominate, verify
 from basketloom.operators.tail_growth import grow_tails
+from basketloom.operators.valuable_sets import valuable_itemsets
 from basketloom.plans.scratch import store
 from basketloom.queries.inputs import retail_baskets
 from tests.brute_force import (
@@ -44,13 +51,7 @@ def itemset_frame(spark, itemsets):
     return frame(spark, itemsets.items(), "itemset ARRAY<STRING>, support BIGINT")
 
 
-@settings(deadline=None, database=None)
-@given(
-    baskets=st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=15),
-    min_support=st.integers(1, 4),
-    wave_cells=st.integers(5, 500),
-)
-def test_tails_grow_into_all_frequent_sets(baskets, min_support, wave_cells):
+def tail_batches(baskets, min_support):
     tails = Counter((root, *sorted(i for i in b if i > root)) for b in baskets for root in b)
     table = pa.table(
         {
@@ -60,7 +61,42 @@ def test_tails_grow_into_all_frequent_sets(baskets, min_support, wave_cells):
             "count": list(tails.values()),
         }
     )
-    batches = table.to_batches(max_chunksize=4)
+    return table.to_batches(max_chunksize=4)
+
+
+def largest_task_share(rows):
+    sizes = Counter(tuples(rows.select(F.spark_partition_id().alias("task"))))
+    return max(sizes.values()) / sizes.total()
+
+
+SMALL_BASKETS = {
+    "baskets": st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=15),
+    "min_support": st.integers(1, 4),
+    "wave_cells": st.integers(5, 500),
+}
+
+
+@settings(deadline=None, database=None)
+@given(only_maximal=st.booleans(), **SMALL_BASKETS)
+def test_tails_grow_into_the_sets_that_no_later_item_extends(
+    baskets, min_support, wave_cells, only_maximal
+):
+    frequent = supports(baskets, min_support)
+    extended = {
+        smaller
+        for itemset, count in frequent.items()
+        for smaller in combinations(itemset, len(itemset) - 1)
+        if smaller[:1] == itemset[:1] and (only_maximal or frequent[smaller] == count)
+    }
+    found = grow_closed(tail_batches(baskets, min_support), only_maximal, wave_cells)
+    grown = [(tuple(row["codes"]), row["support"]) for batch in found for row in batch.to_pylist()]
+    assert sorted(grown) == sorted((s, n) for s, n in frequent.items() if s[1:] and s not in extended)
+
+
+@settings(deadline=None, database=None)
+@given(**SMALL_BASKETS)
+def test_tails_grow_into_all_frequent_sets(baskets, min_support, wave_cells):
+    batches = tail_batches(baskets, min_support)
     grown = [row for batch in grow_tails(batches, None, wave_cells) for row in batch.to_pylist()]
     expected = [pair for pair in supports(baskets, min_support).items() if len(pair[0]) > 1]
     assert sorted((tuple(row["codes"]), row["support"]) for row in grown) == sorted(expected)
@@ -105,6 +141,39 @@ def test_scopes_are_mined_apart_with_their_own_support_up_to_a_size(spark, any_l
     }
 
 
+@pytest.mark.parametrize("only_maximal", [False, True])
+def test_closed_and_maximal_sets_are_mined_directly(spark, any_limits, only_maximal):
+    above = {s: [n for other, n in FREQUENT.items() if set(s) < set(other)] for s in FREQUENT}
+    mined = closed_itemsets(as_baskets(spark, BASKETS), 5, only_maximal=only_maximal)
+    assert keyed(mined) == {
+        s: n for s, n in FREQUENT.items() if not (above[s] if only_maximal else n in above[s])
+    }
+
+
+@pytest.mark.parametrize(("count", "only_maximal"), [(4, False), (50, True)])
+def test_baskets_that_share_forty_items_give_one_set(spark, count, only_maximal):
+    shared = [f"{number:02}" for number in range(40)]
+    baskets = as_baskets(spark, {f"b{n}": [*shared, f"own {n}"] for n in range(count)})
+    assert keyed(closed_itemsets(baskets, count, only_maximal=only_maximal)) == {(*shared,): count}
+
+
+def test_valuable_sets_with_returns_and_nulls(spark, any_limits):
+    generator = random.Random(1)
+    prices = [None, -60, 0, 5, 10, 40, 40]
+    rows = [(key, item, generator.choice(prices)) for key in BASKETS for item in BASKETS[key]]
+    bundles = {f"bundle{number}": "xy" for number in range(5)}
+    rows += [(key, item, 45) for key in bundles for item in bundles[key]]
+    baskets, expected = BASKETS | bundles, {}
+    for itemset, support in supports(baskets.values(), 5).items():
+        holders = {key for key, items in baskets.items() if set(itemset) <= set(items)}
+        value = sum(price or 0 for key, item, price in rows if key in holders and item in itemset)
+        if value >= 450:
+            expected[itemset, support] = value
+    assert expected[("x", "y"), 5] == 450 and max(len(itemset) for itemset, _ in expected) > 3
+    priced = frame(spark, rows, "basket_key STRING, item STRING, value INT")
+    assert keyed(valuable_itemsets(priced, 450, 5)) == expected
+
+
 def test_mining_agrees_with_fp_growth(spark, data_dir):
     baskets = retail_baskets(spark, data_dir, size_filter=20)
     model = FPGrowth(minSupport=39.5 / baskets.count()).fit(baskets.short)
@@ -163,6 +232,25 @@ def test_containment_join(spark, any_limits):
     )
 
 
+def test_an_item_with_many_sets_and_many_baskets_is_split_over_tasks(spark, tiny_limits):
+    partners = [f"p{number}" for number in range(5)]
+    baskets = {f"b{n}": partners + ["root"] * (n < 30) for n in range(90)}
+    wanted = [(("root", *rest),) for size in range(6) for rest in combinations(partners, size)]
+    itemsets = frame(spark, wanted, "itemset ARRAY<STRING>")
+    matches = Containment.of(itemsets, as_baskets(spark, baskets)).matches()
+    assert matches.count() == 30 * len(wanted)
+    assert largest_task_share(matches) < 0.4
+
+
+def test_occurrences_of_pairs_of_popular_items(spark, tiny_limits):
+    pairs = list(combinations(["bag", "100", "97", "a", "b", "unsold"], 2))
+    rows = basket_rows(spark, BASKETS).distinct()
+    found = pair_occurrences(frame(spark, pairs, "item_a STRING, item_b STRING"), rows, "basket_key")
+    assert tuples(found, "item_a", "item_b", "basket_key") == sorted(
+        (*pair, key) for pair in pairs for key, items in BASKETS.items() if set(pair) <= set(items)
+    )
+
+
 def test_members_bring_their_values_from_each_basket(spark, any_limits):
     wanted = [("bag",), ("100", "a", "bag")]
     itemsets = frame(spark, [(itemset,) for itemset in wanted], "itemset ARRAY<STRING>")
@@ -245,6 +333,29 @@ def test_closed_and_maximal_sets_and_rules(spark):
     }
 
 
+@pytest.mark.parametrize("margin", [Fraction(0), Fraction(1, 20)])
+def test_a_rule_is_productive_if_each_item_raises_its_confidence_at_all(spark, margin):
+    counts = FREQUENT | {(): len(BASKETS)}
+
+    def confidence(given, item):
+        return Fraction(counts[tuple(sorted([*given, item]))], counts[given])
+
+    rises = {
+        (given, item): min(
+            confidence(given, item) - confidence(shorter, item)
+            for shorter in combinations(given, len(given) - 1)
+        )
+        for itemset in FREQUENT
+        for item in itemset
+        if (given := tuple(other for other in itemset if other != item))
+    }
+    assert 0 in rises.values() and any(0 < rise < Fraction(1, 20) for rise in rises.values())
+    rules = improving_rules(itemset_frame(spark, FREQUENT), len(BASKETS), Fraction(0), margin)
+    assert keyed(rules, "antecedent", "consequent", "improvement") == pytest.approx(
+        {rule: float(rise) for rule, rise in rises.items() if rise > margin}
+    )
+
+
 @pytest.mark.parametrize(
     ("baskets", "count"),
     [
