@@ -1,7 +1,7 @@
 """Loading CSV files into typed tables, with every line accounted for exactly once."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +25,13 @@ class CsvLoader:
     ) -> None:
         self._spark = spark
         self._parse = parse
-        record_schema = f"file_name STRING, line_no BIGINT, {fields}"
-        self.records = PartitionedTable(spark, f"{path}/records", record_schema)
-        self.headers = PartitionedTable(spark, f"{path}/headers", LINE_SCHEMA)
-        self.quarantine = PartitionedTable(
-            spark, f"{path}/quarantine", f"{LINE_SCHEMA}, reason STRING"
+        self.records, self.headers, self.quarantine = (
+            PartitionedTable(spark, f"{path}/{name}", f"{schema}, line_digest BIGINT")
+            for name, schema in (
+                ("records", f"file_name STRING, line_no BIGINT, {fields}"),
+                ("headers", LINE_SCHEMA),
+                ("quarantine", f"{LINE_SCHEMA}, reason STRING"),
+            )
         )
 
     @classmethod
@@ -49,8 +51,10 @@ class CsvLoader:
     def load_lines(self, lines: DataFrame) -> None:
         """Load whole files given as numbered lines, leaving out the lines a table already has.
 
-        So a load can be repeated after a stop, and a file that grew adds only its new lines.
+        So a load can be repeated after a stop, and a file that grew adds only its new lines. If a
+        line differs from the one loaded under its file and number, the whole load is refused.
         """
+        self._refuse_replaced_files(lines)
         self._distribute(lines, _add_unseen)
 
     def load_batch(self, lines: DataFrame, batch_no: int) -> None:
@@ -59,17 +63,30 @@ class CsvLoader:
 
     def ledger(self) -> DataFrame:
         """Every loaded line with its ``outcome`` and, for records, the typed fields."""
-        records = self.records.read().withColumn("outcome", F.lit(OK))
+        records = self.records.read().drop("line_digest").withColumn("outcome", F.lit(OK))
         others = self.quarantine.read().select(*_LINE_KEY, F.col("reason").alias("outcome"))
         headers = self.headers.read().select(*_LINE_KEY, F.lit(HEADER).alias("outcome"))
-        fields = [name for name in self.records.schema.names if name not in _LINE_KEY]
+        fields = records.drop(*_LINE_KEY, "outcome").columns
         everything = records.unionByName(others.union(headers), allowMissingColumns=True)
         return everything.select(*_LINE_KEY, "outcome", *fields)
 
+    def _refuse_replaced_files(self, lines: DataFrame) -> None:
+        tables = [table for table in (self.records, self.quarantine, self.headers) if table.numbers()]
+        if not tables:
+            return
+        loaded = reduce(DataFrame.union, (t.read().select(*_LINE_KEY, "line_digest") for t in tables))
+        files = store(lines.select("file_name").distinct())
+        known = lines.join(loaded.join(files, "file_name", "left_semi"), _LINE_KEY)
+        if changed := known.where(F.col("line_digest") != F.xxhash64("line_text")).first():
+            raise ValueError(
+                f"line {changed.line_no} of {changed.file_name} has changed since it was loaded; "
+                "give the new file another name"
+            )
+
     def _distribute(
         self, lines: DataFrame, write: Callable[[PartitionedTable, DataFrame], object]
     ) -> None:
-        parsed = store(self._parse(lines))
+        parsed = store(self._parse(lines).withColumn("line_digest", F.xxhash64("line_text")))
         side_by_side(
             self._spark,
             partial(write, self.records, accepted(parsed)),
