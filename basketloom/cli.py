@@ -10,6 +10,7 @@ from basketloom.jobs.comparison import compare_directory
 from basketloom.jobs.ingest import CsvLoader
 from basketloom.jobs.mining_report import BY_ITEMS, BY_ROWS, mine_retail_files, mine_review_files
 from basketloom.operators.cosine import score_text_pairs
+from basketloom.operators.son import DEFAULT_CHUNKS
 from basketloom.sources.folders import Folder
 from basketloom.sources.submissions import PYTHON
 
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     retail = command("mine-retail", _mine_retail)
     retail.add_argument("filter", type=int, help="only baskets larger than this are mined")
-    retail.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    retail.add_argument("--format", choices=("csv", "parquet", "extract"), default="csv")
     retail.add_argument(
         "--measure",
         choices=_RETAIL_RULES,
@@ -89,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (reviews, retail):
         subparser.add_argument("support", type=int, help="baskets that a frequent set needs")
-        subparser.add_argument("--chunks", type=int, help="chunks that nominate candidates")
+        subparser.add_argument(
+            "--chunks", type=int, default=DEFAULT_CHUNKS, help="chunks that nominate candidates"
+        )
 
     load = command("load", _load)
     load.add_argument("kind", choices=_LOADERS)

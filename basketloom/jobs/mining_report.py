@@ -5,6 +5,8 @@ Each job writes these folders under its output path and returns the frequent ite
 * ``report``: the text report;
 * ``rejected``: the input rows that were left out, each with a reason (Parquet);
 * ``customer_product``: for till lines, each usable row's basket key and item (CSV).
+
+That last folder, the extract, can be mined again; such a run writes only its report.
 """
 
 from collections.abc import Callable
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, more_items_than, more_rows_than
-from basketloom.operators.son import verified_candidates
+from basketloom.operators.son import DEFAULT_CHUNKS, verified_candidates
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.scratch import store
 from basketloom.sources import retail
@@ -44,13 +46,13 @@ BY_ROWS = RetailRule(
 
 @dataclass(frozen=True)
 class RetailJob:
-    """The settings of one retail run. Without ``chunks``, their number follows the support."""
+    """The settings of one retail run."""
 
     size_filter: int
     min_support: int
     output_path: str
     rule: RetailRule = BY_ITEMS
-    chunks: int | None = None
+    chunks: int = DEFAULT_CHUNKS
 
     def mine_table(self, till: DataFrame) -> DataFrame:
         """Run on a typed table of till lines."""
@@ -63,11 +65,15 @@ class RetailJob:
         skipped = retail.skipped_lines(accepted(parsed), self.rule.skip_reason())
         return self._run(accepted(parsed), bad_lines.union(skipped.select(*bad_lines.columns)))
 
+    def mine_extract(self, rows: DataFrame) -> DataFrame:
+        """Run on the ``(basket_key, item)`` rows of an extract, which are clean already."""
+        return _report(self._candidates(rows), self.output_path)
+
     def _run(self, till: DataFrame, left_out: DataFrame) -> DataFrame:
-        rows = self.rule.items(till)
+        rows = store(self.rule.items(till))
         itemsets, _, _ = side_by_side(
             till.sparkSession,
-            lambda: _report(self._candidates(rows), self.output_path),
+            lambda: self.mine_extract(rows),
             lambda: retail.write_extract(rows, self.output_path),
             lambda: set_aside(left_out, self.output_path),
         )
@@ -84,7 +90,7 @@ def mine_review_files(
     min_support: int,
     input_path: str,
     output_path: str,
-    chunks: int | None = None,
+    chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
     """Mine ``user_id,business_id`` CSV files: sets of businesses (case 1) or of users (case 2)."""
     case_columns(case)
@@ -92,7 +98,7 @@ def mine_review_files(
 
 
 def mine_review_lines(
-    lines: DataFrame, case: int, min_support: int, output_path: str, chunks: int | None = None
+    lines: DataFrame, case: int, min_support: int, output_path: str, chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:
     """``mine_review_files`` for files that are already a table of numbered lines."""
     parsed = store(parse_review_lines(lines))
@@ -113,26 +119,31 @@ def mine_retail_files(
     output_path: str,
     input_format: str = "csv",
     rule: RetailRule = BY_ITEMS,
-    chunks: int | None = None,
+    chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
-    """Mine the date-customer baskets above ``size_filter`` in ``csv`` or ``parquet`` files."""
+    """Mine the date-customer baskets above ``size_filter``.
+
+    The input is raw ``csv`` exports, a ``parquet`` table of till lines, or a stored ``extract``.
+    """
     job = RetailJob(size_filter, min_support, output_path, rule, chunks)
     if input_format == "csv":
         return job.mine_exports(read_lines(spark, input_path))
     if input_format == "parquet":
         return job.mine_table(spark.read.parquet(input_path))
-    raise ValueError(f"the input format must be 'csv' or 'parquet', not {input_format!r}")
+    if input_format == "extract":
+        return job.mine_extract(retail.read_extract(spark, input_path))
+    raise ValueError(f"the input format must be csv, parquet or extract, not {input_format!r}")
 
 
-def export_customer_products(lines: DataFrame, output_path: str) -> DataFrame:
-    """Only turn export lines into the two-column CSV, and return it as read back."""
+def export_customer_products(lines: DataFrame, output_path: str) -> str:
+    """Only turn export lines into the two-column CSV; returns the folder of that extract."""
     parsed = store(retail.parse_till_lines(lines))
     extract_path, _ = side_by_side(
         lines.sparkSession,
         lambda: retail.write_extract(retail.till_items(accepted(parsed)), output_path),
         lambda: set_aside(rejected(parsed), output_path),
     )
-    return retail.read_extract(lines.sparkSession, extract_path)
+    return extract_path
 
 
 def set_aside(rows: DataFrame, output_path: str) -> str:

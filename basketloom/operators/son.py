@@ -19,14 +19,11 @@ from basketloom.operators.mining import frequent_itemsets
 from basketloom.plans.scratch import store_measured
 from basketloom.plans.skew import count_keys
 
-_CHUNK = ["chunk_count", "chunk_id"]
-_USUAL_CHUNKS = 4
-_LEAST_LOCAL_SUPPORT = 4
-
+# The fewest chunks with which there are two phases. More chunks lower each one's threshold, and so
+# nominate more false candidates; at a threshold of 1, every subset of every basket.
+DEFAULT_CHUNKS = 2
 
-def default_chunk_count(min_support: int) -> int:
-    """Up to four chunks; fewer where chance alone would pass their share of the support."""
-    return max(1, min(_USUAL_CHUNKS, min_support // _LEAST_LOCAL_SUPPORT))
+_CHUNK = ["chunk_count", "chunk_id"]
 
 
 def in_chunks(baskets: Baskets, chunk_counts: Sequence[int]) -> Baskets:
@@ -83,9 +80,7 @@ def verify(nominations: DataFrame, baskets: Baskets, min_support: int) -> DataFr
 
 
 def verified_candidates(
-    baskets: Baskets, min_support: int, chunk_count: int | None = None, even_split: bool = False
+    baskets: Baskets, min_support: int, chunk_count: int = DEFAULT_CHUNKS, even_split: bool = False
 ) -> DataFrame:
     """Both phases in one call."""
-    if chunk_count is None:
-        chunk_count = default_chunk_count(min_support)
     return verify(nominate(baskets, min_support, [chunk_count], even_split), baskets, min_support)

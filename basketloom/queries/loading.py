@@ -8,7 +8,7 @@ from basketloom.jobs.ingest import CsvLoader
 from basketloom.jobs.mining_report import export_customer_products
 from basketloom.plans.scratch import scratch_path
 from basketloom.queries.inputs import till_lines
-from basketloom.sources.retail import TILL_COLUMNS, sale_date, skip_reason
+from basketloom.sources.retail import TILL_COLUMNS, read_extract, sale_date, skip_reason
 from basketloom.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def retail_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_product_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the till exports to a CSV of basket keys and items, and read that file back."""
     lines = read_table(spark, data_dir, "retail_csv_lines")
-    return export_customer_products(lines, scratch_path(spark))
+    return read_extract(spark, export_customer_products(lines, scratch_path(spark)))
 
 
 def retail_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,19 @@
 """The two-phase mining jobs from input to report, and each of their phases on its own."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.itemsets import itemset_table, spelled_out
-from basketloom.jobs.mining_report import BY_ROWS, RetailJob, mine_review_lines
+from basketloom.jobs.mining_report import (
+    BY_ROWS,
+    RetailJob,
+    export_customer_products,
+    mine_retail_files,
+    mine_review_lines,
+)
 from basketloom.operators.baskets import Baskets, more_rows_than
 from basketloom.operators.son import in_chunks, nominate, verified_candidates
 from basketloom.plans.parallel import side_by_side
@@ -24,22 +31,29 @@ from basketloom.sources.reviews import BUSINESSES_BY_USER, USERS_BY_BUSINESS
 from basketloom.sources.tables import read_table
 
 _CHUNKS = 4
+# Review supports are small: with four chunks, a support of 4 would nominate every subset.
+_REVIEW_CHUNKS = 2
 
 
 def business_itemsets_job(
-    spark: SparkSession, data_dir: str, min_support: int = REVIEW_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    min_support: int = REVIEW_SUPPORT,
+    chunks: int = _REVIEW_CHUNKS,
 ) -> DataFrame:
     """From the review files to a report of the sets of businesses that enough users share."""
     lines = read_table(spark, data_dir, "review_csv_lines")
-    itemsets = mine_review_lines(lines, BUSINESSES_BY_USER, min_support, scratch_path(spark))
-    return itemset_table(itemsets, "support")
+    found = mine_review_lines(lines, BUSINESSES_BY_USER, min_support, scratch_path(spark), chunks)
+    return itemset_table(found, "support")
 
 
-def user_itemsets_job(spark: SparkSession, data_dir: str, min_support: int = 9) -> DataFrame:
+def user_itemsets_job(
+    spark: SparkSession, data_dir: str, min_support: int = 9, chunks: int = _REVIEW_CHUNKS
+) -> DataFrame:
     """From the review files to a report of the sets of users that enough businesses share."""
     lines = read_table(spark, data_dir, "review_csv_lines")
-    itemsets = mine_review_lines(lines, USERS_BY_BUSINESS, min_support, scratch_path(spark))
-    return itemset_table(itemsets, "support")
+    found = mine_review_lines(lines, USERS_BY_BUSINESS, min_support, scratch_path(spark), chunks)
+    return itemset_table(found, "support")
 
 
 def retail_itemsets_job(
@@ -47,9 +61,10 @@ def retail_itemsets_job(
     data_dir: str,
     size_filter: int = SIZE_FILTER,
     min_support: int = RETAIL_SUPPORT,
+    chunks: int = _CHUNKS,
 ) -> DataFrame:
     """From till lines to a report of the frequent product sets in the larger baskets."""
-    job = RetailJob(size_filter, min_support, scratch_path(spark))
+    job = RetailJob(size_filter, min_support, scratch_path(spark), chunks=chunks)
     return itemset_table(job.mine_table(till_lines(spark, data_dir)), "support")
 
 
@@ -58,21 +73,47 @@ def retail_row_filter_itemsets_job(
     data_dir: str,
     size_filter: int = SIZE_FILTER,
     min_support: int = RETAIL_SUPPORT,
+    chunks: int = _CHUNKS,
 ) -> DataFrame:
     """The retail job with customers' leading zeros removed and baskets measured in rows."""
-    job = RetailJob(size_filter, min_support, scratch_path(spark), BY_ROWS)
+    job = RetailJob(size_filter, min_support, scratch_path(spark), BY_ROWS, chunks)
     return itemset_table(job.mine_table(till_lines(spark, data_dir)), "support")
 
 
 def retail_csv_itemsets_job(
-    spark: SparkSession, data_dir: str, size_filter: int = 1, min_support: int = RETAIL_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    size_filter: int = 1,
+    min_support: int = RETAIL_SUPPORT,
+    chunks: int = _CHUNKS,
 ) -> DataFrame:
     """The retail job straight from the raw export files, on baskets of two products or more."""
     lines = read_table(spark, data_dir, "retail_csv_lines")
-    job = RetailJob(size_filter, min_support, scratch_path(spark))
+    job = RetailJob(size_filter, min_support, scratch_path(spark), chunks=chunks)
     return itemset_table(job.mine_exports(lines), "support")
 
 
+def extract_itemsets_job(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[tuple[int, int]] = ((SIZE_FILTER, RETAIL_SUPPORT), (1, 100)),
+    chunks: int = _CHUNKS,
+) -> DataFrame:
+    """Parse the raw exports once, then mine the stored extract at each ``(filter, support)``."""
+    lines = read_table(spark, data_dir, "retail_csv_lines")
+    extract = export_customer_products(lines, scratch_path(spark))
+
+    def run(size_filter: int, min_support: int) -> DataFrame:
+        found = mine_retail_files(
+            spark, size_filter, min_support, extract, scratch_path(spark), "extract", chunks=chunks
+        )
+        return itemset_table(found, "support").select(
+            F.lit(size_filter).alias("size_filter"), F.lit(min_support).alias("min_support"), "*"
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(run, *each) for each in runs)))
+
+
 def itemset_report(
     spark: SparkSession, data_dir: str, min_support: int = RETAIL_SUPPORT, chunks: int = _CHUNKS
 ) -> DataFrame:

@@ -39,6 +39,15 @@ kept AS (
 {mined("kept", 50)}
 {_ITEMSETS}"""
 
+EXTRACT_ITEMSETS_JOB = f"""
+WITH RECURSIVE {EXPORT_LINES},
+runs(size_filter, min_support) AS (VALUES (20, 50), (1, 100)),
+kept AS (
+    SELECT * FROM export_items, runs
+    QUALIFY count(DISTINCT item) OVER (PARTITION BY basket_key) > size_filter),
+{mined("kept", "min_support", "size_filter")}
+SELECT size_filter, min_support, itemset, k, support FROM frequent JOIN runs ON grp = size_filter"""
+
 ITEMSET_REPORT = f"""
 WITH RECURSIVE {_nominated("[4]")}, {mined("kept", 50)}
 SELECT block, row_number() OVER (PARTITION BY block ORDER BY k, items) AS entry_no, k,

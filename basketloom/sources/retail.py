@@ -126,8 +126,8 @@ def write_extract(items: DataFrame, output_path: str) -> str:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_extract`` wrote as ``(basket_key, item)``."""
-    reader = spark.read.options(multiLine=True, **_EXTRACT_DIALECT)
+    """Read what ``write_extract`` wrote as ``(basket_key, item)``; a broken line is an error."""
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_EXTRACT_DIALECT)
     return reader.csv(path, schema="basket_key STRING, item STRING")
 
 

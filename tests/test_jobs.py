@@ -1,6 +1,12 @@
-"""The batch jobs from files to stored output, including stops and repeats. Inputs are made up."""
+"""The batch jobs from files to stored output, including stops and repeats.
 
+Apart from the worked example with its known result, the inputs are made up.
+"""
+
+import hashlib
 from datetime import datetime
+from fractions import Fraction
+from itertools import groupby
 
 import pytest
 
@@ -8,7 +14,12 @@ from basketloom.cli import main
 from basketloom.jobs.comparison import FolderMatchTable, TermIndex
 from basketloom.jobs.ingest import CsvLoader
 from basketloom.jobs.itemset_tables import ItemsetTable, mine_into_table
-from basketloom.jobs.mining_report import BY_ROWS, mine_retail_files, mine_review_files
+from basketloom.jobs.mining_report import (
+    BY_ITEMS,
+    BY_ROWS,
+    mine_retail_files,
+    mine_review_files,
+)
 from basketloom.sources.folders import Folder
 from basketloom.sources.retail import TILL_COLUMNS, read_extract
 from tests.brute_force import (
@@ -71,6 +82,24 @@ def all_files(path):
     return {file: file.stat().st_mtime_ns for file in path.rglob("*") if file.is_file()}
 
 
+def read_report(output_path):
+    return "".join(part.read_text() for part in sorted(output_path.glob("report/part-*")))
+
+
+def report_block(itemsets):
+    by_size = groupby(sorted(sorted(itemsets), key=len), len)
+    return "\n\n".join("\n".join("('" + "', '".join(s) + "')" for s in same) for _, same in by_size)
+
+
+def example_candidates(chunk_count):
+    chunks = {}
+    for user, basket in EXAMPLE_BASKETS.items():
+        chunk = int(hashlib.md5(str(user).encode()).hexdigest()[:8], 16) % chunk_count
+        chunks.setdefault(chunk, []).append(list(map(str, basket)))
+    share = Fraction(4, len(EXAMPLE_BASKETS))
+    return {itemset for held in chunks.values() for itemset in supports(held, share * len(held))}
+
+
 def fail_to_publish(*_):
     raise OSError("stopped")
 
@@ -92,22 +121,23 @@ def test_the_worked_example_gives_its_known_report(spark, example_file, tmp_path
     main(["mine-reviews", "1", "4", example_file, str(tmp_path / "out")])
     assert capsys.readouterr().out.startswith("25 frequent itemsets")
 
-    report = "".join(part.read_text() for part in sorted(tmp_path.glob("out/report/part-*")))
+    report = read_report(tmp_path / "out")
     sizes = [
         "\n".join("('" + itemset.replace(",", "', '") + "')" for itemset in line.split())
         for line in EXAMPLE_ITEMSETS.strip().splitlines()
     ]
-    assert report.startswith("Candidates:\n('100')\n")
+    assert report.startswith(f"Candidates:\n{report_block(example_candidates(2))}\n\nFrequent")
     assert report.endswith("\n\nFrequent Itemsets:\n" + "\n\n".join(sizes) + "\n")
     left_out = spark.read.parquet(str(tmp_path / "out" / "rejected"))
     assert tuples(left_out, "line_no", "line_text", "reason") == [(76, "broken", "short")]
 
 
 def test_more_chunks_add_candidates_but_no_frequent_sets(spark, example_file, tmp_path):
-    itemsets = keyed(mine_review_files(spark, 1, 4, example_file, str(tmp_path), chunks=2))
+    itemsets = keyed(mine_review_files(spark, 1, 4, example_file, str(tmp_path), chunks=3))
     assert {",".join(itemset) for itemset in itemsets} == set(EXAMPLE_ITEMSETS.split())
     entries = spark.read.text(str(tmp_path / "report")).where("startswith(value, '(')")
     assert entries.count() > 2 * len(itemsets)
+    assert f"Candidates:\n{report_block(example_candidates(3))}\n\nFrequent" in read_report(tmp_path)
 
 
 def test_case_two_swaps_the_roles_and_other_cases_are_refused(spark, example_file, tmp_path):
@@ -137,6 +167,31 @@ def test_row_filter_job_merges_customers_and_counts_repeats(
     assert ("zero_product",) in tuples(spark.read.parquet(str(tmp_path / "rejected")), "reason")
 
 
+@pytest.mark.parametrize("rule", [BY_ITEMS, BY_ROWS], ids=["items", "rows"])
+def test_mining_the_extract_equals_mining_the_raw_files(spark, tmp_path, rule):
+    customers = ['"a,b"', '"say ""hi"""', '" padded "', '"back\\"', "CUSTOMER_ID", "#"]
+    odd = [f"DATE,{customer},,,,{product},,," for customer in customers for product in (7, 8, 5)]
+    (tmp_path / "export.csv").write_text("\n".join(EXPORT + odd))
+    raw, again = tmp_path / "raw", tmp_path / "again"
+    expected = keyed(mine_retail_files(spark, 1, 4, str(tmp_path / "export.csv"), str(raw), "csv", rule))
+    extract = str(raw / "customer_product")
+    assert expected["5", "7", "8"] == len(customers)
+    assert keyed(mine_retail_files(spark, 1, 4, extract, str(again), "extract", rule)) == expected
+    assert read_report(again) == read_report(raw)
+
+
+def test_a_file_that_was_replaced_is_refused(spark, tmp_path):
+    file, loader = tmp_path / "in.csv", CsvLoader.for_reviews(spark, str(tmp_path / "tables"))
+    file.write_text("user_id,business_id\n1,2\nbroken")
+    loader.load_files(str(file))
+    written = all_files(tmp_path / "tables")
+    for line_no, rows in ((2, "1,2,more\nbroken\n5,6"), (3, "1,2\n3,4\n5,6")):
+        file.write_text(f"user_id,business_id\n{rows}")
+        with pytest.raises(ValueError, match=f"line {line_no} of .*in.csv has changed"):
+            loader.load_files(str(file))
+    assert all_files(tmp_path / "tables") == written
+
+
 def test_loading_again_adds_only_new_lines(spark, example_file, tmp_path):
     loader = CsvLoader.for_reviews(spark, str(tmp_path / "tables"))
     loader.load_files(example_file)
