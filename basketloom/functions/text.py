@@ -1,11 +1,21 @@
 """Terms, lines and paths of text files, and the formulas that weigh terms."""
 
+import keyword
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketloom.functions.arrays import let, tally
+
 _TERM = r"[\p{L}\p{N}_]{2,}"
+_NAME_PART = r"[\p{L}\p{N}_]"
+_NAME = rf"(?<!{_NAME_PART})(?!(?:{'|'.join(keyword.kwlist)})(?!{_NAME_PART}))[\p{{L}}_]{_NAME_PART}*+"
+# Python's string literals, in triple and in single quotes of either kind.
+_STRING = "|".join(
+    rf"{q * 3}(?:[^{q}\\]|\\.|{q}(?!{q * 2}))*+{q * 3}|{q}(?:[^{q}\\\n]|\\.)*+{q}" for q in "\"'"
+)
+_SHAPE_LINES = 3
 
 # Inverse document frequency of a term that one text out of two holds. A shared term has 1.
 _UNSHARED_IDF = 1 + math.log(3 / 2)
@@ -16,15 +26,26 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
 
 
+def term_counts(text: Column | str) -> Column:
+    """``(term, occurrences)`` for each distinct term of a text."""
+    return tally(terms(text))
+
+
 def code_shapes(text: Column | str) -> Column:
-    """Every three successive lines of a program without its names, comments and spacing.
+    """Every three successive lines of a program without its names, strings, comments and spacing.
 
-    Unlike terms, these survive the renaming of variables.
+    Keywords, numbers and signs stay. Unlike terms, shapes survive the renaming of variables. A
+    program of one or two lines is a single shape.
     """
-    bare = F.regexp_replace(F.coalesce(text, F.lit("")), r"#[^\n]*+", "")
-    nameless = F.regexp_replace(bare, r"[\p{L}_][\p{L}\p{N}_]*+", "x")
-    dense = F.regexp_replace(F.translate(nameless, " \t\r", ""), r"\n++", "\n")
-    return F.regexp_extract_all(dense, F.lit(r"(?md)^(?=(.++\n.++\n.++))"), 1)
+    bare = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?s)({_STRING})|#[^\n]*+", "$1")
+    nameless = F.regexp_replace(F.regexp_replace(bare, f"(?s){_STRING}", '""'), _NAME, "_")
+
+    def shapes(lines: Column) -> Column:
+        firsts = F.slice(lines, 1, F.greatest(F.size(lines) - _SHAPE_LINES + 1, F.lit(1)))
+        runs = F.transform(firsts, lambda _, i: F.slice(lines, i + 1, _SHAPE_LINES))
+        return F.transform(runs, lambda run: F.array_join(run, "\n"))
+
+    return let(F.array_remove(raw_lines(F.translate(nameless, " \t\r", "")), ""), shapes)
 
 
 def raw_lines(text: Column | str) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.text import folder_of
-from basketloom.operators.corpus import Corpus, count_terms
+from basketloom.functions.text import folder_of, term_counts
+from basketloom.operators.corpus import Corpus
 from basketloom.operators.cosine import similar_documents
 from basketloom.operators.score_matrix import ScoreMatrix
+from basketloom.plans.parallel import spread_scan
 from basketloom.plans.scratch import store, store_counted
 from basketloom.plans.skew import KeyCounts, count_keys
 from basketloom.sources.directories import read_directory
@@ -84,13 +85,7 @@ class TermIndex:
 
     @staticmethod
     def _entries(files: DataFrame) -> DataFrame:
-        texts = files.withColumnRenamed("file_text", "text").repartition("file_path")
-        counts = (
-            count_terms(texts, ["file_path"])
-            .groupBy("file_path")
-            .agg(F.collect_list(F.struct("term", "occurrences")).alias("counts"))
-        )
-        return files.select("file_path", "applied").join(counts.hint("merge"), "file_path", "left")
+        return spread_scan(files).withColumn("counts", term_counts("file_text"))
 
 
 class FolderMatchTable:

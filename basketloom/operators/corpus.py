@@ -8,17 +8,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.arrays import tally
 from basketloom.functions.sides import both_directions, suffixed
-from basketloom.functions.text import digest, smooth_idf, terms
+from basketloom.functions.text import digest, smooth_idf, term_counts
 from basketloom.plans.limits import TILE_SIDE
-from basketloom.plans.parallel import side_by_side, spread
+from basketloom.plans.parallel import side_by_side, spread_scan
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts, join_both_ends, pair_ends, tiled_join
 
 Tokenizer = Callable[[Column], Column]
 
-_TEXT_BYTES_PER_TASK = 32 << 20
-
 
 @dataclass(frozen=True)
 class Corpus:
@@ -32,7 +31,7 @@ class Corpus:
     texts: KeyCounts
     documents: DataFrame
     scope: list[str]
-    tokenize: Tokenizer = terms
+    count_terms: Callable[[Column], Column] = term_counts
 
     @classmethod
     def of(cls, documents: DataFrame, scope: Sequence[str] = ()) -> Self:
@@ -54,7 +53,11 @@ class Corpus:
 
     def split_by(self, tokenize: Tokenizer) -> Self:
         """The same documents, with terms found by another function of the text."""
-        return replace(self, tokenize=tokenize)
+        return self.counted_by(lambda text: tally(tokenize(text)))
+
+    def counted_by(self, count_terms: Callable[[Column], Column]) -> Self:
+        """The same documents, with another function from a text to its ``(term, occurrences)``."""
+        return replace(self, count_terms=count_terms)
 
     @cached_property
     def scope_sizes(self) -> KeyCounts:
@@ -74,12 +77,10 @@ class Corpus:
         common_first = Window.partitionBy("text_no").orderBy(F.desc("holders"), "term_no")
         from_here = common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole_text = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        texts = spread(
-            self.texts.frame, self.texts.measured["bytes"] or 0, _TEXT_BYTES_PER_TASK, "text_no"
-        )
-        counts = count_terms(texts, ["text_no", *self.scope], self.tokenize)
+        counted = F.inline(self.count_terms(F.col("text")))
+        counts = store(spread_scan(self.texts.frame).select("text_no", *self.scope, "copies", counted))
         return (
-            self._vocabulary(use_idf)
+            self._vocabulary(counts, use_idf)
             .attach(counts)
             .withColumns({"term_no": F.xxhash64(*self.scope, "term"), "raw": raw})
             .withColumns(
@@ -108,7 +109,7 @@ class Corpus:
     def repeated_texts(self) -> DataFrame:
         """Each text that has terms and several copies, paired with itself at ``score`` 1."""
         repeated = self.texts.frame.where(F.col("copies") > 1)
-        return repeated.where(F.array_size(self.tokenize(F.col("text"))) > 0).select(
+        return repeated.where(F.array_size(self.count_terms(F.col("text"))) > 0).select(
             F.col("text_no").alias("text_no_a"),
             F.col("text_no").alias("text_no_b"),
             F.lit(1.0).alias("score"),
@@ -136,13 +137,10 @@ class Corpus:
             return tiled_join(store(left), right, ["text_no_b"], wanted)
         return left.join(right, "text_no_b").where(wanted)
 
-    def _vocabulary(self, use_idf: bool) -> KeyCounts:
+    def _vocabulary(self, counts: DataFrame, use_idf: bool) -> KeyCounts:
         keys = [*self.scope, "term"]
-        distinct_terms = F.array_distinct(self.tokenize(F.col("text")))
-        vocabulary = (
-            self.texts.frame.withColumn("term", F.explode(distinct_terms))
-            .groupBy(*keys)
-            .agg(F.count("*").alias("holders"), F.sum("copies").alias("df"))
+        vocabulary = counts.groupBy(*keys).agg(
+            F.count("*").alias("holders"), F.sum("copies").alias("df")
         )
         documents = F.lit(self.texts.row_count)
         if self.scope and use_idf:
@@ -150,12 +148,3 @@ class Corpus:
         idf = smooth_idf(documents, F.col("df")) if use_idf else F.lit(1.0)
         weighed = vocabulary.select(*keys, "holders", "df", idf.alias("idf"))
         return KeyCounts.of(weighed, keys, "holders")
-
-
-def count_terms(texts: DataFrame, keys: Sequence[str], tokenize: Tokenizer = terms) -> DataFrame:
-    """``(*keys, term, occurrences)``; without a shuffle if the texts are partitioned by a key."""
-    return (
-        texts.select(*keys, F.explode(tokenize(F.col("text"))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg(F.count("*").alias("occurrences"))
-    )

@@ -13,6 +13,7 @@ from basketloom.jobs.comparison import FolderMatchTable, TermIndex, compare_file
 from basketloom.operators import cosine
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.corpus import Corpus
+from basketloom.operators.originality import borrowed_lines
 from basketloom.operators.pairs import frequent_pairs, pair_occurrences, rarer_first
 from basketloom.operators.passages import common_passages, without_common_lines
 from basketloom.operators.score_matrix import ScoreMatrix
@@ -128,7 +129,7 @@ def approx_similar_files(
 def renamed_copies(spark: SparkSession, data_dir: str, threshold: float = SIMILAR) -> DataFrame:
     """Python files with the same structure but other words, which comparing terms misses.
 
-    ``shape_score`` is the cosine with names, comments and spacing removed, and reaches the
+    ``shape_score`` is the cosine with names, strings, comments and spacing removed, and reaches the
     threshold. ``term_score`` is the usual cosine, and doesn't.
     """
     corpus = Corpus.of(_programs(spark, data_dir))
@@ -196,6 +197,27 @@ def shared_passages(spark: SparkSession, data_dir: str, min_lines: int = 5) -> D
     return pairs.join(requests, passages).select("request_id", "line_a", "line_b", "line_count")
 
 
+def file_originality_job(
+    spark: SparkSession, data_dir: str, passage_lines: int = 5, min_holders: int = 4
+) -> DataFrame:
+    """How much of each Python file already stood in others' earlier files, and in which most.
+
+    Sources can lie anywhere in the archive. Starter code, the lines that most files of a folder and
+    at least ``min_holders`` have, is taken out first.
+    """
+    origin = F.col("owner_id").alias("owner"), F.col("modified_at").alias("written_at")
+    files = as_documents(submission_files(spark, data_dir), PYTHON, *origin)
+    own_work = without_common_lines(files, ["folder"], min_holders)
+    return borrowed_lines(own_work, passage_lines).select(
+        F.col("doc").alias("file_path"),
+        "line_count",
+        "borrowed_lines",
+        F.zeroifnull(F.try_divide("borrowed_lines", "line_count")).alias("borrowed_share"),
+        "sources",
+        "top_source",
+    )
+
+
 def term_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's term index, apply the change log to it, and return the index."""
     index = TermIndex(spark, scratch_path(spark))

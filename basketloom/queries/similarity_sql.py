@@ -1,5 +1,7 @@
 """The results of the similarity queries in DuckDB SQL."""
 
+import keyword
+
 from basketloom.queries.inputs_sql import COMPONENTS, programs, scored, terms
 
 _FOLDER_PAIRS = f"""{programs()}, {scored("folder")},
@@ -93,15 +95,21 @@ WITH {programs()}, {scored()}
 SELECT path_a, path_b, score, a.folder = b.folder AS same_folder
 FROM docs_scores JOIN docs a ON a.doc = path_a JOIN docs b ON b.doc = path_b WHERE score >= 0.8"""
 
-_SHAPES = "unnest([array_to_string(body[i:i + 2], chr(10)) FOR i IN range(1, len(body) - 1)])"
+_SHAPES = """unnest([array_to_string(body[i:i + 2], chr(10))
+                     FOR i IN range(1, least(len(body) + 1, greatest(len(body) - 1, 2)))])"""
+_STRING = "|".join(
+    rf"{q * 3}(?:[^\\]|\\.)*?{q * 3}|{q}(?:[^{q}\\\n]|\\.)*{q}" for q in (r"\x22", r"\x27")
+)
 
 RENAMED_COPIES = rf"""
 WITH {programs()}, {scored()},
 shapes AS (
     SELECT doc, [line FOR line IN string_split(dense, chr(10)) IF line <> ''] AS body
-    FROM (SELECT doc, regexp_replace(body, '#.*', '', 'g') AS bare,
-                 regexp_replace(bare, '[\pL_][\pL\pN_]*', 'x', 'g') AS nameless,
-                 regexp_replace(nameless, '[ \t\r]', '', 'g') AS dense
+    FROM (SELECT doc, regexp_replace(body, '(?s)({_STRING})|#[^\n]*', '\1', 'g') AS bare,
+                 regexp_replace(bare, '(?s){_STRING}', '""', 'g') AS masked,
+                 regexp_extract_all(masked, '[\pL\pN_]+|[^ \t\r]') AS tokens,
+                 array_to_string([if(regexp_matches(t, '^[\pL_]') AND t NOT IN {keyword.kwlist}, '_', t)
+                                  FOR t IN tokens], '') AS dense
           FROM docs)),
 {scored(name="shapes", tokens=_SHAPES)}
 SELECT path_a, path_b, shapes_scores.score AS shape_score,
@@ -109,6 +117,32 @@ SELECT path_a, path_b, shapes_scores.score AS shape_score,
 FROM shapes_scores LEFT JOIN docs_scores USING (path_a, path_b)
 WHERE shape_score >= 0.8 AND term_score < 0.8"""
 
+FILE_ORIGINALITY_JOB = f"""
+WITH {programs()}, {_LINES},
+own AS (
+    SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY line_no) AS place,
+           list(line) OVER (PARTITION BY doc ORDER BY line_no ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+           AS passage
+    FROM (SELECT doc, line_no, line, count(DISTINCT doc) OVER (PARTITION BY folder) AS files,
+                 count(DISTINCT doc) OVER (PARTITION BY folder, line) AS holders
+          FROM docs JOIN lines USING (file_path))
+    WHERE line <> '' AND (holders < 4 OR 2 * holders <= files)),
+borrowed AS (
+    SELECT DISTINCT doc, source.path AS source, unnest(range(place, place + 5)) AS place
+    FROM (SELECT *, first({{'path': doc, 'owner': owner_id}})
+                    OVER (PARTITION BY passage ORDER BY modified_at, doc) AS source
+          FROM own JOIN docs USING (doc) WHERE len(passage) = 5)
+    WHERE doc <> source.path AND NOT coalesce(owner_id = source.owner, false)),
+tops AS (
+    SELECT doc, source FROM borrowed GROUP BY doc, source
+    QUALIFY row_number() OVER (PARTITION BY doc ORDER BY count(*) DESC, source) = 1)
+SELECT file_path, coalesce(any_value(n), 0)::INT AS line_count,
+       count(DISTINCT place)::INT AS borrowed_lines,
+       borrowed_lines / greatest(line_count, 1) AS borrowed_share,
+       count(DISTINCT borrowed.source)::INT AS sources, any_value(tops.source) AS top_source
+FROM docs LEFT JOIN (SELECT doc, count(*) AS n FROM own GROUP BY doc) USING (doc)
+LEFT JOIN borrowed USING (doc) LEFT JOIN tops USING (doc) GROUP BY file_path"""
+
 DOCUMENT_SIMILAR_PAIRS = f"""
 WITH docs AS (SELECT doc_id AS doc, text AS body FROM documents), {scored()}
 SELECT path_a AS doc_a, path_b AS doc_b, score FROM docs_scores WHERE score >= 0.8"""

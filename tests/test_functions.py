@@ -39,8 +39,11 @@ CASES = {
     trimmed: {" \t a b\r": "a b", "\u00a0a": "\u00a0a"},
     folder_of: {"a/b/c.py": "a/b", "c.py": "", "/c.py": "", "a\nb/c": "a\nb"},
     code_shapes: {
-        "a = 1\n\n# note\nif a:\r\n\tb(a)\nend": ["x=1\nxx:\nx(x)", "xx:\nx(x)\nx"],
-        "a = 1\nb = 2": [],
+        "a = 1\n\n# it's\nif iffy:\r\n\tb(a)\nend": ["_=1\nif_:\n_(_)", "if_:\n_(_)\n_"],
+        "a = '#' + \"\\\"#\"  # note\nb = None": ['_=""+""\n_=None'],
+        '"""two\n# "lines" """': ['""'],
+        "# only a note": [],
+        None: [],
     },
 }
 

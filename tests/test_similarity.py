@@ -1,19 +1,23 @@
-"""The similarity operators against brute force. All texts are made up."""
+"""The similarity operators against brute force. The texts written here are made up."""
 
 import random
 from fractions import Fraction
 from itertools import combinations, permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from basketloom.operators import cosine
 from basketloom.operators.corpus import Corpus
 from basketloom.operators.jaccard import probably_similar_baskets, similar_baskets
+from basketloom.operators.originality import borrowed_lines
 from basketloom.operators.passages import common_passages, without_common_lines
 from basketloom.operators.score_matrix import ScoreMatrix
+from basketloom.queries.similarity import renamed_copies
 from basketloom.sources.submissions import PYTHON, as_documents
 from tests.brute_force import (
+    arrow_table,
     basket_rows,
     components,
     cosines,
@@ -76,6 +80,59 @@ def test_evidence_adds_up_whichever_side_of_a_pair_is_open(spark):
     assert tuples(cosine.candidate_pairs(frame(spark, rows, schema), 0.5)) == [(0, 1)]
 
 
+def test_postings_far_from_the_horizon_do_not_meet(spark):
+    rows = [(text, 1, 0.1, 0.775 ** (text / 99)) for text in range(100)]
+    postings = frame(spark, rows, "text_no LONG, term_no LONG, weight DOUBLE, rest DOUBLE")
+    left, right, keys = cosine.banded_sides(postings, 0.8)
+    met = set(tuples(left.join(right, keys), "text_no_a", "text_no_b"))
+    assert {(a, b) for a, b in combinations(range(100), 2) if a + b <= 99} <= met
+    assert len(met) < 0.4 * len(rows) ** 2
+
+
+def test_renaming_is_seen_in_short_files_and_other_keywords_are_not_a_renaming(spark, tmp_path):
+    files = {
+        "imports.py": "import os\nimport sys\nimport json",
+        "others.py": "del cache\nassert ready\nraise Stop",
+        "original.py": "def area(width, height):\n    return width * height  # '#'",
+        "renamed.py": "def size(across, down):\n\treturn across * down",
+    }
+    table = arrow_table(files.items(), "file_path STRING, file_text STRING")
+    pq.write_table(table, tmp_path / "submission_files.parquet")
+    found = renamed_copies(spark, str(tmp_path))
+    assert tuples(found, "path_a", "path_b") == [("original.py", "renamed.py")]
+
+
+def test_graders_confirm_renamed_copies(spark, data_dir):
+    found = set(map(frozenset, tuples(renamed_copies(spark, data_dir), "path_a", "path_b")))
+    requests = pq.read_table(f"{data_dir}/comparison_requests.parquet").drop_null().to_pylist()
+    verdicts = [row["copied"] for row in requests if {row["path_a"], row["path_b"]} in found]
+    assert sum(verdicts) >= 0.9 * len(verdicts) > 5
+
+
+def test_lines_are_borrowed_from_the_first_holder_unless_it_has_the_same_owner(spark):
+    rows = [
+        ("first", 1, 1, "abcd"),
+        ("tied", None, 1, "abc-xyz"),
+        ("same owner", 1, 2, "abcd"),
+        ("no owner", None, 3, "xyz"),
+        ("both", 2, 4, "xyzbcd.abcd"),
+        ("even", 2, 5, "xyz+abc"),
+        ("short", 3, 0, "ab"),
+    ]
+    spaced = [(*row[:3], " \r\n\n".join(row[3])) for row in rows] + [("null", 4, 0, None)]
+    files = frame(spark, spaced, "doc STRING, owner INT, written_at INT, text STRING")
+    assert {row[0]: row[1:] for row in borrowed_lines(files, 3).collect()} == {
+        "first": (4, 0, 0, None),
+        "tied": (7, 3, 1, "first"),
+        "same owner": (4, 0, 0, None),
+        "no owner": (3, 3, 1, "tied"),
+        "both": (11, 10, 2, "first"),
+        "even": (7, 6, 2, "first"),
+        "short": (2, 0, 0, None),
+        "null": (0, 0, 0, None),
+    }
+
+
 def test_given_pairs_are_scored_also_without_terms(spark, tiny_limits):
     scores = cosines(FILES)
     asked = [("x/loud.py", path) for path in FILES] + [("x/a.py", "unknown.py"), (None, "x/a.py")]
