@@ -15,6 +15,12 @@ from basketloom.sources.folders import Folder
 _CHANGES_PER_SNAPSHOT = 16
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions that read them."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 class PartitionedTable:
     """A table partitioned by one integer column, such as a batch number or an itemset size."""
 
@@ -28,11 +34,15 @@ class PartitionedTable:
         """Whether that partition was written to its end."""
         return self.folder.child(f"{self.column}={number}/_SUCCESS").exists()
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished partitions in rising order, optionally only those below a number."""
+    def published(self, before: int | None = None) -> list[int]:
+        """The partitions in place, in rising order, from a single listing of the folder."""
         matches = (re.fullmatch(rf"{self.column}=(\d+)", name) for name in self.folder.names())
         listed = sorted(int(match[1]) for match in matches if match)
-        return [n for n in listed if (before is None or n < before) and self.has(n)]
+        return [number for number in listed if before is None or number < before]
+
+    def numbers(self) -> list[int]:
+        """Those of the published partitions that also bear their end marker."""
+        return list(filter(self.has, self.published()))
 
     def add(self, rows: DataFrame, number: int | None = None) -> int:
         """Write the rows as one partition, by default the next. A finished one is left as is."""
@@ -50,8 +60,7 @@ class PartitionedTable:
         chosen = self.numbers() if numbers is None else numbers
         paths = [f"{self.folder.path}/{self.column}={number}" for number in chosen]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
@@ -71,11 +80,11 @@ class KeyedTable:
 
     def versions(self) -> list[int]:
         """All committed versions in rising order."""
-        return sorted(self._snapshots.numbers() + self._changes.numbers())
+        return sorted(self._snapshots.published() + self._changes.published())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a given version."""
-        base = self._snapshots.numbers(before)[-1:]
+        base = self._snapshots.published(before)[-1:]
         rows = self._snapshots.read(base)
         pending = self._changes_after(base, before)
         if pending:
@@ -105,7 +114,7 @@ class KeyedTable:
             deletions = deleted.select(*self.keys, F.lit(True).alias("is_deletion"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
 
-        base = self._snapshots.numbers()[-1:]
+        base = self._snapshots.published()[-1:]
         if base and len(self._changes_after(base)) < _CHANGES_PER_SNAPSHOT:
             self._changes.add(changes, version)
         else:
@@ -113,4 +122,4 @@ class KeyedTable:
             self._snapshots.add(untouched.unionByName(rows.select(*untouched.columns)), version)
 
     def _changes_after(self, base: list[int], before: int | None = None) -> list[int]:
-        return [n for n in self._changes.numbers(before) if n > max(base, default=-1)]
+        return [n for n in self._changes.published(before) if n > max(base, default=-1)]

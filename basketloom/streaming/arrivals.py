@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import month_day_year
-from basketloom.plans.skew import KeyCounts
+from basketloom.plans.skew import count_keys
+from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.retail import PURCHASE_SCHEMA, till_items
-from basketloom.sources.stored_tables import PartitionedTable
 from basketloom.streaming.job import StreamJob
 
 _ARRIVAL_SCHEMA = "sale_date DATE, basket_key STRING, item STRING, arrived_at TIMESTAMP_NTZ"
@@ -19,7 +19,7 @@ class TillStreamJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.arrivals = PartitionedTable(spark, f"{path}/arrivals", _ARRIVAL_SCHEMA)
+        self.arrivals = BatchLog(spark, f"{path}/arrivals", _ARRIVAL_SCHEMA, index="sale_date")
 
     def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
         distinct_items = (
@@ -28,24 +28,16 @@ class TillStreamJob(StreamJob):
             .agg(F.min("loaded_at").alias("arrived_at"))
             .withColumn("sale_date", month_day_year(F.substring_index("basket_key", "-", 1)))
         )
-        self.arrivals.add(distinct_items.sortWithinPartitions("sale_date"), batch_no)
-        return self.arrivals.read([batch_no])
+        return self.arrivals.add(distinct_items, batch_no)
 
     def touched_baskets(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """All items, old and new, of the baskets that a received batch touches.
 
-        Each comes once, with its earliest ``arrived_at`` and whether it ``is_new``. History from
-        before the batch's first day of sale is skipped in the scan, so the cost of a batch
-        follows how late rows come and not how long the stream has run.
+        Each comes once, with its earliest ``arrived_at`` and whether it ``is_new``. Of the history,
+        only the batch's own days of sale are read, however long the stream has run.
         """
-        per_basket = rows.groupBy("basket_key").agg(
-            F.count("*").alias("items"), F.min("sale_date").alias("sale_date")
-        )
-        touched = KeyCounts.of(per_basket, ["basket_key"], "items", first_day=F.min("sale_date"))
-        first_day = F.lit(touched.measured["first_day"]).cast("date")
-        history = self.arrivals.read(self.arrivals.numbers(before=batch_no)).where(
-            F.col("sale_date").isNull() | (F.col("sale_date") >= first_day)
-        )
+        touched = count_keys(rows, ["basket_key"])
+        history = self.arrivals.near(rows, before=batch_no)
         return (
             touched.attach(history, "left_semi")
             .unionByName(rows)

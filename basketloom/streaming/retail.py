@@ -14,6 +14,7 @@ from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
+from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.lines import HEADER, LINE_SCHEMA, OK, number_lines, with_origin
 from basketloom.sources.retail import PURCHASE_SCHEMA, sale_date, till_items, watched_itemsets
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
@@ -69,7 +70,7 @@ class BasketStream(TillStreamJob):
             "basket_key STRING, items ARRAY<STRING>, "
             "opened_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ"
         )
-        self.baskets = KeyedTable(spark, f"{path}/baskets", schema, ["basket_key"])
+        self.baskets = BatchLog(spark, f"{path}/baskets", schema, replace_by=["basket_key"])
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
         changed = (
@@ -81,11 +82,11 @@ class BasketStream(TillStreamJob):
                 F.max("arrived_at").alias("completed_at"),
             )
         )
-        self.baskets.merge(changed, version=batch_no)
+        self.baskets.add(changed, batch_no)
 
     def result(self) -> DataFrame:
         """Each basket's sorted ``items``, and when its first and its last item arrived."""
-        return self.baskets.read()
+        return self.baskets.read().drop("batch")
 
 
 class ItemSupportStream(TillStreamJob):
@@ -218,8 +219,8 @@ class WeeklyPairStream(StreamJob):
         super().__init__(spark, path)
         self.min_support = min_support
         self._deadline = F.date_add("week_start", 7 + wait_days)
-        self.in_time = PartitionedTable(spark, f"{path}/in_time", self._ROW_SCHEMA)
-        self.too_late = PartitionedTable(spark, f"{path}/too_late", self._ROW_SCHEMA)
+        self.in_time = BatchLog(spark, f"{path}/in_time", self._ROW_SCHEMA, index="week_start")
+        self.too_late = BatchLog(spark, f"{path}/too_late", self._ROW_SCHEMA)
         self.weeks = PartitionedTable(spark, f"{path}/weeks", self._WEEK_SCHEMA)
         self.pairs = KeyedTable(
             spark, f"{path}/pairs", self._PAIR_SCHEMA, ["week_start", "item_a", "item_b"]
@@ -241,11 +242,10 @@ class WeeklyPairStream(StreamJob):
             .groupBy("week_start")
             .agg(F.max("last_load").alias("last_load"), F.bool_or("is_pending").alias("is_pending"))
         )
-        in_time = rows.where(is_in_time).sortWithinPartitions("week_start")
         weeks, _, _ = side_by_side(
             self.spark,
             lambda: store(all_weeks),
-            lambda: self.in_time.add(in_time, batch_no),
+            lambda: self.in_time.add(rows.where(is_in_time), batch_no),
             lambda: self.too_late.add(rows.where(~is_in_time), batch_no),
         )
         is_closed = self._deadline <= F.lit(weeks.agg(F.max("last_load")).first()[0])
@@ -261,12 +261,12 @@ class WeeklyPairStream(StreamJob):
         return self.pairs.read()
 
     def _weeks(self, before: int | None = None) -> DataFrame:
-        return self.weeks.read(self.weeks.numbers(before)[-1:]).drop("batch")
+        return self.weeks.read(self.weeks.published(before)[-1:]).drop("batch")
 
     def _count(self, weeks: DataFrame, is_due: Column) -> None:
         """Count the pending weeks that are due; their few dates become a filter on the scan."""
-        due = [row.week_start for row in weeks.where(F.col("is_pending") & is_due).collect()]
-        if due:
-            rows = self.in_time.read().where(F.col("week_start").isin(due))
+        due = weeks.where(F.col("is_pending") & is_due)
+        if starts := [row.week_start for row in due.collect()]:
+            rows = self.in_time.near(due).where(F.col("week_start").isin(starts))
             baskets = Baskets.from_rows(rows.select("week_start", "basket_key", "item"))
             self.pairs.merge(frequent_pairs(baskets, self.min_support, scope=["week_start"]))

@@ -9,18 +9,20 @@ from basketloom.operators.pairs import frequent_pairs, pair_occurrences, rarer_f
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts, count_keys
+from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.reviews import REVIEW_SCHEMA, usable_reviews
-from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 from basketloom.streaming.job import StreamJob
 
 _DOMINANT_SHARE = 0.05
+_PAIR = ["business_a", "business_b"]
 
 
 class BusinessPairStream(StreamJob):
     """Keeps the pairs of businesses that ``min_support`` users have both reviewed.
 
     Counters for all pairs would grow with the square of a user's reviews. So only the reviews
-    are kept, and a batch recounts the neighbourhood that it can have changed.
+    are kept, indexed by business and by user, and a batch looks up and recounts the neighbourhood
+    that it can have changed.
     """
 
     input_schema = REVIEW_SCHEMA
@@ -28,14 +30,14 @@ class BusinessPairStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, min_support: int) -> None:
         super().__init__(spark, path)
         self.min_support = min_support
-        self.reviews = PartitionedTable(
-            spark, f"{path}/reviews", "user_id STRING, item STRING, arrived_at TIMESTAMP_NTZ"
-        )
-        self.pairs = KeyedTable(
+        schema = "user_id STRING, item STRING, arrived_at TIMESTAMP_NTZ"
+        self.by_business = BatchLog(spark, f"{path}/by_business", schema, index="item")
+        self.by_user = BatchLog(spark, f"{path}/by_user", schema, index="user_id")
+        self.pairs = BatchLog(
             spark,
             f"{path}/pairs",
             "business_a STRING, business_b STRING, support BIGINT, frequent_at TIMESTAMP_NTZ",
-            ["business_a", "business_b"],
+            replace_by=_PAIR,
         )
 
     def receive(self, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -44,15 +46,14 @@ class BusinessPairStream(StreamJob):
             .groupBy("user_id", F.col("business_id").alias("item"))
             .agg(F.min("loaded_at").alias("arrived_at"))
         )
-        self.reviews.add(distinct_reviews, batch_no)
-        return self.reviews.read([batch_no])
+        return self.by_user.add(self.by_business.add(distinct_reviews, batch_no), batch_no)
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
-        history = self.reviews.read(self.reviews.numbers(before=batch_no + 1))
-        anchors = self._anchors(rows, history)
-        users = count_keys(anchors.attach(history, "left_semi"), ["user_id"])
+        anchors = self._anchors(rows)
+        anchored = anchors.attach(self.by_business.near(anchors.frame), "left_semi")
+        users = count_keys(anchored, ["user_id"])
         nearby = store(
-            users.attach(history, "left_semi")
+            users.attach(self.by_user.near(users.frame), "left_semi")
             .groupBy("user_id", "item")
             .agg(F.min("arrived_at").alias("arrived_at"))
         )
@@ -60,15 +61,14 @@ class BusinessPairStream(StreamJob):
         # All users of an anchor are nearby, so the pairs that have one are exact.
         pairs = frequent_pairs(Baskets.from_rows(nearby.drop("arrived_at")), self.min_support)
         exact = anchors.renamed(item="item_a").attach(both_directions(pairs), "left_semi")
-        recounted = store(rarer_first(exact).distinct())
-        self.pairs.merge(self._with_times(recounted, nearby), version=batch_no)
+        recounted = rarer_first(exact).distinct()
+        self.pairs.add(self._with_times(recounted, nearby), batch_no)
 
     def result(self) -> DataFrame:
         """Each frequent pair with its support and the time at which it became frequent."""
-        return self.pairs.read()
+        return self.pairs.read().drop("batch")
 
-    @staticmethod
-    def _anchors(rows: DataFrame, history: DataFrame) -> KeyCounts:
+    def _anchors(self, rows: DataFrame) -> KeyCounts:
         """Businesses of which every pair that the batch can have changed has at least one.
 
         Usually these are the batch's businesses. One that dominates the batch would bring in all
@@ -79,7 +79,8 @@ class BusinessPairStream(StreamJob):
         if changed.largest <= changed.row_count * _DOMINANT_SHARE:
             return changed
         is_top = F.col("item") == changed.measured["top"]
-        partners = history.join(rows.where(is_top), "user_id", "left_semi")
+        newcomers = rows.where(is_top)
+        partners = self.by_user.near(newcomers).join(newcomers, "user_id", "left_semi")
         return count_keys(rows.unionByName(partners).where(~is_top), ["item"])
 
     def _with_times(self, pairs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -89,5 +90,5 @@ class BusinessPairStream(StreamJob):
             "support",
             F.greatest("arrived_at_a", "arrived_at_b").alias("frequent_at"),
         )
-        earliest = top_per_group(completions, self.pairs.keys, ["frequent_at"], self.min_support)
+        earliest = top_per_group(completions, _PAIR, ["frequent_at"], self.min_support)
         return earliest.where(F.col("rank_no") == self.min_support)

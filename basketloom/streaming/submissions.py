@@ -1,12 +1,13 @@
 """A stream of handed-in files, each checked against its folder as it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.text import term_counts
 from basketloom.operators.corpus import Corpus
 from basketloom.operators.cosine import pairwise_matches
 from basketloom.plans.skew import count_keys
-from basketloom.sources.stored_tables import PartitionedTable
+from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.submissions import PYTHON, SUBMISSION_SCHEMA, as_documents
 from basketloom.streaming.job import StreamJob
 
@@ -15,7 +16,8 @@ class SubmissionMatchStream(StreamJob):
     """Records each close pair of files in a folder once, when the second of them arrives.
 
     Each pair is scored on its own, so a recorded score never has to be revised. A path that is
-    delivered again is ignored.
+    delivered again is ignored. Files are kept as their term counts, indexed by folder, so a batch
+    reads only the folders that it touches and splits no earlier text again.
     """
 
     input_schema = SUBMISSION_SCHEMA
@@ -26,12 +28,13 @@ class SubmissionMatchStream(StreamJob):
         super().__init__(spark, path)
         self.threshold = threshold
         self.extension = extension
-        self.files = PartitionedTable(
+        self.files = BatchLog(
             spark,
             f"{path}/files",
             "doc STRING, folder STRING, text STRING, modified_at TIMESTAMP_NTZ",
+            index="folder",
         )
-        self.matches = PartitionedTable(
+        self.matches = BatchLog(
             spark, f"{path}/matches", "later_path STRING, earlier_path STRING, score DOUBLE"
         )
 
@@ -40,17 +43,17 @@ class SubmissionMatchStream(StreamJob):
             as_documents(batch, self.extension, "modified_at")
             .groupBy("doc", "folder")
             .agg(F.min(F.struct("modified_at", "text")).alias("first"))
-            .select("doc", "folder", "first.*")
+            .select("doc", "folder", "first.modified_at", _listed_counts("first.text").alias("text"))
         )
         return super().receive(distinct_files, batch_no)
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
-        history = self.files.read(self.files.numbers(before=batch_no))
+        history = self.files.near(rows, before=batch_no)
         neighbours = count_keys(rows, ["folder"]).attach(history, "left_semi")
-        self.files.add(rows.join(neighbours, "doc", "left_anti"), batch_no)
+        newcomers = self.files.add(rows.join(neighbours, "doc", "left_anti"), batch_no)
 
-        documents = neighbours.unionByName(self.files.read([batch_no]))
-        corpus = Corpus.of(documents.withColumn("is_new", F.col("batch") == batch_no), ["folder"])
+        files = neighbours.unionByName(newcomers).withColumn("is_new", F.col("batch") == batch_no)
+        corpus = Corpus.of(files, ["folder"]).counted_by(_parsed_counts)
         a, b = (
             F.struct(F.col(f"modified_at_{side}").alias("at"), F.col(f"doc_{side}").alias("path"))
             for side in "ab"
@@ -65,3 +68,17 @@ class SubmissionMatchStream(StreamJob):
     def result(self) -> DataFrame:
         """``(later_path, earlier_path, score)`` for every match so far."""
         return self.matches.read().drop("batch")
+
+
+def _listed_counts(text: str) -> Column:
+    """A text's terms as ``term:occurrences``, in their order and separated by spaces."""
+    entries = F.transform(term_counts(text), lambda n: F.concat_ws(":", n["term"], n["occurrences"]))
+    return F.array_join(entries, " ")
+
+
+def _parsed_counts(listed: Column) -> Column:
+    def parse(entry: Column) -> Column:
+        term, occurrences = (F.substring_index(entry, ":", end) for end in (1, -1))
+        return F.struct(term.alias("term"), occurrences.cast("long").alias("occurrences"))
+
+    return F.transform(F.array_remove(F.split(listed, " "), ""), parse)

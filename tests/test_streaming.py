@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from basketloom.functions.itemsets import joined
+from basketloom.plans.limits import KEY_ROWS
 from basketloom.queries import streams_sql
+from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.folders import Folder
 from basketloom.sources.tables import read_table
 from basketloom.streaming import retail
@@ -164,3 +166,64 @@ def test_submission_matches(spark, tmp_path, feed, assert_specified):
     feed(job, "submission_files", rows)
     job.process(frame(spark, rows[:20] * 2, job.input_schema), 3)
     assert_specified(job.result(), streams_sql.STREAM_SUBMISSION_MATCHES)
+
+
+@pytest.fixture
+def history_read(spark, monkeypatch):
+    """The files and rows of history that each lookup opens, with partitions of about 8 rows."""
+    near, opened = BatchLog.near, []
+
+    def recording(*arguments, **named):
+        rows = near(*arguments, **named)
+        files = [path.removeprefix("file://") for path in rows.inputFiles()]
+        opened.append((len(files), sum(pq.read_metadata(path).num_rows for path in files)))
+        return rows
+
+    monkeypatch.setattr(BatchLog, "near", recording)
+    spark.conf.set(KEY_ROWS.setting, 8)
+    yield opened
+    spark.conf.unset(KEY_ROWS.setting)
+
+
+def test_a_batch_reads_what_it_touches_however_long_the_history(spark, tmp_path, history_read):
+    def sold(day, customer, item):
+        return f"{START + timedelta(day):%m/%d/%Y}", customer, item, START
+
+    job, expected = retail.BasketStream(spark, str(tmp_path)), {}
+    for day in range(34):
+        rows = [sold(day, who, item) for who in "abc" for item in "12"] + [sold(day // 2, "a", "3")]
+        job.process(frame(spark, rows, job.input_schema), day)
+        for date, customer, item, _ in rows:
+            expected.setdefault(f"{date}-{customer}", set()).add(item)
+    assert {row.basket_key: set(row["items"]) for row in job.result().collect()} == expected
+
+    files, rows = zip(*history_read)
+    assert max(files) <= 10 and max(rows[17:]) <= 1.3 * max(rows[:17]) < 100
+    assert len(list(tmp_path.glob("*/batches-*"))) <= 10
+
+
+def test_a_log_survives_a_stop_after_a_merge_and_refuses_an_old_batch(spark, tmp_path):
+    schema = "key INT, value INT"
+    log = BatchLog(spark, str(tmp_path), schema, index="key", replace_by=["key"])
+    batches = [frame(spark, [(None, n), (n % 3, n)], schema) for n in range(6)]
+    for number in range(4):
+        log.add(batches[number], number)
+    with pytest.raises(AnalysisException):
+        log.add(spark.range(1), 4)
+    assert len(list(tmp_path.glob("batches-0-to-3-*"))) == 1
+    for number in (4, 4, 5):
+        assert log.add(batches[number], number).count() == 2
+    assert set(log.read().collect()) == {(None, 5, 5), (0, 3, 3), (1, 4, 4), (2, 5, 5)}
+    with pytest.raises(ValueError, match="already has batches after 2"):
+        log.add(batches[2], 2)
+
+
+def test_business_pairs_across_compacted_history(spark, tmp_path, history_read):
+    job = BusinessPairStream(spark, str(tmp_path), min_support=2)
+    for town in range(6):
+        rows = [(f"{town}-{user}", f"{town}-{shop}", START) for user in "uvw" for shop in "ab"]
+        rows += [(f"0-{user}", "0-c", START) for user in "uv" if town == 5]
+        job.process(frame(spark, rows, job.input_schema), town)
+    expected = [(f"{town}-a", f"{town}-b", 3) for town in range(6)]
+    expected += [("0-a", "0-c", 2), ("0-b", "0-c", 2)]
+    assert tuples(job.result().drop("frequent_at")) == sorted(expected)
