@@ -161,3 +161,8 @@ def test_review_communities_keep_most_pairs_inside(spark, data_dir):
     assert sum(row.degree for row in members) == 2 * len(pairs)
     assert inside > 0.7 * len(pairs)
     assert max(Counter(label.values()).values()) < len(members) / 2
+    volumes = Counter()
+    for row in members:
+        volumes[row.community_id] += row.degree / (2 * len(pairs))
+    modularity = inside / len(pairs) - sum(volume**2 for volume in volumes.values())
+    assert modularity > 0.75
