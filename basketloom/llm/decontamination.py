@@ -19,9 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketloom.functions.arrays import let
 from basketloom.functions.exact import share_of
 from basketloom.llm.batches import sliced, with_computed
-from basketloom.llm.columns import filter_by_key, let, row_key, text_of
+from basketloom.llm.columns import filter_by_key, row_key, text_of
 from basketloom.llm.ragged import Ragged
 from basketloom.llm.words import NOT_ALPHANUMERIC, Words, shingles, split_words
 from basketloom.plans.scratch import store, store_counted, store_measured

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm.columns import let, running, text_of
+from basketloom.functions.arrays import let
+from basketloom.llm.columns import running, text_of
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 20
 _SUPPORT, _DOUBT = 0.35, 0.2

@@ -20,7 +20,8 @@ def prose(seed: int, word_count: int, vocabulary: int = 5000) -> list[str]:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in [*CLASHING_NAMES, "a.b c"]))
+    names = [name for name in [*CLASHING_NAMES, "a.b c"] if name not in rows.columns]
+    return rows.select("*", *(F.lit("extra").alias(name) for name in names))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
