@@ -10,7 +10,8 @@ from basketloom.functions.arrays import let, tally
 
 _TERM = r"[\p{L}\p{N}_]{2,}"
 _NAME_PART = r"[\p{L}\p{N}_]"
-_NAME = rf"(?<!{_NAME_PART})(?!(?:{'|'.join(keyword.kwlist)})(?!{_NAME_PART}))[\p{{L}}_]{_NAME_PART}*+"
+_KEYWORD = rf"(?:{'|'.join(keyword.kwlist)})(?!{_NAME_PART})"
+_NAME = rf"(?<!{_NAME_PART})(?!{_KEYWORD})[\p{{L}}_]{_NAME_PART}*+"
 # Python's string literals, in triple and in single quotes of either kind.
 _STRING = "|".join(
     rf"{q * 3}(?:[^{q}\\]|\\.|{q}(?!{q * 2}))*+{q * 3}|{q}(?:[^{q}\\\n]|\\.)*+{q}" for q in "\"'"

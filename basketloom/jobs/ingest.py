@@ -71,10 +71,11 @@ class CsvLoader:
         return everything.select(*_LINE_KEY, "outcome", *fields)
 
     def _refuse_replaced_files(self, lines: DataFrame) -> None:
-        tables = [table for table in (self.records, self.quarantine, self.headers) if table.numbers()]
-        if not tables:
+        tables = self.records, self.quarantine, self.headers
+        if not any(table.published() for table in tables):
             return
-        loaded = reduce(DataFrame.union, (t.read().select(*_LINE_KEY, "line_digest") for t in tables))
+        digests = (table.read().select(*_LINE_KEY, "line_digest") for table in tables)
+        loaded = reduce(DataFrame.union, digests)
         files = store(lines.select("file_name").distinct())
         known = lines.join(loaded.join(files, "file_name", "left_semi"), _LINE_KEY)
         if changed := known.where(F.col("line_digest") != F.xxhash64("line_text")).first():
@@ -90,7 +91,7 @@ class CsvLoader:
         side_by_side(
             self._spark,
             partial(write, self.records, accepted(parsed)),
-            partial(write, self.quarantine, rejected(parsed)),
+            partial(write, self.quarantine, rejected(parsed, "line_digest")),
             partial(write, self.headers, parsed.where(F.col("outcome") == HEADER)),
         )
 

@@ -78,7 +78,8 @@ class Corpus:
         from_here = common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole_text = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         counted = F.inline(self.count_terms(F.col("text")))
-        counts = store(spread_scan(self.texts.frame).select("text_no", *self.scope, "copies", counted))
+        texts = spread_scan(self.texts.frame)
+        counts = store(texts.select("text_no", *self.scope, "copies", counted))
         return (
             self._vocabulary(counts, use_idf)
             .attach(counts)

@@ -131,7 +131,7 @@ def _grow(
     kernel: Callable,
     mine_again: Callable[..., DataFrame],
 ) -> DataFrame:
-    """``(codes, support)`` of the sets of two or more that ``kernel`` finds in each root's tails."""
+    """``(codes, support)`` of the sets of two or more that ``kernel`` finds in the tails."""
     task_cells = TASK_CELLS.of(baskets.short)
     coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support))
     if coded.long is None and codes.widest_reach <= task_cells:

@@ -16,10 +16,10 @@ from basketloom.plans.skew import KeyCounts
 def borrowed_lines(documents: DataFrame, passage_lines: int) -> DataFrame:
     """``(doc, line_count, borrowed_lines, sources, top_source)`` for each document.
 
-    Rows have a unique ``doc``, a ``text``, an ``owner`` and a time ``written_at``. Lines are trimmed
-    and empty ones don't count. The source of ``passage_lines`` successive lines is the document that
-    had them first, by time and then by ``doc``. Any other holder borrows them, unless it has the
-    same non-null owner. ``top_source`` lends the most lines; ties go to the least ``doc``.
+    Rows have a unique ``doc``, a ``text``, an ``owner`` and a time ``written_at``. Lines are
+    trimmed and empty ones don't count. The source of ``passage_lines`` successive lines is their
+    first holder, by time and then by ``doc``. Any other holder borrows them, unless it has the same
+    non-null owner. ``top_source`` lends the most lines; ties go to the least ``doc``.
     """
 
     def cut(lines: Column) -> Column:
@@ -27,7 +27,8 @@ def borrowed_lines(documents: DataFrame, passage_lines: int) -> DataFrame:
             return digest(F.array_join(F.slice(lines, i + 1, passage_lines), "\n"))
 
         firsts = F.slice(lines, 1, F.greatest(F.size(lines) - passage_lines + 1, F.lit(0)))
-        return F.struct(F.size(lines).alias("line_count"), F.transform(firsts, passage).alias("all"))
+        passages = F.transform(firsts, passage)
+        return F.struct(F.size(lines).alias("line_count"), passages.alias("all"))
 
     lines = F.array_remove(F.transform(raw_lines("text"), trimmed), "")
     cuts = store(documents.select("doc", "owner", "written_at", let(lines, cut).alias("passages")))

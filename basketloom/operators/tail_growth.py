@@ -103,8 +103,8 @@ def grow_valued_tails(
         batch = _as_batch(grown, supports[frequent]).append_column("value", totals[frequent])
         yield batch.filter(totals[frequent] >= min_value)
 
-        kept = frequent[child]
-        survivors = _Cells((np.cumsum(frequent) - 1)[child[kept]], cells.row[kept], cells.item[kept])
+        kept, place_in_grown = frequent[child], np.cumsum(frequent) - 1
+        survivors = _Cells(place_in_grown[child[kept]], cells.row[kept], cells.item[kept])
         promising = np.flatnonzero((bounds >= min_value)[child[kept]])
         values, worth = values[kept], worth[kept]
         for wave, heads, sources in _following_cells(survivors, wave_cells, promising):

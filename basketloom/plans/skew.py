@@ -178,7 +178,8 @@ def tiled_join(
 
 def _own_slot(rows: DataFrame, slots: str) -> Column:
     """One slot per row, from its values, so that a retried task makes the same choice."""
-    return F.when(F.col(slots) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(slots))).otherwise(0)
+    hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    return F.when(F.col(slots) > 1, F.pmod(F.xxhash64(*hashable), F.col(slots))).otherwise(0)
 
 
 def _every_slot(slots: str) -> Column:

@@ -108,7 +108,8 @@ shapes AS (
     FROM (SELECT doc, regexp_replace(body, '(?s)({_STRING})|#[^\n]*', '\1', 'g') AS bare,
                  regexp_replace(bare, '(?s){_STRING}', '""', 'g') AS masked,
                  regexp_extract_all(masked, '[\pL\pN_]+|[^ \t\r]') AS tokens,
-                 array_to_string([if(regexp_matches(t, '^[\pL_]') AND t NOT IN {keyword.kwlist}, '_', t)
+                 array_to_string([if(regexp_matches(t, '^[\pL_]')
+                                     AND t NOT IN {keyword.kwlist}, '_', t)
                                   FOR t IN tokens], '') AS dense
           FROM docs)),
 {scored(name="shapes", tokens=_SHAPES)}
@@ -121,8 +122,8 @@ FILE_ORIGINALITY_JOB = f"""
 WITH {programs()}, {_LINES},
 own AS (
     SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY line_no) AS place,
-           list(line) OVER (PARTITION BY doc ORDER BY line_no ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-           AS passage
+           list(line) OVER (PARTITION BY doc ORDER BY line_no
+                            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS passage
     FROM (SELECT doc, line_no, line, count(DISTINCT doc) OVER (PARTITION BY folder) AS files,
                  count(DISTINCT doc) OVER (PARTITION BY folder, line) AS holders
           FROM docs JOIN lines USING (file_path))

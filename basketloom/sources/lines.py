@@ -64,8 +64,8 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == OK)
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The lines that are neither usable nor headers, with their text and the reason."""
+def rejected(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The lines that are neither usable nor headers, with text, reason and the given columns."""
     return parsed.where(~F.col("outcome").isin(OK, HEADER)).select(
-        "file_name", "line_no", "line_text", F.col("outcome").alias("reason")
+        "file_name", "line_no", "line_text", F.col("outcome").alias("reason"), *columns
     )

@@ -43,7 +43,8 @@ class SubmissionMatchStream(StreamJob):
             as_documents(batch, self.extension, "modified_at")
             .groupBy("doc", "folder")
             .agg(F.min(F.struct("modified_at", "text")).alias("first"))
-            .select("doc", "folder", "first.modified_at", _listed_counts("first.text").alias("text"))
+            .select("doc", "folder", "first.*")
+            .withColumn("text", _listed_counts("text"))
         )
         return super().receive(distinct_files, batch_no)
 
@@ -72,7 +73,8 @@ class SubmissionMatchStream(StreamJob):
 
 def _listed_counts(text: str) -> Column:
     """A text's terms as ``term:occurrences``, in their order and separated by spaces."""
-    entries = F.transform(term_counts(text), lambda n: F.concat_ws(":", n["term"], n["occurrences"]))
+    counts = term_counts(text)
+    entries = F.transform(counts, lambda each: F.concat_ws(":", each["term"], each["occurrences"]))
     return F.array_join(entries, " ")
 
 

@@ -137,7 +137,8 @@ def test_more_chunks_add_candidates_but_no_frequent_sets(spark, example_file, tm
     assert {",".join(itemset) for itemset in itemsets} == set(EXAMPLE_ITEMSETS.split())
     entries = spark.read.text(str(tmp_path / "report")).where("startswith(value, '(')")
     assert entries.count() > 2 * len(itemsets)
-    assert f"Candidates:\n{report_block(example_candidates(3))}\n\nFrequent" in read_report(tmp_path)
+    candidates = report_block(example_candidates(3))
+    assert read_report(tmp_path).startswith(f"Candidates:\n{candidates}\n\nFrequent")
 
 
 def test_case_two_swaps_the_roles_and_other_cases_are_refused(spark, example_file, tmp_path):
@@ -172,8 +173,8 @@ def test_mining_the_extract_equals_mining_the_raw_files(spark, tmp_path, rule):
     customers = ['"a,b"', '"say ""hi"""', '" padded "', '"back\\"', "CUSTOMER_ID", "#"]
     odd = [f"DATE,{customer},,,,{product},,," for customer in customers for product in (7, 8, 5)]
     (tmp_path / "export.csv").write_text("\n".join(EXPORT + odd))
-    raw, again = tmp_path / "raw", tmp_path / "again"
-    expected = keyed(mine_retail_files(spark, 1, 4, str(tmp_path / "export.csv"), str(raw), "csv", rule))
+    export, raw, again = str(tmp_path / "export.csv"), tmp_path / "raw", tmp_path / "again"
+    expected = keyed(mine_retail_files(spark, 1, 4, export, str(raw), "csv", rule))
     extract = str(raw / "customer_product")
     assert expected["5", "7", "8"] == len(customers)
     assert keyed(mine_retail_files(spark, 1, 4, extract, str(again), "extract", rule)) == expected

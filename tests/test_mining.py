@@ -90,7 +90,8 @@ def test_tails_grow_into_the_sets_that_no_later_item_extends(
     }
     found = grow_closed(tail_batches(baskets, min_support), only_maximal, wave_cells)
     grown = [(tuple(row["codes"]), row["support"]) for batch in found for row in batch.to_pylist()]
-    assert sorted(grown) == sorted((s, n) for s, n in frequent.items() if s[1:] and s not in extended)
+    expected = [(s, n) for s, n in frequent.items() if len(s) > 1 and s not in extended]
+    assert sorted(grown) == sorted(expected)
 
 
 @settings(deadline=None, database=None)
@@ -159,7 +160,7 @@ def test_baskets_that_share_forty_items_give_one_set(spark, count, only_maximal)
 
 def test_valuable_sets_with_returns_and_nulls(spark, any_limits):
     generator = random.Random(1)
-    prices = [None, -60, 0, 5, 10, 40, 40]
+    prices = [None, -60, 0, 5, 10, 40, 90]
     rows = [(key, item, generator.choice(prices)) for key in BASKETS for item in BASKETS[key]]
     bundles = {f"bundle{number}": "xy" for number in range(5)}
     rows += [(key, item, 45) for key in bundles for item in bundles[key]]
@@ -245,7 +246,9 @@ def test_an_item_with_many_sets_and_many_baskets_is_split_over_tasks(spark, tiny
 def test_occurrences_of_pairs_of_popular_items(spark, tiny_limits):
     pairs = list(combinations(["bag", "100", "97", "a", "b", "unsold"], 2))
     rows = basket_rows(spark, BASKETS).distinct()
-    found = pair_occurrences(frame(spark, pairs, "item_a STRING, item_b STRING"), rows, "basket_key")
+    found = pair_occurrences(
+        frame(spark, pairs, "item_a STRING, item_b STRING"), rows, "basket_key"
+    )
     assert tuples(found, "item_a", "item_b", "basket_key") == sorted(
         (*pair, key) for pair in pairs for key, items in BASKETS.items() if set(pair) <= set(items)
     )
