@@ -25,7 +25,9 @@ _INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-_UNSHOWN_TAGS = set("audio button canvas datalist noscript object select svg template video".split())
+_UNSHOWN_TAGS = set(
+    "audio button canvas datalist noscript object select svg template video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "body": {"head"},

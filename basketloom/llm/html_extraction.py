@@ -1,9 +1,9 @@
 """The main text of web pages, by labelling their blocks with a minimum cut.
 
 A linear classifier gives each block its log-odds of being content, which become its capacity from
-the source or to the sink. Blocks that follow each other, or lie close together in the tree, are tied
-by edges that cost something to cut. The cut is the labelling with the least total cost, so a short
-or linked paragraph stays with its article, and stray prose among menus goes with them.
+the source or to the sink. Blocks that follow each other, or lie close together in the tree, are
+tied by edges that cost something to cut. The cut is the labelling with the least total cost, so a
+short or linked paragraph stays with its article, and stray prose among menus goes with them.
 """
 
 import math
@@ -42,6 +42,9 @@ _PROSE_TAGS = set(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(r"©|\b(?:cookies|privacy policy|rights reserved|sign in|subscribe)\b")
 _LONGEST_NOTICE = 300
+# In the search for the densest part: how much more prose counts in named content and under a
+# headline, and the share of the best part's prose with which a sibling joins it.
+_NAMED_CONTENT_FACTOR, _HEADLINE_FACTOR, _SIBLING_SHARE = 20, 1.5, 0.25
 _FARTHEST_TIE = 6
 _UNITS_PER_WEIGHT = 100
 
@@ -155,15 +158,17 @@ def _densest_part(
     prose, headed = Counter(), set()
     for text, link_chars, element in blocks:
         holders = [holder for holder in _lineage(element) if holder.tag not in _PROSE_TAGS]
+        worth = (len(text) - link_chars) * (_NAMED_CONTENT_FACTOR if element in content else 1)
         for steps, holder in enumerate(holders[:3], 1):
-            prose[holder] += (len(text) - link_chars) / steps * (20 if element in content else 1)
+            prose[holder] += worth / steps
         if element.tag == "h1":
             headed.update(holders[:1])
     if not any(prose.values()):
         return set()
-    best = max(prose, key=lambda holder: prose[holder] * (1.5 if holder in headed else 1))
+    best = max(prose, key=lambda root: prose[root] * (_HEADLINE_FACTOR if root in headed else 1))
     part = {next((holder for holder in _lineage(best) if holder.tag == "article"), best)}
-    part.update(like for like in prose if _kind(like) == _kind(best) and 4 * prose[like] > prose[best])
+    siblings = (holder for holder in prose if _kind(holder) == _kind(best))
+    part.update(holder for holder in siblings if prose[holder] > _SIBLING_SHARE * prose[best])
     for element in elements:
         if element.parent in part:
             part.add(element)

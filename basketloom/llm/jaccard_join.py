@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.exact import quotient, share_of
-from basketloom.functions.sides import suffixed
+from basketloom.functions.sides import both_directions, suffixed
 from basketloom.llm.columns import filter_by_key, row_key
 from basketloom.llm.shingle_order import HASH_BITS, ordered_sets, screen_documents
 from basketloom.operators.graphs import connected_components
@@ -88,8 +88,7 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         lists = _unsettled_lists(holders, pass_no)
         if not lists.key_count:
             break
-        could_link = (F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach"))
-        listed = store(lists.attach(holders).where(could_link))
+        listed = store(lists.attach(holders).where("least_size <= reach AND size <= most_reach"))
 
         is_cheap = lists.measured["tests"] <= _CHEAP_TESTS_PER_HOLDER * lists.row_count
         is_last = pass_no == _MOST_PIVOT_PASSES or (pass_no > 0 and is_cheap)
@@ -177,11 +176,8 @@ def _worth_verifying() -> Column:
 
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of the candidates whose overlaps, summed over the fragments, are enough."""
-    ends = [F.struct(f"node_{side}", f"component_{side}").cast("struct<n:long,c:long>") for side in "ab"]
-    ordered = candidates.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    pairs, pair_count = store_counted(
-        ordered.select("a.*", "b.*").toDF("node_a", "component_a", "node_b", "component_b").distinct()
-    )
+    directed = both_directions(candidates.select("node_a", "node_b", "component_a", "component_b"))
+    pairs, pair_count = store_counted(directed.where("node_a < node_b").distinct())
 
     def segments(side: str) -> DataFrame:
         node, sided = f"node_{side}", suffixed(sets, side)
@@ -191,7 +187,8 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
             joined = count_keys(pairs, [node]).join(pairs, sided)
         segment = F.explode(f"segments_{side}").alias(f"segment_{side}")
         fragment = F.shiftright(F.col(f"segment_{side}")[0], HASH_BITS)
-        return joined.select(*pairs.columns, f"size_{side}", segment).withColumn("fragment", fragment)
+        cut = joined.select(*pairs.columns, f"size_{side}", segment)
+        return cut.withColumn("fragment", fragment)
 
     overlap = F.col("overlap")
     return (

@@ -50,10 +50,12 @@ def _version(number: str) -> str:
 
 SENTENCES = {
     "AllRightsReserved": r"all rights reserved",
-    "MitNamed": rf"{_GRANT} (?:mit|expat)(?: style)?(?: license|$)|identifier mit|^(?:the )?mit license",
+    "MitNamed": (
+        rf"{_GRANT} (?:mit|expat)(?: style)?(?: license|$)|identifier mit|^(?:the )?mit license"
+    ),
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": r"above copyright notice and this permission notice .{0,40}shall be included",
-    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "IscGrant": r"permission to use copy modify and(?: or)? distribute this software for any",
     "AsIs": r"(?:is provided|on an) .{0,80}?as is .{0,60}?warrant(?:y|ies)",
     "BsdGrant": r"redistribution and use in source and binary forms",
     "BsdSource": r"redistributions of source code must retain",

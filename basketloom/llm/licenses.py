@@ -28,7 +28,7 @@ def scan_licenses(
     """``(doc_id, licenses, category, sentence_ids, unknown_sentences)`` for every row.
 
     ``licenses`` names the rules that match anywhere in ``text``, once each, in text order.
-    ``category`` is the most restrictive of theirs; it is ``reserved`` only if no licence is granted,
+    ``category`` is the most restrictive of theirs; it is ``reserved`` only if nothing is granted,
     ``unknown`` if there are legal sentences but no rule matches, and otherwise ``none``, as for a
     null or empty text. ``unknown_sentences`` are the distinct legal sentences without an
     identifier, normalised, for review. Repeated rows each give their own result.
@@ -52,9 +52,8 @@ def scan_licenses(
 
     scanned = let(let(text_of(), legal_sentences), summary)
     found = documents.select("doc_id", F.inline(F.array(scanned)))
-    return found.select(
-        "doc_id", "licenses", _category(rules).alias("category"), "sentence_ids", "unknown_sentences"
-    )
+    category = _category(rules).alias("category")
+    return found.select("doc_id", "licenses", category, "sentence_ids", "unknown_sentences")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -83,7 +82,7 @@ def _matched_rules(ids: Column, rules: Sequence[Rule]) -> Column:
         steps = (step.partition("?") for step in rule.sentences.split())
         return "".join(f"(?:<{name}>){optional}" for name, optional, _ in steps)
 
-    rewrites = F.array(*(F.array(F.lit(pattern(rule)), F.lit(f"[{rule.license}]")) for rule in rules))
+    rewrites = F.lit([[pattern(rule), f"[{rule.license}]"] for rule in rules])
     trail = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
     rewritten = F.aggregate(rewrites, trail, lambda rest, by: F.regexp_replace(rest, by[0], by[1]))
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.+?)\]")))

@@ -71,7 +71,9 @@ def score_quality(documents: DataFrame, model: ChainCrf) -> DataFrame:
     return with_computed(texts, partial(_score, model), [text_of()], fields, drop=["text"])
 
 
-def drop_low_quality(documents: DataFrame, model: ChainCrf, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: ChainCrf, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, with all their columns, whose score is at least ``min_score``."""
     scored = with_computed(
         documents.select(F.struct("*").alias("row")),

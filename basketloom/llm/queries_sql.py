@@ -1,6 +1,9 @@
-"""The results of the corpus queries that SQL can state, for DuckDB. Plainness comes before speed."""
+"""The results of the corpus queries in DuckDB SQL, where SQL can state them."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
@@ -10,15 +13,16 @@ windows AS (
     FROM (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark) WHERE len(words) > 0),
 ahead AS (
     SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-           AS words
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)),
 hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items
     FROM (SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit
           FROM (SELECT *, words[1:size] AS run
-                FROM ahead, (SELECT DISTINCT len(run) AS size FROM windows) WHERE size <= len(words))
+                FROM ahead, (SELECT DISTINCT len(run) AS size FROM windows)
+                WHERE size <= len(words))
           JOIN windows USING (run))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
@@ -28,10 +32,11 @@ FROM docs LEFT JOIN hits USING (doc_id)"""
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)),
+    FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)),
 sets AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
-    FROM (SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM (SELECT DISTINCT doc_id,
+                 concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
           FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)
           QUALIFY place = 1 OR place <= n - 2)),
 links AS MATERIALIZED (

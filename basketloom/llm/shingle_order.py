@@ -197,7 +197,8 @@ def _frequency_bands(cells: pa.Table) -> pa.Table:
     _, distinct = np.unique(hashes, return_inverse=True)
     holders = np.bincount(distinct, bytes_of(cells["counts"], "u4").values)
     bands = np.minimum(np.ceil(np.log2(holders)), _LAST_BAND).astype(np.uint8)[distinct]
-    return cells.select(["block", "part"]).append_column("bands", Ragged(bands, offsets).to_binary())
+    answers = Ragged(bands, offsets).to_binary()
+    return cells.select(["block", "part"]).append_column("bands", answers)
 
 
 def _segments(block: pa.Table, cells: pa.Table, width: int, threshold: Fraction) -> pa.Table:
@@ -210,4 +211,5 @@ def _segments(block: pa.Table, cells: pa.Table, width: int, threshold: Fraction)
     cuts = np.union1d(run_offsets(shared.values >> HASH_BITS), shared.offsets)
     segments = Ragged(Ragged(shared.values, cuts).to_lists(), np.searchsorted(cuts, shared.offsets))
     table = pa.table({"node": block["node"], "size": sets.lengths, "segments": segments.to_lists()})
-    return table.filter(shared.lengths * threshold.denominator >= sets.lengths * threshold.numerator)
+    above, below = threshold.as_integer_ratio()
+    return table.filter(shared.lengths * below >= sets.lengths * above)

@@ -40,8 +40,8 @@ _DOCUMENT_FIELDS = ["<i8", "?", "<u4"]
 _MOST_IDS = 1 << 22
 
 # For each control byte, which of the sixteen bytes of four integers are in the data stream.
-_FIELD_SHIFTS = np.arange(0, 8, 2)
-_STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _FIELD_SHIFTS & 3)[..., None]).reshape(-1, 16)
+_EXTRA_BYTES = np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3
+_STORED = (np.arange(4) <= _EXTRA_BYTES[..., None]).reshape(256, 16)
 _STORED_COUNT = _STORED.sum(axis=1)
 
 
@@ -84,7 +84,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     folder = Folder(spark, path)
     manifest = spark.read.parquet(f"{folder.path}/manifest")
     return manifest.repartition(task_count(manifest, manifest.count(), 1)).mapInArrow(
-        partial(_read_shards, folder.uri), "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
+        partial(_read_shards, folder.uri),
+        "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY",
     )
 
 

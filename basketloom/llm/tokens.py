@@ -129,7 +129,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks the places where a space or line feed follows what is surely not white space."""
     places = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     before = data[places - 1]
-    maybe_space = (before <= ord(" ")) | (before > 127) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
+    maybe_wide_space = (before > 127) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[places[~maybe_space]] = True
+    is_end[places[(before > ord(" ")) & ~maybe_wide_space]] = True
     return is_end

@@ -137,7 +137,9 @@ def _write_archive(
     yield pa.record_batch({"file": [name]})
 
 
-def _record_bytes(page: dict, payload: bytes, digest: str, original: dict | None, date: str) -> bytes:
+def _record_bytes(
+    page: dict, payload: bytes, digest: str, original: dict | None, date: str
+) -> bytes:
     def record_id(of: dict) -> str:
         name = repr((of["page_id"], of["url"], digest, date))
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
@@ -207,7 +209,7 @@ def _members_in(uri: str, start: int, length: int) -> Iterator[tuple[int, _Membe
             offset = member.end
         # The task of a later range would pass over a record that it can't validate.
         if not _starts_record(file, offset, size):
-            raise OSError(f"{uri} is damaged, or not one gzip member per record, from byte {offset}")
+            raise OSError(f"{uri} is damaged, or not gzipped record by record, from {offset} on")
 
 
 def _magic_offsets(file: BinaryIO, start: int, end: int) -> Iterator[int]:
@@ -242,7 +244,8 @@ def _member_at(file: BinaryIO, offset: int) -> _Member | None:
 
     try:
         while _BLANK_LINE not in data:
-            if len(data) > _LARGEST_HEADER or not b"WARC/".startswith(data[:5]) or not inflate(4096):
+            may_be_header = len(data) <= _LARGEST_HEADER and b"WARC/".startswith(data[:5])
+            if not (may_be_header and inflate(4096)):
                 return None
         head = data[: data.index(_BLANK_LINE) + len(_BLANK_LINE)]
         headers = _parse_headers(head)

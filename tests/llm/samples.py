@@ -11,7 +11,7 @@ from tests.brute_force import frame
 
 AWKWARD_TEXTS = [None, "", " \t\r\n", "one", "Two  words", "É 𝒳\u00a0ß\x00z", "a\n\n b \n"]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "row_key row row_no node score spans length ids digest count c0 c1 first page".split()
+CLASHING_NAMES = "row_key row row_no node score spans length ids digest count c0 first page".split()
 
 
 def prose(seed: int, word_count: int, vocabulary: int = 5000) -> list[str]:

@@ -6,9 +6,10 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from basketloom.llm import fingerprints
 from basketloom.llm.fingerprints import (
+    EDGE_BYTE,
     INNER_BYTES,
+    INNER_MULTIPLIER,
     KMER_BYTES,
     compare_fingerprints,
     compare_versions,
@@ -21,12 +22,12 @@ FIRST, SECOND, THIRD = (" ".join(prose(seed, 600)) for seed in range(3))
 
 
 def syncmers(text):
-    edge = bytes([fingerprints.EDGE_BYTE] * INNER_BYTES)
+    edge = bytes([EDGE_BYTE] * INNER_BYTES)
     data, chosen = edge + text.encode() + edge, {}
     for start in range(max(len(data) - KMER_BYTES + 1, 1)):
         kmer = data[start : start + KMER_BYTES]
         inner = [kmer[i : i + INNER_BYTES] for i in range(len(kmer) - INNER_BYTES + 1)]
-        hashes = [~int.from_bytes(s, "little") * fingerprints.INNER_MULTIPLIER % 2**32 for s in inner]
+        hashes = [~int.from_bytes(s, "little") * INNER_MULTIPLIER % 2**32 for s in inner]
         if min(hashes) in (hashes[0], hashes[-1]):
             chosen[start] = kmer
     return chosen
@@ -62,7 +63,9 @@ def test_likeness_follows_the_shared_share_of_the_texts(spark):
         (FIRST, None, 0),
     ]
     rows = with_clashes(frame(spark, [case[:2] for case in cases], "text STRING, copy STRING"))
-    compared = compare_fingerprints(compare_versions(rows, ["copy"]), "copy_fingerprint", "fingerprint")
+    compared = compare_fingerprints(
+        compare_versions(rows, ["copy"]), "copy_fingerprint", "fingerprint"
+    )
     for name in ("near_copy", "likeness"):
         found = [row[0] for row in compared.select(name).collect()]
         assert found == pytest.approx([case[2] for case in cases], abs=0.03)

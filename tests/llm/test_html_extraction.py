@@ -38,7 +38,8 @@ LAYOUTS = {
     "sections": "<div>{links}</div><div><section>{first}</section><section>{rest}</section></div>",
     "form around all": '<form id="page"><div class="nav">{links}</div><main>{story}</main></form>',
     "unseen": '<title>Title</title><style>p{{}}</style><script>x="</p><p>no"</script><article>'
-    '{story}<!-- <p>no</p> --><p hidden>no<p style="display: none">no</p><svg><text>no</text></svg>',
+    '{story}<!-- <p>no</p> --><p hidden>no<p style="display: none">no</p>'
+    "<svg><text>no</text></svg>",
 }
 
 

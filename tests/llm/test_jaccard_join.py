@@ -81,7 +81,9 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
     words = prose(1, 150)
-    rows = [(n, " ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]])) for n in range(3000)]
+    rows = [
+        (n, " ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]])) for n in range(3000)
+    ]
     groups = keyed(jaccard_groups(documents(spark, rows)), "doc_id", "component_id")
     assert groups == dict.fromkeys(range(3000), 0)
     assert sum(compared) < 20 * len(rows)

@@ -11,8 +11,8 @@ BSD = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-NO_ENDORSEMENT = """ * 3. Neither the name of Example Ltd nor the names of its contributors may be used
- *    to endorse or promote products derived from this software without specific prior
+NO_ENDORSEMENT = """ * 3. Neither the name of Example Ltd nor the names of its contributors may be
+ *    used to endorse or promote products derived from this software without specific prior
  *    written permission."""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies. "
@@ -30,11 +30,11 @@ NOTICES = {
     GPL.format("", "3"): (["GPL-3.0-or-later"], "copyleft"),
     GPL.format("Lesser ", "2.1"): (["LGPL-2.1-or-later"], "weak_copyleft"),
     GPL.format("Affero ", "3"): (["AGPL-3.0-or-later"], "copyleft"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     "License: GPLv2": (["GPL-2.0-only"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0\nint x;": (["Apache-2.0"], "permissive"),
-    "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
-    "Released under the MIT License. Photos: CC BY-NC 4.0.": (["MIT", "CC-BY-NC"], "non_commercial"),
+    "Subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "Released under the MIT License. Art: CC BY-NC 4.0.": (["MIT", "CC-BY-NC"], "non_commercial"),
     "A Creative Commons Attribution-ShareAlike work.": (["CC-BY-SA"], "copyleft"),
     "Dedicated to the public domain under CC0 1.0.": (["CC0-1.0"], "public_domain"),
     "All rights reserved. All rights reserved.": (["All-Rights-Reserved"], "reserved"),

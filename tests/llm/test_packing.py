@@ -51,7 +51,7 @@ def test_swapping_in_two_pieces_saves_the_bin_that_greed_would_need():
 
 def test_sequences_hold_every_id_once_and_without_gaps(spark, any_limits):
     generator = random.Random(1)
-    sizes = [1, 15, 16, 17, 32, 33, 5000, *[3] * 150, *(generator.randint(1, 40) for _ in range(99))]
+    sizes = [1, 15, 16, 17, 32, 33, 5000, *[3] * 150, *generator.choices(range(1, 41), k=99)]
     ids = {doc_id: generator.randbytes(4 * size) for doc_id, size in enumerate(sizes)}
     ids[None] = bytes(8)
     rows = [*ids.items(), (3, ids[3]), (-1, None), (-2, b"")]
@@ -66,7 +66,7 @@ def test_sequences_hold_every_id_once_and_without_gaps(spark, any_limits):
         sequences[row.sequence_id] += row.ids
     assert sum(row.length for row in placed) == sum(sizes) + 2 + 17
     expected = one_bin_at_a_time([row.length for row in placed], 16)
-    assert [len(sequences[number]) // 4 for number in range(len(sequences))] == [*map(sum, expected)]
+    assert [len(sequences[n]) // 4 for n in range(len(sequences))] == [*map(sum, expected)]
     assert dict(assemble_sequences(packed).select("sequence_id", "ids").collect()) == sequences
     assert bag(pack_pieces(pieces.repartition(3), 16).collect()) == bag(placed)
 

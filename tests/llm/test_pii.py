@@ -42,7 +42,8 @@ def spans_of(spark, texts, **settings):
 
 def test_base_spans_equal_the_plain_patterns_in_any_context(spark):
     pieces = ["a@b.c", "x", "@", ".", "_", "+", "+1", " ", "-", "(", "1.2", "255", "256", "007"]
-    pieces += ["4111 1111 1111 1111", "555-7713", "10.0.0.1", "𝒳é", "\n", " version ", "٣", "0" * 12]
+    pieces += ["4111 1111 1111 1111", "555-7713", "10.0.0.1", "𝒳é", "\n"]
+    pieces += [" version ", "٣", "0" * 12]
     generator = random.Random(1)
     texts = ["".join(generator.choices(pieces, k=generator.randrange(20))) for _ in range(4000)]
     texts += AWKWARD_TEXTS
@@ -95,7 +96,8 @@ def test_masks_replace_spans_and_nothing_else(spark):
     given = documents(spark, rows)
     result = mask_personal_data(given)
     assert result.columns == given.columns
-    assert bag(result.collect()) == bag((None, masked[row.text], *row[2:]) for row in given.collect())
+    expected = [(None, masked[row.text], *row[2:]) for row in given.collect()]
+    assert bag(result.collect()) == bag(expected)
 
 
 @pytest.mark.parametrize("operator", [find_personal_data, mask_personal_data])

@@ -17,7 +17,9 @@ LABEL_SCHEMA = "doc_id BIGINT, quality INT"
 def made_up_line(generator, good):
     """A sentence of invented words, or the same deliberately spoiled."""
     count = generator.randint(8, 30)
-    words = ["".join(generator.choices("aeinorst", k=generator.randint(2, 8))) for _ in range(count)]
+    words = [
+        "".join(generator.choices("aeinorst", k=generator.randint(2, 8))) for _ in range(count)
+    ]
     junk = ["!! ".join(words).upper(), " | ".join(words), " ".join(words[:1] * count)]
     return " ".join(words).capitalize() + "." if good else generator.choice(junk)
 
@@ -32,7 +34,8 @@ def model(spark):
     """Trained on good texts, and on bad ones of which some begin or end with a good line."""
     shapes = [[1, 1, 1], [1], [1] * 6, [0, 0], [0], [1] + [0] * 5, [0] * 5 + [1]]
     rows = [(n, made_up_text(n, *shapes[n % 7])) for n in range(350)] + [(350, None), (None, "x")]
-    labels = [(n, min(shapes[n % 7])) for n in range(351)] + [(0, 1), (1, None), (None, 0), (999, 0)]
+    labels = [(n, min(shapes[n % 7])) for n in range(351)]
+    labels += [(0, 1), (1, None), (None, 0), (999, 0)]
     return fit_quality_model(documents(spark, rows), frame(spark, labels, LABEL_SCHEMA))
 
 
@@ -51,7 +54,8 @@ def test_marginals_equal_the_sum_over_all_labellings(coupling):
 
 def test_long_chains_and_extreme_scores_stay_finite():
     scores = np.tile([1e6, -1e6], 100_000)
-    assert forward_backward(scores, np.array([len(scores)]), 5.0) == pytest.approx(1.0 * (scores > 0))
+    marginals = forward_backward(scores, np.array([len(scores)]), 5.0)
+    assert marginals == pytest.approx(1.0 * (scores > 0))
 
 
 def test_unseen_texts_are_told_apart(spark, model):

@@ -38,7 +38,8 @@ def test_ids_equal_those_of_the_whole_text(spark, name):
     pieces += ["'", "'s", "ll", "the", "À", "é", "𝒳", "12", ".", "<|endoftext|>", "<|", "\x00"]
     generator = random.Random(1)
     texts = ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(3000)]
-    rows = [*enumerate([*AWKWARD_TEXTS, *texts, " ".join(prose(1, 50_000))]), (None, "x"), (3, "one")]
+    rows = [*enumerate([*AWKWARD_TEXTS, *texts, " ".join(prose(1, 50_000))])]
+    rows += [(None, "x"), rows[3]]
     path = str(Path(default_tokenizer()).with_name(name))
     whole = Tokenizer.from_file(path)
     expected = [(n, [*whole.encode(t or "", add_special_tokens=False).ids, 7]) for n, t in rows]
