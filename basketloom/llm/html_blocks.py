@@ -10,7 +10,7 @@ from typing import NamedTuple
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(?P<raw>script|style|textarea|title|iframe|noembed|noframes)(?=[\s>])(?![^>]*/>)
-      .*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
+      [^>]*+>?(?P<raw_text>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?
     | <[!?/][^>]*>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -60,9 +60,17 @@ class Block(NamedTuple):
     element: Element
 
 
-def parse_page(page: str) -> tuple[list[Element], list[Block]]:
-    """All elements, parents first, and the visible blocks in page order."""
-    tree, position = _Tree(), 0
+class Page(NamedTuple):
+    """All elements, parents first, the visible blocks in page order, and the first title."""
+
+    elements: list[Element]
+    blocks: list[Block]
+    title: str
+
+
+def parse_page(page: str) -> Page:
+    """Read any text as HTML, closing what is left open."""
+    tree, position, title = _Tree(), 0, ""
     for markup in _MARKUP.finditer(page):
         tree.add_text(page[position : markup.start()])
         position = markup.end()
@@ -70,9 +78,11 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
             tree.close(markup["tag"].lower())
         elif markup["tag"]:
             tree.open(markup["tag"].lower(), markup["attributes"])
+        elif not title and (markup["raw"] or "").lower() == "title":
+            title = " ".join(_decoded(markup["raw_text"]).split())
     tree.add_text(page[position:])
     tree.end_block()
-    return tree.elements, tree.blocks
+    return Page(tree.elements, tree.blocks, title)
 
 
 class _Tree:
@@ -88,7 +98,7 @@ class _Tree:
 
     def add_text(self, text: str) -> None:
         if text and not self.current.hidden:
-            decoded = html.unescape(_LONG_NUMBER_REFERENCE.sub(r"&#\1", text))
+            decoded = _decoded(text)
             self.pieces.append(decoded)
             self.link_chars += len(decoded.strip()) if self.link_holder else 0
 
@@ -141,6 +151,10 @@ class _Tree:
         return closed.tag
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_NUMBER_REFERENCE.sub(r"&#\1", text))
+
+
 def _is_invisible(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

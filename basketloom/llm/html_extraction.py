@@ -10,7 +10,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from basketloom.llm.batches import with_computed
 from basketloom.llm.columns import text_of
-from basketloom.llm.html_blocks import Block, Element, parse_page
+from basketloom.llm.html_blocks import Block, Element, Page, parse_page
 from basketloom.llm.min_cut import source_side
 
 # Tags, and words in a class, id or role, that say what an element is for.
@@ -42,9 +42,18 @@ _PROSE_TAGS = set(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(r"©|\b(?:cookies|privacy policy|rights reserved|sign in|subscribe)\b")
 _LONGEST_NOTICE = 300
-# In the search for the densest part: how much more prose counts in named content and under a
-# headline, and the share of the best part's prose with which a sibling joins it.
-_NAMED_CONTENT_FACTOR, _HEADLINE_FACTOR, _SIBLING_SHARE = 20, 1.5, 0.25
+# Titles that open a part of the page which is not the article.
+_ASIDE_TITLE = re.compile(
+    r"[\d\s]*(?:advertisement|anzeige|comentarios|commentaires|(?:reader |user )?comments"
+    r"|kommentare|leave a (?:comment|reply)|most (?:popular|read)|related(?: \w+)?|sponsored)"
+    r"[\d\s():]*",
+    re.IGNORECASE,
+)
+# In the search for the densest part, prose counts this many times in named content, and beside a
+# headline with which the page's title begins.
+_NAMED_CONTENT_FACTOR, _HEADLINE_FACTOR = 20, 8
+# A sibling of the densest part joins it with this share of its prose.
+_SIBLING_SHARE = 0.25
 _FARTHEST_TIE = 6
 _UNITS_PER_WEIGHT = 100
 
@@ -81,18 +90,20 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
 def main_text(page: str, weights: Weights = Weights()) -> str:
     """The blocks of one page that lie on the content side of the cut."""
-    elements, blocks = parse_page(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    gains = [round(_UNITS_PER_WEIGHT * odds) for odds in _log_odds(elements, blocks, weights)]
-    is_content = source_side(gains, _ties(blocks, weights))
-    return " ".join(block.text for block in compress(blocks, is_content))
-
-
-def _log_odds(elements: list[Element], blocks: list[Block], weights: Weights) -> Iterator[float]:
-    boilerplate, content = _named_parts(elements, blocks)
-    open_blocks = [block for block in blocks if block.element not in boilerplate]
-    densest = _densest_part(elements, open_blocks, content)
+    parsed = parse_page(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    gains = [round(_UNITS_PER_WEIGHT * odds) for odds in _log_odds(parsed, weights)]
+    is_content = source_side(gains, _ties(parsed.blocks, weights))
+    return " ".join(block.text for block in compress(parsed.blocks, is_content))
+
+
+def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
+    boilerplate, content = _named_parts(page.elements, page.blocks)
+    open_blocks = [block for block in page.blocks if block.element not in boilerplate]
+    densest = _densest_part(page._replace(blocks=open_blocks), content)
+    if any(element.tag == "article" and element.parent not in densest for element in densest):
+        content = densest
     names_content = any(block.element in content for block in open_blocks)
-    for text, link_chars, element in blocks:
+    for text, link_chars, element in page.blocks:
         is_beside = names_content and element not in content and element not in densest
         is_notice = len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
         yield (
@@ -110,11 +121,13 @@ def _log_odds(elements: list[Element], blocks: list[Block], weights: Weights) ->
 
 def _named_parts(elements: list[Element], blocks: list[Block]) -> tuple[set[Element], set[Element]]:
     """The elements that markup calls boilerplate, and those that it calls content."""
-    wrappers = _page_wrappers(elements, blocks)
+    wrappers, asides = _page_wrappers(elements, blocks), _titled_asides(blocks)
     boilerplate, content, article_headers = set(), set(), set()
     for element in elements[1:]:
         parent, words = element.parent, _name_words(element)
         marks = words & _BOILERPLATE_WORDS | {element.tag} & _BOILERPLATE_TAGS
+        if element in asides and element.tag not in _CONTENT_TAGS:
+            marks.add("aside")
         if parent in content or element.tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
             content.add(element)
         opens_header = marks and parent in content and parent not in boilerplate
@@ -135,6 +148,16 @@ def _name_words(element: Element) -> set[str]:
     return words
 
 
+def _titled_asides(blocks: list[Block]) -> set[Element]:
+    """Elements whose first block is a title such as "Comments"."""
+    return {
+        block.element.parent
+        for before, block in pairwise(blocks)
+        if _ASIDE_TITLE.fullmatch(block.text)
+        and block.element.parent not in _lineage(before.element)
+    }
+
+
 def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Elements around the headline and most of the text, such as a form that holds the page."""
     chars, landmarks = Counter(), set()
@@ -151,25 +174,30 @@ def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]
     }
 
 
-def _densest_part(
-    elements: list[Element], blocks: list[Block], content: set[Element]
-) -> set[Element]:
+def _densest_part(page: Page, content: set[Element]) -> set[Element]:
     """The subtree with the most prose close below its root, its article, and siblings like it."""
-    prose, headed = Counter(), set()
-    for text, link_chars, element in blocks:
-        holders = [holder for holder in _lineage(element) if holder.tag not in _PROSE_TAGS]
+    holders = [
+        [holder for holder in _lineage(block.element) if holder.tag not in _PROSE_TAGS][:3]
+        for block in page.blocks
+    ]
+    headed = {
+        above[0]
+        for (text, _, element), above in zip(page.blocks, holders)
+        if above and element.tag in ("h1", "h2") and page.title.startswith(text)
+    }
+    prose = Counter()
+    for (text, link_chars, element), above in zip(page.blocks, holders):
         worth = (len(text) - link_chars) * (_NAMED_CONTENT_FACTOR if element in content else 1)
-        for steps, holder in enumerate(holders[:3], 1):
-            prose[holder] += worth / steps
-        if element.tag == "h1":
-            headed.update(holders[:1])
+        for steps, holder in enumerate(above, 1):
+            beside_headline = steps == 1 and holder in headed and element.tag not in ("h1", "h2")
+            prose[holder] += worth * _HEADLINE_FACTOR if beside_headline else worth / steps
     if not any(prose.values()):
         return set()
-    best = max(prose, key=lambda root: prose[root] * (_HEADLINE_FACTOR if root in headed else 1))
+    best = max(prose, key=prose.get)
     part = {next((holder for holder in _lineage(best) if holder.tag == "article"), best)}
     siblings = (holder for holder in prose if _kind(holder) == _kind(best))
     part.update(holder for holder in siblings if prose[holder] > _SIBLING_SHARE * prose[best])
-    for element in elements:
+    for element in page.elements:
         if element.parent in part:
             part.add(element)
     return part

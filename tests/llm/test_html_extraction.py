@@ -32,6 +32,8 @@ LAYOUTS = {
     '<div class="content">{chatter}</div></article><article>{chatter}</article></section>',
     "no names": "<div>{links}</div><div><div>{story}</div><div>{links}{blurb}{links}</div></div>"
     "<div>© Example. All rights reserved.</div>",
+    "unnamed comments": "<div>{story}<div><h3>2 comments</h3><div>{chatter}</div></div></div>",
+    "teaser in main": "<main><article>{story}</article><div><article>{blurb}</article></div>",
     "table": "<table><tr><td>{links}<td>{lines}<td>{links}<tr><td>Contact us</table>",
     "interrupted": '<article>{first}<div class="ad">{blurb}</div><form>{blurb}<textarea>a<p>b'
     "</textarea><button>Send</button></form>{rest}{links}</article>",
@@ -62,6 +64,12 @@ def test_only_the_story_is_kept(layout):
     assert main_text(page) == " ".join(PARAGRAPHS)
 
 
+def test_the_title_points_to_a_story_that_is_shorter_than_the_prose_around_it():
+    page = "<title>Big news - Site</title><div>{links}</div><div><h1>Big news</h1>{first}</div>"
+    page += "<div><div>{links}</div><div>" + "{blurb}" * 12
+    assert main_text(page.format(**PARTS)) == f"Big news {PARAGRAPHS[0]}"
+
+
 def test_ties_keep_a_paragraph_that_the_classifier_alone_would_drop():
     page = '<article>{first}<p><a href="/">A source</a>{rest}'.format(**PARTS)
     assert "A source" in main_text(page)
