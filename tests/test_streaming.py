@@ -198,7 +198,8 @@ def test_a_batch_reads_what_it_touches_however_long_the_history(spark, tmp_path,
     assert {row.basket_key: set(row["items"]) for row in job.result().collect()} == expected
 
     files, rows = zip(*history_read)
-    assert max(files) <= 10 and max(rows[17:]) <= 1.3 * max(rows[:17]) < 100
+    assert max(files) <= 10 and max(rows) < 100
+    assert max(rows[17:]) <= 1.3 * max(rows[:17])
     assert len(list(tmp_path.glob("*/batches-*"))) <= 10
 
 
