@@ -5,8 +5,8 @@ hold one of the window's rarest few, its prefix, so only those shingles are join
 counted over the whole corpus. A joined shingle fixes where the window would lie; if it fits into
 the document there, the words of that window-sized passage are compared exactly.
 
-The corpus is scanned twice and its text is never shuffled. The only broadcast of its own is a
-Bloom filter of bounded size, so the benchmark can be as large as the corpus.
+The corpus is scanned twice and its text is never shuffled. Tasks share only a Bloom filter of
+bounded size, so the benchmark need not fit on any one machine.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -26,7 +26,7 @@ from basketloom.llm.columns import filter_by_key, row_key, text_of
 from basketloom.llm.ragged import Ragged
 from basketloom.llm.words import NOT_ALPHANUMERIC, Words, shingles, split_words
 from basketloom.plans.scratch import store, store_counted, store_measured
-from basketloom.plans.skew import KeyCounts
+from basketloom.plans.skew import KeyCounts, many_to_many
 
 _SHINGLE_WIDTH = 4
 # A shingle sets three bits, chosen by these six-bit fields of its hash, in one 64-bit slot.
@@ -54,8 +54,9 @@ def find_contamination(
     if window < 1 or not 0 < min_containment <= 1:
         raise ValueError("window must be at least 1, and min_containment above 0 and at most 1")
     texts = documents.select(row_key().alias("row_key"), text_of().alias("text"))
+    item_windows = store(_item_windows(benchmark, window))
     tokens, found = store_measured(
-        _window_shingles(benchmark, window), count=F.count("*"), widths=F.collect_set("width")
+        _window_shingles(item_windows), count=F.count("*"), widths=F.collect_set("width")
     )
     widths = sorted(found["widths"]) or [_SHINGLE_WIDTH]
     rarity = _count_in_corpus(texts, widths, _bloom_filter(tokens, found["count"]))
@@ -70,13 +71,7 @@ def find_contamination(
     )
     probed = store(probed.withColumn("row_no", F.monotonically_increasing_id()))
     candidates = rarity.join(probed.select("row_no", "n_words", F.inline("probes")), prefixes)
-
-    covered = F.sequence("start", F.col("start") + F.size("words") - 1)
-    hits = (
-        _occurrences(candidates, window, min_containment)
-        .groupBy("row_no")
-        .agg(_union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids"))
-    )
+    hits = _hits_per_row(store(_occurrences(candidates, window, min_containment)), item_windows)
     return probed.join(hits, "row_no", "left").select(
         "row_key",
         "row_key.doc_id",
@@ -96,21 +91,21 @@ def drop_contaminated(
     return filter_by_key(documents, found.where(F.size("hit_words") > 0), "left_anti")
 
 
-def _window_shingles(benchmark: DataFrame, window: int) -> DataFrame:
-    """``(window, item_ids, width, shingle_count, offset, shingle)``, equal windows folded."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Distinct ``(item_id, window)``; a window is its words joined by spaces."""
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     cut = with_computed(
         items, partial(_cut_windows, window), [text_of()], "windows ARRAY<STRING>", ["text"]
     )
-    windows = (
-        cut.select("item_id", F.explode("windows").alias("window"))
-        .groupBy("window")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-    )
+    return cut.select("item_id", F.explode(F.array_distinct("windows")).alias("window"))
+
+
+def _window_shingles(item_windows: DataFrame) -> DataFrame:
+    """``(window, width, shingle_count, offset, shingle)``, equal windows folded."""
+    windows = item_windows.select("window").distinct()
     fields = "width INT, shingles ARRAY<BIGINT>"
     return with_computed(windows, _shingle_windows, [F.col("window")], fields).select(
         "window",
-        "item_ids",
         "width",
         F.size("shingles").alias("shingle_count"),
         F.posexplode("shingles").alias("offset", "shingle"),
@@ -138,12 +133,12 @@ def _prefixes(tokens: DataFrame, rarity: KeyCounts, min_containment: Fraction) -
         tokens.join(rarity.frame, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where((F.col("rank") <= may_lack + 1) & F.col("occurrences").isNotNull())
-        .select("shingle", "offset", "width", "item_ids", F.split("window", " ").alias("words"))
+        .select("shingle", "offset", "width", "window", F.split("window", " ").alias("words"))
     )
 
 
 def _occurrences(candidates: DataFrame, window: int, min_containment: Fraction) -> DataFrame:
-    """The candidates whose window, from word ``start`` on, lies in the document and matches."""
+    """``(row_no, window, span)`` of the candidates whose window lies in the text and matches."""
     start, words, width = F.col("start"), F.col("words"), F.col("width")
     context_start = F.greatest(F.col("place") - (window - 1), F.lit(0))
     offsets = F.sequence(F.lit(1), F.size(words) - width + 1)
@@ -155,11 +150,23 @@ def _occurrences(candidates: DataFrame, window: int, min_containment: Fraction)
     fits = (start >= 0) & (start + F.size(words) <= F.col("n_words"))
     passage = F.slice(F.split("context", " "), start - context_start + 1, F.size(words))
     placed = candidates.withColumn("start", F.col("place") - F.col("offset"))
-    return placed.where(F.when(fits, let(passage, contains_enough)))
+    span = F.array(start, start + F.size(words) - 1).alias("span")
+    verified = placed.where(F.when(fits, let(passage, contains_enough)))
+    return verified.select("row_no", "window", span)
 
 
-def _union(arrays: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+def _hits_per_row(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """A window can be in many documents and in many items, so they are joined as many to many."""
+    items = many_to_many(occurrences.drop("span").distinct(), item_windows, ["window"])
+    covered = F.transform(F.collect_set("span"), lambda span: F.sequence(span[0], span[1]))
+    return (
+        occurrences.unionByName(items, allowMissingColumns=True)
+        .groupBy("row_no")
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+    )
 
 
 def _bloom_filter(tokens: DataFrame, count: int) -> Broadcast:
