@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, or itself, with the least hash. A fresh hash
     per pass shrinks even a long chain by a constant factor, so passes grow with the logarithm
-    of the graph, and no pass adds edges.
+    of the graph, and no pass adds edges. In every other pass a leaf joins its neighbour whatever
+    the hashes, so that a star of any size takes three.
     """
     return store_result(edges.sparkSession, lambda: follow_merges(_contract(edges)))
 
@@ -31,7 +32,8 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
     edges, _ = passes.store(edges.select("node_a", "node_b"))
     for seed in count():
         own, other = (F.xxhash64(name, F.lit(seed)) for name in ("node", "node_b"))
-        leader = F.when(F.min(other) < own, F.min_by("node_b", other)).otherwise(F.col("node"))
+        follows = (F.min(other) < own) | ((F.count("*") == 1) & F.lit(seed % 2 == 1))
+        leader = F.when(follows, F.min_by("node_b", other)).otherwise(F.col("node"))
         neighbours = both_directions(edges).withColumnRenamed("node_a", "node").groupBy("node")
         leaders = KeyCounts.of(
             neighbours.agg(F.count("*").alias("degree"), leader.alias("leader")), ["node"], "degree"
