@@ -20,7 +20,7 @@ ID_TYPE, ID_BYTES = "<u4", 4
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_STRING = 256
+_WORDS_PER_STRING = 16
 # The byte before the last in the UTF-8 form of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -51,7 +51,8 @@ def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     model = definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        model.get("type") == "BPE"
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
@@ -86,9 +87,12 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(self.definition.value)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        if self.by_word:
+            # Only new words reach the model, so its own cache would be filled for nothing.
+            self.tokenizer.model._resize_cache(0)
+            vocabulary = self.tokenizer.get_vocab()
+            self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _encode(self, texts: list[str]) -> Ragged:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
