@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-SIGNATURE_SCHEMA = "text_no BIGINT, buckets ARRAY<BIGINT>"
+SIGNATURE_SCHEMA = (
+    "text_no BIGINT, terms ARRAY<STRUCT<term_no: BIGINT, weight: DOUBLE>>, buckets ARRAY<BIGINT>"
+)
 _MISS_AT_THRESHOLD = 0.1
 _FEWEST_DRAWS = 3
 # About how much rarer each further draw in a band makes a meeting of loosely related texts.
@@ -39,7 +41,7 @@ def band_layout(text_count: int, threshold: float) -> tuple[int, int]:
 def sign_texts(
     batches: Iterable[pa.RecordBatch], bands: int, draws: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """One bucket per band for rows of ``text_no`` and non-empty ``terms``: ``(term_no, weight)``.
+    """Add ``buckets``, one per band, to rows with non-empty ``terms`` of ``(term_no, weight)``.
 
     A draw is a race of exponential clocks, one per term and the same in all texts, that run as fast
     as the squared weights.
@@ -59,4 +61,4 @@ def sign_texts(
             buckets[:, band] += np.add.reduceat(hashes * won, starts)
         offsets = np.arange(0, buckets.size + 1, bands, dtype=np.int32)
         listed = pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
-        yield pa.record_batch({"text_no": batch["text_no"], "buckets": listed})
+        yield batch.append_column("buckets", listed)
