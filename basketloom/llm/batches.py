@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def sliced(
@@ -33,13 +34,21 @@ def with_computed(
 
     ``compute`` takes one Arrow array per input and returns one sequence per field. Each task has
     its own copy of it.
+
+    Spark's default batch of texts takes some 200 MB outside the heap per task, in copies on both
+    sides. So a smaller size is set for the session, unless its owner has chosen one.
     """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(fields)
     types = [to_arrow_type(field.dataType) for field in added]
     kept = frame.drop(*drop, *added.names)
     names, kept_count = [*kept.columns, *added.names], len(kept.columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and hold on to what an earlier task freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for batch in sliced(batches):
             results = map(_as_array, compute(*batch.columns[kept_count:]), types)
             yield pa.record_batch([*batch.columns[:kept_count], *results], names)

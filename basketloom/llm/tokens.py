@@ -2,7 +2,9 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Iterable
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,7 @@ ID_TYPE, ID_BYTES = "<u4", 4
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_STRING = 16
+_STRINGS_PER_CALL = 256
 # The byte before the last in the UTF-8 form of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -94,10 +97,13 @@ class _Encoder:
             self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _encode(self, texts: list[str]) -> Ragged:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of([*map(len, ids)]))
+    def _encode(self, texts: Iterable[str]) -> Ragged:
+        ids, offsets = array("I"), [0]
+        for some in batched(texts, _STRINGS_PER_CALL):
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         raw = bytes_of(texts)
@@ -124,7 +130,7 @@ class _Encoder:
         is_break = ~_word_ends(np.frombuffer(joined, np.uint8))[offsets]
         is_break[::_WORDS_PER_STRING] = True
         breaks = pairwise(offsets[is_break].tolist())
-        ids = self._encode([joined[start:end].decode() for start, end in breaks]).values
+        ids = self._encode(joined[start:end].decode() for start, end in breaks).values
         per_word = Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
         return per_word.to_binary().to_numpy(zero_copy_only=False).tolist()
 
