@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -153,6 +154,8 @@ def test_planted_communities_are_recovered(spark):
 
 
 def test_review_communities_keep_most_pairs_inside(spark, data_dir):
+    # With k communities modularity stays below 1 - 1/k, so this needs the many of the larger table.
+    data_dir = str(Path(data_dir).with_name("sf0.1"))
     pairs = run_sql(f"WITH {REVIEWS} SELECT * FROM reviews", data_dir).to_pylist()
     members = learning.review_communities(spark, data_dir).collect()
     label = {(row.side, row.member_id): row.community_id for row in members}
@@ -165,4 +168,4 @@ def test_review_communities_keep_most_pairs_inside(spark, data_dir):
     for row in members:
         volumes[row.community_id] += row.degree / (2 * len(pairs))
     modularity = inside / len(pairs) - sum(volume**2 for volume in volumes.values())
-    assert modularity > 0.75
+    assert modularity > 0.8
