@@ -63,7 +63,7 @@ class CsvLoader:
 
     def ledger(self) -> DataFrame:
         """Every loaded line with its ``outcome`` and, for records, the typed fields."""
-        records = self.records.read().drop("line_digest").withColumn("outcome", F.lit(OK))
+        records = self.records.read().drop("line_digest", "batch").withColumn("outcome", F.lit(OK))
         others = self.quarantine.read().select(*_LINE_KEY, F.col("reason").alias("outcome"))
         headers = self.headers.read().select(*_LINE_KEY, F.lit(HEADER).alias("outcome"))
         fields = records.drop(*_LINE_KEY, "outcome").columns
