@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, more_items_than
 from basketloom.operators.levels import LevelCounter
-from basketloom.plans.scratch import store, store_measured
+from basketloom.plans.scratch import store, store_measured, temporary_steps
 from basketloom.sources.folders import Folder
 from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 
@@ -34,7 +34,8 @@ def mine_into_table(
             counter = counter or LevelCounter.of(
                 Baskets.from_rows(rows, more_items_than(size_filter)), min_support
             )
-            table.add(_next_level(counter, table, size), size)
+            with temporary_steps(rows.sparkSession):
+                table.add(_next_level(counter, table, size), size)
         if table.read([size]).isEmpty():
             break
     return table.read().drop("k")
