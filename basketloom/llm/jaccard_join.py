@@ -22,7 +22,7 @@ from basketloom.llm.shingle_order import HASH_BITS, ordered_sets, screen_documen
 from basketloom.operators.graphs import connected_components
 from basketloom.plans.limits import KEY_ROWS
 from basketloom.plans.scratch import store, store_counted, store_result
-from basketloom.plans.skew import KeyCounts, count_keys, tiled_join
+from basketloom.plans.skew import KeyCounts, count_keys, many_to_many
 
 _MOST_PIVOT_PASSES = 8
 # Pivot passes end once pairing what is left tests no more than this many pairs per holder.
@@ -161,9 +161,9 @@ def _crossing_pairs(listed: DataFrame) -> DataFrame:
     outsiders = listed.where(F.col("component") != F.col("largest.component"))
     left, right = (
         suffixed(holders.select("shingle", *_HOLDER), side, keep=["shingle"])
-        for holders, side in ((outsiders, "a"), (listed, "b"))
+        for holders, side in ((listed, "a"), (outsiders, "b"))
     )
-    return tiled_join(left, right, ["shingle"], _worth_verifying())
+    return many_to_many(left, store(right), ["shingle"]).where(_worth_verifying())
 
 
 def _worth_verifying() -> Column:
