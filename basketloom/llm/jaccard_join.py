@@ -1,16 +1,17 @@
-"""Groups of near-duplicate documents by an exact, vertically partitioned Jaccard join.
+"""Links and groups of near-duplicate documents by an exact, vertically partitioned Jaccard join.
 
 The global order of shingles is cut into fragments. A pair's overlap is counted in each fragment
 separately, on segments and never on whole sets, and the parts are summed per pair (Rong et al.,
 "Fast and scalable distributed set similarity joins for big data analytics", 2017).
 
 Two sets that link share a shingle of their prefixes, the rarest few, so pairs come from the holders
-of such a shingle. To keep a crowd of near copies from costing the square of its size, holders are
-first compared with one pivot each. Only holders that are then still in different groups are paired
-exhaustively. No link that would join two groups is missed.
+of such a shingle. Where only groups are wanted, a crowd of near copies need not cost the square of
+its size: holders are first compared with one pivot each, and only those that are then still in
+different groups are paired exhaustively. No link that would join two groups is missed.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ from basketloom.llm.shingle_order import HASH_BITS, ordered_sets, screen_documen
 from basketloom.operators.graphs import connected_components
 from basketloom.plans.limits import KEY_ROWS
 from basketloom.plans.scratch import store, store_counted, store_result
-from basketloom.plans.skew import KeyCounts, count_keys, many_to_many
+from basketloom.plans.skew import (
+    KeyCounts,
+    count_keys,
+    join_both_ends,
+    many_to_many,
+    pair_ends,
+    tiled_join,
+)
 
 _MOST_PIVOT_PASSES = 8
 # Pivot passes end once pairing what is left tests no more than this many pairs per holder.
@@ -30,6 +38,48 @@ _CHEAP_TESTS_PER_HOLDER = 64
 _HOLDER = ["node", "component", "size", "reach"]
 
 
+class Links(NamedTuple):
+    """The result of the join, with documents of equal sets folded into one class.
+
+    ``members`` has ``(row_key, doc_id, n_shingles, first_key)`` for every row, where ``first_key``
+    is the least key of its class. ``pairs`` has ``(key_a, key_b, overlap, jaccard)`` for every two
+    classes that link, the lesser ``first_key`` first. Each key has a field ``doc_id``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_links(
+    documents: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)
+) -> Links:
+    """Every link between different sets, stored with its exact similarity.
+
+    Sets, links and odd rows are as in ``jaccard_groups``, which is far cheaper if many different
+    texts all link with each other. A text that is null or has no words is in no pair.
+    """
+    members = _screened(documents, width, threshold)
+
+    def build() -> DataFrame:
+        sets = ordered_sets(documents, members, width, threshold)
+        holders = store(_prefix_holders(sets, threshold))
+        sides = (suffixed(holders, side, keep=["shingle"]) for side in "ab")
+        once = F.col("node_a") < F.col("node_b")
+        candidates = tiled_join(*sides, ["shingle"], once & _worth_verifying())
+        links = store(_verify(candidates, sets, threshold))
+        keys = members.where("may_link").select("node", F.col("first_key").alias("key"))
+        overlap = F.col("overlap")
+        return join_both_ends(links, pair_ends(links, "node"), keys).select(
+            F.least("key_a", "key_b").alias("key_a"),
+            F.greatest("key_a", "key_b").alias("key_b"),
+            overlap,
+            (overlap / (F.col("size_a") + F.col("size_b") - overlap)).alias("jaccard"),
+        )
+
+    pairs = store_result(documents.sparkSession, build)
+    return Links(members.select("row_key", "row_key.doc_id", "n_shingles", "first_key"), pairs)
+
+
 def jaccard_groups(
     documents: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
@@ -43,12 +93,9 @@ def jaccard_groups(
     A text that is null or has no words links with nothing. Rows with null or repeated ids each
     take part with their own text; ``component_id`` is null only if the whole group has no id.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    spark = documents.sparkSession
 
     def build() -> DataFrame:
-        members = store_result(spark, lambda: screen_documents(documents, width, threshold))
+        members = _screened(documents, width, threshold)
         labels = _components(ordered_sets(documents, members, width, threshold), threshold)
         first_key = F.coalesce("group_key", "first_key")
         return _with_group_keys(members, labels).select(
@@ -59,7 +106,7 @@ def jaccard_groups(
             (F.col("row_key") == first_key).alias("is_first"),
         )
 
-    return store_result(spark, build)
+    return store_result(documents.sparkSession, build)
 
 
 def drop_near_duplicates(
@@ -80,6 +127,13 @@ def drop_near_duplicates(
     return kept.union(equal_rows.agg(F.any_value(F.struct("*")).alias("row")).select("row.*"))
 
 
+def _screened(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+    spark = documents.sparkSession
+    return store_result(spark, lambda: screen_documents(documents, width, threshold))
+
+
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(node, component)`` for every set."""
     labels = sets.select("node", F.col("node").alias("component"))
@@ -175,7 +229,7 @@ def _worth_verifying() -> Column:
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of the candidates whose overlaps, summed over the fragments, are enough."""
+    """The candidates, with both sizes, whose ``overlap``, summed over the fragments, is enough."""
     directed = both_directions(candidates.select("node_a", "node_b", "component_a", "component_b"))
     pairs, pair_count = store_counted(directed.where("node_a < node_b").distinct())
 
@@ -197,13 +251,13 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
         .groupBy(*pairs.columns, "size_a", "size_b")
         .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
         .where(overlap >= share_of(F.col("size_a") + F.col("size_b") - overlap, threshold))
-        .select(F.col("component_a").alias("node_a"), F.col("component_b").alias("node_b"))
     )
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after the linked components have become one."""
-    merged = connected_components(links).toDF("component", "merged")
+    edges = links.select("component_a", "component_b").toDF("node_a", "node_b")
+    merged = connected_components(edges).toDF("component", "merged")
     relabelled = count_keys(labels, ["component"]).join(labels, merged, "left")
     return store(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
 

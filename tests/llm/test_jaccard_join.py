@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from basketloom.llm import jaccard_join
-from basketloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from basketloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from tests.brute_force import components, keyed
 from tests.llm.samples import AWKWARD_TEXTS, bag, documents, prose
 
@@ -32,12 +32,14 @@ def made_up_corpus():
     return list(zip(generator.sample(range(-50, 500), len(texts)), texts))
 
 
+def shingle_set(text, width):
+    words = (text or "").encode().lower().split()
+    count = max(len(words) - width + 1, min(len(words), 1))
+    return frozenset(tuple(words[start : start + width]) for start in range(count))
+
+
 def compare_all(rows, width, threshold):
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        count = max(len(words) - width + 1, min(len(words), 1))
-        sets.append({tuple(words[start : start + width]) for start in range(count)})
+    sets = [shingle_set(text, width) for _, text in rows]
     links = [
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
@@ -65,6 +67,30 @@ def test_hot_keys_and_odd_ids_change_no_group(spark, tiny_limits):
     assert_grouped(spark, rows, 5, Fraction(3, 5))
 
 
+def test_every_link_between_different_sets_is_listed_with_its_similarity(spark, any_limits):
+    rows = [row for row in made_up_corpus() if len(row[1] or "") < 1000]
+    sets = {doc_id: shingle_set(text, 3) for doc_id, text in rows}
+    first = {n: min(m for m in sets if sets[m] == own) if own else n for n, own in sets.items()}
+    expected = [
+        (a, b, shared, shared / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(first.values())), 2)
+        if (shared := len(sets[a] & sets[b])) and 4 * shared >= 3 * len(sets[a] | sets[b])
+    ]
+    members, pairs = jaccard_links(documents(spark, rows), 3, Fraction(3, 4))
+    found = pairs.select("key_a.doc_id", "key_b.doc_id", "overlap", "jaccard").collect()
+    assert len(expected) > 100 and bag(found) == bag(expected)
+    assert dict(members.select("doc_id", "first_key.doc_id").collect()) == first
+
+
+def test_links_of_repeated_and_unnamed_rows_and_of_an_empty_table(spark):
+    text = " ".join(prose(1, 24))
+    rows = [(2, text), (2, text), (None, f"{text} more"), (None, None)]
+    members, pairs = jaccard_links(documents(spark, rows))
+    assert members.count() == len(rows)
+    assert pairs.select("key_a.doc_id", "key_b.doc_id", "overlap").collect() == [(2, None, 20)]
+    assert [part.count() for part in jaccard_links(documents(spark, []))] == [0, 0]
+
+
 def test_a_link_exactly_at_the_threshold_counts(spark):
     words = prose(1, 102)
     rows = [(1, " ".join(words)), (2, " ".join(words[:92])), (3, " ".join(words[11:]))]
