@@ -39,6 +39,8 @@ _GRANT = (
 )
 _CC = r"(?:cc by|creative commons attribution|creativecommons org licenses by)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
+_CC_NAME = rf"{_CC}(?:{_NC})?(?:{_SA}|{_ND})?(?: international)?(?: public)?(?: license)?"
+_CC_VERSIONS = {"One": "1.0", "Two": "2.0", "TwoFive": "2.5", "Three": "3.0", "Four": "4.0"}
 _FSF = r"(?: a?l?gpl)?(?: as published by the free software foundation)?(?: either)?"
 _GPL = rf"{_GRANT} (?:gnu )?(?:general public license|gpl)"
 _LGPL = rf"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
@@ -48,6 +50,15 @@ def _version(number: str) -> str:
     return rf"(?: version | ?v ?| ){number}"
 
 
+def _in_each_version(license: str, category: str, sentences: str) -> list[Rule]:
+    """The rules of a Creative Commons licence: one per version, then one for a text naming none."""
+    versioned = (
+        Rule(f"{license}-{number}", category, f"{sentences} Cc{name}")
+        for name, number in _CC_VERSIONS.items()
+    )
+    return [*versioned, Rule(license, category, sentences)]
+
+
 SENTENCES = {
     "AllRightsReserved": r"all rights reserved",
     "MitNamed": (
@@ -82,6 +93,10 @@ SENTENCES = {
     "CcNonCommercial": rf"{_CC}{_NC}",
     "CcShareAlike": rf"{_CC}(?:{_NC})?{_SA}",
     "CcNoDerivatives": rf"{_CC}(?:{_NC})?{_ND}",
+    **{
+        f"Cc{name}": _CC_NAME + _version(number.replace(".", " "))
+        for name, number in _CC_VERSIONS.items()
+    },
     "CcZero": rf"{_GRANT} (?:cc ?0|creative commons zero)|cc0 1 0",
     "UnlicenseGrant": rf"{_GRANT} unlicense|free and unencumbered software",
     "PublicDomain": r"(?<!not )(?:released|dedicated|placed) (?:in|into|to) the public domain",
@@ -113,12 +128,12 @@ RULES = [
     Rule("LGPL-2.0-or-later", "weak_copyleft", "LgplGrant"),
     Rule("MPL-2.0", "weak_copyleft", "MplGrant"),
     Rule("EPL-2.0", "weak_copyleft", "EplGrant"),
-    Rule("CC-BY-NC-SA", "non_commercial", "CcBy CcNonCommercial CcShareAlike"),
-    Rule("CC-BY-NC-ND", "non_commercial", "CcBy CcNonCommercial CcNoDerivatives"),
-    Rule("CC-BY-NC", "non_commercial", "CcBy? CcNonCommercial"),
-    Rule("CC-BY-SA", "copyleft", "CcBy? CcShareAlike"),
-    Rule("CC-BY-ND", "no_derivatives", "CcBy? CcNoDerivatives"),
-    Rule("CC-BY", "permissive", "CcBy"),
+    *_in_each_version("CC-BY-NC-SA", "non_commercial", "CcBy CcNonCommercial CcShareAlike"),
+    *_in_each_version("CC-BY-NC-ND", "non_commercial", "CcBy CcNonCommercial CcNoDerivatives"),
+    *_in_each_version("CC-BY-NC", "non_commercial", "CcBy? CcNonCommercial"),
+    *_in_each_version("CC-BY-SA", "copyleft", "CcBy? CcShareAlike"),
+    *_in_each_version("CC-BY-ND", "no_derivatives", "CcBy? CcNoDerivatives"),
+    *_in_each_version("CC-BY", "permissive", "CcBy"),
     Rule("CC0-1.0", "public_domain", "PublicDomain? CcZero"),
     Rule("Unlicense", "public_domain", "UnlicenseGrant PublicDomain?"),
     Rule("Public-Domain", "public_domain", "PublicDomain"),

@@ -34,7 +34,13 @@ NOTICES = {
     "License: GPLv2": (["GPL-2.0-only"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0\nint x;": (["Apache-2.0"], "permissive"),
     "Subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
-    "Released under the MIT License. Art: CC BY-NC 4.0.": (["MIT", "CC-BY-NC"], "non_commercial"),
+    "Released under the MIT License. Art: CC BY-NC 4.0.": (
+        ["MIT", "CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
+    "See creativecommons.org/licenses/by-nc-sa/2.5/": (["CC-BY-NC-SA-2.5"], "non_commercial"),
+    "Creative Commons Attribution License, version 3.0": (["CC-BY-3.0"], "permissive"),
+    "Text: CC BY-ND 2.0. Maps: CC BY.": (["CC-BY-ND-2.0", "CC-BY"], "no_derivatives"),
     "A Creative Commons Attribution-ShareAlike work.": (["CC-BY-SA"], "copyleft"),
     "Dedicated to the public domain under CC0 1.0.": (["CC0-1.0"], "public_domain"),
     "All rights reserved. All rights reserved.": (["All-Rights-Reserved"], "reserved"),

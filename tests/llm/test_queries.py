@@ -78,7 +78,7 @@ def test_document_licenses(spark, data_dir, texts):
         "general public license": "GPL-3.0-only",
         "mit license": "MIT",
         "apache license": "Apache-2.0",
-        "cc by-nc": "CC-BY-NC",
+        "cc by-nc": "CC-BY-NC-4.0",
         "all rights reserved": "All-Rights-Reserved",
     }
     found = keyed(queries.document_licenses(spark, data_dir), "doc_id", "licenses")
