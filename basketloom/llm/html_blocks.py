@@ -70,6 +70,7 @@ class Page(NamedTuple):
 
 def parse_page(page: str) -> Page:
     """Read any text as HTML, closing what is left open."""
+    page = page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     tree, position, title = _Tree(), 0, ""
     for markup in _MARKUP.finditer(page):
         tree.add_text(page[position : markup.start()])

@@ -73,6 +73,11 @@ class Weights(NamedTuple):
     adjacency: float = 0.4
     tree_proximity: float = 1.0
 
+    @property
+    def per_feature(self) -> tuple[float, ...]:
+        """The classifier's part, in the order of ``block_features``."""
+        return self[: self._fields.index("adjacency")]
+
 
 def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Replace the ``html`` of every row by ``text``: its article without the page around it.
@@ -90,13 +95,15 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
 def main_text(page: str, weights: Weights = Weights()) -> str:
     """The blocks of one page that lie on the content side of the cut."""
-    parsed = parse_page(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    gains = [round(_UNITS_PER_WEIGHT * odds) for odds in _log_odds(parsed, weights)]
+    parsed, per_feature = parse_page(page), weights.per_feature
+    log_odds = (math.sumprod(per_feature, features) for features in block_features(parsed))
+    gains = [round(_UNITS_PER_WEIGHT * odds) for odds in log_odds]
     is_content = source_side(gains, _ties(parsed.blocks, weights))
     return " ".join(block.text for block in compress(parsed.blocks, is_content))
 
 
-def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
+def block_features(page: Page) -> Iterator[tuple[float, ...]]:
+    """What the classifier sees of each block, in the order of the fields of ``Weights``."""
     boilerplate, content = _named_parts(page.elements, page.blocks)
     open_blocks = [block for block in page.blocks if block.element not in boilerplate]
     densest = _densest_part(page._replace(blocks=open_blocks), content)
@@ -107,15 +114,15 @@ def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
         is_beside = names_content and element not in content and element not in densest
         is_notice = len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
         yield (
-            weights.bias
-            + weights.in_densest_part * (element in densest)
-            + weights.in_named_content * (element in content)
-            + weights.beside_named_content * is_beside
-            + weights.in_named_boilerplate * (element in boilerplate)
-            + weights.length * min(math.log2(1 + (len(text) - link_chars) / 80) - 1, 2)
-            + weights.ends_sentence * text.endswith((".", "!", "?", "。"))
-            + weights.link_share * (link_chars / len(text)) ** 2
-            + weights.sounds_like_notice * is_notice
+            1.0,
+            element in densest,
+            element in content,
+            is_beside,
+            element in boilerplate,
+            min(math.log2(1 + (len(text) - link_chars) / 80) - 1, 2),
+            text.endswith((".", "!", "?", "。")),
+            (link_chars / len(text)) ** 2,
+            is_notice,
         )
 
 
