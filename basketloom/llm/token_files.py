@@ -38,6 +38,8 @@ _MAGIC = b"BLTOKEN1"
 _SHARD_HEADER, _BLOCK_HEADER = "<8sI", "<IQQI"
 _DOCUMENT_FIELDS = ["<i8", "?", "<u4"]
 _MOST_IDS = 1 << 22
+# The columns that order documents; ``tie`` is a hash of their ids.
+_ORDER = ["doc_id", "tie"]
 
 # For each control byte, which of the sixteen bytes of four integers are in the data stream.
 _EXTRA_BYTES = np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3
@@ -54,19 +56,21 @@ def write_token_files(tokenized: DataFrame, path: str, shard_tokens: int = 1 <<
     spark = tokenized.sparkSession
     folder = new_folder(spark, path)
     with temporary_steps(spark):
-        rows = store(tokenized.select(F.col("doc_id").cast("long"), "ids"), compression="zstd")
+        tie = F.xxhash64("ids").alias("tie")
+        rows = store(tokenized.select(F.col("doc_id").cast("long"), tie, "ids"), compression="zstd")
         ids_by_rank, total = _rank_ids(rows)
         ranking = spark.sparkContext.broadcast(ids_by_rank)
+        last_keys = _last_keys(rows, task_count(rows, total, shard_tokens))
         coded = with_computed(
-            rows.withColumn("tie", F.xxhash64("ids")),
-            partial(_encode_documents, ranking),
-            [F.col("ids")],
-            "n_tokens BIGINT, controls BINARY, data BINARY",
+            rows,
+            partial(_place_and_encode, spark.sparkContext.broadcast(last_keys), ranking),
+            [F.col(name) for name in (*_ORDER, "ids")],
+            "shard INT, n_tokens BIGINT, controls BINARY, data BINARY",
             drop=["ids"],
         )
         shards = (
-            coded.repartitionByRange(task_count(rows, total, shard_tokens), "doc_id", "tie")
-            .sortWithinPartitions("doc_id", "tie")
+            coded.repartitionById(len(last_keys) or 1, "shard")
+            .sortWithinPartitions(*_ORDER)
             .mapInArrow(
                 partial(_write_shard, folder.uri, ranking),
                 "file STRING, n_documents BIGINT, n_tokens BIGINT",
@@ -120,6 +124,29 @@ def _count_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
+def _last_keys(rows: DataFrame, shard_count: int) -> np.ndarray:
+    """The last key of each shard, in order.
+
+    Finding ranges takes a pass of its own, so it is done on the keys, without reading any ids.
+    """
+    ranged = rows.select(*_ORDER).repartitionByRange(shard_count, *_ORDER)
+    last = ranged.groupBy(F.spark_partition_id()).agg(F.max(F.struct(*_ORDER)).alias("key"))
+    return np.unique(_sort_keys(*last.select("key.*").toArrow().columns))
+
+
+def _sort_keys(doc_ids: pa.Array, ties: pa.Array) -> np.ndarray:
+    """Records that compare as Spark orders the rows, null ids first."""
+    fields = doc_ids.is_valid(), doc_ids.fill_null(0), ties
+    return np.rec.fromarrays(list(map(np.asarray, fields)), formats="?,i8,i8")
+
+
+def _place_and_encode(
+    last_keys: Broadcast, ranking: Broadcast, doc_ids: pa.Array, ties: pa.Array, ids: pa.Array
+) -> tuple:
+    shards = np.searchsorted(last_keys.value, _sort_keys(doc_ids, ties))
+    return shards, *_encode_documents(ranking, ids)
+
+
 def _encode_documents(ranking: Broadcast, column: pa.Array) -> tuple:
     ids = bytes_of(column, ID_TYPE)
     rank_of = np.zeros(ranking.value.max(initial=0) + 1, ID_TYPE)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketloom.llm.token_files import (
@@ -83,6 +84,15 @@ def test_shards_give_back_all_documents_in_order(spark, tmp_path):
     assert len(list(tmp_path.glob("*/*.tokens"))) > 1
 
 
+def test_rows_of_one_id_are_spread_over_shards_in_one_order(spark, tmp_path):
+    rows = id_rows(spark, [(doc_id, as_bytes([n])) for doc_id in (-1, None) for n in range(200)])
+    write_token_files(rows, str(tmp_path), shard_tokens=50)
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").select("doc_id", "ids")
+    ordered = rows.select("doc_id", "ids").orderBy("doc_id", F.xxhash64("ids"))
+    assert found.collect() == ordered.collect()
+    assert len(list(tmp_path.glob("*.tokens"))) == 8
+
+
 def test_frequent_ids_take_one_byte_and_damage_is_noticed(spark, tmp_path):
     write_token_files(id_rows(spark, [(1, as_bytes([70_000] * 4000 + [2]))]), str(tmp_path))
     (shard,) = tmp_path.glob("*.tokens")
