@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.functions.arrays import tally
+from basketloom.functions.arrays import let, tally
 from basketloom.functions.sides import both_directions, suffixed
 from basketloom.functions.text import digest, smooth_idf, term_counts
 from basketloom.plans.limits import TILE_SIDE
@@ -65,25 +65,21 @@ class Corpus:
         sizes = self.texts.frame.groupBy(*self.scope).agg(F.sum("copies").alias("size"))
         return KeyCounts.of(sizes, self.scope, "size", cells=F.sum(F.col("size") ** 2))
 
-    def weights(self, use_idf: bool = True) -> DataFrame:
+    def weights(self, use_idf: bool = True, with_terms: bool = True) -> DataFrame:
         """One row per text and ``term``, weighted so that each text's squares sum to 1.
 
         Besides ``occurrences``, ``df`` and ``weight`` there are columns for joins: ``term_no``
         identifies the term within its scope, ``holders`` counts the distinct texts that have it,
         ``rest`` is the length of the text's vector without all rarer terms, and ``squares`` is
-        its whole squared length before scaling.
+        its whole squared length before scaling. Without ``with_terms``, ``term`` is left out from
+        the start, and only numbers are stored, counted and joined.
         """
-        raw = F.col("occurrences") * F.col("idf")
         common_first = Window.partitionBy("text_no").orderBy(F.desc("holders"), "term_no")
         from_here = common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole_text = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        counted = F.inline(self.count_terms(F.col("text")))
-        texts = spread_scan(self.texts.frame)
-        counts = store(texts.select("text_no", *self.scope, "copies", counted))
+        terms = ["term", "term_no"] if with_terms else ["term_no"]
         return (
-            self._vocabulary(counts, use_idf)
-            .attach(counts)
-            .withColumns({"term_no": F.xxhash64(*self.scope, "term"), "raw": raw})
+            self._raw_weights(use_idf, with_terms)
             .withColumns(
                 {
                     "squares": F.sum(F.col("raw") * F.col("raw")).over(whole_text),
@@ -91,12 +87,29 @@ class Corpus:
                 }
             )
             .select(
-                *("text_no", "term", "term_no", "occurrences", "df", "holders", "squares"),
+                *("text_no", *terms, "occurrences", "df", "holders", "squares"),
                 (F.col("raw") / F.sqrt("squares")).alias("weight"),
                 F.sqrt(F.col("rest") / F.col("squares")).alias("rest"),
             )
         )
 
+    def vectors(self) -> DataFrame:
+        """One row per text that has any ``terms``: its ``(term_no, weight)``, of length 1.
+
+        This is cheaper than ``weights``, as the terms of all texts aren't sorted by rarity.
+        """
+        entries = F.sort_array(F.collect_list(F.struct("term_no", "raw"))).alias("entries")
+        raw = F.col("entries.raw")
+        length = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda total, value: total + value * value))
+        weights = let(length, lambda whole: F.transform(raw, lambda value: value / whole))
+        terms = F.arrays_zip(F.col("entries.term_no").alias("term_no"), weights.alias("weight"))
+        return (
+            self._raw_weights(use_idf=True, with_terms=False)
+            .groupBy("text_no")
+            .agg(entries)
+            .select("text_no", terms.alias("terms"))
+        )
+
     def per_document(self, per_text: DataFrame, how: str = "inner") -> DataFrame:
         """Hand rows about each ``text_no`` to every document with that text."""
         return self.texts.join(self.documents, per_text, how)
@@ -138,6 +151,16 @@ class Corpus:
             return tiled_join(store(left), right, ["text_no_b"], wanted)
         return left.join(right, "text_no_b").where(wanted)
 
+    def _raw_weights(self, use_idf: bool, with_terms: bool) -> DataFrame:
+        counted = F.inline(self.count_terms(F.col("text")))
+        counts = spread_scan(self.texts.frame).select("text_no", *self.scope, "copies", counted)
+        term_no = F.xxhash64(*self.scope, "term")
+        if not with_terms:
+            counts, term_no = counts.withColumn("term", term_no), F.col("term")
+        counts = store(counts)
+        weighed = self._vocabulary(counts, use_idf).attach(counts)
+        return weighed.withColumns({"term_no": term_no, "raw": F.col("occurrences") * F.col("idf")})
+
     def _vocabulary(self, counts: DataFrame, use_idf: bool) -> KeyCounts:
         keys = [*self.scope, "term"]
         vocabulary = counts.groupBy(*keys).agg(
