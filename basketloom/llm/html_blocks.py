@@ -20,6 +20,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _ADVERT_CLASS = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*|promo)\b", re.IGNORECASE)
 _LONG_NUMBER_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_LONGEST_LINEAGE = 6
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
@@ -86,6 +88,15 @@ def parse_page(page: str) -> Page:
     return Page(tree.elements, tree.blocks, title)
 
 
+def lineage(element: Element | None) -> list[Element]:
+    """The element and its nearest ancestors."""
+    line = []
+    while element and len(line) < _LONGEST_LINEAGE:
+        line.append(element)
+        element = element.parent
+    return line
+
+
 class _Tree:
     """The open elements and the block that is being read."""
 

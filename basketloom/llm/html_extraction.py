@@ -18,43 +18,20 @@ from pyspark.sql import DataFrame
 
 from basketloom.llm.batches import with_computed
 from basketloom.llm.columns import text_of
-from basketloom.llm.html_blocks import Block, Element, Page, parse_page
+from basketloom.llm.html_blocks import HEADINGS, Block, Element, Page, lineage, parse_page
+from basketloom.llm.html_regions import named_parts
 from basketloom.llm.min_cut import source_side
 
-# Tags, and words in a class, id or role, that say what an element is for.
-_BOILERPLATE_TAGS = set("aside dialog footer form header menu nav".split())
-_BOILERPLATE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_TAGS = {"article", "main"}
-_CONTENT_WORDS = set("article content entry main post story".split())
-# A name with one of these words, like "has-sidebar", describes the page and not its element.
-_QUALIFIERS = set("and category has no tag with without".split())
-_HEADER_WORDS = {"header", "masthead"}
 _PROSE_TAGS = set(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(r"©|\b(?:cookies|privacy policy|rights reserved|sign in|subscribe)\b")
 _LONGEST_NOTICE = 300
-# Titles that open a part of the page which is not the article.
-_ASIDE_TITLE = re.compile(
-    r"[\d\s]*(?:advertisement|anzeige|comentarios|commentaires|(?:reader |user )?comments"
-    r"|kommentare|leave a (?:comment|reply)|most (?:popular|read)|related(?: \w+)?|sponsored)"
-    r"[\d\s():]*",
-    re.IGNORECASE,
-)
 # In the search for the densest part, prose counts this many times in named content, and beside a
 # headline with which the page's title begins.
 _NAMED_CONTENT_FACTOR, _HEADLINE_FACTOR = 20, 8
 # A sibling of the densest part joins it with this share of its prose.
 _SIBLING_SHARE = 0.25
-_FARTHEST_TIE = 6
 _UNITS_PER_WEIGHT = 100
 
 
@@ -104,9 +81,10 @@ def main_text(page: str, weights: Weights = Weights()) -> str:
 
 def block_features(page: Page) -> Iterator[tuple[float, ...]]:
     """What the classifier sees of each block, in the order of the fields of ``Weights``."""
-    boilerplate, content = _named_parts(page.elements, page.blocks)
+    boilerplate, content = named_parts(page)
     open_blocks = [block for block in page.blocks if block.element not in boilerplate]
     densest = _densest_part(page._replace(blocks=open_blocks), content)
+    densest |= _headline_above(page, densest)
     if any(element.tag == "article" and element.parent not in densest for element in densest):
         content = densest
     names_content = any(block.element in content for block in open_blocks)
@@ -126,65 +104,10 @@ def block_features(page: Page) -> Iterator[tuple[float, ...]]:
         )
 
 
-def _named_parts(elements: list[Element], blocks: list[Block]) -> tuple[set[Element], set[Element]]:
-    """The elements that markup calls boilerplate, and those that it calls content."""
-    wrappers, asides = _page_wrappers(elements, blocks), _titled_asides(blocks)
-    boilerplate, content, article_headers = set(), set(), set()
-    for element in elements[1:]:
-        parent, words = element.parent, _name_words(element)
-        marks = words & _BOILERPLATE_WORDS | {element.tag} & _BOILERPLATE_TAGS
-        if element in asides and element.tag not in _CONTENT_TAGS:
-            marks.add("aside")
-        if parent in content or element.tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
-            content.add(element)
-        opens_header = marks and parent in content and parent not in boilerplate
-        if marks <= _HEADER_WORDS and (opens_header or parent in article_headers):
-            article_headers.add(element)
-        is_headline = element.tag == "h1" and element in article_headers
-        if (parent in boilerplate or marks and element not in wrappers) and not is_headline:
-            boilerplate.add(element)
-    return boilerplate, content
-
-
-def _name_words(element: Element) -> set[str]:
-    words = set()
-    for attribute in element.attributes.keys() & {"class", "id", "itemprop", "role"}:
-        for name in element.attributes[attribute].split():
-            parts = set(map(str.lower, _NAME_WORD.findall(name)))
-            words |= set() if parts & _QUALIFIERS else parts
-    return words
-
-
-def _titled_asides(blocks: list[Block]) -> set[Element]:
-    """Elements whose first block is a title such as "Comments"."""
-    return {
-        block.element.parent
-        for before, block in pairwise(blocks)
-        if _ASIDE_TITLE.fullmatch(block.text)
-        and block.element.parent not in _lineage(before.element)
-    }
-
-
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements around the headline and most of the text, such as a form that holds the page."""
-    chars, landmarks = Counter(), set()
-    for text, link_chars, element in blocks:
-        chars[element] += 0 if element.tag == "h1" else len(text) - link_chars
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        if element.tag in ("h1", "main") or element in landmarks:
-            landmarks.add(element.parent)
-    return {element for element in elements if element.tag in ("html", "body", "main")} | {
-        element
-        for element in landmarks
-        if element.tag in ("article", "div", "form") and 2 * chars[element] > chars[elements[0]]
-    }
-
-
 def _densest_part(page: Page, content: set[Element]) -> set[Element]:
     """The subtree with the most prose close below its root, its article, and siblings like it."""
     holders = [
-        [holder for holder in _lineage(block.element) if holder.tag not in _PROSE_TAGS][:3]
+        [holder for holder in lineage(block.element) if holder.tag not in _PROSE_TAGS][:3]
         for block in page.blocks
     ]
     headed = {
@@ -201,7 +124,7 @@ def _densest_part(page: Page, content: set[Element]) -> set[Element]:
     if not any(prose.values()):
         return set()
     best = max(prose, key=prose.get)
-    part = {next((holder for holder in _lineage(best) if holder.tag == "article"), best)}
+    part = {next((holder for holder in lineage(best) if holder.tag == "article"), best)}
     siblings = (holder for holder in prose if _kind(holder) == _kind(best))
     part.update(holder for holder in siblings if prose[holder] > _SIBLING_SHARE * prose[best])
     for element in page.elements:
@@ -210,17 +133,21 @@ def _densest_part(page: Page, content: set[Element]) -> set[Element]:
     return part
 
 
-def _kind(element: Element) -> tuple:
-    return element.parent, element.tag, element.attributes.get("class")
+def _headline_above(page: Page, part: set[Element]) -> set[Element]:
+    """The headline that stands directly before a part which doesn't begin with a heading."""
+    first = next((place for place, block in enumerate(page.blocks) if block.element in part), 0)
+    if not first or page.blocks[first].element.tag in HEADINGS:
+        return set()
+    text, link_chars, element = page.blocks[first - 1]
+    if element.tag != "h1" or link_chars:
+        return set()
+    holder = element.parent
+    is_close = holder.tag not in ("", "body") and holder in lineage(page.blocks[first].element)
+    return {element} if (page.title.startswith(text) if page.title else is_close) else set()
 
 
-def _lineage(element: Element | None) -> list[Element]:
-    """The element and its nearest ancestors."""
-    line = []
-    while element and len(line) < _FARTHEST_TIE:
-        line.append(element)
-        element = element.parent
-    return line
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
 
 
 def _ties(blocks: Sequence[Block], weights: Weights) -> Iterator[tuple[int, int, int]]:
@@ -239,8 +166,8 @@ def _ties(blocks: Sequence[Block], weights: Weights) -> Iterator[tuple[int, int,
 
 def _closeness(first: Element, second: Element) -> float:
     """1 for siblings, halved for each further step on the way between them."""
-    above_second = _lineage(second)
-    meeting = next((holder for holder in _lineage(first) if holder in above_second), None)
+    above_second = lineage(second)
+    meeting = next((holder for holder in lineage(first) if holder in above_second), None)
     if meeting is None:
         return 0.0
     return 0.5 ** max(first.depth + second.depth - 2 * meeting.depth - 2, 0)

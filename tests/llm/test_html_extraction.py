@@ -42,6 +42,30 @@ LAYOUTS = {
     "unseen": '<title>Title</title><style>p{{}}</style><script>x="</p><p>no"</script><article>'
     '{story}<!-- <p>no</p> --><p hidden>no<p style="display: none">no</p>'
     "<svg><text>no</text></svg>",
+    "state in a name": '<nav>{links}</nav><article class="post comments-open">{story}</article>',
+    "frame of columns": '<div class="content-sidebar-wrap"><div class="content">{story}</div>'
+    '<div class="sidebar">{blurb}</div></div>',
+    "content in a sidebar": '<article>{story}</article><div class="sidebar"><div class="content">'
+    "{chatter}</div></div>",
+    "glued names": '<div id="mainnav">{chatter}</div><div>{story}<div class="sharebuttons">{blurb}'
+    '</div><div class="cookienotice">{blurb}</div></div><div id="pagefooter">{chatter}</div>',
+    "comments as siblings": "<div>{story}<h3>Comments</h3>{chatter}<h4>Ann</h4>{chatter}</div>",
+    "stray lines": '{first}<p>Advertisement{rest}<p>Read more: <a href="/">Another long story</a>'
+    "<p>© 2020 Example. All rights reserved.",
+}
+HEADED_LAYOUTS = {
+    "lesser heading": '<article><header class="entry-header"><h2>Binary search</h2>{blurb}</header>'
+    "{story}</article>",
+    "named heading": '<article><h2 class="section-header">Binary search</h2>{story}</article>',
+    "anchor": '<main><section id="binary-search"><h2>Binary search</h2>{story}</section>'
+    '<section id="cookie-notice"><h2>Cookie notice</h2>{blurb}</section></main>',
+    "above the body": '<div>{links}</div><div><h1>Binary search</h1><div class="entry">{story}',
+    "above the body, titled": "<title>Binary search - Site</title><div>{links}</div>"
+    "<h1>Binary search</h1><div>{story}</div>",
+    "under the site's name": "<title>Binary search - Site</title><div><h1>Site</h1>"
+    "<article><h2>Binary search</h2>{story}</article></div>",
+    "nested articles": "<article><h1>Binary search</h1>{story}<section><article>{chatter}</article>"
+    "<article>{chatter}</article></section></article>",
 }
 
 
@@ -64,6 +88,27 @@ def test_only_the_story_is_kept(layout):
     assert main_text(page) == " ".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_story_keeps_its_heading(layout):
+    page = HEADED_LAYOUTS[layout].format(**PARTS)
+    assert main_text(page) == " ".join(["Binary search", *PARAGRAPHS])
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(
+        st.sampled_from(
+            "<article>|</article>|<section id='a-menu'>|<div class='sidebar'>|</div>|<header>|<h1>"
+            "|</h1>|<h3>|</h3>|<p>|</p>|<a href>|</a>| Comments | A menu | Words. ".split("|")
+        ),
+        max_size=20,
+    )
+)
+def test_any_jumble_of_tags_gives_words_of_the_page_in_order(pieces):
+    shown = iter(" ".join(piece for piece in pieces if "<" not in piece).split())
+    assert all(word in shown for word in main_text("".join(pieces)).split())
+
+
 def test_the_title_points_to_a_story_that_is_shorter_than_the_prose_around_it():
     page = "<title>Big news - Site</title><div>{links}</div><div><h1>Big news</h1>{first}</div>"
     page += "<div><div>{links}</div><div>" + "{blurb}" * 12
