@@ -124,6 +124,22 @@ PHONE = Recognizer(
     0.7,
     "call|cell|fax|mobile|phone|tel|telefon|telephone|teléfono|téléphone",
 )
+# CARD and PHONE take in a neighbouring number, such as an expiry date, and then reject the whole.
+_CARD_NUMBER = r"[3-6](?:[0-9]{12,18}+|[0-9]{3}(?:[ -][0-9]{4}){3})"
+CARD_IN_RUN = Recognizer(
+    "card_in_run",
+    rf"(?=[3-6])(?:(?<=[0-9][ -]){_CARD_NUMBER}(?![0-9])|(?<![0-9]){_CARD_NUMBER}(?=[ -][0-9]))",
+    _is_card,
+    0.6,
+    CARD.context,
+)
+PHONE_IN_RUN = Recognizer(
+    "phone_in_run",
+    r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?= )",
+    _is_phone,
+    0.6,
+    PHONE.context,
+)
 IBAN = Recognizer(
     "iban",
     r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z]{0,2}[0-9][A-Z0-9]{0,2})?\b",
@@ -155,7 +171,7 @@ LOCAL_PHONE = Recognizer(
 
 # These pass the default score in any context, whereas SSN and LOCAL_PHONE need a context word.
 BASE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*BASE_RECOGNIZERS, IBAN, IPV6, SSN, LOCAL_PHONE)
+RECOGNIZERS = (*BASE_RECOGNIZERS, CARD_IN_RUN, PHONE_IN_RUN, IBAN, IPV6, SSN, LOCAL_PHONE)
 
 
 def find_personal_data(

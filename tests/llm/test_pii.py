@@ -35,6 +35,19 @@ def plain_spans(text):
     ]
 
 
+def spans_in_runs(text):
+    """The cards and phones that stand in a longer run of numbers, found by cutting it at spaces."""
+    (card, is_card), (phone, is_phone) = PLAIN_RULES["card"], PLAIN_RULES["phone"]
+    for run in re.finditer(card, text or ""):
+        for part in re.finditer("[0-9]+", run[0]):
+            if part[0] != run[0] and part[0][0] in "3456" and is_card(part[0]):
+                yield "card_in_run", run.start() + part.start(), run.start() + part.end()
+    for run in re.finditer(phone, text or ""):
+        ends = [gap.start() for gap in re.finditer(" ", run[0]) if is_phone(run[0][: gap.start()])]
+        if ends and not is_phone(run[0]):
+            yield "phone_in_run", run.start(), run.start() + ends[-1]
+
+
 def spans_of(spark, texts, **settings):
     rows = find_personal_data(documents(spark, enumerate(texts)), **settings).orderBy("doc_id")
     return [row.spans for row in rows.collect()]
@@ -70,6 +83,19 @@ def test_checksums_confirm_and_context_words_decide_the_doubtful(spark):
     assert [[span.kind for span in spans] for spans in spans_of(spark, cases)] == [*cases.values()]
 
 
+def test_a_neighbouring_number_hides_no_card_or_phone(spark):
+    masked = {
+        "4111 1111 1111 1111 12/27": "[CARD_IN_RUN] 12/27",
+        "4111111111111111 5555555555554444": "[CARD_IN_RUN] [CARD_IN_RUN]",
+        "+1 (212) 555-0147 10.20.30.40": "[PHONE_IN_RUN] [IP]",
+        "4111 1111 1111 1111 or +49 30 1234 5678 90 now": "[CARD] or [PHONE] now",
+        "4111 1111 1111 1113 12/27": "4111 1111 1111 1113 12/27",
+        "order 4111111111111111 2027": "order 4111111111111111 2027",
+    }
+    result = mask_personal_data(documents(spark, enumerate(masked))).orderBy("doc_id")
+    assert [row.text for row in result.collect()] == [*masked.values()]
+
+
 def test_context_moves_the_score(spark):
     texts = ["server 10.0.0.1", "10.0.0.1", "version 10.0.0.1", "server" + " " * 50 + "10.0.0.1"]
     assert [spans[0].score for spans in spans_of(spark, texts)] == [1.0, 0.7, 0.5, 0.7]

@@ -16,7 +16,7 @@ from basketloom.llm.tokens import default_tokenizer
 from tests.brute_force import keyed, tuples
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.samples import table_rows
-from tests.llm.test_pii import PLAIN_RULES, plain_spans
+from tests.llm.test_pii import PLAIN_RULES, plain_spans, spans_in_runs
 
 
 @pytest.fixture(scope="module")
@@ -89,11 +89,14 @@ def test_document_licenses(spark, data_dir, texts):
 
 
 def test_personal_data(spark, data_dir, texts):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     expected = []
     for doc_id, spans in zip(texts, map(plain_spans, texts.values())):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed([*spans, *spans_in_runs(texts[doc_id])])))
     assert tuples(queries.personal_data(spark, data_dir)) == expected
 
 
