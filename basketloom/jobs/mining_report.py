@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets, more_items_than, more_rows_than
-from basketloom.operators.son import DEFAULT_CHUNKS, verified_candidates
+from basketloom.operators.son import DEFAULT_CHUNKS, sparing_chunk_id, verified_candidates
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.scratch import store, store_result
 from basketloom.sources import retail
@@ -67,8 +67,12 @@ class RetailJob:
 
     def mine_extract(self, rows: DataFrame) -> DataFrame:
         """Run on the ``(basket_key, item)`` rows of an extract, which are clean already."""
-        keep, even_split = self.rule.larger_than(self.size_filter), self.rule.even_split
-        return _report(rows, self.min_support, self.chunks, self.output_path, keep, even_split)
+
+        def mine() -> DataFrame:
+            baskets = Baskets.from_rows(rows, self.rule.larger_than(self.size_filter))
+            return verified_candidates(baskets, self.min_support, self.chunks, self.rule.even_split)
+
+        return _report(rows.sparkSession, mine, self.output_path)
 
     def _run(self, till: DataFrame, left_out: DataFrame) -> DataFrame:
         rows = store(self.rule.items(till))
@@ -100,9 +104,15 @@ def mine_review_lines(
     """``mine_review_files`` for files that are already a table of numbered lines."""
     parsed = store(parse_review_lines(lines))
     rows = review_items(parsed, case)
+
+    def mine() -> DataFrame:
+        baskets = Baskets.from_rows(rows)
+        chunk_id = sparing_chunk_id(baskets, min_support)
+        return verified_candidates(baskets, min_support, chunks, chunk_id=chunk_id)
+
     itemsets, _ = side_by_side(
         lines.sparkSession,
-        lambda: _report(rows, min_support, chunks, output_path),
+        lambda: _report(lines.sparkSession, mine, output_path),
         lambda: set_aside(rejected(parsed), output_path),
     )
     return itemsets
@@ -148,17 +158,7 @@ def set_aside(rows: DataFrame, output_path: str) -> str:
     return Folder(rows.sparkSession, output_path).publish("rejected", rows.write.parquet)
 
 
-def _report(
-    rows: DataFrame,
-    min_support: int,
-    chunks: int,
-    output_path: str,
-    keep: Column | None = None,
-    even_split: bool = False,
-) -> DataFrame:
-    def mine() -> DataFrame:
-        return verified_candidates(Baskets.from_rows(rows, keep), min_support, chunks, even_split)
-
-    candidates = store_result(rows.sparkSession, mine)
+def _report(spark: SparkSession, mine: Callable[[], DataFrame], output_path: str) -> DataFrame:
+    candidates = store_result(spark, mine)
     write_report(candidates, output_path)
     return candidates.where(F.col("frequent")).select("itemset", "support")

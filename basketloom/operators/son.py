@@ -7,8 +7,9 @@ depend on the cluster, and each chunk is itself mined by many tasks.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.exact import quotient, share_of
@@ -24,18 +25,52 @@ from basketloom.plans.skew import count_keys
 DEFAULT_CHUNKS = 2
 
 _CHUNK = ["chunk_count", "chunk_id"]
+# Baskets with no more subsets than this in all can be chunked in any way.
+_FEW_SUBSETS = 1 << 20
+# A basket of up to this many items has hardly more subsets than items.
+_SMALL_BASKET = 3
+_LOTS = 1024
 
 
-def in_chunks(baskets: Baskets, chunk_counts: Sequence[int]) -> Baskets:
-    """The baskets once for each ``chunk_count``, labelled with their ``chunk_id``."""
+def in_chunks(
+    baskets: Baskets, chunk_counts: Sequence[int], chunk_id: Column | None = None
+) -> Baskets:
+    """The baskets once for each ``chunk_count``, labelled with their ``chunk_id``.
+
+    By default that is a hash of the key, which makes the chunks about equally large.
+    """
     if min(chunk_counts, default=0) < 1 or len(set(chunk_counts)) < len(chunk_counts):
         raise ValueError(f"chunk counts must be positive and differ, not {chunk_counts}")
     copies = baskets.with_column("chunk_count", F.explode(F.lit(list(chunk_counts))))
-    return copies.with_column("chunk_id", md5_bucket("basket_key", F.col("chunk_count")))
+    return copies.with_column("chunk_id", _hashed_chunk_id() if chunk_id is None else chunk_id)
+
+
+def sparing_chunk_id(baskets: Baskets, min_support: int) -> Column:
+    """A ``chunk_id`` under which proportional shares nominate only a few false sets per basket.
+
+    Equal chunks cut a low support to one or two baskets, and two baskets with n items in common
+    then nominate 2**n sets. So the first chunk gets all but small baskets, and so many that its
+    share still rounds up to the whole support. The other chunks divide the remaining small ones.
+    """
+    size, others = F.col("item_count"), F.col("chunk_count") - 1
+    lot = F.when(size <= _SMALL_BASKET, md5_bucket("basket_key", F.lit(_LOTS))).otherwise(_LOTS)
+    subsets = F.sum(F.pow(F.lit(2), size)).alias("subsets")
+    per_lot = baskets.sizes().groupBy(lot.alias("lot")).agg(F.count("*").alias("baskets"), subsets)
+    lots = sorted(per_lot.collect())
+    if sum(row.subsets for row in lots) <= _FEW_SUBSETS:
+        return _hashed_chunk_id()
+    totals = list(accumulate(row.baskets for row in lots))
+    needed = (row.lot for row, total in zip(lots, totals) if total * min_support >= totals[-1])
+    is_spare = (lot < next(needed, _LOTS)) & (others > 0)
+    return F.when(is_spare, 1 + F.pmod(F.hash("basket_key"), others)).otherwise(0)
 
 
 def nominate(
-    baskets: Baskets, min_support: int, chunk_counts: Sequence[int], even_split: bool = False
+    baskets: Baskets,
+    min_support: int,
+    chunk_counts: Sequence[int],
+    even_split: bool = False,
+    chunk_id: Column | None = None,
 ) -> DataFrame:
     """First phase: the itemsets that reach their chunk's share of the support.
 
@@ -45,7 +80,7 @@ def nominate(
     """
     if min_support < 1:
         raise ValueError(f"the least support must be at least 1, not {min_support}")
-    chunked = in_chunks(baskets, chunk_counts)
+    chunked = in_chunks(baskets, chunk_counts, chunk_id)
     sizes = count_keys(chunked.sizes(), _CHUNK, "chunk_baskets")
     basket_count = max(1, sizes.row_count // len(chunk_counts))
     if even_split:
@@ -80,7 +115,16 @@ def verify(nominations: DataFrame, baskets: Baskets, min_support: int) -> DataFr
 
 
 def verified_candidates(
-    baskets: Baskets, min_support: int, chunk_count: int = DEFAULT_CHUNKS, even_split: bool = False
+    baskets: Baskets,
+    min_support: int,
+    chunk_count: int = DEFAULT_CHUNKS,
+    even_split: bool = False,
+    chunk_id: Column | None = None,
 ) -> DataFrame:
     """Both phases in one call."""
-    return verify(nominate(baskets, min_support, [chunk_count], even_split), baskets, min_support)
+    nominations = nominate(baskets, min_support, [chunk_count], even_split, chunk_id)
+    return verify(nominations, baskets, min_support)
+
+
+def _hashed_chunk_id() -> Column:
+    return md5_bucket("basket_key", F.col("chunk_count"))
