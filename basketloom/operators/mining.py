@@ -16,7 +16,7 @@ from basketloom.operators.baskets import Baskets
 from basketloom.operators.closed_growth import grow_closed
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.operators.pairs import coded_pairs
-from basketloom.operators.tail_growth import GROWN_SCHEMA, grow_tails
+from basketloom.operators.tail_growth import GROWN_SCHEMA, grow_tails, root_by_root
 from basketloom.plans.limits import TASK_CELLS
 from basketloom.plans.parallel import spread
 from basketloom.plans.scratch import store
@@ -113,6 +113,12 @@ def split_by_width(tails: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return spread(tails.where(~is_wide), cells, task_cells, "root"), tails.where(is_wide)
 
 
+def grow_in_tasks(tails: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    """Run a kernel on tails that are partitioned by root, without holding a partition whole."""
+    by_root = tails.sortWithinPartitions("root")
+    return by_root.mapInArrow(partial(root_by_root, kernel=kernel), schema)
+
+
 def _coded_singles(codes: ItemCodes) -> DataFrame:
     return codes.counts.frame.select(F.array("code").alias("codes"), "support")
 
@@ -138,7 +144,7 @@ def _grow(
         narrow, wide = spread(_tails(coded), codes.total_reach, task_cells, "root"), None
     else:
         narrow, wide = split_by_width(_tails(coded.transform(store)))
-    grown = narrow.groupBy(*narrow.columns).count().mapInArrow(kernel, GROWN_SCHEMA)
+    grown = grow_in_tasks(narrow.groupBy(*narrow.columns).count(), kernel, GROWN_SCHEMA)
     return grown if wide is None else grown.unionByName(_grow_wide_roots(wide, mine_again))
 
 

@@ -1,7 +1,7 @@
 """The last step of mining: growing itemsets from the basket tails that Spark brought to a task."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,27 @@ class _Cells(NamedTuple):
     item: np.ndarray
 
 
+def root_by_root(
+    batches: Iterable[pa.RecordBatch], kernel: Callable, wave_cells: int = WAVE_CELLS
+) -> Iterator[pa.RecordBatch]:
+    """Give rows that are sorted by ``root`` to a kernel, a few whole roots at a time.
+
+    Only about ``wave_cells`` of tails and one root are held at once, however many the task gets.
+    """
+    held, cells, last_root = [], 0, None
+    for batch in filter(len, batches):
+        roots, offsets = batch["root"].to_numpy(), batch["tail"].offsets.to_numpy()
+        firsts = np.flatnonzero(np.append(roots[0] != last_root, roots[1:] != roots[:-1]))
+        start = 0
+        for first in firsts.tolist():
+            if cells + int(offsets[first] - offsets[start]) >= wave_cells:
+                yield from kernel([*held, batch[start:first]])
+                held, cells, start = [], 0, first
+        held.append(batch[start:])
+        cells, last_root = cells + int(offsets[-1] - offsets[start]), roots[-1]
+    yield from kernel(held)
+
+
 def grow_tails(
     batches: Iterable[pa.RecordBatch], max_size: int | None, wave_cells: int = WAVE_CELLS
 ) -> Iterator[pa.RecordBatch]:

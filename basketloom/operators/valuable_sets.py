@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
-from basketloom.operators.mining import partner_rows, split_by_width
+from basketloom.operators.mining import grow_in_tasks, partner_rows, split_by_width
 from basketloom.operators.tail_growth import VALUED_SCHEMA, grow_valued_tails
 from basketloom.plans.limits import BASKET_ROWS
 from basketloom.plans.scratch import store
@@ -57,7 +57,7 @@ def _mine(rows: DataFrame, min_value: int, min_support: int) -> DataFrame:
     tails = _tails(codes.encode_rows(sized), codes, sizes.largest > limit, min_support)
     narrow, wide = split_by_width(tails)
     kernel = partial(grow_valued_tails, min_value=min_value, min_support=min_support)
-    grown = narrow.mapInArrow(kernel, VALUED_SCHEMA)
+    grown = grow_in_tasks(narrow, kernel, VALUED_SCHEMA)
     if wide is not None:
         numbered = wide.withColumn("basket_key", F.monotonically_increasing_id())
         conditional = numbered.withColumnRenamed("root", "given").select("*", F.inline("tail"))
