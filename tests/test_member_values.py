@@ -34,3 +34,14 @@ def test_carried_values_do_not_grow_with_the_square_of_the_basket(spark, carried
     expected = [(tuple(pair), int(item)) for pair in PAIRS for item in pair]
     assert tuples(join.member_values(values), "itemset", "price") == expected
     assert len(ITEMS) <= sum(carried) <= 2 * len(ITEMS)
+
+
+def test_a_watchlist_batch_carries_only_the_watched_arrivals(spark, tmp_path, carried):
+    watchlist = frame(spark, enumerate(PAIRS), "watch_id BIGINT, product_ids ARRAY<STRING>")
+    schema = "transaction_dt STRING, customer_id STRING, product_id STRING, loaded_at TIMESTAMP_NTZ"
+    till = frame(spark, [("1/2/2024", "7", item, int(item)) for item in ITEMS], schema)
+    job = WatchlistStream(spark, str(tmp_path), watchlist, 1)
+    replay(job, till, by_time("loaded_at"), 1)
+    alerts = [(watch, support, at.microsecond) for watch, support, at in tuples(job.result())]
+    assert alerts == [(watch, 1, int(pair[1])) for watch, pair in enumerate(PAIRS)]
+    assert len(ITEMS) <= sum(carried) <= 2 * len(ITEMS)
