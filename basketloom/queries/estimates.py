@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from basketloom.functions.itemsets import itemset_table
 from basketloom.operators.pairs import heavy_pairs
 from basketloom.operators.previews import estimate_itemsets
+from basketloom.plans.limits import TASK_CELLS
+from basketloom.plans.skew import aggregate_in_parts
 from basketloom.queries.inputs import RETAIL_SUPPORT, retail_baskets, till_lines
 from basketloom.sources.retail import till_items
 
@@ -48,14 +50,16 @@ def approx_item_reach(
     spark: SparkSession, data_dir: str, standard_error: float = 0.02
 ) -> DataFrame:
     """HyperLogLog estimates of the baskets and the customers that each product reaches."""
-    return (
-        till_items(till_lines(spark, data_dir), "customer_id")
-        .groupBy("item")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.approx_count_distinct("basket_key", standard_error).alias("baskets"),
-            F.approx_count_distinct("customer_id", standard_error).alias("customers"),
-        )
+    rows = till_items(till_lines(spark, data_dir), "customer_id")
+    # A product's two sketches take about 1 / (3 * standard_error**2) words, however rare it is.
+    items_per_task = max(1, int(TASK_CELLS.of(rows) * 3 * standard_error**2))
+    return aggregate_in_parts(
+        rows,
+        ["item"],
+        items_per_task,
+        F.count("*").alias("row_count"),
+        F.approx_count_distinct("basket_key", standard_error).alias("baskets"),
+        F.approx_count_distinct("customer_id", standard_error).alias("customers"),
     )
 
 
