@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from basketloom.functions.ids import number_text
 from basketloom.jobs.ingest import CsvLoader
 from basketloom.jobs.mining_report import export_customer_products
+from basketloom.plans.limits import TASK_CELLS
 from basketloom.plans.scratch import scratch_path
+from basketloom.plans.skew import aggregate_in_parts
 from basketloom.queries.inputs import till_lines
 from basketloom.sources.retail import TILL_COLUMNS, read_extract, sale_date, skip_reason
 from basketloom.sources.tables import read_table
@@ -39,9 +41,9 @@ def retail_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     till = till_lines(spark, data_dir)
     rows = F.col("count")
+    lines_per_task = max(1, TASK_CELLS.of(till) // len(TILL_COLUMNS))
     by_content = (
-        till.groupBy(*TILL_COLUMNS)
-        .count()
+        aggregate_in_parts(till, TILL_COLUMNS, lines_per_task, F.count("*").alias("count"))
         .groupBy("transaction_dt")
         .agg(
             F.sum(rows).alias("row_count"),

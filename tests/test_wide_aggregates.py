@@ -38,3 +38,18 @@ def test_a_task_holds_the_sketches_of_few_products(spark, tmp_path, tiny_limits)
     reach = approx_item_reach(spark, folder, standard_error=0.15)
     assert tuples(reach) == sorted((str(product), 1, 1, 1) for product in range(200))
     assert most_rows_in_a_task(reach) <= 20
+
+
+def test_a_task_of_the_audit_holds_few_distinct_lines(spark, tmp_path, tiny_limits, monkeypatch):
+    largest = []
+
+    def measured(*arguments):
+        groups = aggregate_in_parts(*arguments)
+        largest.append(most_rows_in_a_task(groups))
+        return groups
+
+    monkeypatch.setattr(loading, "aggregate_in_parts", measured)
+    folder = write_till(tmp_path, [*map(str, range(300)), "5", *[None] * 100])
+    audit = loading.retail_load_audit(spark, folder)
+    assert tuples(audit, "row_count", "unusable_rows", "repeated_rows") == [(401, 100, 100)]
+    assert max(largest) <= 30
