@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import Baskets
 from basketloom.operators.item_codes import ItemCodes, split_tails
-from basketloom.plans.scratch import store
+from basketloom.operators.mining import grow_in_tasks
+from basketloom.operators.tail_growth import GROWN_SCHEMA, count_in_tails
+from basketloom.plans.limits import BROADCAST_ROWS, TASK_CELLS
+from basketloom.plans.parallel import spread
+from basketloom.plans.scratch import store, store_measured
 from basketloom.plans.skew import count_keys, many_to_many
 
 # This many members are tested one by one, which is cheaper than a set difference per basket.
@@ -120,6 +124,35 @@ def coded_matches(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataFram
     return matches.unionByName(_long_matches(sets, coded.long, codes))
 
 
+def partial_supports(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataFrame:
+    """``(codes, support)`` rows that add up to the support of stored sets of two or more codes.
+
+    No set is tested against every basket of its root: a task counts all sets of a root in one pass
+    over its tails. The tails of a root that is too wide for one task are dealt out over several.
+    """
+    task_cells, size = TASK_CELLS.of(sets), F.array_size("codes")
+    asked = sets.select(F.get("codes", 0).alias("root"), F.slice("codes", 2, size).alias("tail"))
+    per_root = asked.groupBy("root").agg(F.min(F.array_size("tail")).alias("shortest"))
+    roots, found = store_measured(per_root, count=F.count("*"), shortest=F.min("shortest"))
+    tails = split_tails(coded.short).where(F.array_size("tail") >= F.lit(found["shortest"]))
+    if found["count"] <= BROADCAST_ROWS.of(sets):
+        tails = tails.join(F.broadcast(roots), "root", "left_semi")
+
+    wide = codes.counts.frame.where(F.col("reach") > task_cells).select(
+        F.col("code").alias("root"), F.ceil(F.col("reach") / task_cells).alias("_parts")
+    )
+    tails, asked = (rows.join(F.broadcast(wide), "root", "left") for rows in (tails, asked))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = tails.select("root", "tail", F.lit(False), F.pmod(F.xxhash64(*coded.keys), parts))
+    copied = asked.select("root", "tail", F.lit(True), F.explode(F.sequence(F.lit(0), parts - 1)))
+    rows = dealt.union(copied).toDF("root", "tail", "is_set", "part")
+    by_part = spread(rows, codes.total_reach, task_cells, "root", "part")
+    counts = grow_in_tasks(by_part, count_in_tails, GROWN_SCHEMA)
+    if coded.long is None:
+        return counts
+    return counts.union(_long_matches(sets, coded.long, codes).select("codes", F.lit(1)))
+
+
 def _short_matches(sets: DataFrame, arrays: DataFrame, codes: ItemCodes) -> DataFrame:
     met = _join_on_root(sets, split_tails(arrays), codes)
     return met.where(_tail_holds_the_rest()).drop("tail")

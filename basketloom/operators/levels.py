@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.sides import suffixed
 from basketloom.operators.baskets import Baskets
-from basketloom.operators.containment import coded_matches
+from basketloom.operators.containment import partial_supports
 from basketloom.operators.item_codes import ItemCodes
 from basketloom.operators.lattice import smaller_sets
 from basketloom.operators.pairs import coded_pairs
@@ -41,9 +41,8 @@ class LevelCounter:
     def count_candidates(self, frequent: DataFrame) -> DataFrame:
         """The candidates that stored frequent sets of two or more give, with their support."""
         candidates = store(pruned_candidates(frequent))
-        held = coded_matches(candidates, self.baskets, self.codes)
         return (
-            held.select("codes", F.lit(1).alias("support"))
+            partial_supports(candidates, self.baskets, self.codes)
             .unionByName(candidates.withColumn("support", F.lit(0)))
             .groupBy("codes")
             .agg(F.sum("support").alias("support"))

@@ -137,6 +137,54 @@ def grow_valued_tails(
     yield from filter(len, grow(roots[:, None], cells, tail_values, table["carried"].to_numpy()))
 
 
+def count_in_tails(
+    batches: Iterable[pa.RecordBatch], wave_cells: int = WAVE_CELLS
+) -> Iterator[pa.RecordBatch]:
+    """How many basket tails hold each given set, if any do.
+
+    Rows have a ``root`` and a non-empty ``tail``; ``is_set`` tells the sets from the baskets. The
+    sets form a prefix tree, and a basket follows only the branches that it holds.
+    """
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    tails, is_set = table["tail"].combine_chunks(), table["is_set"].to_numpy()
+    items, codes = pd.factorize(tails.flatten().to_numpy())
+    root_of_row, roots = pd.factorize(table["root"].to_numpy())
+    rows, sizes = tails.value_parent_indices().to_numpy(), tails.value_lengths().to_numpy()
+
+    starts, node, levels = np.cumsum(sizes) - sizes, root_of_row.copy(), []
+    for depth in range(sizes[is_set].max(initial=0)):
+        longer = np.flatnonzero(is_set & (sizes > depth))
+        node[longer], keys = pd.factorize(node[longer] * len(codes) + items[starts[longer] + depth])
+        levels.append(pd.Index(keys))
+    supports = [np.zeros(len(level), np.int64) for level in levels]
+
+    pairs = pd.Index(root_of_row[rows] * len(codes) + items)
+    used = ~is_set[rows] & pairs.isin(pairs[is_set[rows]])
+    pending = [iter([(_Cells(root_of_row[rows[used]], rows[used], items[used]),)])]
+    while pending and levels:
+        wave = next(pending[-1], None)
+        if wave is None:
+            pending.pop()
+            continue
+        cells, depth = wave[0], len(pending) - 1
+        child = levels[depth].get_indexer(cells.prefix * len(codes) + cells.item)
+        held = np.flatnonzero(child >= 0)
+        supports[depth] += np.bincount(child[held], minlength=len(levels[depth]))
+        if depth + 1 < len(levels):
+            pending.append(_following_cells(cells._replace(prefix=child), wave_cells, held))
+
+    for size, counts in enumerate(supports, 1):
+        sets = np.flatnonzero(is_set & (sizes == size))
+        sets = sets[np.unique(node[sets], return_index=True)[1]]
+        sets = sets[counts[node[sets]] > 0]
+        if len(sets):
+            rest = codes[items[starts[sets, None] + np.arange(size)]]
+            yield _as_batch(np.column_stack([roots[root_of_row[sets]], rest]), counts[node[sets]])
+
+
 def in_waves(owners: np.ndarray, sizes: np.ndarray, wave_cells: int) -> list[np.ndarray]:
     """Positions in groups of about ``wave_cells`` in total size, each owner's in one group.
 
