@@ -2,8 +2,9 @@
 
 The method is iterated random projection (Chen et al., "Fast and Accurate Network Embeddings via
 Very Sparse Random Projection", 2019). Items start as random sign vectors, and each pass replaces
-an item's vector by the weighted sum of its basket mates'. A pass is two aggregations over the
-basket rows: no pair of items is ever formed and no vocabulary is held in one place.
+an item's vector by the weighted sum of its basket mates'. Baskets are packed into blocks once.
+A pass sends each vector to the blocks that hold its item and adds up the sums that come back: no
+pair of items is ever formed, no vector travels per row and no vocabulary is held in one place.
 """
 
 from functools import reduce
@@ -12,11 +13,18 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.basket_blocks import basket_blocks, block_items
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.block_cells import sum_mates
+from basketloom.operators.item_codes import ItemCodes
+from basketloom.plans.limits import BASKET_ROWS, TASK_CELLS
 from basketloom.plans.scratch import store, store_measured
-from basketloom.plans.skew import KeyCounts, count_keys
+from basketloom.plans.skew import count_keys
 
 # An item's own vector keeps this much weight, so that one without basket mates has a direction.
 _OWN_WEIGHT = 1e-3
+# This many numbers of a vector take about the memory of one basket item in a mining task.
+_NUMBERS_PER_CELL = 4
 
 
 def learn_item_vectors(
@@ -24,16 +32,28 @@ def learn_item_vectors(
 ) -> DataFrame:
     """``(item, support, vector)`` for every item of ``(basket_key, item)`` rows; unit length."""
     axes = [f"x{axis}" for axis in range(dimensions)]
-    held = store(rows.select("basket_key", "item").distinct())
-    sizes = count_keys(held, ["basket_key"], "size")
-    supports = count_keys(held, ["item"], "support")
+    baskets = Baskets.from_rows(rows.select("basket_key", "item"), numbered=True)
+    codes = ItemCodes.of(
+        baskets.items()
+        .groupBy("item")
+        .agg(
+            F.count("*").alias("support"),
+            F.sum(F.least("item_count", F.lit(BASKET_ROWS.of(rows)))).alias("reach"),
+            F.try_divide(F.lit(_OWN_WEIGHT), F.count("basket_key")).alias("own_share"),
+        )
+    )
+    baskets = baskets.where(F.col("basket_key").isNotNull())
+    coded = codes.encode_arrays(baskets.short_items(), ["basket_key"], "item").select("items")
+    block_cells = max(1, TASK_CELLS.of(rows) * _NUMBERS_PER_CELL // max(dimensions, 8))
+    blocks = basket_blocks(store(coded, compression="zstd"), codes, block_cells)
+    long = None if baskets.long is None else store(codes.encode_rows(baskets.long))
 
     signs = (F.xxhash64("item", F.lit(seed), F.lit(axis)).bitwiseAND(2) - 1.0 for axis in axes)
-    vectors = _unit(supports.frame.withColumns(dict(zip(axes, signs))), axes)
+    vectors = _unit(codes.counts.frame.withColumns(dict(zip(axes, signs))), axes)
     for _ in range(passes):
         # Taking off the mean removes what all items have in common, such as the carrier bag.
         mixed, mean = store_measured(
-            _unit(_mix(vectors, held, sizes, supports, axes), axes),
+            _unit(_mix(vectors, blocks, long, codes, axes), axes),
             **{axis: F.sum(axis) / (F.count("*") + 1) for axis in axes},
         )
         vectors = _unit(mixed.withColumns({a: F.col(a) - (mean[a] or 0.0) for a in axes}), axes)
@@ -41,27 +61,46 @@ def learn_item_vectors(
 
 
 def _mix(
-    vectors: DataFrame, held: DataFrame, sizes: KeyCounts, supports: KeyCounts, axes: list[str]
+    vectors: DataFrame, blocks: DataFrame, long: DataFrame | None, codes: ItemCodes, axes: list[str]
 ) -> DataFrame:
     """Sum each item's basket mates, with popular mates and large baskets counting for less."""
-    damped = store(vectors.withColumns({axis: F.col(axis) / F.sqrt("support") for axis in axes}))
-    basket_weight = 1 / F.sqrt(F.count("*"))
+    damped = vectors.select(
+        "code", "own_share", *((F.col(axis) / F.sqrt("support")).alias(axis) for axis in axes)
+    )
+    sent = block_items(blocks).join(damped, "code").toDF("code", "block", "own_share", *axes)
+    schema = ", ".join(["code BIGINT", *(f"{axis} DOUBLE" for axis in axes)])
+    cells = blocks.drop("codes").groupBy("block")
+    sums = cells.cogroup(sent.groupBy("block")).applyInArrow(sum_mates, schema)
+    if long is not None:
+        sums = sums.unionByName(_mates_in_oversized(damped, long, codes, axes))
+    totals = sums.repartition("code").groupBy("code").agg(*(F.sum(a).alias(a) for a in axes))
+    return totals.join(codes.counts.frame.hint("merge"), "code")
+
+
+def _mates_in_oversized(
+    damped: DataFrame, long: DataFrame, codes: ItemCodes, axes: list[str]
+) -> DataFrame:
+    """The sums of ``sum_mates`` for the baskets that no task may hold whole."""
+    held = long.select("basket_key", F.col("item").alias("code"))
+    weight = 1 / F.sqrt(F.count("*"))
     baskets = (
-        supports.join(held, damped)
+        codes.by_code.join(held, damped)
         .groupBy("basket_key")
-        .agg(basket_weight.alias("own"), *((F.sum(a) * basket_weight).alias(a) for a in axes))
+        .agg(weight.alias("own"), *((F.sum(axis) * weight).alias(axis) for axis in axes))
     )
+    sums = (F.sum(axis).alias(f"sum_{axis}") for axis in axes)
     totals = (
-        sizes.join(held, baskets.hint("merge"))
-        .groupBy("item")
-        .agg(F.sum("own").alias("own"), *(F.sum(axis).alias(f"sum_{axis}") for axis in axes))
+        count_keys(held, ["basket_key"])
+        .join(held, baskets.hint("merge"))
+        .groupBy("code")
+        .agg(F.count("*").alias("baskets"), F.sum("own").alias("own"), *sums)
     )
-    excess = F.col("own") - _OWN_WEIGHT
+    excess = F.col("own") - F.col("baskets") * F.col("own_share")
     mates = ((F.col(f"sum_{axis}") - excess * F.col(axis)).alias(axis) for axis in axes)
-    return damped.join(totals, "item").select("item", "support", *mates)
+    return damped.join(totals, "code").select("code", *mates)
 
 
 def _unit(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length: Column = F.sqrt(reduce(add, (F.col(axis) * F.col(axis) for axis in axes)))
     scaled = (F.zeroifnull(F.try_divide(axis, "length")).alias(axis) for axis in axes)
-    return vectors.withColumn("length", length).select("item", "support", *scaled)
+    return vectors.withColumn("length", length).select(*vectors.drop(*axes).columns, *scaled)

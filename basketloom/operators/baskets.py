@@ -31,27 +31,34 @@ class Baskets:
     long: DataFrame | None = None
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, keep: Column | None = None) -> Self:
+    def from_rows(cls, rows: DataFrame, keep: Column | None = None, numbered: bool = False) -> Self:
         """Group and store rows whose non-null columns, other than ``item``, identify a basket.
 
         ``keep`` is a condition on a basket's key and size, such as ``more_items_than(20)``.
         A sample tells which baskets are oversized; that only decides the shape they get.
+        ``numbered`` replaces each ``basket_key`` by a number, which is cheaper to shuffle.
         """
         keys = [name for name in rows.columns if name != "item"]
         keep = F.lit(True) if keep is None else keep
-        limit = BASKET_ROWS.of(rows)
-        one_in = max(1, limit // _SAMPLED_ROWS_AT_LIMIT)
-        estimated = rows.sample(1 / one_in, seed=0).groupBy(*keys).agg(
-            (F.count("*") * one_in).alias("rows")
-        )
-        oversized = KeyCounts.of(estimated.where(F.col("rows") > limit), keys, "rows")
-        if not oversized.key_count:
-            return cls(store(_as_arrays(rows, keys).where(keep)))
+
+        def stored(baskets: DataFrame) -> DataFrame:
+            kept = baskets.where(keep)
+            if not numbered:
+                return store(kept.drop("_number"))
+            number = F.when(F.col("basket_key").isNotNull(), F.col("_number"))
+            return store(kept.withColumn("basket_key", number).drop("_number"), compression="zstd")
+
+        def arrays(ordinary: DataFrame) -> DataFrame:
+            return _as_arrays(ordinary, keys).withColumn("_number", F.monotonically_increasing_id())
+
+        ordinary, oversized = split_oversized(rows, keys)
+        if oversized is None:
+            return cls(stored(arrays(ordinary)))
         return cls(
             *side_by_side(
                 rows.sparkSession,
-                lambda: store(_as_arrays(oversized.attach(rows, "left_anti"), keys).where(keep)),
-                lambda: store(_as_item_rows(oversized.attach(rows, "left_semi"), keys).where(keep)),
+                lambda: stored(arrays(ordinary)),
+                lambda: stored(_as_item_rows(oversized, keys)),
             )
         )
 
@@ -106,19 +113,34 @@ def basket_sizes(rows: DataFrame) -> DataFrame:
     return _sizes(rows.groupBy("basket_key", "item").count(), ["basket_key"])
 
 
+def split_oversized(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary baskets, and those of any that a sample shows to be oversized."""
+    limit = BASKET_ROWS.of(rows)
+    one_in = max(1, limit // _SAMPLED_ROWS_AT_LIMIT)
+    sampled = rows.sample(1 / one_in, seed=0)
+    estimated = sampled.groupBy(*keys).agg((F.count("*") * one_in).alias("rows"))
+    oversized = KeyCounts.of(estimated.where(F.col("rows") > limit), keys, "rows")
+    if not oversized.key_count:
+        return rows, None
+    return oversized.attach(rows, "left_anti"), oversized.attach(rows, "left_semi")
+
+
 def _as_arrays(rows: DataFrame, keys: list[str]) -> DataFrame:
     # No key is hot here, and collecting on both sides of the shuffle would sort each row twice.
+    # Keys often begin alike, with a date for instance, and sort faster behind their hash.
     return (
         rows.repartition(*keys)
-        .groupBy(*keys)
+        .groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
         .agg(F.collect_set("item").alias("items"), F.count("*").alias("row_count"))
+        .drop("_hash")
         .withColumn("item_count", F.array_size("items").cast("bigint"))
     )
 
 
 def _as_item_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     items = store(rows.groupBy(*keys, "item").count())
-    return KeyCounts.of(_sizes(items, keys), keys, "item_count").attach(items.drop("count"))
+    sizes = _sizes(items, keys).withColumn("_number", -1 - F.monotonically_increasing_id())
+    return KeyCounts.of(sizes, keys, "item_count").attach(items.drop("count"))
 
 
 def _sizes(counted_items: DataFrame, keys: list[str]) -> DataFrame:

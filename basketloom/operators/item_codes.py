@@ -103,6 +103,11 @@ class ItemCodes:
         )
         return Baskets(short, None if baskets.long is None else self.encode_rows(baskets.long))
 
+    def encode_arrays(self, rows: DataFrame, keys: Sequence[str], entry: Column | str) -> DataFrame:
+        """Code the rows of ordinary baskets, and gather their ``entry`` as sorted ``items``."""
+        by_basket = self.spread_baskets(self.encode_rows(rows), keys)
+        return by_basket.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("items"))
+
     def encode_itemsets(self, itemsets: DataFrame) -> DataFrame:
         """Add each distinct row's ``itemset`` as sorted ``codes``; sets with uncoded items go."""
         return (
