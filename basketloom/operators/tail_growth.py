@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 GROWN_SCHEMA = "codes ARRAY<BIGINT>, support BIGINT"
@@ -58,13 +59,11 @@ def grow_tails(
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    tails = table["tail"].combine_chunks()
-    tail_items, codes = pd.factorize(tails.flatten().to_numpy())
+    roots, first_row, cells, codes = tail_cells(table)
 
     def grow(prefixes: np.ndarray, floors: np.ndarray, cells: _Cells, row_counts: np.ndarray):
-        child, keys = pd.factorize(cells.prefix * len(codes) + cells.item)
-        parent, last = np.divmod(keys, len(codes))
-        supports = np.bincount(child, row_counts[cells.row], len(keys)).astype(np.int64)
+        child, parent, last = number_pairs(cells.prefix, cells.item, len(codes))
+        supports = sum_by(child, row_counts[cells.row], len(parent))
         frequent = supports >= floors[parent]
         if not frequent.any():
             return
@@ -73,22 +72,13 @@ def grow_tails(
         if grown.shape[1] == max_size:
             return
 
-        kept = frequent[child]
-        place_in_grown = np.cumsum(frequent) - 1
-        survivors = _Cells(place_in_grown[child[kept]], cells.row[kept], cells.item[kept])
+        survivors = _survivors(cells, child, frequent)
+        del child
         for wave, heads, _ in _following_cells(survivors, wave_cells):
             yield from grow(grown, floors[parent[frequent]], wave, row_counts[survivors.row[heads]])
 
-    roots, first_row, root_of_row = np.unique(
-        table["root"].to_numpy(), return_index=True, return_inverse=True
-    )
-    rows = tails.value_parent_indices().to_numpy()
-    yield from grow(
-        roots[:, None],
-        table["min_support"].to_numpy()[first_row],
-        _Cells(root_of_row[rows], rows, tail_items),
-        table["count"].to_numpy(),
-    )
+    floors = table["min_support"].to_numpy()[first_row]
+    yield from grow(roots[:, None], floors, cells, narrowed(table["count"].to_numpy()))
 
 
 def grow_valued_tails(
@@ -190,9 +180,43 @@ def in_waves(owners: np.ndarray, sizes: np.ndarray, wave_cells: int) -> list[np.
 
     Taking prefixes in such waves makes dense baskets cost time but not memory.
     """
-    waves = (np.cumsum(np.bincount(owners, sizes)) // wave_cells)[owners]
+    if not len(owners):
+        return []
+    steps = np.cumsum(sum_by(owners, sizes, int(owners.max()) + 1)) // wave_cells
+    waves = narrowed(np.cumsum(np.diff(steps, prepend=steps[0]) > 0))[owners]
     in_order = np.argsort(waves, kind="stable")
-    return np.split(in_order, np.flatnonzero(np.diff(waves[in_order])) + 1) if len(owners) else []
+    return np.split(in_order, np.flatnonzero(np.diff(waves[in_order])) + 1)
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest signed type that holds them."""
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))
+
+
+def sum_by(owners: np.ndarray, numbers: np.ndarray, owner_count: int) -> np.ndarray:
+    """Each owner's total in 64 bits, for which only a wave of numbers is widened at a time."""
+    totals = np.zeros(owner_count, np.promote_types(numbers.dtype, np.int64))
+    for part in _parts(len(owners)):
+        np.add.at(totals, owners[part], numbers[part].astype(totals.dtype))
+    return totals
+
+
+def number_pairs(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """A number for each pair, and both halves of every number; ``second`` is below ``width``."""
+    keys = (first[part].astype(np.int64) * width + second[part] for part in _parts(len(first)))
+    numbers, distinct = _numbered(keys)
+    return numbers, *np.divmod(distinct, max(width, 1))
+
+
+def tail_cells(table: pa.Table) -> tuple[np.ndarray, np.ndarray, _Cells, np.ndarray]:
+    """The roots, a row of each, and all cells with their items as places in the last array."""
+    roots, first_row, root_of_row = np.unique(
+        table["root"].to_numpy(), return_index=True, return_inverse=True
+    )
+    sizes, flat = pc.list_value_length(table["tail"]).to_numpy(), pc.list_flatten(table["tail"])
+    items, codes = _numbered(flat[part].to_numpy() for part in _parts(len(flat)))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return roots, first_row, _Cells(narrowed(root_of_row)[rows], rows, items), codes
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +225,26 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return numbers, np.arange(len(numbers)) + (starts + lengths - np.cumsum(lengths))[numbers]
 
 
+def _parts(length: int) -> Iterator[slice]:
+    return (slice(start, start + WAVE_CELLS) for start in range(0, max(length, 1), WAVE_CELLS))
+
+
+def _numbered(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value of all parts among the distinct values, and those."""
+    local = [(narrowed(places), values) for places, values in map(pd.factorize, parts)]
+    if len(local) == 1:
+        return local[0]
+    distinct = pd.Index(np.concatenate([values for _, values in local])).unique()
+    numbers = [narrowed(distinct.get_indexer(values))[places] for places, values in local]
+    return np.concatenate(numbers), distinct.to_numpy()
+
+
+def _survivors(cells: _Cells, child: np.ndarray, frequent: np.ndarray) -> _Cells:
+    """The cells of frequent children, with the child's place among those as the new prefix."""
+    kept, place = frequent[child], narrowed(np.cumsum(frequent) - frequent)
+    return _Cells(place[child[kept]], cells.row[kept], cells.item[kept])
+
+
 def _following_cells(
     cells: _Cells, wave_cells: int, starters: np.ndarray | None = None
 ) -> Iterator[tuple[_Cells, np.ndarray, np.ndarray]]:
@@ -208,11 +252,13 @@ def _following_cells(
 
     Also says from which cell each new row and each new cell came.
     """
-    starters = np.arange(len(cells.row)) if starters is None else starters
-    later = np.cumsum(np.bincount(cells.row))[cells.row] - np.arange(len(cells.row)) - 1
-    for chosen in in_waves(cells.prefix[starters], later[starters], wave_cells):
-        heads = starters[chosen]
+    ends = np.cumsum(np.bincount(cells.row), dtype=np.int32)
+    later = ends[cells.row] - np.arange(1, len(cells.row) + 1, dtype=np.int32)
+    chosen = slice(None) if starters is None else starters
+    for wave in in_waves(cells.prefix[chosen], later[chosen], wave_cells):
+        heads = wave if starters is None else starters[wave]
         rows, sources = spans(heads + 1, later[heads])
+        rows, sources = rows.astype(np.int32), sources.astype(np.int32)
         yield _Cells(cells.prefix[heads][rows], rows, cells.item[sources]), heads, sources
 
 
