@@ -14,7 +14,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from basketloom.operators.tail_growth import WAVE_CELLS, in_waves, spans
+from basketloom.operators.tail_growth import (
+    WAVE_CELLS,
+    in_waves,
+    narrowed,
+    number_pairs,
+    spans,
+    sum_by,
+    tail_cells,
+)
 
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,13 +72,9 @@ def grow_closed(
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    tails = table["tail"].combine_chunks()
-    roots, first_row, root_of_row = np.unique(
-        table["root"].to_numpy(), return_index=True, return_inverse=True
-    )
-    rows = tails.value_parent_indices().to_numpy()
-    counts, floors = table["count"].to_numpy()[rows], table["min_support"].to_numpy()[first_row]
-    cells = _Cells(root_of_row[rows], rows, tails.flatten().to_numpy(), counts)
+    roots, first_row, in_tails, codes = tail_cells(table)
+    cells = _Cells(*in_tails, narrowed(table["count"].to_numpy())[in_tails.row])
+    floors = table["min_support"].to_numpy()[first_row]
     # A root's own support isn't known here. With 0 it absorbs nothing and isn't reported.
     no_stems = pa.array([[]] * len(roots), pa.list_(pa.int64()))
     pending = [iter([(_Sets(no_stems, roots, np.zeros_like(roots), floors), cells)])]
@@ -80,20 +84,18 @@ def grow_closed(
         if wave is None:
             pending.pop()
             continue
-        found, extensions, survivors = _close(*wave, only_maximal)
+        found, extensions, survivors = _close(*wave, codes, only_maximal)
         if found.num_rows:
             yield found
         pending.append(_branch(extensions, survivors, wave_cells))
 
 
 def _close(
-    sets: _Sets, cells: _Cells, only_maximal: bool
+    sets: _Sets, cells: _Cells, codes: np.ndarray, only_maximal: bool
 ) -> tuple[pa.RecordBatch, _Extensions, _Cells]:
     """The closures to report, their extensions by one item, and the cells of the frequent ones."""
-    item_no, items = pd.factorize(cells.item)
-    child, keys = pd.factorize(cells.owner * len(items) + item_no)
-    parent, last_no = np.divmod(keys, max(1, len(items)))
-    last, supports = items[last_no], np.bincount(child, cells.count, len(keys)).astype(np.int64)
+    child, parent, last_no = number_pairs(cells.owner, cells.item, len(codes))
+    last, supports = codes[last_no], sum_by(child, cells.count, len(parent))
 
     absorbed = supports == sets.support[parent]
     extends = ~absorbed & (supports >= sets.floor[parent])
@@ -120,14 +122,19 @@ def _branch(
     extensions: _Extensions, cells: _Cells, wave_cells: int
 ) -> Iterator[tuple[_Sets, _Cells]]:
     """Turn each cell of a later item into a row of the other cells of its row."""
-    row_sizes = np.bincount(cells.row)
+    row_sizes = np.bincount(cells.row).astype(np.int32)
     row_starts = np.cumsum(row_sizes) - row_sizes
-    starters = np.flatnonzero(extensions.is_later[cells.owner])
+    starters = np.flatnonzero(extensions.is_later[cells.owner]).astype(np.int32)
     for chosen in in_waves(cells.owner[starters], row_sizes[cells.row[starters]], wave_cells):
         heads = starters[chosen]
         owners, grown = pd.factorize(cells.owner[heads])
-        rows, sources = spans(row_starts[cells.row[heads]], row_sizes[cells.row[heads]])
-        others = sources != heads[rows]
-        rows, sources = rows[others], sources[others]
-        wave = _Cells(owners[rows], rows, cells.item[sources], cells.count[sources])
+        pieces = []
+        for piece in in_waves(np.arange(len(heads)), row_sizes[cells.row[heads]], 2 * wave_cells):
+            from_rows = cells.row[heads[piece]]
+            rows, sources = spans(row_starts[from_rows], row_sizes[from_rows])
+            others = sources != heads[piece][rows]
+            rows, sources = piece.astype(np.int32)[rows[others]], sources[others]
+            pieces.append((narrowed(owners)[rows], rows, cells.item[sources], cells.count[sources]))
+        wave = _Cells(*map(np.concatenate, zip(*pieces)))
+        del pieces, rows, sources, others
         yield extensions.as_sets(grown), wave
