@@ -62,6 +62,14 @@ class Baskets:
             )
         )
 
+    @classmethod
+    def over(cls, rows: DataFrame) -> Self:
+        """Like ``from_rows`` for stored rows; ordinary baskets are only grouped when read."""
+        keys = [name for name in rows.columns if name != "item"]
+        ordinary, oversized = split_oversized(rows, keys)
+        long = None if oversized is None else store(_as_item_rows(oversized, keys).drop("_number"))
+        return cls(_as_arrays(ordinary, keys), long)
+
     @property
     def keys(self) -> list[str]:
         """The columns that identify and describe a basket, its size aside."""

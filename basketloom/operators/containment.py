@@ -24,6 +24,8 @@ from basketloom.plans.skew import count_keys, many_to_many
 
 # This many members are tested one by one, which is cheaper than a set difference per basket.
 _MEMBERS_TESTED_SINGLY = 8
+# Stands in for the sizes of baskets that were not counted. It only sets the number of tasks.
+_USUAL_BASKET_ITEMS = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,17 @@ class Containment:
     @classmethod
     def of(cls, itemsets: DataFrame, baskets: Baskets) -> Self:
         """Prepare the join for distinct rows that each have a non-empty ``itemset``."""
-        codes = ItemCodes.used_by(baskets, itemsets)
+        return cls._coded_by(ItemCodes.used_by(baskets, itemsets), itemsets, baskets)
+
+    @classmethod
+    def of_rows(cls, itemsets: DataFrame, rows: DataFrame) -> Self:
+        """Prepare ``member_values`` from stored, distinct basket rows without grouping them."""
+        supports = rows.groupBy("item").agg(F.count("*").alias("support"))
+        codes = ItemCodes.of(supports.withColumn("reach", F.col("support") * _USUAL_BASKET_ITEMS))
+        return cls._coded_by(codes, itemsets, Baskets.over(rows))
+
+    @classmethod
+    def _coded_by(cls, codes: ItemCodes, itemsets: DataFrame, baskets: Baskets) -> Self:
         sets = codes.encode_itemsets(itemsets).withColumn("set_no", F.monotonically_increasing_id())
         return cls(codes, store(sets), codes.encode_baskets(baskets))
 

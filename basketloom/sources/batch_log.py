@@ -67,7 +67,7 @@ class BatchLog:
             self._compact(live)
             fields = (F.col(field.name).cast(field.dataType) for field in self.schema)
             typed = rows.withColumn("batch", F.lit(batch_no)).select(*fields)
-            self.folder.publish(run.name, typed.write.parquet)
+            self.folder.publish(run.name, typed.write.option("compression", "zstd").parquet)
         return self._scan([run.name])
 
     def read(self) -> DataFrame:

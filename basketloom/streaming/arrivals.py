@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.dates import month_day_year
+from basketloom.plans.scratch import store
+from basketloom.plans.sieve import sift
 from basketloom.plans.skew import count_keys
 from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.retail import PURCHASE_SCHEMA, till_items
@@ -34,16 +36,23 @@ class TillStreamJob(StreamJob):
         """All items, old and new, of the baskets that a received batch touches.
 
         Each comes once, with its earliest ``arrived_at`` and whether it ``is_new``. Of the history,
-        only the batch's own days of sale are read, however long the stream has run.
+        only the batch's own days of sale are read, however long the stream has run. A basket has
+        one day, so the rows of a day that the history lacks are new and are not shuffled.
         """
-        touched = count_keys(rows, ["basket_key"])
         history = self.arrivals.near(rows, before=batch_no)
-        return (
-            touched.attach(history, "left_semi")
-            .unionByName(rows)
+        late, fresh = sift(rows, history, ["sale_date"])
+        items = fresh.select("basket_key", "item", "arrived_at", F.lit(True).alias("is_new"))
+        touched = count_keys(late, ["basket_key"])
+        if not touched.key_count:
+            return items
+        earlier, _ = sift(history, touched.frame, ["basket_key"])
+        merged = (
+            touched.attach(earlier, "left_semi")
+            .unionByName(late)
             .groupBy("basket_key", "item")
             .agg(
                 F.min("arrived_at").alias("arrived_at"),
                 (F.min("batch") == batch_no).alias("is_new"),
             )
         )
+        return items.unionByName(store(merged))

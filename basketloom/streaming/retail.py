@@ -13,6 +13,7 @@ from basketloom.operators.pairs import frequent_pairs
 from basketloom.plans.parallel import side_by_side
 from basketloom.plans.ranking import top_per_group
 from basketloom.plans.scratch import store
+from basketloom.plans.sieve import sift
 from basketloom.plans.skew import KeyCounts
 from basketloom.sources.batch_log import BatchLog
 from basketloom.sources.lines import HEADER, LINE_SCHEMA, OK, number_lines, with_origin
@@ -153,9 +154,11 @@ class WatchlistStream(TillStreamJob):
         sets = KeyCounts.of(per_set, ["itemset"], "entries")
         self._sets = sets.keyed_by("set_id")
         self._entries = store(sets.attach(entries).select("watch_id", "set_id"))
+        self._items = store(sets.frame.select(F.explode("itemset").alias("item")).distinct())
 
     def update(self, rows: DataFrame, batch_no: int) -> None:
-        completions = store(self._completions(store(self.touched_baskets(rows, batch_no))))
+        watched, _ = sift(self.touched_baskets(rows, batch_no), self._items, ["item"])
+        completions = store(self._completions(watched), compression="zstd")
         progress = store(self._advanced(self.progress.read(before=batch_no), completions))
         alerts = self._sets.join(self._entries, progress.dropna(subset="reached_at"))
         side_by_side(
@@ -169,9 +172,8 @@ class WatchlistStream(TillStreamJob):
         return self.alerts.read()
 
     def _completions(self, items: DataFrame) -> DataFrame:
-        baskets = Baskets.from_rows(items.select("basket_key", "item"))
         return (
-            Containment.of(self._sets.frame, baskets)
+            Containment.of_rows(self._sets.frame, items.select("basket_key", "item"))
             .member_values(items)
             .groupBy("set_id", "basket_key")
             .agg(F.max("arrived_at").alias("completed_at"), F.bool_or("is_new").alias("is_new"))
@@ -181,15 +183,18 @@ class WatchlistStream(TillStreamJob):
         """The new progress, with ``reached_at``, of the sets that these completions concern."""
         gains = completions.groupBy("set_id").agg(F.count_if("is_new").alias("gain"))
         touched = gains.join(progress, "set_id", "left")
+        order = ["completed_at", "basket_key"]
+        before = touched.select("set_id", F.inline("earliest"))
+        both = completions.select("set_id", *order).union(before)
+        # A basket occurs at most twice, so twice as many rows hold all that can be earliest.
         known = (
-            completions.select("set_id", "completed_at", "basket_key")
-            .union(touched.select("set_id", F.inline("earliest")))
+            top_per_group(both, ["set_id"], order, 2 * self.min_support)
             .groupBy("set_id", "basket_key")
             .agg(F.min("completed_at").alias("completed_at"))
         )
         is_last = F.col("rank_no") == self.min_support
         earliest = (
-            top_per_group(known, ["set_id"], ["completed_at", "basket_key"], self.min_support)
+            top_per_group(known, ["set_id"], order, self.min_support)
             .groupBy("set_id")
             .agg(
                 F.max(F.when(is_last, F.col("completed_at"))).alias("reached_at"),
