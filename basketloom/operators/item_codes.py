@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets import Baskets
 from basketloom.plans.limits import BASKET_ROWS
 from basketloom.plans.parallel import spread
+from basketloom.plans.ranking import number_rows
 from basketloom.plans.skew import KeyCounts
 
 # A code has a popularity class in its high bits and a unique number in the low ones, which
@@ -56,8 +57,18 @@ class ItemCodes:
         """Code items whose ``support`` and ``reach`` the caller counted."""
         popularity = F.floor(F.log2(F.col("reach") + 1) * _CLASSES_PER_DOUBLING)
         code = F.shiftleft(popularity, _UNIQUE_BITS) + F.monotonically_increasing_id()
+        return cls.coded(supports.withColumn("code", code), scope)
+
+    @classmethod
+    def ranked(cls, supports: DataFrame, scope: Sequence[str] = ()) -> Self:
+        """Like ``of``, with codes that count up from 1, at the price of a sort."""
+        return cls.coded(number_rows(supports, ["reach", *scope, "item"], "code"), scope)
+
+    @classmethod
+    def coded(cls, supports: DataFrame, scope: Sequence[str] = ()) -> Self:
+        """Take over items that already have their ``code``."""
         counts = KeyCounts.of(
-            supports.withColumn("code", code),
+            supports,
             [*scope, "item"],
             "support",
             total_reach=F.sum("reach"),

@@ -101,16 +101,15 @@ def partner_rows(coded: Baskets, min_support: Column | int) -> DataFrame:
     )
 
 
-def split_by_width(tails: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The tails of the roots that fit in a task, partitioned for it, and any others."""
-    task_cells = TASK_CELLS.of(tails)
+def split_by_width(tails: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """The tails of the roots that fit in a task, any others, and the items in all of them."""
     per_root = tails.groupBy("root").agg(F.sum(F.array_size("tail")).alias("cells"))
-    wide_root = F.when(F.col("cells") > task_cells, F.col("root"))
+    wide_root = F.when(F.col("cells") > TASK_CELLS.of(tails), F.col("root"))
     cells, first_wide_root = per_root.agg(F.zeroifnull(F.sum("cells")), F.min(wide_root)).first()
     if first_wide_root is None:
-        return spread(tails, cells, task_cells, "root"), None
+        return tails, None, cells
     is_wide = F.col("root") >= first_wide_root
-    return spread(tails.where(~is_wide), cells, task_cells, "root"), tails.where(is_wide)
+    return tails.where(~is_wide), tails.where(is_wide), cells
 
 
 def grow_in_tasks(tails: DataFrame, kernel: Callable, schema: str) -> DataFrame:
@@ -141,9 +140,10 @@ def _grow(
     task_cells = TASK_CELLS.of(baskets.short)
     coded = codes.encode_baskets(baskets).with_column("min_support", F.lit(min_support))
     if coded.long is None and codes.widest_reach <= task_cells:
-        narrow, wide = spread(_tails(coded), codes.total_reach, task_cells, "root"), None
+        narrow, wide, cells = _tails(coded), None, codes.total_reach
     else:
-        narrow, wide = split_by_width(_tails(coded.transform(store)))
+        narrow, wide, cells = split_by_width(_tails(coded.transform(store)))
+    narrow = spread(narrow, cells, task_cells, "root")
     grown = grow_in_tasks(narrow.groupBy(*narrow.columns).count(), kernel, GROWN_SCHEMA)
     return grown if wide is None else grown.unionByName(_grow_wide_roots(wide, mine_again))
 

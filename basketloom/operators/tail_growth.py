@@ -89,42 +89,42 @@ def grow_valued_tails(
 ) -> Iterator[pa.RecordBatch]:
     """The sets of a root and items of its tails that reach a value and a support.
 
-    Each row is one basket: the ``root``, the value ``carried`` by it, and a ``tail`` of ``item``
-    and ``value``. The task must hold every tail of its roots.
+    Each row is one basket: the ``root``, the value ``carried`` by it, a ``tail`` of items and
+    their ``values``. The task must hold every tail of its roots.
     """
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    tails = table["tail"].combine_chunks()
-    tail_items, tail_values = (field.to_numpy() for field in tails.flatten().flatten())
-    tail_items, codes = pd.factorize(tail_items)
+    roots, _, cells, codes = tail_cells(table)
 
     def grow(prefixes: np.ndarray, cells: _Cells, values: np.ndarray, carried: np.ndarray):
-        child, keys = pd.factorize(cells.prefix * len(codes) + cells.item)
-        parent, last = np.divmod(keys, len(codes))
-        worth, gains = carried[cells.row] + values, np.cumsum(np.maximum(values, 0))
-        gains_after = gains[np.cumsum(np.bincount(cells.row))[cells.row] - 1] - gains
-        supports, (totals, bounds) = np.bincount(child), np.zeros((2, len(keys)), np.int64)
-        np.add.at(totals, child, worth)
-        np.add.at(bounds, child, np.maximum(worth + gains_after, 0))
+        child, parent, last = number_pairs(cells.prefix, cells.item, len(codes))
+        supports, (totals, bounds) = np.bincount(child), np.zeros((2, len(parent)), np.int64)
+        row_gains, gained = np.cumsum(sum_by(cells.row, np.maximum(values, 0), len(carried))), 0
+        for part in _parts(len(child)):
+            rows, gains = cells.row[part], np.maximum(values[part], 0)
+            worth = carried[rows] + values[part]
+            gains_after = row_gains[rows] - gained - np.cumsum(gains)
+            np.add.at(totals, child[part], worth)
+            np.add.at(bounds, child[part], np.maximum(worth + gains_after, 0))
+            gained += gains.sum()
 
         frequent = supports >= min_support
         grown = np.column_stack([prefixes[parent[frequent]], codes[last[frequent]]])
         batch = _as_batch(grown, supports[frequent]).append_column("value", totals[frequent])
         yield batch.filter(totals[frequent] >= min_value)
 
-        kept, place_in_grown = frequent[child], np.cumsum(frequent) - 1
-        survivors = _Cells(place_in_grown[child[kept]], cells.row[kept], cells.item[kept])
-        promising = np.flatnonzero((bounds >= min_value)[child[kept]])
-        values, worth = values[kept], worth[kept]
+        survivors, values = _survivors(cells, child, frequent), values[frequent[child]]
+        promising = np.flatnonzero((bounds[frequent] >= min_value)[survivors.prefix])
+        del child, rows, gains, worth, gains_after
         for wave, heads, sources in _following_cells(survivors, wave_cells, promising):
-            yield from grow(grown, wave, values[sources], worth[heads])
+            yield from grow(
+                grown, wave, values[sources], carried[survivors.row[heads]] + values[heads]
+            )
 
-    root_of_row, roots = pd.factorize(table["root"].to_numpy())
-    rows = tails.value_parent_indices().to_numpy()
-    cells = _Cells(root_of_row[rows], rows, tail_items)
-    yield from filter(len, grow(roots[:, None], cells, tail_values, table["carried"].to_numpy()))
+    values = pc.list_flatten(table["values"]).to_numpy()
+    yield from filter(len, grow(roots[:, None], cells, values, table["carried"].to_numpy()))
 
 
 def count_in_tails(

@@ -10,14 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import Baskets
+from basketloom.operators.baskets import Baskets, split_oversized
 from basketloom.operators.item_codes import ItemCodes, split_tails
 from basketloom.operators.mining import grow_in_tasks, partner_rows, split_by_width
 from basketloom.operators.tail_growth import VALUED_SCHEMA, grow_valued_tails
-from basketloom.plans.limits import BASKET_ROWS
+from basketloom.operators.tail_parcels import PARCEL_SCHEMA, grow_parcels, pack_tails
+from basketloom.plans.limits import BASKET_ROWS, TASK_CELLS, task_count
+from basketloom.plans.parallel import spread
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import KeyCounts
 
+# Smaller parcels of tails don't repay their packing.
+_LEAST_PARCEL_CELLS = 100
+
 
 def valuable_itemsets(rows: DataFrame, min_value: int, min_support: int) -> DataFrame:
     """``(itemset, support, value)`` for every non-empty set that reaches both thresholds.
@@ -27,63 +32,129 @@ def valuable_itemsets(rows: DataFrame, min_value: int, min_support: int) -> Data
     """
     if min_support < 1:
         raise ValueError(f"the least support must be at least 1, not {min_support}")
-    summed = rows.groupBy("basket_key", "item").agg(F.zeroifnull(F.sum("value")).alias("value"))
-    unconditional = summed.withColumns(dict.fromkeys(["given", "carried"], F.lit(0).cast("long")))
-    return _mine(store(unconditional), min_value, min_support).select("itemset", "support", "value")
+    ordinary, oversized = split_oversized(rows.dropna(subset="basket_key"), ["basket_key"])
+    unconditional = dict.fromkeys(["given", "carried"], F.lit(0).cast("long"))
+    short = (
+        _summed(ordinary.repartition("basket_key"))
+        .groupBy(F.xxhash64("basket_key"), "basket_key")
+        .agg(F.collect_list(F.struct("item", "value")).alias("entries"))
+        .select(F.col("entries.item").alias("items"), F.col("entries.value").alias("values"))
+        .withColumns(unconditional)
+    )
+    long = None if oversized is None else _sized(oversized).withColumns(unconditional)
+    return _mine(short, long, min_value, min_support).select("itemset", "support", "value")
 
 
-def _mine(rows: DataFrame, min_value: int, min_support: int) -> DataFrame:
-    """Mine each ``given`` apart; a basket adds its ``carried`` value to every set that it holds."""
-    limit = BASKET_ROWS.of(rows)
-    per_basket = rows.groupBy("basket_key").agg(
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("basket_key", "item").agg(F.zeroifnull(F.sum("value")).alias("value"))
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """Each item of oversized baskets, with the basket's size and the sum of its ``gains``."""
+    items = store(_summed(rows))
+    per_basket = items.groupBy("basket_key").agg(
         F.count("*").alias("item_count"), F.sum(F.greatest("value", F.lit(0))).alias("gains")
     )
-    sizes = KeyCounts.of(per_basket, ["basket_key"], "item_count")
-    sized = store(sizes.attach(rows))
+    return store(KeyCounts.of(per_basket, ["basket_key"], "item_count").attach(items))
+
+
+def _item_rows(baskets: DataFrame) -> DataFrame:
+    """Store baskets of ``items`` and ``values``, and read them as rows like those of ``_sized``."""
+    gains = F.aggregate("values", F.lit(0).cast("long"), lambda s, v: s + F.greatest(v, F.lit(0)))
+    described = {
+        "basket_key": F.monotonically_increasing_id(),
+        "item_count": F.array_size("items"),
+        "gains": gains,
+    }
+    stored = store(baskets.withColumns(described), compression="zstd")
+    entries = F.inline(F.arrays_zip("items", "values")).alias("item", "value")
+    return stored.select("given", "carried", *described, entries)
+
+
+def _mine(short: DataFrame, long: DataFrame | None, min_value: int, min_support: int) -> DataFrame:
+    """Mine each ``given`` apart; a basket adds its ``carried`` value to every set that it holds."""
+    rows = _item_rows(short)
+    sized = rows.drop("basket_key")
+    if long is not None:
+        sized = sized.unionByName(long.drop("basket_key"))
     per_item = sized.groupBy("given", "item").agg(
         F.count("*").alias("support"),
-        F.sum(F.least("item_count", F.lit(limit))).alias("reach"),
+        F.sum(F.least("item_count", F.lit(BASKET_ROWS.of(rows)))).alias("reach"),
         F.sum(F.col("carried") + F.col("value")).alias("value"),
         F.sum(F.greatest(F.col("carried") + F.col("gains"), F.lit(0))).alias("bound"),
     )
     is_promising = (F.col("support") >= min_support) & (F.col("bound") >= min_value)
-    codes = ItemCodes.of(per_item.where(is_promising), ["given"])
+    codes = ItemCodes.ranked(per_item.where(is_promising), ["given"])
     singles = codes.counts.frame.where(F.col("value") >= min_value).select(
         "given", F.array("item").alias("itemset"), "support", "value"
     )
     if codes.counts.key_count < 2:
         return singles
 
-    tails = _tails(codes.encode_rows(sized), codes, sizes.largest > limit, min_support)
-    narrow, wide = split_by_width(tails)
-    kernel = partial(grow_valued_tails, min_value=min_value, min_support=min_support)
-    grown = grow_in_tasks(narrow, kernel, VALUED_SCHEMA)
+    entries = codes.encode_arrays(
+        rows.drop("item_count", "gains"), ["basket_key", "carried"], F.struct("item", "value")
+    )
+    arrays = entries.withColumns({"items": F.col("items.item"), "values": F.col("items.value")})
+    coded = Baskets(
+        store(arrays, compression="zstd"),
+        None if long is None else store(codes.encode_rows(long).drop("given", "gains")),
+    )
+    tails = _short_tails(coded.short)
+    if coded.long is not None:
+        tails = tails.unionByName(_long_tails(coded, min_support))
+
+    narrow, wide, cells = split_by_width(tails)
+    grown = _grow(narrow, cells, min_value, min_support)
     if wide is not None:
-        numbered = wide.withColumn("basket_key", F.monotonically_increasing_id())
-        conditional = numbered.withColumnRenamed("root", "given").select("*", F.inline("tail"))
-        rest = _mine(store(conditional.drop("tail")), min_value, min_support)
+        rest = _mine(*_as_baskets(wide, long is not None), min_value, min_support)
         with_root = F.array_prepend("itemset", F.col("given"))
         grown = grown.union(rest.select(with_root, "support", "value"))
     return singles.unionByName(codes.decode_itemsets(grown))
 
 
-def _tails(coded: DataFrame, codes: ItemCodes, has_long: bool, min_support: int) -> DataFrame:
-    """``(root, carried, tail)``, with the root's value carried and the later items with theirs."""
-    keys = ["basket_key", "carried"]
-    is_long = F.col("item_count") > BASKET_ROWS.of(coded)
-    short = store(
-        codes.spread_baskets(coded.where(~is_long), keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("items"))
+def _as_baskets(tails: DataFrame, may_be_long: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Each root's tails as ordinary and oversized baskets, with the root as ``given``."""
+    baskets = tails.withColumnsRenamed({"root": "given", "tail": "items"})
+    is_long = F.array_size("items") > BASKET_ROWS.of(tails)
+    if not may_be_long or baskets.where(is_long).isEmpty():
+        return baskets, None
+    return baskets.where(~is_long), _item_rows(baskets.where(is_long))
+
+
+def _grow(tails: DataFrame, cells: int, min_value: int, min_support: int) -> DataFrame:
+    """``(codes, support, value)`` of the sets in tails whose roots each fit in a task."""
+    kernel = partial(grow_valued_tails, min_value=min_value, min_support=min_support)
+    held_cells = max(1, TASK_CELLS.of(tails) // 2)
+    parts = task_count(tails, cells, held_cells)
+    if held_cells < parts * _LEAST_PARCEL_CELLS:
+        by_root = spread(tails, cells, TASK_CELLS.of(tails), "root")
+        return grow_in_tasks(by_root, kernel, VALUED_SCHEMA)
+    return (
+        tails.mapInArrow(partial(pack_tails, parts=parts, held_cells=held_cells), PARCEL_SCHEMA)
+        .repartitionById(parts, F.col("part").cast("int"))
+        .drop("part")
+        .mapInArrow(partial(grow_parcels, kernel=kernel), VALUED_SCHEMA)
+    )
+
+
+def _short_tails(baskets: DataFrame) -> DataFrame:
+    """Each ``root`` with its value ``carried``, and the later items with their ``values``."""
+    size = F.array_size("tail")
+    carried = F.col("carried") + F.element_at("values", -size - 1)
+    return (
+        split_tails(baskets)
+        .where(size > 0)
+        .select("root", carried, "tail", F.slice("values", -size, size))
+        .toDF("root", "carried", "tail", "values")
+    )
+
+
+def _long_tails(coded: Baskets, min_support: int) -> DataFrame:
+    """The same for oversized baskets, with only the items that the root is frequent with."""
+    entries = (
+        partner_rows(Baskets(coded.short.drop("values"), coded.long), min_support)
+        .groupBy("basket_key", "root", (F.col("carried") + F.col("value")).alias("carried"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "later.value"))).alias("entries"))
     )
-    tails = split_tails(short).select("root.item", F.col("carried") + F.col("root.value"), "tail")
-    if has_long:
-        long = store(coded.where(is_long).select(*keys, "item_count", "item", "value"))
-        baskets = Baskets(short.withColumn("items", F.col("items.item")), long)
-        long_tails = (
-            partner_rows(baskets, min_support)
-            .groupBy("basket_key", "root", (F.col("carried") + F.col("value")).alias("carried"))
-            .agg(F.sort_array(F.collect_list(F.struct("item", "later.value"))).alias("tail"))
-        )
-        tails = tails.union(store(long_tails.drop("basket_key")))
-    return tails.toDF("root", "carried", "tail").where(F.array_size("tail") > 0)
+    tails = entries.select("root", "carried", "entries.item", "entries.value")
+    return store(tails.toDF("root", "carried", "tail", "values"))
