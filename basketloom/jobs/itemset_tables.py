@@ -1,6 +1,7 @@
 """Stored tables of frequent itemsets: one that a stopped run can finish, one kept by merges."""
 
 import json
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from basketloom.sources.stored_tables import KeyedTable, PartitionedTable
 
 _ITEMSET_SCHEMA = "itemset ARRAY<STRING>, support BIGINT"
 _SETTINGS = "_settings"
+_BASKETS = "_baskets"
 
 
 def mine_into_table(
@@ -24,6 +26,7 @@ def mine_into_table(
     Sizes are mined one after another, each from the stored size before it, and each appears
     whole or not at all. Calling again with the same rows goes on with the first missing size;
     an empty size marks the end. ``up_to_size`` stops early. Returns what the table then holds.
+    The coded baskets are kept under ``_baskets``, so going on doesn't group the rows again.
     """
     table = PartitionedTable(rows.sparkSession, path, _ITEMSET_SCHEMA, "k")
     _pin_settings(table.folder, size_filter=size_filter, min_support=min_support)
@@ -31,9 +34,7 @@ def mine_into_table(
     counter = None
     for size in count(1) if up_to_size is None else range(1, up_to_size + 1):
         if not table.has(size):
-            counter = counter or LevelCounter.of(
-                Baskets.from_rows(rows, more_items_than(size_filter)), min_support
-            )
+            counter = counter or _kept_counter(table.folder, rows, size_filter, min_support)
             with temporary_steps(rows.sparkSession):
                 table.add(_next_level(counter, table, size), size)
         if table.read([size]).isEmpty():
@@ -78,6 +79,19 @@ class ItemsetTable:
         return compared
 
 
+def _kept_counter(
+    folder: Folder, rows: DataFrame, size_filter: int, min_support: int
+) -> LevelCounter:
+    """The coded baskets beside the table, which the first run writes whole or not at all."""
+    kept = folder.child(_BASKETS)
+    if not kept.child("coded").exists():
+        with temporary_steps(folder.spark):
+            numbered = "basket_key" in rows.columns
+            baskets = Baskets.from_rows(rows, more_items_than(size_filter), numbered)
+            kept.publish("coded", partial(LevelCounter.write, baskets, min_support))
+    return LevelCounter.read(kept.child("coded"), min_support)
+
+
 def _next_level(counter: LevelCounter, table: PartitionedTable, size: int) -> DataFrame:
     if size == 1:
         return counter.codes.singles()

@@ -20,6 +20,7 @@ from basketloom.operators.tail_growth import GROWN_SCHEMA, count_in_tails
 from basketloom.plans.limits import BROADCAST_ROWS, TASK_CELLS
 from basketloom.plans.parallel import spread
 from basketloom.plans.scratch import store, store_measured
+from basketloom.plans.sieve import sift
 from basketloom.plans.skew import count_keys, many_to_many
 
 # This many members are tested one by one, which is cheaper than a set difference per basket.
@@ -145,10 +146,17 @@ def partial_supports(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataF
     task_cells, size = TASK_CELLS.of(sets), F.array_size("codes")
     asked = sets.select(F.get("codes", 0).alias("root"), F.slice("codes", 2, size).alias("tail"))
     per_root = asked.groupBy("root").agg(F.min(F.array_size("tail")).alias("shortest"))
-    roots, found = store_measured(per_root, count=F.count("*"), shortest=F.min("shortest"))
+    roots, found = store_measured(
+        per_root.join(codes.counts.frame.select(F.col("code").alias("root"), "reach"), "root"),
+        count=F.count("*"),
+        shortest=F.min("shortest"),
+        reach=F.zeroifnull(F.sum("reach")),
+    )
     tails = split_tails(coded.short).where(F.array_size("tail") >= F.lit(found["shortest"]))
     if found["count"] <= BROADCAST_ROWS.of(sets):
         tails = tails.join(F.broadcast(roots), "root", "left_semi")
+    else:
+        tails, _ = sift(tails, roots, ["root"])
 
     wide = codes.counts.frame.where(F.col("reach") > task_cells).select(
         F.col("code").alias("root"), F.ceil(F.col("reach") / task_cells).alias("_parts")
@@ -158,7 +166,7 @@ def partial_supports(sets: DataFrame, coded: Baskets, codes: ItemCodes) -> DataF
     dealt = tails.select("root", "tail", F.lit(False), F.pmod(F.xxhash64(*coded.keys), parts))
     copied = asked.select("root", "tail", F.lit(True), F.explode(F.sequence(F.lit(0), parts - 1)))
     rows = dealt.union(copied).toDF("root", "tail", "is_set", "part")
-    by_part = spread(rows, codes.total_reach, task_cells, "root", "part")
+    by_part = spread(rows, found["reach"], task_cells, "root", "part")
     counts = grow_in_tasks(by_part, count_in_tails, GROWN_SCHEMA)
     if coded.long is None:
         return counts

@@ -14,6 +14,7 @@ from basketloom.operators.lattice import smaller_sets
 from basketloom.operators.pairs import coded_pairs
 from basketloom.plans.scratch import store
 from basketloom.plans.skew import tiled_join
+from basketloom.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,25 @@ class LevelCounter:
         codes = ItemCodes.frequent(baskets, min_support)
         return cls(codes, codes.encode_baskets(baskets).transform(store), min_support)
 
+    @staticmethod
+    def write(baskets: Baskets, min_support: int, path: str) -> None:
+        """Code the baskets' frequent items into a folder, from which any later run can count."""
+        codes = ItemCodes.frequent(baskets, min_support)
+        short = codes.encode_arrays(baskets.short_items(), baskets.keys, "item")
+        long = None if baskets.long is None else codes.encode_rows(baskets.long)
+        for name, frame in (("codes", codes.counts.frame), ("short", short), ("long", long)):
+            if frame is not None:
+                frame.write.parquet(f"{path}/{name}", compression="zstd")
+
+    @classmethod
+    def read(cls, folder: Folder, min_support: int) -> Self:
+        """The counter that ``write`` left in a folder."""
+        codes, short, long = (
+            folder.spark.read.parquet(part.path) if part.exists() else None
+            for part in map(folder.child, ("codes", "short", "long"))
+        )
+        return cls(ItemCodes.coded(codes), Baskets(short, long), min_support)
+
     def frequent_pairs(self) -> DataFrame:
         """The frequent sets of two, counted where they occur and not from all item pairs."""
         pairs = coded_pairs(self.baskets, self.min_support)
@@ -53,20 +73,28 @@ def pruned_candidates(frequent: DataFrame) -> DataFrame:
     """The sets whose subsets with one item fewer are all among the given ``codes``.
 
     Sets are joined on all but their last item. As codes rise with popularity, a popular item is
-    last in nearly every set and so doesn't gather a large group.
+    last in nearly every set and so doesn't gather a large group. The two joined sets are known,
+    so only the subsets without an item of their common stem are looked up.
     """
     parts = frequent.select(
         F.slice("codes", 1, F.array_size("codes") - 1).alias("stem"),
         F.element_at("codes", -1).alias("last"),
     )
-    joined = _siblings(parts).select(F.concat("stem", F.array("last_a", "last_b")).alias("itemset"))
+    joined = _siblings(parts).select(F.concat("stem", F.array("last_a", "last_b")).alias("codes"))
     known = frequent.select(F.col("codes").alias("smaller_set"))
+    lookups = F.greatest(F.array_size("codes") - 2, F.lit(1))
+    smaller_set = F.array_remove("codes", F.col("removed")).alias("smaller_set")
+    asked = joined.withColumn("removed", F.explode(F.slice("codes", 1, lookups)))
+    # Arrays sort much faster behind their hash.
+    asked, known = (
+        sets.withColumn("_hash", F.xxhash64("smaller_set"))
+        for sets in (asked.select("codes", smaller_set), known)
+    )
     return (
-        smaller_sets(joined)
-        .join(known, "smaller_set", "left_semi")
-        .groupBy(F.col("itemset").alias("codes"))
+        asked.join(known, ["_hash", "smaller_set"], "left_semi")
+        .groupBy("codes")
         .count()
-        .where(F.col("count") == F.array_size("codes"))
+        .where(F.col("count") == lookups)
         .select("codes")
     )
 
