@@ -162,7 +162,8 @@ class Corpus:
         if needed is not None:
             counts, _ = sift(counts, needed, ["text_no"])
         added = {"term_no": term_no, "raw": F.col("occurrences") * F.col("idf")}
-        return vocabulary.attach(counts).withColumns(added), vocabulary.row_count
+        attach = vocabulary.attach if with_terms or self.scope else vocabulary.attach_in_place
+        return attach(counts).withColumns(added), vocabulary.row_count
 
     def _vocabulary(self, counts: DataFrame, use_idf: bool) -> KeyCounts:
         keys = [*self.scope, "term"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.sides import suffixed
-from basketloom.plans.limits import KEY_ROWS, TILE_SIDE, fits_broadcast, task_count
+from basketloom.plans.limits import BROADCAST_ROWS, KEY_ROWS, TILE_SIDE, fits_broadcast, task_count
 from basketloom.plans.scratch import store, store_counted, store_measured
 
 # A key is only hot with more than one in this many rows, which bounds the list of hot keys.
@@ -62,6 +62,18 @@ class KeyCounts:
         """Join the counted rows to their key's row of this table."""
         return self.join(rows, self.frame, how)
 
+    def attach_in_place(self, rows: DataFrame) -> DataFrame:
+        """``attach`` for stored rows and columns of fixed width, shuffling only rare keys' rows.
+
+        The common keys, of which there can only be a bounded number, are broadcast.
+        """
+        most = BROADCAST_ROWS.of(rows)
+        if self.key_count <= most:
+            return rows.join(F.broadcast(self.frame), self.keys)
+        common = F.broadcast(self.frame.where(F.col(self.column) > self.row_count / most))
+        of_rare_keys = self.attach(rows.join(common, self.keys, "left_anti"))
+        return rows.join(common, self.keys).unionByName(of_rare_keys)
+
     def join(
         self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
