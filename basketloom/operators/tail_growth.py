@@ -2,6 +2,8 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,25 +28,41 @@ class _Cells(NamedTuple):
     item: np.ndarray
 
 
+class _Rows(NamedTuple):
+    """Parallel arrays: ``count`` baskets hold set ``owner`` and ``size`` items from ``start``."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    count: np.ndarray
+
+
+class Tails(NamedTuple):
+    """Rows that point into one array of items, so that tails which overlap are held only once."""
+
+    rows: _Rows
+    items: np.ndarray
+
+
+class Pairs(NamedTuple):
+    """Parallel arrays about each ``item`` beside set ``owner``, and the pair of every cell."""
+
+    owner: np.ndarray
+    item: np.ndarray
+    support: np.ndarray
+    of_cell: np.ndarray
+
+
 def root_by_root(
     batches: Iterable[pa.RecordBatch], kernel: Callable, wave_cells: int = WAVE_CELLS
 ) -> Iterator[pa.RecordBatch]:
     """Give rows that are sorted by ``root`` to a kernel, a few whole roots at a time.
 
-    Only about ``wave_cells`` of tails and one root are held at once, however many the task gets.
+    A call gets about ``wave_cells`` of tails and one root, however many the task gets. Batches are
+    read only as the kernel asks for them, so it decides in which form they are held.
     """
-    held, cells, last_root = [], 0, None
-    for batch in filter(len, batches):
-        roots, offsets = batch["root"].to_numpy(), batch["tail"].offsets.to_numpy()
-        firsts = np.flatnonzero(np.append(roots[0] != last_root, roots[1:] != roots[:-1]))
-        start = 0
-        for first in firsts.tolist():
-            if cells + int(offsets[first] - offsets[start]) >= wave_cells:
-                yield from kernel([*held, batch[start:first]])
-                held, cells, start = [], 0, first
-        held.append(batch[start:])
-        cells, last_root = cells + int(offsets[-1] - offsets[start]), roots[-1]
-    yield from kernel(held)
+    for _, call in groupby(_cut_between_roots(batches, wave_cells), key=itemgetter(0)):
+        yield from kernel(batch for _, batch in call)
 
 
 def grow_tails(
@@ -55,30 +73,28 @@ def grow_tails(
     Rows have ``root``, ``min_support``, ``tail`` and the ``count`` of baskets with that tail.
     The task must hold every tail of its roots. All its prefixes grow together, one item per step.
     """
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
+    held = read_tails(batches)
+    if held is None:
         return
-    table = pa.Table.from_batches(batches)
-    roots, first_row, cells, codes = tail_cells(table)
+    roots, floors, tails, codes = held
 
-    def grow(prefixes: np.ndarray, floors: np.ndarray, cells: _Cells, row_counts: np.ndarray):
-        child, parent, last = number_pairs(cells.prefix, cells.item, len(codes))
-        supports = sum_by(child, row_counts[cells.row], len(parent))
-        frequent = supports >= floors[parent]
+    def grow(prefixes: np.ndarray, floors: np.ndarray, tails: Tails):
+        pairs = count_pairs(tails, len(codes))
+        frequent = pairs.support >= floors[pairs.owner]
         if not frequent.any():
             return
-        grown = np.column_stack([prefixes[parent[frequent]], codes[last[frequent]]])
-        yield _as_batch(grown, supports[frequent])
+        parent = pairs.owner[frequent]
+        grown = np.column_stack([prefixes[parent], codes[pairs.item[frequent]]])
+        yield _as_batch(grown, pairs.support[frequent])
         if grown.shape[1] == max_size:
             return
 
-        survivors = _survivors(cells, child, frequent)
-        del child
-        for wave, heads, _ in _following_cells(survivors, wave_cells):
-            yield from grow(grown, floors[parent[frequent]], wave, row_counts[survivors.row[heads]])
+        waves = tails_of_pairs(tails, pairs, frequent, frequent, wave_cells)
+        del pairs
+        for chosen, wave in waves:
+            yield from grow(grown[chosen], floors[parent[chosen]], wave)
 
-    floors = table["min_support"].to_numpy()[first_row]
-    yield from grow(roots[:, None], floors, cells, narrowed(table["count"].to_numpy()))
+    yield from grow(roots[:, None], floors, tails)
 
 
 def grow_valued_tails(
@@ -175,6 +191,66 @@ def count_in_tails(
             yield _as_batch(np.column_stack([roots[root_of_row[sets]], rest]), counts[node[sets]])
 
 
+def read_tails(
+    batches: Iterable[pa.RecordBatch],
+) -> tuple[np.ndarray, np.ndarray, Tails, np.ndarray] | None:
+    """The roots, their least supports, and their tails with items as places in the last array.
+
+    Each batch is reduced to small numbers before the next is read. None if there are no rows.
+    """
+    roots, items, floors, sizes, counts = [], [], [], [], []
+    for batch in filter(len, batches):
+        owners, own_roots = _factorized(batch["root"].to_numpy())
+        roots.append((owners, own_roots))
+        items.append(_factorized(batch["tail"].flatten().to_numpy()))
+        floors.append(batch["min_support"].to_numpy()[np.unique(owners, return_index=True)[1]])
+        sizes.append(narrowed(batch["tail"].value_lengths().to_numpy()))
+        counts.append(narrowed(batch["count"].to_numpy()))
+    if not roots:
+        return None
+    is_first = ~pd.Index(np.concatenate([own_roots for _, own_roots in roots])).duplicated()
+    (owners, roots), (items, codes), sizes = _merged(roots), _merged(items), np.concatenate(sizes)
+    rows = _Rows(owners, np.cumsum(sizes, dtype=np.int32) - sizes, sizes, np.concatenate(counts))
+    return roots, np.concatenate(floors)[is_first], Tails(rows, items), codes
+
+
+def count_pairs(tails: Tails, width: int) -> Pairs:
+    """How many baskets hold each item beside each set; items are below ``width``."""
+
+    def keys(piece: _Rows) -> np.ndarray:
+        rows, sources = spans(piece.start, piece.size)
+        return (piece.owner.astype(np.int64) * width)[rows] + tails.items[sources]
+
+    pieces = _pieces(tails.rows)
+    of_cell, distinct = _numbered(keys(piece) for piece, _ in pieces)
+    supports = np.zeros(len(distinct), np.int64)
+    for piece, cells in pieces:
+        np.add.at(supports, of_cell[cells], np.repeat(piece.count.astype(np.int64), piece.size))
+    return Pairs(*map(narrowed, np.divmod(distinct, max(width, 1))), supports, of_cell)
+
+
+def tails_of_pairs(
+    tails: Tails, pairs: Pairs, kept: np.ndarray, grown: np.ndarray, wave_cells: int
+) -> Iterator[tuple[slice, Tails]]:
+    """Turn each cell of a ``grown`` pair into a row of the ``kept`` cells after it.
+
+    The rows come in waves, each with the slice of the grown pairs that own them.
+    """
+    place, pieces, items = narrowed(np.cumsum(grown) - grown), [], []
+    for piece, cells in _pieces(tails.rows):
+        survives = kept[pairs.of_cell[cells]]
+        pair = pairs.of_cell[cells][survives]
+        row = np.repeat(np.arange(len(piece.size), dtype=np.int32), piece.size)[survives]
+        ends = np.cumsum(np.bincount(row), dtype=np.int32)[row]
+        starts = np.arange(1, len(row) + 1, dtype=np.int32)
+        heads = np.flatnonzero(grown[pair] & (starts < ends))
+        heads = heads[np.argsort(place[pair[heads]], kind="stable")]
+        starts, sizes = starts[heads] + sum(map(len, items)), narrowed((ends - starts)[heads])
+        pieces.append(_Rows(place[pair[heads]], starts, sizes, piece.count[row[heads]]))
+        items.append(pairs.item[pair])
+    return _gathered(pieces, np.concatenate(items), np.count_nonzero(grown), wave_cells)
+
+
 def in_waves(owners: np.ndarray, sizes: np.ndarray, wave_cells: int) -> list[np.ndarray]:
     """Positions in groups of about ``wave_cells`` in total size, each owner's in one group.
 
@@ -229,9 +305,65 @@ def _parts(length: int) -> Iterator[slice]:
     return (slice(start, start + WAVE_CELLS) for start in range(0, max(length, 1), WAVE_CELLS))
 
 
+def _cut_between_roots(
+    batches: Iterable[pa.RecordBatch], wave_cells: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows with the number of their call, which ends at the first new root beyond a wave."""
+    call, cells, last_root = 0, 0, None
+    for batch in filter(len, batches):
+        roots, offsets = batch["root"].to_numpy(), batch["tail"].offsets.to_numpy()
+        firsts = np.flatnonzero(np.append(roots[0] != last_root, roots[1:] != roots[:-1]))
+        start = 0
+        for first in firsts.tolist():
+            if cells + int(offsets[first] - offsets[start]) >= wave_cells:
+                yield call, batch[start:first]
+                call, cells, start = call + 1, 0, first
+        yield call, batch[start:]
+        cells, last_root = cells + int(offsets[-1] - offsets[start]), roots[-1]
+
+
+def _pieces(rows: _Rows) -> list[tuple[_Rows, slice]]:
+    """Successive rows with about a wave of cells, and where those lie among all cells."""
+    offsets = np.zeros(len(rows.size) + 1, np.int32)
+    np.cumsum(rows.size, dtype=np.int32, out=offsets[1:])
+    count = max(1, round(offsets[-1] / WAVE_CELLS))
+    firsts = np.searchsorted(offsets, np.linspace(0, offsets[-1], count, False, dtype=np.int32))
+    return [
+        (_sliced(rows, first, stop), slice(offsets[first], offsets[stop]))
+        for first, stop in pairwise([*firsts, len(rows.size)])
+    ]
+
+
+def _gathered(
+    pieces: list[_Rows], items: np.ndarray, owner_count: int, wave_cells: int
+) -> Iterator[tuple[slice, Tails]]:
+    """Regroup pieces that are each sorted by owner into waves of whole owners."""
+    steps = np.cumsum(sum(sum_by(p.owner, p.size, owner_count) for p in pieces)) // wave_cells
+    bounds = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), owner_count]
+    cuts = [pairwise(np.searchsorted(piece.owner, bounds)) for piece in pieces]
+    for first, stop in pairwise(bounds):
+        parts = (_sliced(piece, *next(cut)) for piece, cut in zip(pieces, cuts))
+        rows = _Rows(*map(np.concatenate, zip(*parts)))
+        if len(rows.owner):
+            yield slice(first, stop), Tails(rows._replace(owner=rows.owner - first), items)
+
+
+def _sliced(rows: _Rows, first: int, stop: int) -> _Rows:
+    return _Rows(*(column[first:stop] for column in rows))
+
+
 def _numbered(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The place of each value of all parts among the distinct values, and those."""
-    local = [(narrowed(places), values) for places, values in map(pd.factorize, parts)]
+    return _merged(list(map(_factorized, parts)))
+
+
+def _factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places, distinct = pd.factorize(values)
+    return narrowed(places), distinct
+
+
+def _merged(local: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One numbering, in order of first appearance, for parts that each have their own."""
     if len(local) == 1:
         return local[0]
     distinct = pd.Index(np.concatenate([values for _, values in local])).unique()
