@@ -72,3 +72,7 @@ def bytes_per_added_cell(kernel=ALL_SETS, choices=CHOICES, shares=(0.01,)):
 
 def test_a_wider_root_takes_few_more_bytes():
     assert bytes_per_added_cell() < 16
+
+
+def test_a_bundle_in_every_tail_takes_few_more_bytes_for_each_size():
+    assert bytes_per_added_cell(choices=(1, 1, 25, 25, 25)) < 32
