@@ -76,3 +76,13 @@ def test_a_wider_root_takes_few_more_bytes():
 
 def test_a_bundle_in_every_tail_takes_few_more_bytes_for_each_size():
     assert bytes_per_added_cell(choices=(1, 1, 25, 25, 25)) < 32
+
+
+def test_a_task_reads_a_batch_only_when_its_kernel_asks_for_it():
+    batches = list(streamed(np.ones((5 * BATCH_ROWS, 1), np.int64), {0: 1}))
+    unread = (batches.pop() for _ in range(len(batches)))
+
+    def count_unread(given):
+        return [len(batches) for _ in given]
+
+    assert list(root_by_root(unread, count_unread)) == [4, 3, 2, 1, 0]
