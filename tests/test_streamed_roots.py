@@ -86,3 +86,7 @@ def test_a_task_reads_a_batch_only_when_its_kernel_asks_for_it():
         return [len(batches) for _ in given]
 
     assert list(root_by_root(unread, count_unread)) == [4, 3, 2, 1, 0]
+
+
+def test_the_wide_roots_of_several_scopes_take_no_more_than_one():
+    assert bytes_per_added_cell(shares=(0.01, 0.01, 0.01)) < 16
