@@ -10,18 +10,15 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from basketloom.operators.tail_growth import (
     WAVE_CELLS,
-    in_waves,
-    narrowed,
-    number_pairs,
-    spans,
-    sum_by,
-    tail_cells,
+    Tails,
+    count_pairs,
+    read_tails,
+    tails_of_pairs,
 )
 
 # Executors receive these functions with the task and need not have the package installed.
@@ -37,26 +34,16 @@ class _Sets(NamedTuple):
     floor: np.ndarray
 
 
-class _Cells(NamedTuple):
-    """Parallel arrays: ``count`` baskets hold ``item`` beside set ``owner``. A row is adjacent."""
-
-    owner: np.ndarray
-    row: np.ndarray
-    item: np.ndarray
-    count: np.ndarray
-
-
 class _Extensions(NamedTuple):
-    """Parallel arrays about each item beside a set; ``parent`` is that set's place in ``stems``."""
+    """Parallel arrays about each item to add to a set; ``parent`` is its place in ``stems``."""
 
     stems: pa.ListArray
     parent: np.ndarray
     item: np.ndarray
     support: np.ndarray
     floor: np.ndarray
-    is_later: np.ndarray
 
-    def as_sets(self, chosen: np.ndarray) -> _Sets:
+    def as_sets(self, chosen: slice) -> _Sets:
         stems = self.stems.take(self.parent[chosen])
         return _Sets(stems, self.item[chosen], self.support[chosen], self.floor[chosen])
 
@@ -68,37 +55,35 @@ def grow_closed(
 
     With ``only_maximal``, those to which none can be added at all. Rows are as for ``grow_tails``.
     """
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
+    held = read_tails(batches)
+    if held is None:
         return
-    table = pa.Table.from_batches(batches)
-    roots, first_row, in_tails, codes = tail_cells(table)
-    cells = _Cells(*in_tails, narrowed(table["count"].to_numpy())[in_tails.row])
-    floors = table["min_support"].to_numpy()[first_row]
+    roots, floors, tails, codes = held
     # A root's own support isn't known here. With 0 it absorbs nothing and isn't reported.
     no_stems = pa.array([[]] * len(roots), pa.list_(pa.int64()))
-    pending = [iter([(_Sets(no_stems, roots, np.zeros_like(roots), floors), cells)])]
+    pending = [iter([(_Sets(no_stems, roots, np.zeros_like(roots), floors), tails)])]
 
     while pending:
         wave = next(pending[-1], None)
         if wave is None:
             pending.pop()
             continue
-        found, extensions, survivors = _close(*wave, codes, only_maximal)
+        found, branches = _close(*wave, codes, only_maximal, wave_cells)
         if found.num_rows:
             yield found
-        pending.append(_branch(extensions, survivors, wave_cells))
+        pending.append(branches)
 
 
 def _close(
-    sets: _Sets, cells: _Cells, codes: np.ndarray, only_maximal: bool
-) -> tuple[pa.RecordBatch, _Extensions, _Cells]:
-    """The closures to report, their extensions by one item, and the cells of the frequent ones."""
-    child, parent, last_no = number_pairs(cells.owner, cells.item, len(codes))
-    last, supports = codes[last_no], sum_by(child, cells.count, len(parent))
-
-    absorbed = supports == sets.support[parent]
-    extends = ~absorbed & (supports >= sets.floor[parent])
+    sets: _Sets, tails: Tails, codes: np.ndarray, only_maximal: bool, wave_cells: int
+) -> tuple[pa.RecordBatch, Iterator[tuple[_Sets, Tails]]]:
+    """The closures to report, and in waves their frequent extensions by one later item."""
+    pairs = count_pairs(tails, len(codes))
+    parent, last, supports = pairs.owner, codes[pairs.item], pairs.support
+
+    is_other = last != sets.added[parent]
+    absorbed = is_other & (supports == sets.support[parent])
+    extends = is_other & ~absorbed & (supports >= sets.floor[parent])
     is_later = last > sets.added[parent]
     numbers = np.arange(len(sets.added))
     is_new = ~np.isin(numbers, parent[absorbed & ~is_later])
@@ -112,29 +97,10 @@ def _close(
     if only_maximal:
         reported &= ~np.isin(numbers, parent[extends])
     found = pa.record_batch({"codes": closures, "support": sets.support}).filter(reported)
-    kept = (extends & is_new[parent])[child]
-    survivors = _Cells(child[kept], cells.row[kept], cells.item[kept], cells.count[kept])
-    extensions = _Extensions(closures, parent, last, supports, sets.floor[parent], is_later)
-    return found, extensions, survivors
-
-
-def _branch(
-    extensions: _Extensions, cells: _Cells, wave_cells: int
-) -> Iterator[tuple[_Sets, _Cells]]:
-    """Turn each cell of a later item into a row of the other cells of its row."""
-    row_sizes = np.bincount(cells.row).astype(np.int32)
-    row_starts = np.cumsum(row_sizes) - row_sizes
-    starters = np.flatnonzero(extensions.is_later[cells.owner]).astype(np.int32)
-    for chosen in in_waves(cells.owner[starters], row_sizes[cells.row[starters]], wave_cells):
-        heads = starters[chosen]
-        owners, grown = pd.factorize(cells.owner[heads])
-        pieces = []
-        for piece in in_waves(np.arange(len(heads)), row_sizes[cells.row[heads]], 2 * wave_cells):
-            from_rows = cells.row[heads[piece]]
-            rows, sources = spans(row_starts[from_rows], row_sizes[from_rows])
-            others = sources != heads[piece][rows]
-            rows, sources = piece.astype(np.int32)[rows[others]], sources[others]
-            pieces.append((narrowed(owners)[rows], rows, cells.item[sources], cells.count[sources]))
-        wave = _Cells(*map(np.concatenate, zip(*pieces)))
-        del pieces, rows, sources, others
-        yield extensions.as_sets(grown), wave
+
+    kept = extends & is_new[parent]
+    grown = kept & is_later
+    parent = parent[grown]
+    extensions = _Extensions(closures, parent, last[grown], supports[grown], sets.floor[parent])
+    waves = tails_of_pairs(tails, pairs, kept, grown, wave_cells, whole_rows=True)
+    return found, ((extensions.as_sets(chosen), wave) for chosen, wave in waves)

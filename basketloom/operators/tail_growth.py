@@ -230,19 +230,26 @@ def count_pairs(tails: Tails, width: int) -> Pairs:
 
 
 def tails_of_pairs(
-    tails: Tails, pairs: Pairs, kept: np.ndarray, grown: np.ndarray, wave_cells: int
+    tails: Tails,
+    pairs: Pairs,
+    kept: np.ndarray,
+    grown: np.ndarray,
+    wave_cells: int,
+    whole_rows: bool = False,
 ) -> Iterator[tuple[slice, Tails]]:
     """Turn each cell of a ``grown`` pair into a row of the ``kept`` cells after it.
 
-    The rows come in waves, each with the slice of the grown pairs that own them.
+    With ``whole_rows``, of all kept cells of its row, itself included. The rows come in waves,
+    each with the slice of the grown pairs that own them.
     """
     place, pieces, items = narrowed(np.cumsum(grown) - grown), [], []
     for piece, cells in _pieces(tails.rows):
         survives = kept[pairs.of_cell[cells]]
         pair = pairs.of_cell[cells][survives]
         row = np.repeat(np.arange(len(piece.size), dtype=np.int32), piece.size)[survives]
-        ends = np.cumsum(np.bincount(row), dtype=np.int32)[row]
-        starts = np.arange(1, len(row) + 1, dtype=np.int32)
+        sizes = np.bincount(row).astype(np.int32)
+        ends = np.cumsum(sizes, dtype=np.int32)[row]
+        starts = ends - sizes[row] if whole_rows else np.arange(1, len(row) + 1, dtype=np.int32)
         heads = np.flatnonzero(grown[pair] & (starts < ends))
         heads = heads[np.argsort(place[pair[heads]], kind="stable")]
         starts, sizes = starts[heads] + sum(map(len, items)), narrowed((ends - starts)[heads])

@@ -5,9 +5,15 @@ from functools import partial
 import pytest
 
 from basketloom.operators.closed_growth import grow_closed
+from tests.test_streamed_roots import bytes_per_added_cell
 from tests.test_wide_root_memory import bytes_per_cell
 
 
 @pytest.mark.parametrize("only_maximal", [False, True])
 def test_closed_sets_of_a_wide_root_take_little_memory(only_maximal):
     assert bytes_per_cell(partial(grow_closed, only_maximal=only_maximal)) < 45
+
+
+@pytest.mark.parametrize("only_maximal", [False, True])
+def test_closed_sets_of_a_wider_root_take_few_more_bytes(only_maximal):
+    assert bytes_per_added_cell(partial(grow_closed, only_maximal=only_maximal)) < 16
