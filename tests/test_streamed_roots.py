@@ -90,3 +90,7 @@ def test_a_task_reads_a_batch_only_when_its_kernel_asks_for_it():
 
 def test_the_wide_roots_of_several_scopes_take_no_more_than_one():
     assert bytes_per_added_cell(shares=(0.01, 0.01, 0.01)) < 16
+
+
+def test_wide_roots_keep_the_thresholds_of_their_chunks_in_few_bytes():
+    assert bytes_per_added_cell(shares=(0.04, 0.01, 0.5)) < 16
