@@ -94,3 +94,7 @@ def test_the_wide_roots_of_several_scopes_take_no_more_than_one():
 
 def test_wide_roots_keep_the_thresholds_of_their_chunks_in_few_bytes():
     assert bytes_per_added_cell(shares=(0.04, 0.01, 0.5)) < 16
+
+
+def test_a_low_threshold_finds_more_sets_in_as_few_bytes():
+    assert bytes_per_added_cell(shares=(0.001,)) < 16
