@@ -71,7 +71,8 @@ def grow_tails(
     """All frequent sets of a root and items of its tails.
 
     Rows have ``root``, ``min_support``, ``tail`` and the ``count`` of baskets with that tail.
-    The task must hold every tail of its roots. All its prefixes grow together, one item per step.
+    The task must hold every tail of its roots. Prefixes grow together in waves, one item per step.
+    Every cell of a wave can become a set, so waves shrink as the sets get longer.
     """
     held = read_tails(batches)
     if held is None:
@@ -89,7 +90,8 @@ def grow_tails(
         if grown.shape[1] == max_size:
             return
 
-        waves = tails_of_pairs(tails, pairs, frequent, frequent, wave_cells)
+        most_sets = max(1, wave_cells // grown.shape[1])
+        waves = tails_of_pairs(tails, pairs, frequent, frequent, most_sets)
         del pairs
         for chosen, wave in waves:
             yield from grow(grown[chosen], floors[parent[chosen]], wave)
