@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from basketloom.operators.tail_growth import grow_tails
+from tests.test_streamed_roots import counted
 
 
 def tails_of_one_root(items, floor, count=1):
@@ -34,6 +35,13 @@ def holding_less_than(megabytes):
     assert peak / 1e6 < megabytes
 
 
+def grown_within(megabytes, batches):
+    """The sets found, without their root, and their supports."""
+    with holding_less_than(megabytes):
+        grown = list(grow_tails(batches, None))
+    return sorted((r["codes"][1:], r["support"]) for batch in grown for r in batch.to_pylist())
+
+
 def test_the_many_long_sets_of_a_standing_order_are_not_held_at_once():
     size = 22
     batches = tails_of_one_root(np.arange(1, size + 1)[None], floor=50, count=50)
@@ -44,3 +52,10 @@ def test_the_many_long_sets_of_a_standing_order_are_not_held_at_once():
             np.add.at(times_found, (1 << sets).sum(axis=1) >> 1, np.int8(1))
             assert batch["support"].unique().to_pylist() == [50]
     assert times_found[0] == 0 and (times_found[1:] == 1).all()
+
+
+def test_baskets_that_differ_only_in_a_rare_item_share_one_row():
+    bundles = np.tile(np.arange(1, 8), (300_000, 1))
+    rare = 8 + np.arange(len(bundles)) % 100
+    batches = tails_of_one_root(np.column_stack([bundles, rare]), floor=5000)
+    assert grown_within(25, batches) == sorted(counted(bundles, 5000))
