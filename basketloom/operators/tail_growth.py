@@ -198,13 +198,15 @@ def read_tails(
 ) -> tuple[np.ndarray, np.ndarray, Tails, np.ndarray] | None:
     """The roots, their least supports, and their tails with items as places in the last array.
 
-    Each batch is reduced to small numbers before the next is read. None if there are no rows.
+    Each batch is reduced to small numbers, a wave at a time, before the next is read. None if there
+    are no rows.
     """
     roots, items, floors, sizes, counts = [], [], [], [], []
     for batch in filter(len, batches):
         owners, own_roots = _factorized(batch["root"].to_numpy())
         roots.append((owners, own_roots))
-        items.append(_factorized(batch["tail"].flatten().to_numpy()))
+        flat = batch["tail"].flatten().to_numpy()
+        items += (_factorized(flat[part]) for part in _parts(len(flat)))
         floors.append(batch["min_support"].to_numpy()[np.unique(owners, return_index=True)[1]])
         sizes.append(narrowed(batch["tail"].value_lengths().to_numpy()))
         counts.append(narrowed(batch["count"].to_numpy()))

@@ -59,3 +59,9 @@ def test_baskets_that_differ_only_in_a_rare_item_share_one_row():
     rare = 8 + np.arange(len(bundles)) % 100
     batches = tails_of_one_root(np.column_stack([bundles, rare]), floor=5000)
     assert grown_within(25, batches) == sorted(counted(bundles, 5000))
+
+
+def test_a_batch_of_very_long_tails_is_read_in_parts():
+    rare = np.random.default_rng(0).integers(10, size=(10_000, 399)) + 1 + 10 * np.arange(399)
+    batches = tails_of_one_root(np.column_stack([rare, np.full(len(rare), 9999)]), floor=2000)
+    assert grown_within(35, batches) == [([9999], 10_000)]
