@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -244,20 +244,33 @@ def tails_of_pairs(
     """Turn each cell of a ``grown`` pair into a row of the ``kept`` cells after it.
 
     With ``whole_rows``, of all kept cells of its row, itself included. The rows come in waves,
-    each with the slice of the grown pairs that own them.
+    each with the slice of the grown pairs that own them. A row is several times larger than its
+    cell, so only about ``wave_cells`` of them exist at a time.
     """
-    place, pieces, items = narrowed(np.cumsum(grown) - grown), [], []
-    for piece, cells in _pieces(tails.rows):
-        pair, sizes, counts = _distinct_rows(piece, pairs.of_cell[cells], kept)
-        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        ends = np.cumsum(sizes, dtype=np.int32)[row]
-        starts = ends - sizes[row] if whole_rows else np.arange(1, len(row) + 1, dtype=np.int32)
-        heads = np.flatnonzero(grown[pair] & (starts < ends))
-        heads = heads[np.argsort(place[pair[heads]], kind="stable")]
-        starts, sizes = starts[heads] + sum(map(len, items)), narrowed((ends - starts)[heads])
-        pieces.append(_Rows(place[pair[heads]], starts, sizes, counts[row[heads]]))
-        items.append(pairs.item[pair])
-    return _gathered(pieces, np.concatenate(items), np.count_nonzero(grown), wave_cells)
+    pieces = [_distinct_rows(rows, pairs.of_cell[at], kept) for rows, at in _pieces(tails.rows)]
+    rows_per_pair = sum(np.bincount(pair, minlength=len(kept)) for pair, _, _ in pieces)
+    pair, sizes, counts = map(np.concatenate, zip(*pieces))
+    del pieces
+    owners, items = (narrowed(np.cumsum(grown) * grown) - 1)[pair], pairs.item[pair]
+    offsets = _offsets(sizes)
+
+    def rows_of(first: int, stop: int) -> _Rows:
+        heads = np.flatnonzero((owners >= first) & (owners < stop)).astype(np.int32)
+        row = np.searchsorted(offsets, heads, "right") - 1
+        starts, ends = offsets[row] if whole_rows else heads + 1, offsets[row + 1]
+        rows = _Rows(owners[heads] - first, starts, narrowed(ends - starts), counts[row])
+        filled = np.flatnonzero(rows.size)
+        return _taken(rows, filled[np.argsort(rows.owner[filled], kind="stable")])
+
+    def waves(first: int, stop: int) -> Iterator[tuple[slice, Tails]]:
+        rows = rows_of(first, stop)
+        for low, high in _runs(sum_by(rows.owner, rows.size, stop - first), wave_cells):
+            wave = _taken(rows, slice(*np.searchsorted(rows.owner, [low, high])))
+            if len(wave.owner):
+                wave = wave._replace(owner=wave.owner - low)
+                yield slice(first + low, first + high), Tails(wave, items)
+
+    return chain.from_iterable(starmap(waves, _runs(rows_per_pair[grown], wave_cells)))
 
 
 def in_waves(owners: np.ndarray, sizes: np.ndarray, wave_cells: int) -> list[np.ndarray]:
@@ -333,12 +346,11 @@ def _cut_between_roots(
 
 def _pieces(rows: _Rows) -> list[tuple[_Rows, slice]]:
     """Successive rows with about a wave of cells, and where those lie among all cells."""
-    offsets = np.zeros(len(rows.size) + 1, np.int32)
-    np.cumsum(rows.size, dtype=np.int32, out=offsets[1:])
+    offsets = _offsets(rows.size)
     count = max(1, round(offsets[-1] / WAVE_CELLS))
     firsts = np.searchsorted(offsets, np.linspace(0, offsets[-1], count, False, dtype=np.int32))
     return [
-        (_sliced(rows, first, stop), slice(offsets[first], offsets[stop]))
+        (_taken(rows, slice(first, stop)), slice(offsets[first], offsets[stop]))
         for first, stop in pairwise([*firsts, len(rows.size)])
     ]
 
@@ -348,9 +360,9 @@ def _distinct_rows(rows: _Rows, pair: np.ndarray, kept: np.ndarray) -> tuple[np.
 
     Baskets with the same bundle thus take one row from here on, however many they are.
     """
-    survives, offsets = kept[pair], np.zeros(len(rows.size) + 1, np.int32)
-    offsets[1:] = np.searchsorted(np.flatnonzero(survives), np.cumsum(rows.size)) * pair.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(pair[survives])]
+    survives = kept[pair]
+    offsets = np.searchsorted(np.flatnonzero(survives), _offsets(rows.size)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets * pair.itemsize), pa.py_buffer(pair[survives])]
     as_bytes = pa.Array.from_buffers(pa.binary(), len(rows.size), buffers).dictionary_encode()
     sizes = pc.binary_length(as_bytes.dictionary).to_numpy() // pair.itemsize
     cells = np.frombuffer(as_bytes.dictionary.buffers()[2], pair.dtype, sizes.sum())
@@ -358,22 +370,20 @@ def _distinct_rows(rows: _Rows, pair: np.ndarray, kept: np.ndarray) -> tuple[np.
     return cells.copy(), narrowed(sizes), narrowed(counts)
 
 
-def _gathered(
-    pieces: list[_Rows], items: np.ndarray, owner_count: int, wave_cells: int
-) -> Iterator[tuple[slice, Tails]]:
-    """Regroup pieces that are each sorted by owner into waves of whole owners."""
-    steps = np.cumsum(sum(sum_by(p.owner, p.size, owner_count) for p in pieces)) // wave_cells
-    bounds = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), owner_count]
-    cuts = [pairwise(np.searchsorted(piece.owner, bounds)) for piece in pieces]
-    for first, stop in pairwise(bounds):
-        parts = (_sliced(piece, *next(cut)) for piece, cut in zip(pieces, cuts))
-        rows = _Rows(*map(np.concatenate, zip(*parts)))
-        if len(rows.owner):
-            yield slice(first, stop), Tails(rows._replace(owner=rows.owner - first), items)
-
-
-def _sliced(rows: _Rows, first: int, stop: int) -> _Rows:
-    return _Rows(*(column[first:stop] for column in rows))
+def _runs(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
+    """The bounds of successive positions whose sizes add up to about ``total``."""
+    steps = np.cumsum(sizes) // total
+    return pairwise([0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(sizes)])
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    offsets = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, dtype=np.int32, out=offsets[1:])
+    return offsets
+
+
+def _taken(rows: _Rows, chosen: slice | np.ndarray) -> _Rows:
+    return _Rows(*(column[chosen] for column in rows))
 
 
 def _numbered(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -65,3 +65,9 @@ def test_a_batch_of_very_long_tails_is_read_in_parts():
     rare = np.random.default_rng(0).integers(10, size=(10_000, 399)) + 1 + 10 * np.arange(399)
     batches = tails_of_one_root(np.column_stack([rare, np.full(len(rare), 9999)]), floor=2000)
     assert grown_within(35, batches) == [([9999], 10_000)]
+
+
+def test_tails_whose_items_are_all_frequent_get_their_rows_a_few_at_a_time():
+    items = np.random.default_rng(0).integers(20, size=(600_000, 6)) + 1 + 20 * np.arange(6)
+    expected = [([item], count) for item, count in zip(*np.unique(items, return_counts=True))]
+    assert grown_within(38, tails_of_one_root(items, floor=5000)) == expected
