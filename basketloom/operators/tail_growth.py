@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 GROWN_SCHEMA = "codes ARRAY<BIGINT>, support BIGINT"
 VALUED_SCHEMA = f"{GROWN_SCHEMA}, value BIGINT"
 WAVE_CELLS = 250_000
+_NO_VALUES = np.empty(0, np.int64)
 
 # Executors receive these functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,21 +202,22 @@ def read_tails(
     Each batch is reduced to small numbers, a wave at a time, before the next is read. None if there
     are no rows.
     """
-    roots, items, floors, sizes, counts = [], [], [], [], []
+    roots = codes = _NO_VALUES
+    owners, items, floors, sizes, counts = [], [], [], [], []
     for batch in filter(len, batches):
-        owners, own_roots = _factorized(batch["root"].to_numpy())
-        roots.append((owners, own_roots))
-        flat = batch["tail"].flatten().to_numpy()
-        items += (_factorized(flat[part]) for part in _parts(len(flat)))
-        floors.append(batch["min_support"].to_numpy()[np.unique(owners, return_index=True)[1]])
+        known, flat = len(roots), batch["tail"].flatten().to_numpy()
+        owner, roots = _numbered([batch["root"].to_numpy()], roots)
+        item, codes = _numbered((flat[part] for part in _parts(len(flat))), codes)
+        seen, first_rows = np.unique(owner, return_index=True)
+        owners.append(owner)
+        items.append(item)
+        floors.append(batch["min_support"].to_numpy()[first_rows[seen >= known]])
         sizes.append(narrowed(batch["tail"].value_lengths().to_numpy()))
         counts.append(narrowed(batch["count"].to_numpy()))
-    if not roots:
+    if not owners:
         return None
-    is_first = ~pd.Index(np.concatenate([own_roots for _, own_roots in roots])).duplicated()
-    (owners, roots), (items, codes), sizes = _merged(roots), _merged(items), np.concatenate(sizes)
-    rows = _Rows(owners, np.cumsum(sizes, dtype=np.int32) - sizes, sizes, np.concatenate(counts))
-    return roots, np.concatenate(floors)[is_first], Tails(rows, items), codes
+    owners, items, floors, sizes, counts = map(np.hstack, (owners, items, floors, sizes, counts))
+    return roots, floors, Tails(_Rows(owners, _offsets(sizes)[:-1], sizes, counts), items), codes
 
 
 def count_pairs(tails: Tails, width: int) -> Pairs:
@@ -386,23 +388,19 @@ def _taken(rows: _Rows, chosen: slice | np.ndarray) -> _Rows:
     return _Rows(*(column[chosen] for column in rows))
 
 
-def _numbered(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each value of all parts among the distinct values, and those."""
-    return _merged(list(map(_factorized, parts)))
+def _numbered(
+    parts: Iterable[np.ndarray], distinct: np.ndarray = _NO_VALUES
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value of all parts among the distinct values, and those.
 
-
-def _factorized(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places, distinct = pd.factorize(values)
-    return narrowed(places), distinct
-
-
-def _merged(local: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One numbering, in order of first appearance, for parts that each have their own."""
-    if len(local) == 1:
-        return local[0]
-    distinct = pd.Index(np.concatenate([values for _, values in local])).unique()
-    numbers = [narrowed(distinct.get_indexer(values))[places] for places, values in local]
-    return np.concatenate(numbers), distinct.to_numpy()
+    New values are added to ``distinct`` as they appear, so each is held once and not once per part.
+    """
+    numbers = []
+    for values in parts:
+        known = len(distinct)
+        places, distinct = pd.factorize(np.concatenate([distinct, values]), size_hint=known + 1)
+        numbers.append(narrowed(places[known:]))
+    return np.concatenate(numbers), distinct
 
 
 def _survivors(cells: _Cells, child: np.ndarray, frequent: np.ndarray) -> _Cells:

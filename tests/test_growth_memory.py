@@ -71,3 +71,9 @@ def test_tails_whose_items_are_all_frequent_get_their_rows_a_few_at_a_time():
     items = np.random.default_rng(0).integers(20, size=(600_000, 6)) + 1 + 20 * np.arange(6)
     expected = [([item], count) for item, count in zip(*np.unique(items, return_counts=True))]
     assert grown_within(38, tails_of_one_root(items, floor=5000)) == expected
+
+
+def test_the_many_items_that_a_low_threshold_admits_are_each_held_once():
+    rare = np.random.default_rng(0).integers(3000, size=(200_000, 10)) + 1 + 3000 * np.arange(10)
+    expected = [([item], n) for item, n in zip(*np.unique(rare, return_counts=True)) if n >= 95]
+    assert expected and grown_within(25, tails_of_one_root(rare, floor=95)) == expected
